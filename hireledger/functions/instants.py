@@ -68,6 +68,12 @@ def local_date(name: str, zone: str = LOCAL_ZONE) -> Column:
     return local_time(name, zone).cast("date")
 
 
+def earliest_instant(name: str, zone: str = LOCAL_ZONE) -> Column:
+    """The first instant, in epoch milliseconds, at which clocks in ``zone`` showed a wall clock."""
+    utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), name)
+    return F.timestamp_diff("MILLISECOND", F.expr(_utc_clock("0")), utc)
+
+
 def run_date_of(name: str, cut_hour: int = CUT_HOUR) -> Column:
     """The run whose window holds an instant."""
     return _utc_date(f"{_on_calendar(name)} + {_DAY_MS - cut_hour * _HOUR_MS}")

@@ -51,7 +51,12 @@ def parse_money(name: str) -> Column:
 def parse_flag(name: str) -> Column:
     """``true``/``1`` or ``false``/``0``, in any case."""
     value = quoted(name)
-    return F.expr(rf"IF({value} RLIKE r'(?i)^ *(?:true|false|1|0) *\z', try_cast({value} AS BOOLEAN), NULL)")
+    return F.expr(rf"""
+        CASE
+            WHEN {value} IN ('False', '0') THEN false
+            WHEN {value} IN ('True', '1') THEN true
+            WHEN {value} RLIKE r'(?i)^ *(?:true|false|1|0) *\z' THEN try_cast({value} AS BOOLEAN)
+        END""")
 
 
 def parse_date(name: str, strict: bool = False) -> Column:
@@ -70,7 +75,7 @@ def parse_date(name: str, strict: bool = False) -> Column:
     if not strict:
         return parsed
     complaint = F.concat(F.lit(f"unreadable {name}: "), F.col(value))
-    return F.when(parsed.isNull() & ~is_blank(name), F.raise_error(complaint)).otherwise(parsed)
+    return F.when(parsed.isNull() & ~F.expr(blank_test(name)), F.raise_error(complaint)).otherwise(parsed)
 
 
 def parse_time(name: str) -> Column:
@@ -81,7 +86,7 @@ def parse_time(name: str) -> Column:
     )
 
 
-def is_blank(name: str, data_type: str = "string") -> Column:
-    """Whether a cell holds a stand-in for null: only spaces in text, NaN in a number."""
+def blank_test(name: str, data_type: str = "string") -> str:
+    """SQL for whether a cell is blank: only spaces in text, NaN in a number. Null for null."""
     value = quoted(name)
-    return F.expr(f"trim({value}) = ''" if data_type == "string" else f"isnan({value})")
+    return f"trim({value}) = ''" if data_type == "string" else f"{value} = CAST('NaN' AS DOUBLE)"

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.entities.spec import ID, Entity, Form
-from hireledger.functions.values import clean_text, finite_number, is_blank, quoted
+from hireledger.functions.values import blank_test, clean_text, finite_number, quoted
 
 REJECT_REASON = "reject_reason"
+FLAWS = ("null", "blank", "unreadable")
 
 
 def map_columns(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
@@ -17,8 +18,8 @@ def map_columns(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame
 
 
 def is_unreadable(name: str, form: Form) -> Column:
-    """Whether a cell holds something, but nothing that its form can read; never null."""
-    return F.col(name).isNotNull() & ~is_blank(name, form.raw_type) & form.read(name).isNull()
+    """Whether a cell holds something, but nothing that its form can read."""
+    return F.expr(f"({blank_test(name, form.raw_type)}) IS FALSE") & form.read(name).isNull()
 
 
 def reject_reason(entity: Entity) -> Column:
@@ -68,12 +69,25 @@ def conform_stored(stored: DataFrame, entity: Entity, columns: Sequence[str] = (
     return stored.withColumns({name: form.read(name) for name, form in forms.items() if form is not ID})
 
 
-def unreadable_cells(stored: DataFrame, entity: Entity) -> DataFrame:
-    """The cells that ``conform_stored`` cannot read, as ``row_no``, ``column_name`` and ``value``."""
-    fallible = {name: form for name, form in stored_forms(stored, entity).items() if form.can_fail}
-    values = [F.when(is_unreadable(name, form), F.expr(f"string({name})")) for name, form in fallible.items()]
-    flagged = stored.select("row_no", *values).toDF("row_no", *fallible)
-    return flagged.unpivot("row_no", None, "column_name", "value").where("value IS NOT NULL")
+def flawed_cells(stored: DataFrame, entity: Entity, flaws: Sequence[str] = FLAWS) -> DataFrame:
+    """The stored cells that hold no value: ``row_no``, ``column_name``, ``flaw`` and ``value``.
+
+    The flaw is the first that fits of ``null``, ``blank`` (NaN or only spaces) and ``unreadable``.
+    """
+    forms = stored_forms(stored, entity)
+    readings = {f"_read_{name}": form.read(name) for name, form in forms.items() if form.can_fail}
+    cells = []
+    for name in stored.columns:
+        blank = blank_test(name, forms[name].raw_type) if name in forms else "false"
+        tests = {
+            "null": f"{quoted(name)} IS NULL",
+            "blank": blank,
+            "unreadable": f"NOT {blank} AND _read_{name} IS NULL" if f"_read_{name}" in readings else "false",
+        }
+        cases = (f"WHEN {tests[flaw]} THEN struct('{name}', '{flaw}', string({quoted(name)}))" for flaw in flaws)
+        cells.append(f"CASE {' '.join(cases)} END")
+    found = f"inline(array_compact(array({', '.join(cells)}))) AS (column_name, flaw, value)"
+    return stored.withColumns(readings).selectExpr("row_no", found)
 
 
 def normalize_missing(df: DataFrame, columns: Sequence[str] | None = None, text: str | None = None) -> DataFrame:

@@ -12,7 +12,11 @@ WITH pointers(link, id, found) AS (
     UNION ALL SELECT 'users.manager_id', manager_id, manager_id IN (SELECT id FROM crm_users) FROM users_source
     UNION ALL SELECT 'submittals.job_id', job_id, job_id IN (SELECT id FROM crm_jobs) FROM all_submittals
 )
-SELECT link, count(*) AS child_rows, count(*) FILTER (id IS NULL) AS null_rows,
+SELECT link, count(pointers.link) AS child_rows, count(pointers.link) FILTER (id IS NULL) AS null_rows,
     count(id) FILTER (NOT found) AS orphan_rows, count(DISTINCT id) FILTER (NOT found) AS missing_keys
-FROM pointers
+FROM unnest([
+    'jobs.company', 'jobs.fee_tier', 'jobs.owner_id', 'placements.job', 'placements.fee_tier',
+    'placements.billing_term', 'contacts.company_id', 'users.manager_id', 'submittals.job_id'
+]) links(link)
+LEFT JOIN pointers USING (link)
 GROUP BY link

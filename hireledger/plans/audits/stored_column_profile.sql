@@ -6,4 +6,8 @@ FROM (
     UNION ALL SELECT 'wh_placements', * FROM placements_cells
     UNION ALL SELECT 'wh_users', * FROM users_cells
 )
+RIGHT JOIN (
+    SELECT table_name, column_name FROM information_schema.columns
+    WHERE table_name IN ('wh_jobs', 'wh_placements', 'wh_users') AND column_name != 'row_no'
+) USING (table_name, column_name)
 GROUP BY table_name, column_name

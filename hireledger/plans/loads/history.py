@@ -13,7 +13,7 @@ from hireledger.functions.instants import CUT_HOUR, epoch_ms, run_date_of
 from hireledger.operators import extracts, merge
 from hireledger.operators.conform import conform_checked, split_rejects
 from hireledger.operators.relational import changed_between, keep_keys, upsert
-from hireledger.session import materialize, observe, run_together
+from hireledger.session import materialize, observe
 from hireledger.sources.exports import export_changes, has_export, read_export
 from hireledger.sources.landing import Landing
 from hireledger.sources.warehouse import History, Warehouse
@@ -71,9 +71,8 @@ def merge_batch(
     side_outputs = [lambda: target.rejects(entity).replace_part(merge.rejected_rows(classified), run)]
     if export:
         side_outputs.append(lambda: _export(merge.new_versions(classified), history, target, run_date))
-    run_together(target.spark, *side_outputs)
-
-    history.replace_active(merge.apply_changes(active, classified, entity.key, history.table.read()), loaded)
+    versions = merge.apply_changes(active, classified, entity.key, number_after=history.table.read())
+    history.replace_active(versions, loaded, alongside=side_outputs)
     log.log(logging.WARNING if seen.get["rejected_keys"] else logging.INFO, "%s %s: %s", entity.name, run, seen.get)
     return Merged(seen.get, classified)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.entities import ENTITIES, VERSIONED
+from hireledger.errors import WarehouseError
 from hireledger.functions.rules import OWN_NAME
 from hireledger.operators.relational import union_batches
 from hireledger.operators.versions import is_open
@@ -18,7 +19,7 @@ from hireledger.plans.audits.counts import AUDITED, COUNT_AUDIT, record_count_au
 from hireledger.plans.loads import history, snapshots
 from hireledger.plans.logs.digest import WARNING_DIGEST, write_warning_digest
 from hireledger.plans.reports.inventory import OPEN_INVENTORY, record_open_inventory
-from hireledger.session import run_together
+from hireledger.session import Action, run_together
 from hireledger.sources.commits import CommitLog
 from hireledger.sources.landing import Landing
 from hireledger.sources.warehouse import Warehouse
@@ -28,6 +29,20 @@ log = logging.getLogger(__name__)
 DONE = "done"
 
 
+def loads(source: Landing, target: Warehouse, run_date: date) -> dict[str, Action]:
+    """The eight loads of a night, by the table that each writes."""
+    return {
+        "jobs": partial(history.load_jobs, source, target, run_date),
+        "placements": partial(history.load_placements, source, target, run_date),
+        "users": partial(history.load_users, source, target, run_date),
+        "contacts": partial(snapshots.load_contacts, source, target),
+        "companies": partial(snapshots.load_companies, source, target),
+        "submittals": partial(snapshots.load_submittals, source, target),
+        "fee_tiers": partial(snapshots.load_fee_tiers, source, target),
+        "billing_terms": partial(snapshots.load_billing_terms, source, target),
+    }
+
+
 def run_night(
     source: Landing, target: Warehouse, run_date: date, logs: str | None = None, own_name: str = OWN_NAME
 ) -> dict[str, str]:
@@ -59,34 +74,28 @@ def run_night(
             outcomes[name] = outcome
             record.publish(dict(outcomes))
 
-    independent = {
-        "jobs": lambda: history.load_jobs(source, target, run_date),
-        "placements": lambda: history.load_placements(source, target, run_date),
-        "users": lambda: history.load_users(source, target, run_date),
-        "contacts": lambda: snapshots.load_contacts(source, target),
-        "companies": lambda: snapshots.load_companies(source, target),
-        "submittals": lambda: snapshots.load_submittals(source, target),
-        "fee_tiers": lambda: snapshots.load_fee_tiers(source, target),
-        "billing_terms": lambda: snapshots.load_billing_terms(source, target),
-        OPEN_INVENTORY: lambda: record_open_inventory(source, target, run_date, own_name),
-    }
+    inventory = partial(record_open_inventory, source, target, run_date, own_name)
+    independent = loads(source, target, run_date) | {OPEN_INVENTORY: inventory}
     run_together(target.spark, *(partial(attempt, name, job) for name, job in independent.items()))
     attempt(COUNT_AUDIT, lambda: record_count_audit(source, target, run_date), after=tuple(AUDITED.values()))
     attempt(WARNING_DIGEST, lambda: write_warning_digest(logs or source.log_path, target, run_date))
     return outcomes
 
 
+def require_done(outcomes: dict[str, str]) -> None:
+    """Raise ``WarehouseError`` unless every job of a night is done."""
+    if unfinished := {job: outcome for job, outcome in outcomes.items() if outcome != DONE}:
+        raise WarehouseError(f"the night is unfinished: {unfinished}")
+
+
 def table_sizes(target: Warehouse) -> DataFrame:
-    """The rows of each table that a night writes, and the open versions of those with history."""
-    opens = {entity.name: target.history(entity).read(entity.key).select(is_open()) for entity in VERSIONED}
-    names = [*(entity.name for entity in ENTITIES), OPEN_INVENTORY, COUNT_AUDIT, WARNING_DIGEST]
-    sizes = []
-    for name in names:
-        flags = opens[name] if name in opens else target.table(name).read().select(F.lit(None))
-        open_count = "count_if(is_open)" if name in opens else "CAST(NULL AS BIGINT)"
-        sizes.append(
-            flags.toDF("is_open").selectExpr(
-                f"'{name}' AS table_name", "count(*) AS row_count", f"{open_count} AS open_versions"
-            )
-        )
-    return union_batches(*sizes)
+    """The rows of each table that a night has written, and the open versions of those with history."""
+    versioned = [entity.name for entity in VERSIONED]
+
+    def size(name: str) -> DataFrame:
+        opens = F.count_if(is_open()) if name in versioned else F.lit(None).cast("bigint")
+        counts = target.table(name).read().agg(F.lit(name), F.count("*"), opens)
+        return counts.toDF("table_name", "row_count", "open_versions")
+
+    loaded = [entity.name for entity in ENTITIES]
+    return union_batches(*map(size, [*loaded, OPEN_INVENTORY, COUNT_AUDIT, WARNING_DIGEST]))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireledger.entities import CONTACTS, JOBS, PLACEMENTS, USERS, VERSIONED, Entity
-from hireledger.errors import WarehouseError
 from hireledger.functions.rules import FIRST_CONTACT_YEAR
 from hireledger.operators import merge
 from hireledger.operators.extracts import daily_batch
@@ -149,9 +148,7 @@ def reload_billing_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The size of each table after a whole night."""
     source, target = trial(spark, data_dir, *VERSIONED)
-    outcomes = nightly.run_night(source, target, run_date)
-    if unfinished := {job: outcome for job, outcome in outcomes.items() if outcome != nightly.DONE}:
-        raise WarehouseError(f"the night of {run_date} is unfinished: {unfinished}")
+    nightly.require_done(nightly.run_night(source, target, run_date))
     return nightly.table_sizes(target)
 
 

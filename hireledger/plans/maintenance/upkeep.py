@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hireledger.entities.spec import EXTRACT_DATE, Entity
 from hireledger.operators import mending
-from hireledger.operators.conform import REJECT_REASON, unreadable_cells
+from hireledger.operators.conform import REJECT_REASON, flawed_cells
 from hireledger.operators.relational import attach_columns, delete_keys, union_batches
 from hireledger.operators.skew import salted_join
 from hireledger.operators.versions import OPEN_END, is_open
@@ -19,12 +19,11 @@ from hireledger.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def _keep_unreadable_cells(entity: Entity, target: Warehouse) -> DataFrame:
+def _keep_unreadable_cells(entity: Entity, target: Warehouse) -> None:
     """Add the stored cells that typing turns into null to ``<entity>_unreadable_cells``, each once."""
     table = target.table(f"{entity.name}_unreadable_cells")
-    cells = unreadable_cells(target.table(entity.name).read(), entity)
+    cells = flawed_cells(target.table(entity.name).read(), entity, ["unreadable"]).drop("flaw")
     table.append(cells.join(table.read_or_empty(cells), cells.columns, "left_anti"))
-    return table.read()
 
 
 def retype_history(entity: Entity, target: Warehouse) -> DataFrame:
@@ -33,9 +32,8 @@ def retype_history(entity: Entity, target: Warehouse) -> DataFrame:
     No row is dropped or corrected. Unreadable values become null; they are saved first, and returned.
     """
     history = target.history(entity)
-    lost = _keep_unreadable_cells(entity, target)
-    history.replace(history.read())
-    return lost
+    history.replace(history.read(), alongside=[lambda: _keep_unreadable_cells(entity, target)])
+    return target.table(f"{entity.name}_unreadable_cells").read()
 
 
 def close_vanished(entity: Entity, source: Landing, target: Warehouse, run_date: date) -> int:
@@ -102,8 +100,9 @@ def rebuild_end_dates(entity: Entity, target: Warehouse, keep_gaps: bool = False
     ends = materialize(mending.rebuilt_end_dates(versions, entity.key, keep_gaps))
     reason = "IF(effective_date IS NULL, 'no readable effective_date', 'a later row starts on the same day')"
     leaving = versions.join(ends, "row_no", "left_anti").withColumn(REJECT_REASON, F.expr(reason))
-    dropped.append(delete_keys(leaving, dropped.read_or_empty(leaving), "row_no"))
-    history.replace(_with_end_dates(versions, ends))
+    if dropped.exists:
+        leaving = delete_keys(leaving, dropped.read(), "row_no")
+    history.replace(_with_end_dates(versions, ends), alongside=[lambda: dropped.append(leaving)])
     return ends.select("row_no", "corrected")
 
 

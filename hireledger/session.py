@@ -9,6 +9,10 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from hireledger.folders import Folder
+
+Action = Callable[[], Any]
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 GROUP_ROWS = "spark.hireledger.groupRows"
 DEFAULT_GROUP_ROWS = 65_536
@@ -16,9 +20,12 @@ DEFAULT_GROUP_ROWS = 65_536
 # No result depends on these; they only make the jobs cheaper.
 SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Fused code for 70 typed columns is too long for the JIT compiler; split code runs a third faster.
+    "spark.sql.codegen.maxFields": "30",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets a task write its open and closed versions side by side, without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 
@@ -46,9 +53,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not runs_in_one_process(spark):
             raise ValueError(f"set {SHARED_FOLDER} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="hireledger-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="hireledger-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -58,9 +64,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives the loss of any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once into a table in the shared folder, where it outlives the loss of any executor.
+
+    Unlike a checkpoint, Parquet lets later steps prune columns and tells the planner its true size. The
+    table lasts until the application ends.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, "step")
+    df.write.parquet(path)
+    Folder(spark, path).remove_on_exit()
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that the planner assumes for a frame, as ``explain("cost")`` shows it."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def will_broadcast(df: DataFrame) -> bool:
+    """Whether a frame is under the session's size limit for the broadcast side of a join."""
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def observe(df: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
@@ -69,11 +92,12 @@ def observe(df: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     return df.observe(seen, *(measure.alias(name) for name, measure in measures.items())), seen
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def run_together(spark: SparkSession, first: Action, *others: Action) -> list[Any]:
     """Submit independent actions at once, so that small ones use the cores a large one leaves idle.
 
     Returns their results in order. An error is raised only after all of them have ended.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in running]
+    with ThreadPoolExecutor(len(others) or 1) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
+        result = first()
+    return [result, *(future.result() for future in running)]

@@ -1,50 +1,12 @@
 """A numbered series of small JSON records, each of which appears whole or not at all."""
 
 import json
-import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from hireledger.errors import ConcurrentWrite
-
-
-class Folder:
-    """A folder on whichever Hadoop file system its path names."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._new_path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def absolute(self) -> str:
-        """The path with its scheme and authority."""
-        return self._fs.makeQualified(self._path).toString()
-
-    def exists(self) -> bool:
-        return self._fs.exists(self._path)
-
-    def names(self) -> list[str]:
-        """What lies directly inside; nothing if the folder is absent."""
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
-
-    def read(self, name: str) -> bytes:
-        stream = self._fs.open(self._new_path(self._path, name))
-        try:
-            return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
-
-    def add(self, name: str, content: bytes) -> bool:
-        """Write a file aside and rename it into place. False if the name is taken."""
-        draft = self._new_path(self._path, f".{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(bytearray(content))
-        finally:
-            stream.close()
-        final = self._new_path(self._path, name)
-        return not self._fs.exists(final) and self._fs.rename(draft, final)
+from hireledger.folders import Folder
 
 
 class CommitLog:
@@ -60,7 +22,7 @@ class CommitLog:
 
     def publish(self, record: dict[str, Any]) -> None:
         """Add the next commit. Raises ``ConcurrentWrite`` if someone else has added it first."""
-        if not self._folder.add(f"{self._number + 1:010d}.json", json.dumps(record).encode()):
+        if not self._folder.add(f"{self._number + 1:010d}.json", json.dumps(record)):
             raise ConcurrentWrite(f"{self._path} was changed by another job; run this one again")
         self._number += 1
         self.latest = record

@@ -12,8 +12,8 @@ from hireledger.errors import ColumnMismatch
 from hireledger.operators.conform import conform_stored
 from hireledger.operators.extracts import page_records, source_state
 from hireledger.session import materialize
-from hireledger.sources.commits import Folder
-from hireledger.sources.logs import read_log_lines
+from hireledger.folders import Folder
+from hireledger.sources.logs import LOG_SCHEMA, read_log_lines
 from hireledger.sources.tables import read_table
 
 _PAGE_TYPES = {"response_id": "bigint", "page_no": "int", "total_size": "bigint", "done": "boolean"}
@@ -129,3 +129,6 @@ class Landing:
 
     def log_lines(self) -> DataFrame:
         return read_log_lines(self.spark, self.log_path)
+
+    def log_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        return stream_files(self.spark, self.log_path, LOG_SCHEMA, files_per_batch=files_per_batch)

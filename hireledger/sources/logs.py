@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hireledger.session import materialize
-from hireledger.sources.commits import Folder
+from hireledger.folders import Folder
 
 LOG_SCHEMA = "file_path string, line_no bigint, line string"
 

@@ -8,7 +8,7 @@ Folders are grouped into named parts, so that a job can replace one part and kee
 """
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from typing import Any
 
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hireledger.errors import ColumnMismatch, TableExists, TableMissing
-from hireledger.session import observe
-from hireledger.sources.commits import CommitLog, Folder
+from hireledger.session import Action, observe, run_together
+from hireledger.sources.commits import CommitLog
+from hireledger.folders import Folder
 
 _PART = "part"
 
@@ -75,6 +76,11 @@ class Table:
         schema = self.spark.read.parquet(parquet_path).schema
         self._publish(schema, {"rows": [Folder(self.spark, parquet_path).absolute()]}, {})
 
+    def declare(self, schema: str) -> None:
+        """Start the table with its columns and no rows."""
+        self.require_absent()
+        self._publish(StructType.fromDDL(schema), {}, {})
+
     def create(self, rows: DataFrame) -> int:
         """Write the first rows. Raises ``TableExists``, changing nothing, if the table is there."""
         self.require_absent()
@@ -86,23 +92,18 @@ class Table:
         part: str | Column = "rows",
         keep: Collection[str] = (),
         notes: dict[str, Any] | None = None,
+        alongside: Sequence[Action] = (),
     ) -> int:
         """Publish ``rows`` in place of everything but the parts in ``keep``; returns their number.
 
-        ``part`` names the part that they go to, or computes that name for each row.
+        ``part`` names the part that they go to, or computes that name for each row. The actions
+        ``alongside`` run while the rows are written, and nothing is published unless they succeed.
         """
-        folder = f"data/{uuid.uuid4().hex}"
         counted, seen = observe(rows, rows=F.expr("count(*)"))
-        if isinstance(part, str):
-            counted.write.parquet(f"{self.path}/{folder}")
-            written = {part: folder}
-        else:
-            counted.withColumn(_PART, part).write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
-            names = Folder(self.spark, f"{self.path}/{folder}").names()
-            written = {name.partition("=")[2]: f"{folder}/{name}" for name in names if name.startswith(_PART)}
-        parts = {name: list(members) for name, members in self.parts.items() if name in keep}
-        for name, member in written.items():
-            parts.setdefault(name, []).append(member)
+        written, *_ = run_together(self.spark, lambda: self._write(counted, part), *alongside)
+        parts = {name: list(folders) for name, folders in self.parts.items() if name in keep}
+        for name, folder in written.items():
+            parts.setdefault(name, []).append(folder)
         self._publish(rows.schema, parts, notes or {})
         return seen.get["rows"]
 
@@ -132,10 +133,22 @@ class Table:
         used = {folder for members in self.parts.values() for folder in members}
         written = []
         for name in Folder(self.spark, f"{self.path}/data").names():
-            inside = Folder(self.spark, f"{self.path}/data/{name}").names()
-            written += [f"data/{name}/{part}" for part in inside if part.startswith(f"{_PART}=")] or [f"data/{name}"]
+            written += self._parts_in(f"data/{name}").values() or [f"data/{name}"]
         return sorted(f"{self.path}/{folder}" for folder in written if folder not in used)
 
+    def _write(self, rows: DataFrame, part: str | Column) -> dict[str, str]:
+        """Write rows to a new folder; returns where each part lies."""
+        folder = f"data/{uuid.uuid4().hex}"
+        if isinstance(part, str):
+            rows.write.parquet(f"{self.path}/{folder}")
+            return {part: folder}
+        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
+        return self._parts_in(folder)
+
+    def _parts_in(self, folder: str) -> dict[str, str]:
+        names = Folder(self.spark, f"{self.path}/{folder}").names()
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in names if name.startswith(f"{_PART}=")}
+
     def _publish(self, schema: StructType, parts: dict[str, list[str]], notes: dict[str, Any]) -> None:
         self._log.publish({"schema": schema.jsonValue(), "parts": parts, "notes": self.notes | notes})
 

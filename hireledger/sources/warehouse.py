@@ -1,5 +1,6 @@
 """The layout of a warehouse: a folder of published tables, their rejects, exports and stream progress."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -7,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireledger.entities import Entity
+from hireledger.folders import Folder
 from hireledger.operators.conform import conform_stored
 from hireledger.operators.versions import is_open
-from hireledger.session import scratch_folder
+from hireledger.session import Action, scratch_folder
 from hireledger.sources.landing import Landing
 from hireledger.sources.tables import Table
 
@@ -41,19 +43,22 @@ class History:
         """What ``replace_active`` replaces: the open versions, and any rows not sorted into a part yet."""
         return conform_stored(self.table.read(without=[_CLOSED]), self.entity)
 
-    def replace_active(self, versions: DataFrame, loaded: date | None = None) -> int:
+    def replace_active(
+        self, versions: DataFrame, loaded: date | None = None, alongside: Sequence[Action] = ()
+    ) -> int:
         """Publish typed versions in place of ``read_active``, and note a ``loaded`` day with them."""
         days = [day for day in (loaded, self.loaded_through) if day]
-        return self._write(versions, [_CLOSED], max(days, default=None))
+        return self._write(versions, [_CLOSED], max(days, default=None), alongside)
 
-    def replace(self, versions: DataFrame, loaded_through: date | None = None) -> int:
+    def replace(
+        self, versions: DataFrame, loaded_through: date | None = None, alongside: Sequence[Action] = ()
+    ) -> int:
         """Publish typed versions in place of the whole table."""
-        return self._write(versions, [], loaded_through or self.loaded_through)
+        return self._write(versions, [], loaded_through or self.loaded_through, alongside)
 
-    def _write(self, versions: DataFrame, keep: list[str], loaded_through: date | None) -> int:
+    def _write(self, versions: DataFrame, keep: list[str], day: date | None, alongside: Sequence[Action]) -> int:
         part = F.when(is_open(), _OPEN).otherwise(_CLOSED)
-        notes = {"loaded_through": loaded_through and loaded_through.isoformat()}
-        return self.table.replace(versions, part, keep, notes)
+        return self.table.replace(versions, part, keep, {"loaded_through": day and str(day)}, alongside)
 
 
 @dataclass(frozen=True)
@@ -71,6 +76,9 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}")
 
+    def table_names(self) -> list[str]:
+        return sorted(name for name in Folder(self.spark, self.root).names() if self.table(name).exists)
+
     def history(self, entity: Entity) -> History:
         return History(self.table(entity.name), entity)
 

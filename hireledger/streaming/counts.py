@@ -114,8 +114,10 @@ def stream_inventory(stream: DataFrame, target: Warehouse, rules: Rules = INVENT
         )
         figures = states.groupBy(F.col("day").alias("effective_date")).agg(F.sum("turn").alias("turn"))
         figures = figures.selectExpr("effective_date", "sum(turn) OVER (ORDER BY effective_date) AS open_inventory")
-        series.replace(series.read_or_empty(figures).where(~F.col("effective_date").isin(days)).unionByName(figures))
+        series.replace(series.read().where(~F.col("effective_date").isin(days)).unionByName(figures))
         known.replace(states.where("is_last").select(JOBS.key, "state"), notes={"day": str(days[-1])})
 
+    if not (series := target.table(OPEN_INVENTORY)).exists:
+        series.declare("effective_date date, open_inventory bigint")
     needed = dict.fromkeys([*JOBS.only(rules.columns).source_types, *RECENCY])
     drain(stream.select(*needed), target, OPEN_INVENTORY, apply)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hireledger.entities import SUBMITTALS
 from hireledger.entities.spec import EXTRACT_DATE, Entity
+from hireledger.functions.instants import earliest_instant
 from hireledger.functions.rules import FIRST_SUBMITTAL_DATE
 from hireledger.functions.values import row_of
 from hireledger.operators import extracts
@@ -51,13 +52,23 @@ def incremental_load(stream: DataFrame, entity: Entity, target: Warehouse, full_
     drain(stream, target, f"{entity.name}_history", apply)
 
 
+def _with_save_order(stored: DataFrame) -> DataFrame:
+    """Rows from a batch load have no save order. The earliest instant that fits their wall clock stands in."""
+    if set(SAVE_ORDER) <= set(stored.columns):
+        return stored
+    saved_at = earliest_instant("last_modified_date_ts")
+    return stored.withColumns(dict(zip(SAVE_ORDER, [saved_at, F.lit(None).cast("date")])))
+
+
 def stream_upserts(stream: DataFrame, entity: Entity, target: Warehouse) -> None:
     """Keep each record's latest row, in whichever order rows arrive: an older state never replaces a newer."""
 
     def apply(rows: DataFrame, warehouse: Warehouse) -> None:
         table = warehouse.table(entity.name)
         batch = conform(extracts.latest_states(rows, entity), entity, **dict(zip(SAVE_ORDER, extracts.RECENCY)))
-        table.replace(upsert(table.read(), batch, entity.key, SAVE_ORDER) if table.exists else batch)
+        if table.exists:
+            batch = upsert(_with_save_order(table.read()), batch, entity.key, SAVE_ORDER)
+        table.replace(batch)
 
     drain(stream, target, f"{entity.name}_upserts", apply)
 

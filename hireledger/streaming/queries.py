@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from hireledger.entities import CONTACTS, JOBS, PLACEMENTS, SUBMITTALS
 from hireledger.plans.defaults import RUN_DATE, listing
 from hireledger.plans.reports.inventory import OPEN_INVENTORY
-from hireledger.sources.landing import stream_files
-from hireledger.sources.logs import LOG_SCHEMA
 from hireledger.sources.warehouse import trial
 from hireledger.streaming import counts, loads
 
@@ -51,5 +49,5 @@ def stream_open_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_log_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warnings per log file and day, kept from the stream of shipped log lines."""
     source, target = trial(spark, data_dir)
-    counts.stream_warning_counts(stream_files(spark, source.log_path, LOG_SCHEMA), target)
+    counts.stream_warning_counts(source.log_stream(), target)
     return target.table(counts.LOG_WARNINGS).read()
