@@ -45,10 +45,9 @@ def conform_checked(raw: DataFrame, entity: Entity, **extra: str | Column) -> Da
     return conform(raw, entity, **extra, **{REJECT_REASON: reject_reason(entity)})
 
 
-def split_rejects(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sound rows, and the rejected ones with their reason."""
-    reason = F.col(REJECT_REASON)
-    return checked.where(reason.isNull()).drop(REJECT_REASON), checked.where(reason.isNotNull())
+def sound_rows(checked: DataFrame) -> DataFrame:
+    """The rows without a ``reject_reason``."""
+    return checked.where(f"{REJECT_REASON} IS NULL").drop(REJECT_REASON)
 
 
 def stored_forms(stored: DataFrame, entity: Entity) -> dict[str, Form]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hireledger.entities import SUBMITTALS
 from hireledger.entities.spec import CREATED, EXTRACT_DATE, MODIFIED, Entity
 from hireledger.functions.instants import run_date_of, window_bounds
-from hireledger.operators.conform import conform, conform_checked
+from hireledger.operators.conform import conform, conform_checked, reject_reason, sound_rows
 from hireledger.operators.relational import changed_between, created_since, latest_rows
 
 # Of two states of a record, the later is the one saved later or, failing that, landed later.
@@ -34,6 +34,17 @@ def snapshot_batch(extract: DataFrame, entity: Entity, on: date | None = None) -
     return conform_checked(latest_states(extract, entity, on=on), entity)
 
 
+def split_snapshot(extract: DataFrame, entity: Entity, on: date | None = None) -> tuple[DataFrame, DataFrame]:
+    """A ``snapshot_batch`` as its sound rows and its rejected ones.
+
+    The rejects come from the unreadable rows that are their record's latest, so only they are shuffled in
+    full a second time.
+    """
+    unreadable = latest_states(extract.where(reject_reason(entity).isNotNull()), entity, on=on)
+    rejected = unreadable.join(latest_states(extract, entity.only([]), on=on), [entity.source_key, *RECENCY], "semi")
+    return sound_rows(snapshot_batch(extract, entity, on)), conform_checked(rejected, entity)
+
+
 def daily_batch(extract: DataFrame, entity: Entity, run_date: date) -> DataFrame:
     """The records of a day's extract that were created or modified in its window, typed and checked."""
     landed = extract.where(F.col(EXTRACT_DATE) == run_date)

@@ -108,7 +108,7 @@ def new_versions(classified: DataFrame) -> DataFrame:
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
     """The rejected rows of a classified batch, with their day and reason."""
-    return classified.where("change_type = 'rejected'").drop("change_type", "open_versions", "end_date")
+    return classified.where("change_type = 'rejected'").drop("change_type", "open_versions")
 
 
 def touched_keys(classified: DataFrame, key: str) -> DataFrame:

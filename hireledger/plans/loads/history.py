@@ -11,7 +11,7 @@ from hireledger.entities import JOBS, PLACEMENTS, USERS
 from hireledger.entities.spec import CREATED, EXTRACT_DATE, MODIFIED, Entity
 from hireledger.functions.instants import CUT_HOUR, epoch_ms, run_date_of
 from hireledger.operators import extracts, merge
-from hireledger.operators.conform import conform_checked, split_rejects
+from hireledger.operators.conform import conform_checked
 from hireledger.operators.relational import changed_between, keep_keys, upsert
 from hireledger.session import materialize, observe
 from hireledger.sources.exports import export_changes, has_export, read_export
@@ -23,10 +23,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Merged:
-    """What a merge did: its ``change_measures``, and the verdict on each batch row."""
+    """What a merge did: its ``change_measures``, and the versions that it added."""
 
     counts: dict[str, int]
-    classified: DataFrame
+    added: DataFrame
 
 
 def classify(batch: DataFrame, history: DataFrame, entity: Entity, run_date: date | None = None) -> DataFrame:
@@ -66,15 +66,16 @@ def merge_batch(
     history = target.history(entity)
     active = history.read_active()
     classified, seen = observe(classify(batch, active, entity, run_date), **merge.change_measures())
-    classified = materialize(classified)
+    classified = materialize(classified.where("change_type != 'unchanged'"))
+    added = merge.new_versions(classified)
 
-    side_outputs = [lambda: target.rejects(entity).replace_part(merge.rejected_rows(classified), run)]
+    side_outputs = [lambda: target.reject(entity, merge.rejected_rows(classified), run)]
     if export:
-        side_outputs.append(lambda: _export(merge.new_versions(classified), history, target, run_date))
+        side_outputs.append(lambda: _export(added, history, target, run_date))
     versions = merge.apply_changes(active, classified, entity.key, number_after=history.table.read())
     history.replace_active(versions, loaded, alongside=side_outputs)
-    log.log(logging.WARNING if seen.get["rejected_keys"] else logging.INFO, "%s %s: %s", entity.name, run, seen.get)
-    return Merged(seen.get, classified)
+    log.info("%s %s: %s", entity.name, run, seen.get)
+    return Merged(seen.get, added)
 
 
 def load_daily(entity: Entity, source: Landing, target: Warehouse, run_date: date, export: bool = True) -> Merged:
@@ -143,8 +144,7 @@ def repair_keys(
     batch = keep_keys(conform_checked(in_range, entity), keys, entity.key)
     stored = target.table(entity.name).read().selectExpr(entity.key, "true AS was_stored").distinct()
     merged = merge_batch(batch, entity, target, f"repair-{run_date}", run_date=run_date)
-    repaired = merge.new_versions(merged.classified).select(entity.key)
-    return repaired.join(stored, entity.key, "left").fillna({"was_stored": False})
+    return merged.added.select(entity.key).join(stored, entity.key, "left").fillna({"was_stored": False})
 
 
 def first_load(entity: Entity, source: Landing, target: Warehouse, run_date: date, replace: bool = False) -> int:
@@ -155,16 +155,9 @@ def first_load(entity: Entity, source: Landing, target: Warehouse, run_date: dat
     history = target.history(entity)
     if not replace:
         history.table.require_absent()
-    batch = merge.scd2_init(extracts.snapshot_batch(source.extract(entity), entity, run_date), run_date)
-    accepted = set_rejects_aside(batch, entity, target, f"first-{run_date}")
-    return history.replace(merge.number_rows(accepted), loaded_through=run_date)
-
-
-def set_rejects_aside(batch: DataFrame, entity: Entity, target: Warehouse, run: str) -> DataFrame:
-    """Store a checked batch's rejected rows and return the others."""
-    if not any(field.strict for field in entity.fields):
-        return split_rejects(batch)[0]
-    accepted, rejected = split_rejects(materialize(batch))
-    if count := target.rejects(entity).replace_part(rejected.drop("end_date"), run):
-        log.warning("%s %s: %d rows rejected", entity.name, run, count)
-    return accepted
+    accepted, rejected = extracts.split_snapshot(source.extract(entity), entity, run_date)
+    return history.replace(
+        merge.number_rows(merge.scd2_init(accepted, run_date)),
+        loaded_through=run_date,
+        alongside=[lambda: target.reject(entity, merge.scd2_init(rejected, run_date), f"first-{run_date}")],
+    )

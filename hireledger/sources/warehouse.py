@@ -1,5 +1,6 @@
 """The layout of a warehouse: a folder of published tables, their rejects, exports and stream progress."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -15,6 +16,8 @@ from hireledger.session import Action, scratch_folder
 from hireledger.sources.landing import Landing
 from hireledger.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 _OPEN, _CLOSED = "open", "closed"
 
 
@@ -83,9 +86,14 @@ class Warehouse:
         return History(self.table(entity.name), entity)
 
     def rejects(self, entity: Entity) -> Table:
-        """Rows that loads refused, with the reason. Each run has its own part, which a rerun replaces."""
+        """The rows that loads have refused, each with its ``reject_reason``."""
         return self.table(f"{entity.name}_rejects")
 
+    def reject(self, entity: Entity, rows: DataFrame, run: str) -> None:
+        """Set rows aside as the rejects of a named run, in place of those of an earlier try."""
+        if count := self.rejects(entity).replace_part(rows.drop("end_date"), run):
+            log.warning("%s %s: %d rows rejected", entity.name, run, count)
+
     @property
     def exports(self) -> str:
         return f"{self.root}/exports"
