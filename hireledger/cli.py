@@ -28,7 +28,8 @@ from hireledger.streaming import loads as streamed_loads
 
 log = logging.getLogger("hireledger")
 
-QUERY_PACKAGES = ("plans.loads", "plans.maintenance", "plans.audits", "plans.reports", "plans.logs", "plans.models", "streaming")
+_PLANS = ("loads", "maintenance", "audits", "reports", "logs", "models")
+QUERY_PACKAGES = (*(f"plans.{name}" for name in _PLANS), "streaming")
 
 STREAMS = {
     "jobs": lambda source, target, full: streamed_loads.incremental_load(source.stream(JOBS), JOBS, target, full),

@@ -68,10 +68,14 @@ def local_date(name: str, zone: str = LOCAL_ZONE) -> Column:
     return local_time(name, zone).cast("date")
 
 
+def utc_time(name: str, zone: str = LOCAL_ZONE) -> Column:
+    """The UTC wall clock at which clocks in ``zone`` first showed a local one."""
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), name)
+
+
 def earliest_instant(name: str, zone: str = LOCAL_ZONE) -> Column:
-    """The first instant, in epoch milliseconds, at which clocks in ``zone`` showed a wall clock."""
-    utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), name)
-    return F.timestamp_diff("MILLISECOND", F.expr(_utc_clock("0")), utc)
+    """``utc_time`` in epoch milliseconds."""
+    return F.timestamp_diff("MILLISECOND", F.expr(_utc_clock("0")), utc_time(name, zone))
 
 
 def run_date_of(name: str, cut_hour: int = CUT_HOUR) -> Column:

@@ -71,17 +71,13 @@ def daily_batches(extract: DataFrame, entity: Entity) -> DataFrame:
 def page_records(pages: DataFrame) -> DataFrame:
     """One raw row per record of each response page, with its position on the page."""
     listed = pages.selectExpr("response_id", "page_no", "posexplode(records) AS (position, record)")
-    return listed.where("record IS NOT NULL").selectExpr(
-        "response_id",
-        "page_no",
-        "position + 1 AS record_no",
-        *(f"record.{name}" for name in SUBMITTALS.source_types),
-    )
+    present = listed.where("record IS NOT NULL")
+    return present.selectExpr("response_id", "page_no", "position + 1 AS record_no", "record.*")
 
 
-def submittal_records(pages: DataFrame) -> DataFrame:
-    """The typed records that have an id, repeats kept: enough for minima and distinct counts."""
-    return conform(page_records(pages).where("id IS NOT NULL"), SUBMITTALS)
+def submittal_records(pages: DataFrame, entity: Entity = SUBMITTALS) -> DataFrame:
+    """The typed records that have an id, repeats kept."""
+    return conform(page_records(pages).where("id IS NOT NULL"), entity)
 
 
 def distinct_submittals(pages: DataFrame, since: date | None = None) -> DataFrame:

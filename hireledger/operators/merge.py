@@ -8,7 +8,7 @@ appends. Closed versions pass around every join.
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.errors import ColumnMismatch
@@ -23,12 +23,17 @@ _BOOKKEEPING = {"row_no", *VALIDITY, *VERDICT}
 _STARTS_VERSION = "change_type IN ('new', 'changed')"
 
 
-def tracked_columns(batch: DataFrame, history: DataFrame, key: str, ignore: Collection[str]) -> list[str]:
-    """The columns to compare. Raises ``ColumnMismatch`` unless both sides have the same business columns."""
-    incoming, stored = set(batch.columns) - _BOOKKEEPING, set(history.columns) - _BOOKKEEPING
+def require_same_columns(batch: Collection[str], history: Collection[str]) -> None:
+    """Raise ``ColumnMismatch`` unless a batch and its history have the same business columns."""
+    incoming, stored = set(batch) - _BOOKKEEPING, set(history) - _BOOKKEEPING
     if incoming != stored:
         raise ColumnMismatch("the batch does not match its history", stored - incoming, incoming - stored)
-    return [name for name in batch.columns if name in incoming and name != key and name not in ignore]
+
+
+def tracked_columns(batch: DataFrame, history: DataFrame, key: str, ignore: Collection[str]) -> list[str]:
+    """The columns to compare, which both sides must have."""
+    require_same_columns(batch.columns, history.columns)
+    return [name for name in batch.columns if name not in {key, *ignore, *_BOOKKEEPING}]
 
 
 def scd2_init(rows: DataFrame, run_date: date) -> DataFrame:
@@ -86,19 +91,22 @@ def classify_days(
     at most one row per day, which bounds the window.
     """
     values = row_of(tracked_columns(batches, history, key, ignore))
-    by_day = Window.partitionBy(key, F.expr("change_type = 'rejected'")).orderBy("effective_date")
-    previous = F.lag(values).over(by_day)
-    follows = F.expr("change_type != 'rejected'") & previous.isNotNull()
-    against_previous = F.when(F.lit(compare) & (previous == values), "unchanged").otherwise("changed")
-    classified = classify_changes(batches, history, key, ignore, compare).withColumns(
-        {
-            "change_type": F.when(follows, against_previous).otherwise(F.col("change_type")),
-            "open_versions": F.when(follows, 1).otherwise(F.col("open_versions")),
-        }
+    by_day = f"IGNORE NULLS OVER (PARTITION BY `{key}` ORDER BY effective_date)"
+    same = f"IF({compare}, 'unchanged', 'changed')"
+    next_start = f"lead(IF({_STARTS_VERSION}, effective_date, NULL)) {by_day}"
+    return (
+        classify_changes(batches, history, key, ignore, compare)
+        .withColumn("_accepted", F.when(F.col("change_type") != "rejected", values))
+        .withColumn("_repeats", F.expr(f"_accepted = lag(_accepted) {by_day}"))
+        .withColumns(
+            {
+                "change_type": F.expr(f"IF(_repeats IS NULL, change_type, IF(_repeats, {same}, 'changed'))"),
+                "open_versions": F.expr("IF(_repeats IS NULL, open_versions, 1)"),
+            }
+        )
+        .withColumn("end_date", F.expr(f"coalesce(date_sub({next_start}, 1), DATE '{OPEN_END}')"))
+        .drop("_accepted", "_repeats")
     )
-    among_starts = Window.partitionBy(key, F.expr(_STARTS_VERSION)).orderBy("effective_date")
-    next_start = F.lead("effective_date").over(among_starts)
-    return classified.withColumn("end_date", F.coalesce(F.date_sub(next_start, 1), F.lit(OPEN_END)))
 
 
 def new_versions(classified: DataFrame) -> DataFrame:

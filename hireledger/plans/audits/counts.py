@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from hireledger.entities import CONTACTS, JOBS, PLACEMENTS, SUBMITTALS
 from hireledger.functions.rules import FIRST_CONTACT_YEAR, FIRST_SUBMITTAL_DATE, is_retained
-from hireledger.operators.extracts import submittal_records
 from hireledger.operators.metrics import audit_row, count_where, reconcile_counts
 from hireledger.operators.relational import created_since, retained, undeleted, union_batches
 from hireledger.operators.versions import open_versions
@@ -43,7 +42,7 @@ def source_counts(source: Landing, run_date: date) -> DataFrame:
     jobs = source.source(JOBS, "closed_date", "is_deleted", on=run_date)
     per_job = undeleted(source.source(PLACEMENTS, "job", "is_deleted", on=run_date)).groupBy("job").count()
     in_scope = per_job.join(jobs, F.col("job") == F.col(JOBS.key), "left").where(is_retained())
-    submittals = created_since(submittal_records(source.extract(SUBMITTALS)), "created_date", FIRST_SUBMITTAL_DATE)
+    submittals = created_since(source.submittals("created_date"), "created_date", FIRST_SUBMITTAL_DATE)
     return _by_entity(
         job=count_where(live_jobs(jobs)),
         placement=in_scope.selectExpr("coalesce(sum(count), 0) AS rows"),

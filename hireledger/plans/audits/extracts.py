@@ -1,13 +1,15 @@
 """Checks on what has landed, before a load relies on it."""
 
 from collections.abc import Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireledger.entities.spec import CREATED, MODIFIED, Entity
+from hireledger.entities.spec import CREATED, EXTRACT_DATE, MODIFIED, Entity
 from hireledger.functions import instants
-from hireledger.operators.relational import union_batches
+from hireledger.operators.extracts import in_own_window
+from hireledger.operators.relational import latest_rows, union_batches
 
 # Each child entity's pointing columns, and the entity that each points to.
 LINKS = {
@@ -68,6 +70,46 @@ def window_counts(extract: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def daily_volumes(extract: DataFrame, entity: Entity) -> DataFrame:
+    """Each day from the first extract to the last: its rows, records, repeats and rows outside its window.
+
+    A day is ``thin`` if it brought no record in its window, or under half as many as the median day.
+    """
+    saves = extract.groupBy(EXTRACT_DATE, entity.source_key, MODIFIED).agg(
+        F.count("*").alias("copies"), F.max(in_own_window()).alias("in_window")
+    )
+    landed = saves.groupBy(EXTRACT_DATE).agg(
+        F.expr("sum(copies) AS landed_rows"),
+        F.expr("sum(copies - 1) AS repeated_rows"),
+        F.expr("sum(IF(in_window, 0, copies)) AS outside_window"),
+        F.expr(f"count(DISTINCT IF(in_window, {entity.source_key}, NULL)) AS batch_records"),
+    )
+    next_extract = F.lead(EXTRACT_DATE).over(Window.orderBy(EXTRACT_DATE))
+    return (
+        landed.withColumn("days", F.coalesce(F.datediff(next_extract, EXTRACT_DATE), F.lit(1)))
+        .withColumn("later", F.expr("explode(sequence(0, days - 1))"))
+        .selectExpr(
+            f"{EXTRACT_DATE} + later AS {EXTRACT_DATE}",
+            *(f"IF(later = 0, {name}, 0) AS {name}" for name in landed.columns[1:]),
+        )
+        .withColumn("thin", F.expr("batch_records = 0 OR 2 * batch_records < median(batch_records) OVER ()"))
+    )
+
+
+def missed_saves(extract: DataFrame, entity: Entity, full_extract: date) -> DataFrame:
+    """The records whose latest save landed outside its window, so that no daily load will ever merge it."""
+    is_loaded = in_own_window() | (F.col(EXTRACT_DATE) <= full_extract)
+    saves = extract.groupBy(F.col(entity.source_key).alias(entity.key), MODIFIED).agg(
+        F.min(EXTRACT_DATE).alias("landed_on"), F.max(is_loaded).alias("is_loaded")
+    )
+    return (
+        latest_rows(saves, [entity.key], [MODIFIED])
+        .where("NOT is_loaded")
+        .select(entity.key, instants.run_date_of(MODIFIED).alias("due_on"), "landed_on")
+        .withColumn("days_late", F.datediff("landed_on", "due_on"))
+    )
+
+
 def _pointers(rows: DataFrame, child: str) -> DataFrame:
     cells = [f"struct('{child}.{column}', '{parent}', string({column}))" for column, parent in LINKS[child].items()]
     return rows.selectExpr(f"inline(array({', '.join(cells)})) AS (link, parent, id)")

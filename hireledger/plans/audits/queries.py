@@ -5,14 +5,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireledger.entities import COMPANIES, ENTITIES, JOBS, PLACEMENTS, SUBMITTALS, VERSIONED, Entity
+from hireledger.entities import COMPANIES, CONTACTS, ENTITIES, JOBS, PLACEMENTS, SUBMITTALS, VERSIONED, Entity
 from hireledger.functions.rules import is_retained
 from hireledger.operators.diff import column_diff
 from hireledger.operators.extracts import daily_batch, distinct_submittals
 from hireledger.operators.relational import filter_by_parent, union_batches
 from hireledger.operators.versions import current_versions, join_current
 from hireledger.plans.audits import counts, extracts, history
-from hireledger.plans.defaults import RUN_DATE
+from hireledger.plans.defaults import RUN_DATE, per_entity
 from hireledger.plans.loads import snapshots
 from hireledger.session import run_together
 from hireledger.sources.landing import Landing
@@ -96,13 +96,7 @@ def source_placements_in_scope(spark: SparkSession, data_dir: str, run_date: dat
 def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs, placements and users whose stored history is broken, with a count of each fault."""
     source = Landing(spark, data_dir)
-    findings = [
-        history.broken_keys(source.history(entity, entity.key), entity.key)
-        .withColumnRenamed(entity.key, "record_id")
-        .selectExpr(f"'{entity.name}' AS entity", "*")
-        for entity in VERSIONED
-    ]
-    return union_batches(*findings)
+    return per_entity(VERSIONED, lambda entity: history.broken_keys(source.history(entity, entity.key), entity.key))
 
 
 def stored_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +132,18 @@ def change_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.window_counts(Landing(spark, data_dir).extract(JOBS), JOBS)
 
 
+def extract_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each daily extract, with a flag on the days that are missing or suspiciously thin."""
+    source = Landing(spark, data_dir)
+    return per_entity((*VERSIONED, CONTACTS), lambda entity: extracts.daily_volumes(source.extract(entity), entity))
+
+
+def missed_saves(spark: SparkSession, data_dir: str, full_extract: date = RUN_DATE) -> DataFrame:
+    """The jobs, placements and users whose latest save missed its window, and that need a repair or resync."""
+    source = Landing(spark, data_dir)
+    return per_entity(VERSIONED, lambda entity: extracts.missed_saves(source.extract(entity), entity, full_extract))
+
+
 def company_date_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies per created and per modified date, most frequent first, to expose imports and mass edits."""
     companies = Landing(spark, data_dir).source(COMPANIES, "created_date_dt", "last_modified_date_dt")

@@ -1,6 +1,6 @@
-"""The dates that queries use unless told otherwise, and the way they list history."""
+"""The dates that queries use unless told otherwise, and the shapes in which they return rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from hireledger.entities import JOBS, PLACEMENTS, Entity
 from hireledger.entities.jobs import JOB_LISTING
 from hireledger.entities.placements import PLACEMENT_LISTING
+from hireledger.operators.relational import union_batches
 
 # History starts with the first load; the dumps were taken between the last stored day and the run date.
 FIRST_LOAD = date(2023, 3, 6)
@@ -28,3 +29,13 @@ def listing(versions: DataFrame, entity: Entity, numbered: bool = False, extra:
     """Versions in their entity's listed columns, with ``row_no`` first if ``numbered``."""
     number = ["row_no"] if numbered else []
     return versions.selectExpr(*number, *listed_columns(entity), "effective_date", END_DATE_TEXT, *extra)
+
+
+def per_entity(entities: Sequence[Entity], report: Callable[[Entity], DataFrame]) -> DataFrame:
+    """One report over several entities: each row starts with its ``entity``, and keys become ``record_id``."""
+    return union_batches(
+        *(
+            report(entity).withColumnRenamed(entity.key, "record_id").selectExpr(f"'{entity.name}' AS entity", "*")
+            for entity in entities
+        )
+    )

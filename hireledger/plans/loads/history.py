@@ -57,23 +57,27 @@ def merge_batch(
     run_date: date | None = None,
     loaded: date | None = None,
     export: bool = False,
+    all_keys: bool = False,
 ) -> Merged:
     """Merge a checked batch into history, setting rejected rows aside under the name ``run``.
 
-    History is published last, with closes, appends and the ``loaded`` day in one commit. A run that stops
-    before that has changed no version, and running it again replaces its rejects and its export.
+    Only the versions of the batch's keys take part, unless it has about ``all_keys``, and picking them out
+    would gain nothing. History is published last, with closes, appends and the ``loaded`` day in one commit.
+    A run that stops before that has changed no version, and a rerun replaces its rejects and its export.
     """
     history = target.history(entity)
-    active = history.read_active()
-    classified, seen = observe(classify(batch, active, entity, run_date), **merge.change_measures())
+    merge.require_same_columns(batch.columns, history.table.schema.names)
+    versions, others = (history.read_active(), {}) if all_keys else history.take_out(batch)
+
+    classified, seen = observe(classify(batch, versions, entity, run_date), **merge.change_measures())
     classified = materialize(classified.where("change_type != 'unchanged'"))
     added = merge.new_versions(classified)
+    merged = merge.apply_changes(versions, classified, entity.key, number_after=history.table.read())
 
     side_outputs = [lambda: target.reject(entity, merge.rejected_rows(classified), run)]
     if export:
         side_outputs.append(lambda: _export(added, history, target, run_date))
-    versions = merge.apply_changes(active, classified, entity.key, number_after=history.table.read())
-    history.replace_active(versions, loaded, alongside=side_outputs)
+    history.replace_active(merged, loaded, staged=others, alongside=side_outputs)
     log.info("%s %s: %s", entity.name, run, seen.get)
     return Merged(seen.get, added)
 
@@ -102,7 +106,8 @@ def load_users(source: Landing, target: Warehouse, run_date: date) -> Merged:
 def scd2_resync(entity: Entity, source: Landing, target: Warehouse, run_date: date) -> Merged:
     """Merge the whole source, to pick up the changes that skipped windows have lost."""
     batch = extracts.snapshot_batch(source.extract(entity), entity, run_date)
-    return merge_batch(batch, entity, target, f"resync-{run_date}", run_date=run_date, loaded=run_date, export=True)
+    run = f"resync-{run_date}"
+    return merge_batch(batch, entity, target, run, run_date=run_date, loaded=run_date, export=True, all_keys=True)
 
 
 def catch_up(
@@ -121,7 +126,7 @@ def replay_changes(entity: Entity, source: Landing, target: Warehouse, first_day
     """
     day = F.greatest(run_date_of(MODIFIED), F.lit(first_day))
     batches = extracts.batches_by_day(source.extract(entity), entity, day)
-    return merge_batch(batches, entity, target, f"replay-{first_day}")
+    return merge_batch(batches, entity, target, f"replay-{first_day}", all_keys=True)
 
 
 def repair_keys(

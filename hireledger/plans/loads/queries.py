@@ -3,16 +3,15 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hireledger.entities import CONTACTS, JOBS, PLACEMENTS, USERS, VERSIONED, Entity
 from hireledger.functions.rules import FIRST_CONTACT_YEAR
 from hireledger.operators import merge
-from hireledger.operators.extracts import daily_batch
-from hireledger.operators.relational import delete_keys, union_batches
+from hireledger.operators.extracts import daily_batch, daily_batches
+from hireledger.operators.relational import delete_keys
 from hireledger.operators.skew import salted_join
 from hireledger.operators.versions import open_versions
-from hireledger.plans.defaults import RUN_DATE, listing
+from hireledger.plans.defaults import RUN_DATE, listing, per_entity
 from hireledger.plans.loads import history, nightly, snapshots, sql_warehouse
 from hireledger.session import materialize, scratch_folder
 from hireledger.sources.exports import export_changes, read_export
@@ -172,6 +171,26 @@ def _classified(spark: SparkSession, data_dir: str, entity: Entity, run_date: da
     return history.classify(batch, source.history(entity), entity, run_date)
 
 
+def preview_jobs_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """A dry run of the jobs load: the history that it would leave, as one lazy plan that writes nothing."""
+    source = Landing(spark, data_dir)
+    batch = daily_batch(source.extract(JOBS), JOBS, run_date)
+    return listing(merge.scd2_merge(source.history(JOBS), batch, JOBS.key, run_date, JOBS.untracked), JOBS)
+
+
+def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the history loads would reject in all landed extracts, and why, so it can be mended beforehand."""
+    source = Landing(spark, data_dir)
+
+    def rejects(entity: Entity) -> DataFrame:
+        checked = entity.only(field.name for field in entity.fields if field.strict)
+        batches, stored = daily_batches(source.extract(checked), checked), source.history(entity, *checked.columns)
+        rejected = merge.rejected_rows(merge.classify_changes(batches, stored, entity.key, compare=False))
+        return rejected.selectExpr(entity.key, "effective_date AS run_date", "reject_reason")
+
+    return per_entity(VERSIONED, rejects)
+
+
 def classify_job_changes(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """A dry run of the jobs load: each job of the day as new, changed, unchanged or rejected."""
     return merge.touched_keys(_classified(spark, data_dir, JOBS, run_date), JOBS.key)
@@ -179,13 +198,7 @@ def classify_job_changes(spark: SparkSession, data_dir: str, run_date: date = RU
 
 def daily_change_summary(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """A dry run of the three history loads: how much each would leave alone, close and append."""
-    summaries = [
-        merge.change_summary(_classified(spark, data_dir, entity, run_date)).select(
-            F.lit(entity.name).alias("entity"), "*"
-        )
-        for entity in VERSIONED
-    ]
-    return union_batches(*summaries)
+    return per_entity(VERSIONED, lambda entity: merge.change_summary(_classified(spark, data_dir, entity, run_date)))
 
 
 def export_job_changes(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -32,8 +32,8 @@ def warning_digest(warnings: DataFrame, day: date) -> DataFrame:
     if not count:
         all_clear = warnings.sparkSession.range(1, numPartitions=1).select(F.lit(ALL_CLEAR_BODY).alias("body_line"))
         lines = lines.unionByName(all_clear, allowMissingColumns=True)
-    subject = (ALERT_SUBJECT if count else ALL_CLEAR_SUBJECT).format(day=day)
-    return lines.selectExpr("file_path", "line_no", f"'{subject}' AS subject", f"{count}L AS warning_count", "body_line")
+    subject = F.lit((ALERT_SUBJECT if count else ALL_CLEAR_SUBJECT).format(day=day)).alias("subject")
+    return lines.select("file_path", "line_no", subject, F.lit(count).cast("long").alias("warning_count"), "body_line")
 
 
 def write_warning_digest(logs: str, target: Warehouse, day: date, recursive: bool = False) -> None:

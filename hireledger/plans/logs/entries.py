@@ -113,5 +113,6 @@ def problem_entries(lines: DataFrame, suppress: str = HARMLESS) -> DataFrame:
         .where("entry.is_problem")
         .groupBy("file_path", "entry.line_no")
         .agg(F.expr("max(problem) AS problem"), F.expr("sort_array(collect_list(continuation)).line AS rest"))
-        .selectExpr("file_path", "line_no", "problem.*", "IF(size(rest) > 0, array_join(rest, chr(10)), NULL) AS detail")
+        .withColumn("detail", F.expr("IF(size(rest) > 0, array_join(rest, chr(10)), NULL)"))
+        .select("file_path", "line_no", "problem.*", "detail")
     )

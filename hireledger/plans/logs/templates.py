@@ -63,6 +63,8 @@ def message_templates(lines: DataFrame, new_since: date, min_variants: int = 3)
         shapes.join(variables, "shape_id", "left")
         .groupBy("level", F.expr(f"array_join({words}, ' ') AS template"))
         .agg(F.expr("sum(entries) AS entries"), F.expr("min(first) AS first"), F.expr("max(last_seen) AS last_seen"))
-        .selectExpr("level", "template", "entries", "first.logged_at AS first_seen", "last_seen", "first.message AS example")
+        .selectExpr(
+            "level", "template", "entries", "first.logged_at AS first_seen", "last_seen", "first.message AS example"
+        )
         .withColumn("is_new", F.col("level").isin(*PROBLEM_LEVELS) & (F.to_date("first_seen") >= new_since))
     )

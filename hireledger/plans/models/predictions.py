@@ -107,7 +107,8 @@ def predict_days_to_close(jobs: DataFrame, cutoff: date) -> DataFrame:
         return scored.selectExpr(JOBS.key, "actual_days", f"double({seen.get['longest'] or 0}) AS predicted_days")
     training = rows.where("is_training").selectExpr("features", "log1p(actual_days) AS label")
     model = LinearRegression(regParam=0.005, solver="normal").fit(training)
-    return scored.select(JOBS.key, "actual_days", F.greatest(F.expm1(_margin(model)), F.lit(0.0)).alias("predicted_days"))
+    days = F.greatest(F.expm1(_margin(model)), F.lit(0.0))
+    return scored.select(JOBS.key, "actual_days", days.alias("predicted_days"))
 
 
 def forecast_inventory(history: DataFrame, first_day: date, last_known: date, days_ahead: int) -> DataFrame:

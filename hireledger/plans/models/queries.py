@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.entities import JOBS, PLACEMENTS, SUBMITTALS
 from hireledger.functions.rules import INVENTORY
-from hireledger.operators.extracts import distinct_submittals, submittal_records
+from hireledger.operators.extracts import distinct_submittals
 from hireledger.operators.relational import undeleted
 from hireledger.plans.defaults import FIRST_LOAD, LAST_STORED_DAY
 from hireledger.plans.models import predictions, sketches
@@ -17,7 +17,7 @@ TRAINING_CUTOFF = date(2025, 1, 1)
 
 def approx_candidate_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different candidates were put forward to each client, per year and overall."""
-    return sketches.candidate_reach(submittal_records(Landing(spark, data_dir).extract(SUBMITTALS)))
+    return sketches.candidate_reach(Landing(spark, data_dir).submittals("company_name", "candidate", "created_date"))
 
 
 def approx_stage_days_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

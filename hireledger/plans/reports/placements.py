@@ -64,18 +64,15 @@ def point_in_time(placements: DataFrame, jobs: DataFrame, users: DataFrame) -> D
         current_versions(placements, key).selectExpr(key, "created_date_dt AS placed_on", "job", "recruiter_credit")
     )
 
-    def then(history: DataFrame, link: str, columns: list[str]) -> DataFrame:
-        found = join_as_of(current, history, link, ["row_no", *columns], "placed_on", spread_by=key, name="found")
-        return found.select(*current.columns, "found.*")
+    def as_it_stood(history: DataFrame, history_key: str, link: str, **shown: str) -> DataFrame:
+        versions = history.withColumnRenamed(history_key, link)
+        found = join_as_of(current, versions, link, list(shown.values()), "placed_on", spread_by=key, name="found")
+        return found.selectExpr(*current.columns, *(f"found.{column} AS {name}" for name, column in shown.items()))
 
-    job = then(jobs.withColumnRenamed(JOBS.key, "job"), "job", ["status", "owner_id", "fee_amount"])
-    recruiter = then(users.withColumnRenamed(USERS.key, "recruiter_credit"), "recruiter_credit", ["title", "manager_id"])
-    return job.toDF(*current.columns, "job_row_no", "job_status", "job_owner_id", "job_fee_amount").join(
-        recruiter.selectExpr(
-            key, "row_no AS user_row_no", "title AS recruiter_title", "manager_id AS recruiter_manager_id"
-        ),
-        key,
-    )
+    job = {"job_row_no": "row_no", "job_status": "status", "job_owner_id": "owner_id", "job_fee_amount": "fee_amount"}
+    recruiter = {"user_row_no": "row_no", "recruiter_title": "title", "recruiter_manager_id": "manager_id"}
+    recruiters = as_it_stood(users, USERS.key, "recruiter_credit", **recruiter).select(key, *recruiter)
+    return as_it_stood(jobs, JOBS.key, "job", **job).join(recruiters, key)
 
 
 def submittal_funnel(jobs: DataFrame, submittals: DataFrame, placements: DataFrame) -> DataFrame:

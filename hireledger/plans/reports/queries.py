@@ -5,9 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireledger.entities import BILLING_TERMS, COMPANIES, CONTACTS, FEE_TIERS, JOBS, PLACEMENTS, SUBMITTALS, USERS
+from hireledger.entities import BILLING_TERMS, COMPANIES, CONTACTS, FEE_TIERS, JOBS, PLACEMENTS, USERS
 from hireledger.functions.rules import INVENTORY
-from hireledger.operators.extracts import submittal_records
 from hireledger.operators.relational import rule_filter, undeleted
 from hireledger.operators.timeline import spells, timeline
 from hireledger.operators.versions import as_of
@@ -123,7 +122,7 @@ def job_submittal_funnel(spark: SparkSession, data_dir: str, run_date: date = RU
     source = Landing(spark, data_dir)
     return placements.submittal_funnel(
         source.source(JOBS, JOBS.key, on=run_date),
-        submittal_records(source.extract(SUBMITTALS)),
+        source.submittals("job_id", "candidate", "stage", "created_date"),
         source.source(PLACEMENTS, "job", "is_deleted", on=run_date),
     )
 

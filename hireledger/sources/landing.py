@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from hireledger.entities import SUBMITTALS
 from hireledger.entities.spec import CREATED, EXTRACT_DATE, MODIFIED, Entity
 from hireledger.errors import ColumnMismatch
+from hireledger.folders import Folder
 from hireledger.operators.conform import conform_stored
-from hireledger.operators.extracts import page_records, source_state
+from hireledger.operators.extracts import page_records, source_state, submittal_records
 from hireledger.session import materialize
-from hireledger.folders import Folder
 from hireledger.sources.logs import LOG_SCHEMA, read_log_lines
 from hireledger.sources.tables import read_table
 
@@ -27,7 +27,7 @@ def _ddl(types: dict[str, str]) -> str:
 def landed_types(entity: Entity) -> dict[str, str]:
     """The columns in which an entity lands. Transport attributes are left out, and so never read."""
     if entity.name == SUBMITTALS.name:
-        return _PAGE_TYPES | {"records": f"array<struct<{_ddl(SUBMITTALS.source_types)}>>"}
+        return _PAGE_TYPES | {"records": f"array<struct<{_ddl(entity.source_types)}>>"}
     dating = {CREATED: "bigint", MODIFIED: "bigint", EXTRACT_DATE: "date"} if entity.dated else {}
     return entity.source_types | dating
 
@@ -119,6 +119,14 @@ class Landing:
         wanted = entity.only(columns) if columns else entity
         return source_state(self.extract(wanted), wanted, on)
 
+    def submittals(self, *columns: str) -> DataFrame:
+        """The id and ``columns`` of all submittal records, repeats kept: enough for minima and distinct counts.
+
+        Spark does not prune several fields of an exploded list, so the declared schema has only these.
+        """
+        wanted = SUBMITTALS.only(columns)
+        return submittal_records(self.extract(wanted), wanted)
+
     def dump(self, entity: Entity) -> DataFrame:
         """The entity's history exactly as stored."""
         return read_table(self.spark, self.dump_path(entity))

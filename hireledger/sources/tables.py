@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hireledger.errors import ColumnMismatch, TableExists, TableMissing
+from hireledger.folders import Folder
 from hireledger.session import Action, observe, run_together
 from hireledger.sources.commits import CommitLog
-from hireledger.folders import Folder
 
-_PART = "part"
+PART = "part"
+
+# Rows that are written but not published: the folder of each of their parts, relative to the table.
+Staged = dict[str, str]
 
 
 class Table:
@@ -86,23 +89,37 @@ class Table:
         self.require_absent()
         return self.replace(rows)
 
+    def stage(self, rows: DataFrame, part: str | Column) -> Staged:
+        """Write rows to a new folder without publishing them.
+
+        ``part`` names the part that they go to, or computes that name for each row.
+        """
+        folder = f"data/{uuid.uuid4().hex}"
+        if isinstance(part, str):
+            rows.write.parquet(f"{self.path}/{folder}")
+            return {part: folder}
+        rows.withColumn(PART, part).write.partitionBy(PART).parquet(f"{self.path}/{folder}")
+        return self._parts_in(folder)
+
     def replace(
         self,
         rows: DataFrame,
         part: str | Column = "rows",
+        *,
         keep: Collection[str] = (),
+        staged: Staged | None = None,
         notes: dict[str, Any] | None = None,
         alongside: Sequence[Action] = (),
     ) -> int:
-        """Publish ``rows`` in place of everything but the parts in ``keep``; returns their number.
+        """Publish ``rows``, and any ``staged`` before, in place of all but the parts in ``keep``.
 
-        ``part`` names the part that they go to, or computes that name for each row. The actions
-        ``alongside`` run while the rows are written, and nothing is published unless they succeed.
+        The actions ``alongside`` run while the rows are written, and nothing is published unless they
+        succeed. Returns the number of ``rows``.
         """
         counted, seen = observe(rows, rows=F.expr("count(*)"))
-        written, *_ = run_together(self.spark, lambda: self._write(counted, part), *alongside)
+        written, *_ = run_together(self.spark, lambda: self.stage(counted, part), *alongside)
         parts = {name: list(folders) for name, folders in self.parts.items() if name in keep}
-        for name, folder in written.items():
+        for name, folder in [*(staged or {}).items(), *written.items()]:
             parts.setdefault(name, []).append(folder)
         self._publish(rows.schema, parts, notes or {})
         return seen.get["rows"]
@@ -136,18 +153,9 @@ class Table:
             written += self._parts_in(f"data/{name}").values() or [f"data/{name}"]
         return sorted(f"{self.path}/{folder}" for folder in written if folder not in used)
 
-    def _write(self, rows: DataFrame, part: str | Column) -> dict[str, str]:
-        """Write rows to a new folder; returns where each part lies."""
-        folder = f"data/{uuid.uuid4().hex}"
-        if isinstance(part, str):
-            rows.write.parquet(f"{self.path}/{folder}")
-            return {part: folder}
-        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
-        return self._parts_in(folder)
-
     def _parts_in(self, folder: str) -> dict[str, str]:
         names = Folder(self.spark, f"{self.path}/{folder}").names()
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names if name.startswith(f"{_PART}=")}
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in names if name.startswith(f"{PART}=")}
 
     def _publish(self, schema: StructType, parts: dict[str, list[str]], notes: dict[str, Any]) -> None:
         self._log.publish({"schema": schema.jsonValue(), "parts": parts, "notes": self.notes | notes})

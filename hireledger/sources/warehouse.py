@@ -1,24 +1,29 @@
 """The layout of a warehouse: a folder of published tables, their rejects, exports and stream progress."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireledger.entities import Entity
 from hireledger.folders import Folder
 from hireledger.operators.conform import conform_stored
-from hireledger.operators.versions import is_open
-from hireledger.session import Action, scratch_folder
+from hireledger.operators.skew import salted_join
+from hireledger.operators.versions import is_open, open_versions
+from hireledger.session import scratch_folder, will_broadcast
 from hireledger.sources.landing import Landing
-from hireledger.sources.tables import Table
+from hireledger.sources.tables import PART, Staged, Table
 
 log = logging.getLogger(__name__)
 
-_OPEN, _CLOSED = "open", "closed"
+_OPEN, _CLOSED, _TAKEN = "open", "closed", "taken"
+
+
+def _part_by_end() -> Column:
+    return F.when(is_open(), _OPEN).otherwise(_CLOSED)
 
 
 class History:
@@ -46,22 +51,31 @@ class History:
         """What ``replace_active`` replaces: the open versions, and any rows not sorted into a part yet."""
         return conform_stored(self.table.read(without=[_CLOSED]), self.entity)
 
-    def replace_active(
-        self, versions: DataFrame, loaded: date | None = None, alongside: Sequence[Action] = ()
-    ) -> int:
+    def take_out(self, keys: DataFrame) -> tuple[DataFrame, Staged]:
+        """The open versions of some keys, and the rest of ``read_active``, staged for ``replace_active``.
+
+        This is a load's one pass over all open versions. Whatever follows is only as large as its batch.
+        A table under the broadcast limit is not worth the extra step, and is returned whole.
+        """
+        active, key = self.read_active(), self.entity.key
+        if will_broadcast(active):
+            return active, {}
+        wanted = keys.select(key).distinct().withColumn(PART, F.lit(_TAKEN))
+        marked = salted_join(open_versions(active), wanted, key, "left", spread_by="row_no")
+        versions = marked.unionByName(active.where(~is_open()), allowMissingColumns=True)
+        rest = self.table.stage(versions, F.coalesce(PART, _part_by_end()))
+        taken = [f"{self.table.path}/{rest.pop(_TAKEN)}"] if _TAKEN in rest else []
+        return self.table.spark.read.schema(active.schema).parquet(*taken), rest
+
+    def replace_active(self, versions: DataFrame, loaded: date | None = None, **options: Any) -> int:
         """Publish typed versions in place of ``read_active``, and note a ``loaded`` day with them."""
         days = [day for day in (loaded, self.loaded_through) if day]
-        return self._write(versions, [_CLOSED], max(days, default=None), alongside)
-
-    def replace(
-        self, versions: DataFrame, loaded_through: date | None = None, alongside: Sequence[Action] = ()
-    ) -> int:
-        """Publish typed versions in place of the whole table."""
-        return self._write(versions, [], loaded_through or self.loaded_through, alongside)
+        return self.replace(versions, max(days, default=None), keep=[_CLOSED], **options)
 
-    def _write(self, versions: DataFrame, keep: list[str], day: date | None, alongside: Sequence[Action]) -> int:
-        part = F.when(is_open(), _OPEN).otherwise(_CLOSED)
-        return self.table.replace(versions, part, keep, {"loaded_through": day and str(day)}, alongside)
+    def replace(self, versions: DataFrame, loaded_through: date | None = None, **options: Any) -> int:
+        """Publish typed versions in place of the whole table. ``options`` are those of ``Table.replace``."""
+        notes = {"loaded_through": str(loaded_through)} if loaded_through else {}
+        return self.table.replace(versions, _part_by_end(), notes=notes, **options)
 
 
 @dataclass(frozen=True)

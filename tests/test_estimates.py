@@ -1,6 +1,5 @@
 """Sketches against exact counts, and models against rows that they have not seen."""
 
-import math
 import random
 import statistics
 from bisect import bisect_left, bisect_right

@@ -54,7 +54,8 @@ def test_responses_give_their_records_with_positions(spark, tmp_path, indent):
         response = {"response_id": 7, "page_no": page_no, "records": records}
         write(tmp_path / f"{page_no}.json", json.dumps(response, indent=indent))
     rows = read_envelopes(spark, str(tmp_path), one_per_file=bool(indent))
-    assert_same_rows(rows.select("page_no", "record_no", "id", "name"), [(1, 1, "s1", ""), (1, 3, "s2", 'two\n"lines"')])
+    expected = [(1, 1, "s1", ""), (1, 3, "s2", 'two\n"lines"')]
+    assert_same_rows(rows.select("page_no", "record_no", "id", "name"), expected)
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):

@@ -1,5 +1,6 @@
 """What the loads write beside their result, and how they behave when stopped or run again."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -27,9 +28,9 @@ AFTER_LOAD = [
 ]
 
 
-@pytest.fixture
-def jobs(folder, warehouse):
-    """A source with a job for each verdict, and the warehouse that it is loaded into."""
+@pytest.fixture(params=["spark", "strained"])
+def jobs(request, folder, warehouse):
+    """A source with a job for each verdict and its warehouse, opened as small and as large tables."""
     folder.dump(
         JOBS,
         version(JOBS, "changed", day(-60), day(-31), status="Pending"),
@@ -48,7 +49,8 @@ def jobs(folder, warehouse):
         saved(JOBS, "missed", on=-3, landed=0, status="Open"),
     )
     warehouse.adopt_dumps(folder.source, JOBS)
-    return folder.source, warehouse
+    session = request.getfixturevalue(request.param)
+    return replace(folder.source, spark=session), replace(warehouse, spark=session)
 
 
 def statuses(warehouse):
@@ -154,7 +156,8 @@ def test_an_upsert_run_twice_leaves_the_same_rows(folder, warehouse):
     snapshots.load_contacts(folder.source, warehouse)
     folder.land(CONTACTS, saved(CONTACTS, "a", on=1), saved(CONTACTS, "c", on=1, createddate=epoch_ms(day(1))))
     for action in ("inserted", "replaced"):
-        assert_same_rows(snapshots.upsert_contacts(folder.source, warehouse, day(1)), [("a", "replaced"), ("c", action)])
+        actions = snapshots.upsert_contacts(folder.source, warehouse, day(1))
+        assert_same_rows(actions, [("a", "replaced"), ("c", action)])
         titles = warehouse.table("contacts").read().select("contact_id", "title")
         assert_same_rows(titles, [("a", None), ("b", "Cook"), ("c", None)])
 

@@ -109,7 +109,8 @@ def test_contact_upserts_can_follow_a_batch_load(folder, warehouse, tmp_path):
     changes.land(CONTACTS, saved(CONTACTS, "a", minute=-1, landed=1, title="older"))
     changes.land(CONTACTS, saved(CONTACTS, "b", minute=1, title="newer"))
     loads.stream_upserts(changes.source.stream(CONTACTS, files_per_batch=1), CONTACTS, warehouse)
-    assert_same_rows(warehouse.table("contacts").read().select("contact_id", "title"), [("a", "loaded"), ("b", "newer")])
+    titles = warehouse.table("contacts").read().select("contact_id", "title")
+    assert_same_rows(titles, [("a", "loaded"), ("b", "newer")])
 
 
 def test_submittal_pages(whole, folder, warehouse):
