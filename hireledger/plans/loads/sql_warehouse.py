@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hireledger.entities import Entity
 from hireledger.operators import merge
 from hireledger.operators.extracts import daily_batch
+from hireledger.operators.relational import keep_keys
 from hireledger.operators.versions import OPEN_END
 from hireledger.plans.loads.history import classify
 from hireledger.session import materialize, runs_in_one_process
@@ -55,9 +56,12 @@ def publish_daily(entity: Entity, source: Landing, database: SqlWarehouse, run_d
 
     Returns the rejected rows with their reasons.
     """
-    stored = database.read(entity.name, split_by="row_no")
+    table, key = entity.name, entity.key
     batch = daily_batch(source.extract(entity), entity, run_date)
-    classified = materialize(classify(batch, stored.where(F.col("end_date") == OPEN_END), entity, run_date))
-    versions = merge.number_rows(merge.new_versions(classified), after=stored)
-    database.add_versions(versions, entity.name, entity.key, run_date)
+    stored = database.read(table, split_by="row_no").where(F.col("end_date") == OPEN_END)
+    versions = materialize(keep_keys(stored, batch, key, spread_by="row_no"))
+    classified = materialize(classify(batch, versions, entity, run_date))
+    ending = keep_keys(versions, merge.new_versions(classified), key, spread_by="row_no")
+    merged = merge.apply_changes(ending, classified, key, number_after=database.read_greatest(table, "row_no"))
+    database.swap_versions(ending, merged, table, key)
     return merge.rejected_rows(classified)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.operators.relational import keep_keys
@@ -15,6 +15,12 @@ WILDCARD = "<*>"
 _VARIABLE = r'"[^"]*+"|(?<!\S)[^\s\d"]*+\d\S*+'
 
 
+def _shape(message: str) -> Column:
+    """A message with single spaces, and one wildcard for each run of values, so that lists of any length agree."""
+    masked = F.regexp_replace(F.regexp_replace(message, _VARIABLE, WILDCARD), r"\s+", " ")
+    return F.regexp_replace(F.trim(masked), r"<\*>(?: <\*>)++", WILDCARD)
+
+
 def _variable_positions(shapes: DataFrame, min_variants: int) -> DataFrame:
     """For each shape, the ``positions`` at which enough other shapes differ from it in that word alone.
 
@@ -25,11 +31,7 @@ def _variable_positions(shapes: DataFrame, min_variants: int) -> DataFrame:
     # One or two words are too little context to call another of them a variable.
     slots = (
         hashed.where("size(words) > 2")
-        .selectExpr(
-            "shape_id",
-            "aggregate(words, 0L, (whole, word) -> whole ^ word) AS whole",
-            "words",
-        )
+        .withColumn("whole", F.expr("aggregate(words, 0L, (whole, word) -> whole ^ word)"))
         .selectExpr("shape_id", "whole", "posexplode(words) AS (position, word)")
         .selectExpr("shape_id", "position", "xxhash64(position, whole ^ word) AS context")
     )
@@ -45,11 +47,10 @@ def message_templates(lines: DataFrame, new_since: date, min_variants: int = 3)
     messages differ in that word only. ``is_new`` marks the warnings and errors whose template did not occur
     at that level before ``new_since``.
     """
-    masked = F.regexp_replace(F.regexp_replace("message", _VARIABLE, WILDCARD), r"\s+", " ")
     shapes = materialize(
         parse_entries(lines.distinct())
         .where("level IS NOT NULL")
-        .groupBy("level", F.trim(masked).alias("shape"))
+        .groupBy("level", _shape("message").alias("shape"))
         .agg(
             F.expr("count(*) AS entries"),
             F.expr("min(struct(logged_at, message)) AS first"),

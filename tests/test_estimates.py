@@ -158,6 +158,8 @@ def test_templates_are_learnt_and_only_unseen_kinds_of_warning_are_new(strained)
         (DAY, "WARNING", "Disk is nearly full"),
         (DAY, "INFO", "Disk is nearly empty"),
         (DAY, "INFO", ""),
+        (day(-3), "WARNING", "Skipped j1"),
+        (DAY, "WARNING", "Skipped" + " j2," * 20_000),
     ]
     lines = [("a.log", n, f"{level} {on} 06:00:00,000 {text}") for n, (on, level, text) in enumerate(entries)]
     shipped = frame(strained, [*lines, *lines, ("a.log", 99, "no entry")], "file_path string, line_no int, line string")
@@ -170,5 +172,6 @@ def test_templates_are_learnt_and_only_unseen_kinds_of_warning_are_new(strained)
             ("WARNING", "Disk is nearly full", 1, True),
             ("INFO", "Disk is nearly empty", 1, False),
             ("INFO", "", 1, False),
+            ("WARNING", "Skipped <*>", 2, False),
         ],
     )

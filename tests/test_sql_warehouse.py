@@ -6,10 +6,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from hireledger.entities import BILLING_TERMS
+from hireledger.entities import BILLING_TERMS, USERS
 from hireledger.errors import TableExists, WarehouseError
-from hireledger.plans.loads.sql_warehouse import open_sql_warehouse, publish_snapshot
-from tests.builders import DAY, OPEN, day, frame
+from hireledger.plans.loads.sql_warehouse import open_sql_warehouse, publish_daily, publish_snapshot
+from tests.builders import DAY, OPEN, day, frame, saved, version
 from tests.compare import assert_same_rows
 
 NOTES = "id string, n bigint, note string"
@@ -59,10 +59,13 @@ def test_a_snapshot_with_new_columns_replaces_the_definition(spark, database):
         assert [row.asDict() for row in database.read("billing_terms").collect()] == [rows.first().asDict()]
 
 
-def test_adding_a_days_versions_twice_changes_nothing(spark, database):
-    schema = "id string, effective_date date, end_date date"
-    untouched = [("a", day(-9), day(-6)), ("b", day(-9), OPEN)]
-    database.create(frame(spark, [*untouched, ("a", day(-5), OPEN)], schema), "history", "id")
+def test_a_daily_load_tells_padded_keys_apart_and_can_be_repeated(folder, database):
+    folder.dump(USERS, version(USERS, "a", day(-9), day(-6)), *(version(USERS, key, day(-5)) for key in ("a", "a ")))
+    folder.land(USERS, saved(USERS, "a"), saved(USERS, "b", last_viewed_date="never"))
+    database.create(folder.source.history(USERS), "users", "user_id")
     for _ in range(2):
-        database.add_versions(frame(spark, [("a", DAY, OPEN)], schema), "history", "id", DAY)
-        assert_same_rows(database.read("history"), [*untouched, ("a", day(-5), day(-1)), ("a", DAY, OPEN)])
+        assert publish_daily(USERS, folder.source, database, DAY).select("user_id").collect() == [("b",)]
+        assert_same_rows(
+            database.read("users").select("user_id", "effective_date", "end_date"),
+            [("a", day(-9), day(-6)), ("a", day(-5), day(-1)), ("a", DAY, OPEN), ("a ", day(-5), OPEN)],
+        )
