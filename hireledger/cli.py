@@ -107,8 +107,8 @@ def resync(entity, source, target, run_date):
 
 
 @command
-def catch_up(entity, source, target, first_day, last_day):
-    """Merge the extracts of several days in one job."""
+def catch_up(entity, source, target, first_day=None, last_day=None):
+    """Merge the extracts of several days in one job; by default, all that are waiting."""
     history.catch_up(entity, source, target, first_day, last_day)
 
 

@@ -44,6 +44,7 @@ USERS = Entity(
         *CREATED_FIELDS,
         *MODIFIED_FIELDS,
     ),
+    compared=False,
 )
 
 # The CRM's contact fields in extract order, with their forms and warehouse names.

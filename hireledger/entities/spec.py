@@ -81,12 +81,13 @@ class Entity:
     """A CRM object. Its first field is its key.
 
     A ``dated`` entity lands in daily extracts that may hold several states of a record; any other lands
-    with one row per record.
+    with one row per record. In the history of one that is not ``compared``, every save starts a version.
     """
 
     name: str
     fields: tuple[Field, ...]
     dated: bool = True
+    compared: bool = True
 
     @property
     def key(self) -> str:

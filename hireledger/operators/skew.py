@@ -23,24 +23,28 @@ def _matching(on: Sequence[str], prefix: str) -> Column:
     return F.expr(" AND ".join(f"`{name}` = `{prefix}{name}`" for name in on))
 
 
-def _split(
-    crowded: DataFrame, copied: DataFrame, on: Sequence[str], spread_by: str, salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """Deal each crowded key's rows into shares, and copy the other side's rows of that key to each."""
-    limit = group_rows(crowded.sparkSession)
-    hot_names = [f"_hot_{name}" for name in on]
-    hot = F.broadcast(
-        crowded.groupBy(*on)
+def _crowded_keys(df: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys with too many rows for one task, as ``_hot_*`` columns, and the ``_shares`` that each needs."""
+    limit = group_rows(df.sparkSession)
+    return F.broadcast(
+        df.groupBy(*on)
         .agg(F.expr(f"CAST(least(ceil(count(*) / {limit}), {MAX_SHARES}) AS INT) AS _shares"))
         .where("_shares > 1")
         .orderBy(F.desc("_shares"), *on)
         .limit(MAX_CROWDED_KEYS)
-        .toDF(*hot_names, "_shares")
+        .toDF(*(f"_hot_{name}" for name in on), "_shares")
     )
 
+
+def _split(
+    crowded: DataFrame, copied: DataFrame, on: Sequence[str], spread_by: str, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal each crowded key's rows into shares, and copy the other side's rows of that key to each."""
+    hot = _crowded_keys(crowded, on)
+
     def salted(side: DataFrame, share: str) -> DataFrame:
         with_shares = side.join(hot, _matching(on, "_hot_"), "left")
-        return with_shares.withColumn(salt, F.expr(share)).drop(*hot_names, "_shares")
+        return with_shares.withColumn(salt, F.expr(share)).drop(*hot.columns)
 
     # Rows with a null key match nothing, so they can go anywhere.
     keyless = " OR ".join(f"`{name}` IS NULL" for name in on)
@@ -90,11 +94,19 @@ def _with_block(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, list[st
 
 
 def with_previous(df: DataFrame, key: str, order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add ``lag(value)`` over each key's rows as ``name``, without bringing a whole key to one task.
+    """Add ``lag(value)`` over each key's rows as ``name``, without bringing a crowded key to one task.
 
-    The last ``order`` column must be an integer that is unique within a key. Rows look back inside their
-    block; only the first and last row of each block meet, to hand values across the borders.
+    The last ``order`` column must be an integer that is unique within a key. Only crowded keys pay for the
+    second shuffle that splitting takes.
     """
+    hot, is_hot = _crowded_keys(df, [key]), _matching([key], "_hot_")
+    whole_key = Window.partitionBy(key).orderBy(*order)
+    ordinary = df.join(hot, is_hot, "left_anti").withColumn(name, F.lag(value).over(whole_key))
+    return ordinary.unionByName(_previous_in_blocks(df.join(hot, is_hot, "left_semi"), key, order, value, name))
+
+
+def _previous_in_blocks(df: DataFrame, key: str, order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Rows look back inside their block. Only each block's first and last row meet, to cross the borders."""
     blocked, block = _with_block(df, order)
     inside = Window.partitionBy(key, *block).orderBy(order[-1])
     is_inner = F.lag(order[-1]).over(inside).isNotNull() & F.lead(order[-1]).over(inside).isNotNull()
@@ -116,16 +128,17 @@ def with_running_max(df: DataFrame, key: str, order: Sequence[str], value: Colum
     rows and starts from the maximum of the blocks before it.
     """
     blocked, block = _with_block(df, order)
-    blocked = blocked.withColumn("_block", F.struct(*block))
-    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # As a struct, the block also matches where the key or an order column is null.
+    blocked = blocked.withColumn("_block", F.struct(key, *block))
+    earlier = Window.partitionBy(f"_block.{key}").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        blocked.groupBy(key, "_block")
+        blocked.groupBy("_block")
         .agg(F.max(value).alias("_carried"))
         .withColumn("_carried", F.max("_carried").over(earlier))
     )
-    so_far = Window.partitionBy(key, "_block").orderBy(order[-1]).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("_block").orderBy(order[-1]).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        blocked.join(carried, [key, "_block"])
+        blocked.join(carried, "_block")
         .withColumn(name, F.greatest(F.max(value).over(so_far), "_carried"))
         .drop("_block", "_carried")
     )

@@ -172,7 +172,7 @@ def _entity_views(entity: Entity) -> dict[str, str]:
         "cells": ", ".join(f"{{column_name: '{name}', class: {_cell_class(name, form)}}}" for name, form in stored),
         "batch_values": "struct_pack({})".format(", ".join(f'b."{name}"' for name in entity.tracked)),
         "open_values": "struct_pack({})".format(", ".join(f'o."{name}"' for name in entity.tracked)),
-        "compared": entity.name != "users",
+        "compared": entity.compared,
     }
     groups = [(EXTRACT_VIEWS_SQL, words)]
     if entity in VERSIONED:

@@ -30,11 +30,8 @@ class Merged:
 
 
 def classify(batch: DataFrame, history: DataFrame, entity: Entity, run_date: date | None = None) -> DataFrame:
-    """Classify the batch of a run date or, without one, rows that each bear their own day.
-
-    Users are not compared: every save of a user is a version.
-    """
-    rules = (entity.key, entity.untracked, entity.name != USERS.name)
+    """Classify the batch of a run date or, without one, rows that each bear their own day."""
+    rules = (entity.key, entity.untracked, entity.compared)
     if run_date is None:
         return merge.classify_days(batch, history, *rules)
     return merge.classify_changes(merge.scd2_init(batch, run_date), history, *rules)
@@ -111,11 +108,20 @@ def scd2_resync(entity: Entity, source: Landing, target: Warehouse, run_date: da
 
 
 def catch_up(
-    entity: Entity, source: Landing, target: Warehouse, first_day: date = date.min, last_day: date = date.max
+    entity: Entity, source: Landing, target: Warehouse, first_day: date | None = None, last_day: date | None = None
 ) -> Merged:
-    """Merge the batches of all landed days in a range with one pass over history, however many they are."""
-    waiting = source.extract(entity).where(f"{EXTRACT_DATE} >= '{first_day}' AND {EXTRACT_DATE} <= '{last_day}'")
-    first, last = waiting.agg(F.min(EXTRACT_DATE), F.max(EXTRACT_DATE)).first()
+    """Merge the batches of all landed days in a range with one pass over history, however many they are.
+
+    The range defaults to everything after the last loaded day.
+    """
+    waiting, landed = source.extract(entity), F.col(EXTRACT_DATE)
+    if first_day:
+        waiting = waiting.where(landed >= first_day)
+    elif loaded := target.history(entity).loaded_through:
+        waiting = waiting.where(landed > loaded)
+    if last_day:
+        waiting = waiting.where(landed <= last_day)
+    first, last = waiting.agg(F.min(landed), F.max(landed)).first()
     return merge_batch(extracts.daily_batches(waiting, entity), entity, target, f"catch-up-{first}", loaded=last)
 
 

@@ -106,16 +106,6 @@ def contact_year_slices(spark: SparkSession, data_dir: str, last_year: int = 202
     return snapshots.sliced_reload(*trial(spark, data_dir), FIRST_CONTACT_YEAR, last_year, min_rows)
 
 
-def upsert_contacts_daily(
-    spark: SparkSession, data_dir: str, loaded_on: date = RUN_DATE, run_date: date = date(2025, 10, 29)
-) -> DataFrame:
-    """Contacts loaded in full on one day and upserted on another, with what happened to each."""
-    source, target = trial(spark, data_dir)
-    target.table("contacts").create(source.source(CONTACTS, on=loaded_on))
-    actions = snapshots.upsert_contacts(source, target, run_date)
-    return target.table("contacts").read().join(actions, CONTACTS.key, "left").fillna({"action": "kept"})
-
-
 def reload_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies table replaced from the full account extract."""
     source, target = trial(spark, data_dir)

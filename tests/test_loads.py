@@ -102,6 +102,7 @@ def test_later_loads_keep_closed_files_and_equal_a_catch_up(jobs, folder, wareho
     history.catch_up(JOBS, folder.source, other, DAY, day(3))
     assert_same_rows(statuses(other), statuses(warehouse))
     assert other.history(JOBS).loaded_through == warehouse.history(JOBS).loaded_through == day(1)
+    assert history.catch_up(JOBS, folder.source, other).counts["batch_keys"] == 1
 
 
 def test_a_load_into_history_with_other_columns_stops_and_names_them(jobs, warehouse):

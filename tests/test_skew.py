@@ -56,6 +56,7 @@ def test_scans_in_blocks_equal_windows_over_whole_keys(strained):
     dice = random.Random(5)
     numbers = dice.sample(range(-200, 200), 360)
     rows = [(dice.choice("aaaaaab"), dice.choice([None, 1, 1, 1, 2]), n, dice.choice([None, n % 97])) for n in numbers]
+    rows += [("small", 1, 5, 1), ("small", 1, 900, 2), (None, 1, 1, 3), (None, 2, 1, None)]
     session = strained.newSession()
     session.conf.set(GROUP_ROWS, "16")
     values, order = frame(session, rows, "id string, day int, n int, value int"), ["day", "n"]
