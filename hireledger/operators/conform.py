@@ -9,7 +9,6 @@ from hireledger.entities.spec import ID, Entity, Form
 from hireledger.functions.values import blank_test, clean_text, finite_number, quoted
 
 REJECT_REASON = "reject_reason"
-FLAWS = ("null", "blank", "unreadable")
 
 
 def map_columns(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
@@ -68,25 +67,20 @@ def conform_stored(stored: DataFrame, entity: Entity, columns: Sequence[str] = (
     return stored.withColumns({name: form.read(name) for name, form in forms.items() if form is not ID})
 
 
-def flawed_cells(stored: DataFrame, entity: Entity, flaws: Sequence[str] = FLAWS) -> DataFrame:
-    """The stored cells that hold no value: ``row_no``, ``column_name``, ``flaw`` and ``value``.
+def with_readings(stored: DataFrame, entity: Entity) -> tuple[DataFrame, dict[str, str]]:
+    """Stored history with its readings beside it, and per column that can fail a SQL test of whether it did."""
+    forms = {name: form for name, form in stored_forms(stored, entity).items() if form.can_fail}
+    read = stored.withColumns({f"_read_{name}": form.read(name) for name, form in forms.items()})
+    filled = {name: f"({blank_test(name, form.raw_type)}) IS FALSE" for name, form in forms.items()}
+    return read, {name: f"_read_{name} IS NULL AND {filled[name]}" for name in forms}
 
-    The flaw is the first that fits of ``null``, ``blank`` (NaN or only spaces) and ``unreadable``.
-    """
-    forms = stored_forms(stored, entity)
-    readings = {f"_read_{name}": form.read(name) for name, form in forms.items() if form.can_fail}
-    cells = []
-    for name in stored.columns:
-        blank = blank_test(name, forms[name].raw_type) if name in forms else "false"
-        tests = {
-            "null": f"{quoted(name)} IS NULL",
-            "blank": blank,
-            "unreadable": f"NOT {blank} AND _read_{name} IS NULL" if f"_read_{name}" in readings else "false",
-        }
-        cases = (f"WHEN {tests[flaw]} THEN struct('{name}', '{flaw}', string({quoted(name)}))" for flaw in flaws)
-        cells.append(f"CASE {' '.join(cases)} END")
-    found = f"inline(array_compact(array({', '.join(cells)}))) AS (column_name, flaw, value)"
-    return stored.withColumns(readings).selectExpr("row_no", found)
+
+def unreadable_cells(stored: DataFrame, entity: Entity) -> DataFrame:
+    """The cells that ``conform_stored`` cannot read, as ``row_no``, ``column_name`` and ``value``."""
+    read, failed = with_readings(stored, entity)
+    values = (f"IF({test}, string({name}), NULL) AS {name}" for name, test in failed.items())
+    flawed = read.where(" OR ".join(failed.values())).selectExpr("row_no", *values)
+    return flawed.unpivot("row_no", None, "column_name", "value").where("value IS NOT NULL")
 
 
 def normalize_missing(df: DataFrame, columns: Sequence[str] | None = None, text: str | None = None) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireledger.entities import Entity
-from hireledger.functions.values import quoted, row_of
-from hireledger.operators.conform import FLAWS, flawed_cells
+from hireledger.functions.values import blank_test, quoted, row_of
+from hireledger.operators.conform import stored_forms, with_readings
 from hireledger.operators.diff import differing_columns
 from hireledger.operators.merge import tracked_columns
 from hireledger.operators.versions import is_open
@@ -68,16 +68,23 @@ def reconcile_keys(source: DataFrame, history: DataFrame, entity: Entity) -> Dat
 
 
 def column_profile(stored: DataFrame, entity: Entity) -> DataFrame:
-    """The null, blank, unreadable and good cells of each stored column."""
-    names = [name for name in stored.columns if name != "row_no"]
-    totals = stored.agg(F.count("*").alias("cells")).withColumn("column_name", F.explode(F.lit(names)))
-    counts = flawed_cells(stored, entity).groupBy("column_name", "flaw").agg(F.count("*").alias("cells"))
+    """The null, blank, unreadable and good cells of each stored column, from one scan."""
+    read, unreadable = with_readings(stored, entity)
+    blank = {name: blank_test(name, form.raw_type) for name, form in stored_forms(stored, entity).items()}
+    tallies = [
+        f"""array(count({name}), count(IF({blank.get(name, "false")}, 1, NULL)),
+                  count(IF({unreadable.get(name, "false")}, 1, NULL))) AS {name}"""
+        for name in stored.drop("row_no").columns
+    ]
     return (
-        counts.unionByName(totals, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            *(F.expr(f"sum(IF(flaw = '{flaw}', cells, 0)) AS {flaw}_cells") for flaw in FLAWS),
-            F.expr("sum(IF(flaw IS NULL, cells, -cells)) AS good_cells"),
+        read.selectExpr("count(*) AS _rows", *tallies)
+        .unpivot("_rows", None, "column_name", "tally")
+        .selectExpr(
+            "column_name",
+            "_rows - tally[0] AS null_cells",
+            "tally[1] AS blank_cells",
+            "tally[2] AS unreadable_cells",
+            "tally[0] - tally[1] - tally[2] AS good_cells",
         )
     )
 
