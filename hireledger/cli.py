@@ -15,6 +15,7 @@ from hireledger.errors import WarehouseError
 from hireledger.functions.rules import OWN_NAME, RETENTION_CUTOFF
 from hireledger.plans.audits import counts
 from hireledger.plans.loads import history, nightly, snapshots
+from hireledger.plans.loads.ingest import land_json_extract
 from hireledger.plans.logs.digest import write_warning_digest
 from hireledger.plans.logs.entries import RUN_END, RUN_START
 from hireledger.plans.maintenance import retention, upkeep
@@ -43,6 +44,7 @@ STREAMS = {
 }
 
 _HISTORIES = {entity.name: entity for entity in VERSIONED}
+_EXTRACTS = {entity.name: entity for entity in ENTITIES if entity.dated}
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 # Options that are not plain text.
@@ -50,6 +52,7 @@ _OPTIONS = {
     "source": {"help": "the folder in which extracts land"},
     "target": {"help": "the warehouse folder"},
     "entity": {"choices": _HISTORIES},
+    "extract": {"choices": _EXTRACTS},
     "table": {"choices": [entity.name for entity in ENTITIES]},
     "feed": {"choices": STREAMS},
     "ids": {"nargs": "+"},
@@ -66,7 +69,7 @@ def command(function: Callable) -> Callable:
 
 
 def available_queries() -> dict[str, Callable]:
-    """Every ``query(spark, data_dir)`` of the library, by name."""
+    """Every ``query(spark, data)`` of the library, by name."""
     modules = [importlib.import_module(f"hireledger.{package}.queries") for package in QUERY_PACKAGES]
     return {
         name: function
@@ -77,9 +80,15 @@ def available_queries() -> dict[str, Callable]:
 
 
 @command
-def adopt(source, target):
-    """Start a warehouse from the history dumps in the source folder."""
-    target.adopt_dumps(source, *VERSIONED)
+def adopt(source, target, live=None):
+    """Start a warehouse from the source folder's dumps or, for a trial, from a --live warehouse."""
+    target.adopt_dumps(Landing(source.spark, source.folder, warehouse=live), *VERSIONED)
+
+
+@command
+def ingest(extract, folder, source, target):
+    """Add a folder of JSON extracts to the source folder, setting unreadable lines aside."""
+    land_json_extract(extract, folder, source, target)
 
 
 @command
@@ -233,12 +242,12 @@ def unused_folders(target):
 
 
 @command
-def query(name, source, output=None):
-    """Run a query over a data folder. Shows its first rows, or writes all of them to a new Parquet folder."""
+def query(name, source, target=None, output=None):
+    """Show a query's first rows, or write all to --output. With --target, history comes from there, unchanged."""
     queries = available_queries()
     if name not in queries:
         raise WarehouseError(f"no query is called {name}; there are: {', '.join(sorted(queries))}")
-    result = queries[name](source.spark, source.folder)
+    result = queries[name](source.spark, Landing(source.spark, source.folder, warehouse=target and target.root))
     if output:
         result.write.parquet(output)
     else:
@@ -261,13 +270,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(asctime)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = build_session()
+    spark = build_session(settings={"spark.ui.showConsoleProgress": "false"})
     openers = {
         "source": lambda folder: Landing(spark, folder),
         "target": lambda folder: Warehouse(spark, folder),
         "entity": _HISTORIES.get,
+        "extract": _EXTRACTS.get,
     }
-    options |= {name: openers[name](value) for name, value in options.items() if name in openers}
+    options |= {name: openers[name](value) for name, value in options.items() if value and name in openers}
     log.info(RUN_START)
     try:
         COMMANDS[options.pop("command")](**options)

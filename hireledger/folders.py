@@ -21,6 +21,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def names(self) -> list[str]:
         """What lies directly inside; nothing if the folder is absent."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []

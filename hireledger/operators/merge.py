@@ -87,7 +87,7 @@ def classify_days(
     """Classify the batches of several days at once, as if each had been merged before the next.
 
     Once a row is accepted, its key has exactly one open version and that equals the row. So only a key's
-    first accepted row is judged against history, and each later one against the one before it. A key has
+    first accepted row is compared with history, and each later one with the one before it. A key has
     at most one row per day, which bounds the window.
     """
     values = row_of(tracked_columns(batches, history, key, ignore))

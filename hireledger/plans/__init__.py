@@ -1,6 +1,6 @@
 """Batch jobs, by subject.
 
 Each package holds the jobs themselves, which take their inputs and targets as arguments, and a ``queries``
-module that runs them over one data folder as ``query(spark, data_dir)``. Queries that write do so in a
+module that runs them over one data folder as ``query(spark, data)``. Queries that write do so in a
 trial warehouse, never in the data folder. A ``.sql`` file of a query's name states its result for the tests.
 """

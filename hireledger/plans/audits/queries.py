@@ -15,13 +15,13 @@ from hireledger.plans.audits import counts, extracts, history
 from hireledger.plans.defaults import RUN_DATE, per_entity
 from hireledger.plans.loads import snapshots
 from hireledger.session import run_together
-from hireledger.sources.landing import Landing
+from hireledger.sources.landing import Data, Landing, open_data
 from hireledger.sources.warehouse import trial
 
 
-def count_audit_daily(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def count_audit_daily(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """The day's audit row, against stored history and freshly reloaded submittals and contacts."""
-    source, target = trial(spark, data_dir, JOBS, PLACEMENTS)
+    source, target = trial(spark, data, JOBS, PLACEMENTS)
     source = replace(source, until=run_date)
     run_together(
         spark, lambda: snapshots.load_submittals(source, target), lambda: snapshots.load_contacts(source, target)
@@ -30,23 +30,23 @@ def count_audit_daily(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     return target.table(counts.COUNT_AUDIT).read()
 
 
-def job_count_log(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def job_count_log(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """The log of undeleted jobs in source and warehouse, after the day's entry."""
-    source, target = trial(spark, data_dir, JOBS)
+    source, target = trial(spark, data, JOBS)
     counts.record_job_count(source, target, run_date)
     return target.table(counts.JOB_COUNT_LOG).read()
 
 
-def reconcile_counts_by_company(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def reconcile_counts_by_company(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """The job count check per company, with the larger side and the gap."""
-    source, columns = Landing(spark, data_dir), ("company", "closed_date", "is_deleted")
+    source, columns = open_data(spark, data), ("company", "closed_date", "is_deleted")
     jobs = source.source(JOBS, *columns, on=run_date)
     return counts.reconcile_jobs_by(jobs, source.history(JOBS, *columns), "company")
 
 
-def reconcile_job_keys(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def reconcile_job_keys(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """The jobs on which source and warehouse disagree, and how."""
-    source = Landing(spark, data_dir)
+    source = open_data(spark, data)
     return history.reconcile_keys(source.source(JOBS, on=run_date), source.history(JOBS), JOBS)
 
 
@@ -54,21 +54,21 @@ def _against_current(rows: DataFrame, source: Landing, entity: Entity) -> DataFr
     return column_diff(rows, current_versions(source.history(entity), entity.key), entity.key, entity.untracked)
 
 
-def job_column_diff(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def job_column_diff(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """The audit trail of the day's job changes: each differing cell with its old and new value."""
-    source = Landing(spark, data_dir)
+    source = open_data(spark, data)
     return _against_current(daily_batch(source.extract(JOBS), JOBS, run_date), source, JOBS)
 
 
-def placement_column_diff(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def placement_column_diff(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """Each cell in which stored placements have drifted from the whole source."""
-    source = Landing(spark, data_dir)
+    source = open_data(spark, data)
     return _against_current(source.source(PLACEMENTS, on=run_date), source, PLACEMENTS)
 
 
-def current_retained_placements(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_retained_placements(spark: SparkSession, data: Data) -> DataFrame:
     """The rows behind the audit's warehouse placement count: open placements of open, live jobs."""
-    source = Landing(spark, data_dir)
+    source = open_data(spark, data)
     jobs = counts.live_jobs(source.history(JOBS, "company", "status", "closed_date", "is_deleted"))
     placements = source.history(PLACEMENTS, "job", "fee_amount", "is_deleted")
     return join_current(placements, jobs.drop("is_deleted"), "job", JOBS.key).selectExpr(
@@ -84,24 +84,24 @@ def current_retained_placements(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def source_placements_in_scope(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def source_placements_in_scope(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """The source's placements whose job is retained, or that have no job."""
-    source = Landing(spark, data_dir)
+    source = open_data(spark, data)
     placements = source.source(PLACEMENTS, "job", "is_deleted", on=run_date)
     jobs = source.source(JOBS, "closed_date", on=run_date)
     kept = filter_by_parent(placements, jobs, "job", JOBS.key, is_retained(), spread_by=PLACEMENTS.key)
     return kept.selectExpr("placement_id", "job", "is_deleted", "has_parent", "closed_date AS job_closed_date")
 
 
-def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_integrity_check(spark: SparkSession, data: Data) -> DataFrame:
     """The jobs, placements and users whose stored history is broken, with a count of each fault."""
-    source = Landing(spark, data_dir)
+    source = open_data(spark, data)
     return per_entity(VERSIONED, lambda entity: history.broken_keys(source.history(entity, entity.key), entity.key))
 
 
-def stored_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_column_profile(spark: SparkSession, data: Data) -> DataFrame:
     """The null, blank, unreadable and good cells of each column of the three history dumps."""
-    source = Landing(spark, data_dir)
+    source = open_data(spark, data)
     profiles = [
         history.column_profile(source.dump(entity), entity).selectExpr(f"'wh_{entity.name}' AS table_name", "*")
         for entity in VERSIONED
@@ -109,9 +109,9 @@ def stored_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_batches(*profiles)
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_references(spark: SparkSession, data: Data) -> DataFrame:
     """For each link between the extracted entities, how many rows point to no record."""
-    source, entities = Landing(spark, data_dir), {entity.name: entity for entity in ENTITIES}
+    source, entities = open_data(spark, data), {entity.name: entity for entity in ENTITIES}
     children = {
         name: distinct_submittals(source.extract(SUBMITTALS))
         if name == SUBMITTALS.name
@@ -122,29 +122,29 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.count_orphans(children, {name: source.extract(entities[name]).select("id") for name in parents})
 
 
-def response_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_completeness(spark: SparkSession, data: Data) -> DataFrame:
     """Whether every page of each submittal response has arrived."""
-    return extracts.check_responses(Landing(spark, data_dir).extract(SUBMITTALS))
+    return extracts.check_responses(open_data(spark, data).extract(SUBMITTALS))
 
 
-def change_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_window_counts(spark: SparkSession, data: Data) -> DataFrame:
     """How many jobs were created or modified in each daily window, and how many exactly on its cut."""
-    return extracts.window_counts(Landing(spark, data_dir).extract(JOBS), JOBS)
+    return extracts.window_counts(open_data(spark, data).extract(JOBS), JOBS)
 
 
-def extract_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_volume_check(spark: SparkSession, data: Data) -> DataFrame:
     """The size of each daily extract, with a flag on the days that are missing or suspiciously thin."""
-    source = Landing(spark, data_dir)
+    source = open_data(spark, data)
     return per_entity((*VERSIONED, CONTACTS), lambda entity: extracts.daily_volumes(source.extract(entity), entity))
 
 
-def missed_saves(spark: SparkSession, data_dir: str, full_extract: date = RUN_DATE) -> DataFrame:
+def missed_saves(spark: SparkSession, data: Data, full_extract: date = RUN_DATE) -> DataFrame:
     """The jobs, placements and users whose latest save missed its window, and that need a repair or resync."""
-    source = Landing(spark, data_dir)
+    source = open_data(spark, data)
     return per_entity(VERSIONED, lambda entity: extracts.missed_saves(source.extract(entity), entity, full_extract))
 
 
-def company_date_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_date_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Companies per created and per modified date, most frequent first, to expose imports and mass edits."""
-    companies = Landing(spark, data_dir).source(COMPANIES, "created_date_dt", "last_modified_date_dt")
+    companies = open_data(spark, data).source(COMPANIES, "created_date_dt", "last_modified_date_dt")
     return snapshots.companies_per_date(companies)

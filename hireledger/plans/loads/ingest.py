@@ -4,8 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from hireledger.entities import Entity
-from hireledger.sources.landing import read_json_extract
+from hireledger.entities.spec import EXTRACT_DATE, Entity
+from hireledger.sources.landing import Landing, read_json_extract
 from hireledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -17,3 +17,12 @@ def ingest_extract(entity: Entity, folder: str, target: Warehouse) -> DataFrame:
     if count := target.table(f"{entity.name}_unreadable_lines").replace(unreadable):
         log.warning("%s: %d unreadable lines set aside from %s", entity.name, count, folder)
     return records
+
+
+def land_json_extract(entity: Entity, folder: str, landing: Landing, target: Warehouse) -> None:
+    """Add the readable rows of dated JSON extracts to the landing folder, one subfolder per extract date.
+
+    Landing the same files twice only repeats rows, which no load minds.
+    """
+    records = ingest_extract(entity, folder, target)
+    records.write.mode("append").partitionBy(EXTRACT_DATE).parquet(landing.extract_path(entity))

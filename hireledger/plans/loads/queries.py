@@ -1,5 +1,6 @@
 """Each load, run from a data folder into a trial warehouse, returning what it stored."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,57 +16,57 @@ from hireledger.plans.defaults import RUN_DATE, listing, per_entity
 from hireledger.plans.loads import history, nightly, snapshots, sql_warehouse
 from hireledger.session import materialize, scratch_folder
 from hireledger.sources.exports import export_changes, read_export
-from hireledger.sources.landing import Landing
+from hireledger.sources.landing import Data, open_data
 from hireledger.sources.warehouse import trial
 
 
-def load_jobs_daily(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def load_jobs_daily(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """Job history after the day's load: jobs that really changed are closed and get a new version."""
-    source, target = trial(spark, data_dir, JOBS)
+    source, target = trial(spark, data, JOBS)
     history.load_jobs(source, target, run_date)
     return listing(target.table(JOBS.name).read(), JOBS)
 
 
-def load_placements_daily(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def load_placements_daily(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """Placement history after the day's load."""
-    source, target = trial(spark, data_dir, PLACEMENTS)
+    source, target = trial(spark, data, PLACEMENTS)
     history.load_placements(source, target, run_date)
     return listing(target.table(PLACEMENTS.name).read(), PLACEMENTS)
 
 
-def load_users_daily(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def load_users_daily(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """User history after the day's load, in which every saved user gets a new version."""
-    source, target = trial(spark, data_dir, USERS)
+    source, target = trial(spark, data, USERS)
     history.load_users(source, target, run_date)
     return listing(target.table(USERS.name).read(), USERS)
 
 
-def resync_placements(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def resync_placements(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """Placement history after merging the whole source, which recovers the changes of skipped days."""
-    source, target = trial(spark, data_dir, PLACEMENTS)
+    source, target = trial(spark, data, PLACEMENTS)
     history.scd2_resync(PLACEMENTS, source, target, run_date)
     return listing(target.table(PLACEMENTS.name).read(), PLACEMENTS)
 
 
-def catch_up_placements(spark: SparkSession, data_dir: str) -> DataFrame:
+def catch_up_placements(spark: SparkSession, data: Data) -> DataFrame:
     """Placement history after applying all waiting daily extracts in one job, as after an outage."""
-    source, target = trial(spark, data_dir, PLACEMENTS)
+    source, target = trial(spark, data, PLACEMENTS)
     history.catch_up(PLACEMENTS, source, target)
     return listing(target.table(PLACEMENTS.name).read(), PLACEMENTS)
 
 
-def merge_late_job_changes(spark: SparkSession, data_dir: str, first_day: date = RUN_DATE) -> DataFrame:
+def merge_late_job_changes(spark: SparkSession, data: Data, first_day: date = RUN_DATE) -> DataFrame:
     """Job history with each change dated by its save, whenever and in whichever order it landed."""
-    source, target = trial(spark, data_dir, JOBS)
+    source, target = trial(spark, data, JOBS)
     history.replay_changes(JOBS, source, target, first_day)
     return listing(target.table(JOBS.name).read(), JOBS)
 
 
 def repair_jobs(
-    spark: SparkSession, data_dir: str, since: date = date(2024, 1, 1), run_date: date = RUN_DATE
+    spark: SparkSession, data: Data, since: date = date(2024, 1, 1), run_date: date = RUN_DATE
 ) -> DataFrame:
     """All versions of the jobs that lacked exactly one open version and were extracted and merged again."""
-    source, target = trial(spark, data_dir, JOBS)
+    source, target = trial(spark, data, JOBS)
     sound = open_versions(source.history(JOBS, JOBS.key)).groupBy(JOBS.key).count().where("count = 1")
     broken = delete_keys(source.source(JOBS, JOBS.key), sound, JOBS.key)
     repaired = history.repair_keys(JOBS, source, target, broken, since, run_date, run_date)
@@ -73,80 +74,80 @@ def repair_jobs(
     return listing(versions, JOBS, extra=["was_stored"])
 
 
-def _first_load(spark: SparkSession, data_dir: str, entity: Entity, run_date: date, replace: bool) -> DataFrame:
-    source, target = trial(spark, data_dir)
-    history.first_load(entity, source, target, run_date, replace)
+def _first_load(spark: SparkSession, data: Data, entity: Entity, run_date: date, afresh: bool) -> DataFrame:
+    source, target = trial(spark, data)
+    history.first_load(entity, source, target, run_date, replace=afresh)
     return listing(target.table(entity.name).read(), entity)
 
 
-def first_load_jobs(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def first_load_jobs(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """Job history created from a full extract. It never replaces existing history."""
-    return _first_load(spark, data_dir, JOBS, run_date, replace=False)
+    return _first_load(spark, data, JOBS, run_date, afresh=False)
 
 
-def first_load_placements(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def first_load_placements(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """Placement history started afresh from a full extract."""
-    return _first_load(spark, data_dir, PLACEMENTS, run_date, replace=True)
+    return _first_load(spark, data, PLACEMENTS, run_date, afresh=True)
 
 
-def first_load_users(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def first_load_users(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """User history started afresh from a full extract."""
-    return _first_load(spark, data_dir, USERS, run_date, replace=True)
+    return _first_load(spark, data, USERS, run_date, afresh=True)
 
 
-def reload_contacts(spark: SparkSession, data_dir: str, first_year: int = FIRST_CONTACT_YEAR) -> DataFrame:
+def reload_contacts(spark: SparkSession, data: Data, first_year: int = FIRST_CONTACT_YEAR) -> DataFrame:
     """The contacts table rebuilt from every contact created since a year."""
-    source, target = trial(spark, data_dir)
+    source, target = trial(spark, data)
     snapshots.load_contacts(source, target, first_year)
     return target.table("contacts").read()
 
 
-def contact_year_slices(spark: SparkSession, data_dir: str, last_year: int = 2026, min_rows: int = 10) -> DataFrame:
+def contact_year_slices(spark: SparkSession, data: Data, last_year: int = 2026, min_rows: int = 10) -> DataFrame:
     """The outcome per year of a contact reload that skips nearly empty years."""
-    return snapshots.sliced_reload(*trial(spark, data_dir), FIRST_CONTACT_YEAR, last_year, min_rows)
+    return snapshots.sliced_reload(*trial(spark, data), FIRST_CONTACT_YEAR, last_year, min_rows)
 
 
-def reload_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_companies(spark: SparkSession, data: Data) -> DataFrame:
     """The companies table replaced from the full account extract."""
-    source, target = trial(spark, data_dir)
+    source, target = trial(spark, data)
     snapshots.load_companies(source, target)
     return target.table("companies").read()
 
 
-def reload_submittals(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_submittals(spark: SparkSession, data: Data) -> DataFrame:
     """The submittals table replaced from paged responses."""
-    source, target = trial(spark, data_dir)
+    source, target = trial(spark, data)
     snapshots.load_submittals(source, target)
     return target.table("submittals").read()
 
 
-def reload_fee_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_fee_tiers(spark: SparkSession, data: Data) -> DataFrame:
     """The fee tier lookup replaced from its extract."""
-    source, target = trial(spark, data_dir)
+    source, target = trial(spark, data)
     snapshots.load_fee_tiers(source, target)
     return target.table("fee_tiers").read()
 
 
-def reload_billing_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_billing_terms(spark: SparkSession, data: Data) -> DataFrame:
     """The billing term lookup replaced from its extract."""
-    source, target = trial(spark, data_dir)
+    source, target = trial(spark, data)
     snapshots.load_billing_terms(source, target)
     return target.table("billing_terms").read()
 
 
-def nightly_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def nightly_run(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """The size of each table after a whole night."""
-    source, target = trial(spark, data_dir, *VERSIONED)
+    source, target = trial(spark, data, *VERSIONED)
     nightly.require_done(nightly.run_night(source, target, run_date))
     return nightly.table_sizes(target)
 
 
-def publish_to_sql_warehouse(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def publish_to_sql_warehouse(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """Job history in a SQL warehouse after the day's load. The contacts are reloaded there too.
 
     History is created from the dump if the database does not have it yet.
     """
-    source = Landing(spark, data_dir, until=run_date)
+    source = replace(open_data(spark, data), until=run_date)
     with sql_warehouse.open_sql_warehouse(spark) as database:
         if not database.exists(JOBS.name):
             database.create(source.history(JOBS), JOBS.name, JOBS.key)
@@ -155,22 +156,22 @@ def publish_to_sql_warehouse(spark: SparkSession, data_dir: str, run_date: date
         return materialize(listing(database.read(JOBS.name, split_by="row_no"), JOBS))
 
 
-def _classified(spark: SparkSession, data_dir: str, entity: Entity, run_date: date) -> DataFrame:
-    source = Landing(spark, data_dir)
+def _classified(spark: SparkSession, data: Data, entity: Entity, run_date: date) -> DataFrame:
+    source = open_data(spark, data)
     batch = daily_batch(source.extract(entity), entity, run_date)
     return history.classify(batch, source.history(entity), entity, run_date)
 
 
-def preview_jobs_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def preview_jobs_load(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """A dry run of the jobs load: the history that it would leave, as one lazy plan that writes nothing."""
-    source = Landing(spark, data_dir)
+    source = open_data(spark, data)
     batch = daily_batch(source.extract(JOBS), JOBS, run_date)
     return listing(merge.scd2_merge(source.history(JOBS), batch, JOBS.key, run_date, JOBS.untracked), JOBS)
 
 
-def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_records(spark: SparkSession, data: Data) -> DataFrame:
     """What the history loads would reject in all landed extracts, and why, so it can be mended beforehand."""
-    source = Landing(spark, data_dir)
+    source = open_data(spark, data)
 
     def rejects(entity: Entity) -> DataFrame:
         checked = entity.only(field.name for field in entity.fields if field.strict)
@@ -181,18 +182,18 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_entity(VERSIONED, rejects)
 
 
-def classify_job_changes(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def classify_job_changes(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """A dry run of the jobs load: each job of the day as new, changed, unchanged or rejected."""
-    return merge.touched_keys(_classified(spark, data_dir, JOBS, run_date), JOBS.key)
+    return merge.touched_keys(_classified(spark, data, JOBS, run_date), JOBS.key)
 
 
-def daily_change_summary(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def daily_change_summary(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """A dry run of the three history loads: how much each would leave alone, close and append."""
-    return per_entity(VERSIONED, lambda entity: merge.change_summary(_classified(spark, data_dir, entity, run_date)))
+    return per_entity(VERSIONED, lambda entity: merge.change_summary(_classified(spark, data, entity, run_date)))
 
 
-def export_job_changes(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def export_job_changes(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """The day's new and changed jobs, exported as CSV and read back."""
     root = scratch_folder(spark, "exports")
-    export_changes(merge.new_versions(_classified(spark, data_dir, JOBS, run_date)), root, JOBS.name, run_date)
+    export_changes(merge.new_versions(_classified(spark, data, JOBS, run_date)), root, JOBS.name, run_date)
     return listing(read_export(spark, root, JOBS.name, run_date), JOBS)

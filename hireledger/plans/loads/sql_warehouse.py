@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hireledger.entities import Entity
 from hireledger.operators import merge
+from hireledger.operators.conform import REJECT_REASON
 from hireledger.operators.extracts import daily_batch
 from hireledger.operators.relational import keep_keys
 from hireledger.operators.versions import OPEN_END
@@ -51,10 +52,15 @@ def publish_snapshot(rows: DataFrame, entity: Entity, database: SqlWarehouse) ->
     return (database.truncate_and_load if fits else database.replace)(rows, entity.name, entity.key)
 
 
-def publish_daily(entity: Entity, source: Landing, database: SqlWarehouse, run_date: date) -> DataFrame:
+def _add_rejects(rejects: DataFrame, entity: Entity, database: SqlWarehouse) -> None:
+    table = f"{entity.name}_rejects"
+    database.append(rejects.subtract(database.read(table)) if database.exists(table) else rejects, table, entity.key)
+
+
+def publish_daily(entity: Entity, source: Landing, database: SqlWarehouse, run_date: date) -> None:
     """Merge a day's batch into history in the database, reading only its open versions.
 
-    Returns the rejected rows with their reasons.
+    The keys of rejected rows are added to ``<entity>_rejects`` with their reasons, once per day.
     """
     table, key = entity.name, entity.key
     batch = daily_batch(source.extract(entity), entity, run_date)
@@ -63,5 +69,5 @@ def publish_daily(entity: Entity, source: Landing, database: SqlWarehouse, run_d
     classified = materialize(classify(batch, versions, entity, run_date))
     ending = keep_keys(versions, merge.new_versions(classified), key, spread_by="row_no")
     merged = merge.apply_changes(ending, classified, key, number_after=database.read_greatest(table, "row_no"))
+    _add_rejects(merge.rejected_rows(classified).select(key, "effective_date", REJECT_REASON), entity, database)
     database.swap_versions(ending, merged, table, key)
-    return merge.rejected_rows(classified)

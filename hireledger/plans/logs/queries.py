@@ -6,24 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.plans.defaults import RUN_DATE
 from hireledger.plans.logs import entries, templates
-from hireledger.sources.landing import Landing
+from hireledger.sources.landing import Data, open_data
 
 
-def log_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_run_summary(spark: SparkSession, data: Data) -> DataFrame:
     """The length, warnings, errors and outcome of each loader run."""
-    return entries.run_summary(Landing(spark, data_dir).log_lines())
+    return entries.run_summary(open_data(spark, data).log_lines())
 
 
-def log_missed_runs(spark: SparkSession, data_dir: str, until: date = RUN_DATE) -> DataFrame:
+def log_missed_runs(spark: SparkSession, data: Data, until: date = RUN_DATE) -> DataFrame:
     """The days on which a loader never started, and whose changes are therefore lost until a resync."""
-    return entries.missed_runs(Landing(spark, data_dir).log_lines(), until)
+    return entries.missed_runs(open_data(spark, data).log_lines(), until)
 
 
-def log_problem_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_problem_entries(spark: SparkSession, data: Data) -> DataFrame:
     """The warnings and errors of all folders and days, with their call stacks."""
-    return entries.problem_entries(Landing(spark, data_dir).log_lines())
+    return entries.problem_entries(open_data(spark, data).log_lines())
 
 
-def log_message_templates(spark: SparkSession, data_dir: str, new_since: date = RUN_DATE) -> DataFrame:
+def log_message_templates(spark: SparkSession, data: Data, new_since: date = RUN_DATE) -> DataFrame:
     """The recurring message patterns, with a flag on the kinds of warning that are new."""
-    return templates.message_templates(Landing(spark, data_dir).log_lines(), new_since)
+    return templates.message_templates(open_data(spark, data).log_lines(), new_since)

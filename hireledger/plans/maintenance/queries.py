@@ -14,30 +14,30 @@ from hireledger.plans.defaults import END_DATE_TEXT, RUN_DATE, listing
 from hireledger.plans.maintenance import retention, upkeep
 from hireledger.session import run_together, scratch_folder
 from hireledger.sources.backups import backup_tables, read_backup
-from hireledger.sources.landing import Landing
+from hireledger.sources.landing import Data, Landing
 from hireledger.sources.warehouse import Warehouse, trial
 
 
-def archive_jobs(spark: SparkSession, data_dir: str, cutoff: date = RETENTION_CUTOFF) -> DataFrame:
+def archive_jobs(spark: SparkSession, data: Data, cutoff: date = RETENTION_CUTOFF) -> DataFrame:
     """The archive of the job versions that were closed before the cutoff."""
-    _, target = trial(spark, data_dir, JOBS)
+    _, target = trial(spark, data, JOBS)
     archive = target.table(retention.JOB_ARCHIVE)
     retention.archive_closed_jobs(target.history(JOBS), archive, cutoff)
     return listing(archive.read(), JOBS, numbered=True)
 
 
-def archive_placements(spark: SparkSession, data_dir: str, cutoff: date = RETENTION_CUTOFF) -> DataFrame:
+def archive_placements(spark: SparkSession, data: Data, cutoff: date = RETENTION_CUTOFF) -> DataFrame:
     """The archive of the placement versions that belong to archived jobs."""
-    _, target = trial(spark, data_dir, JOBS, PLACEMENTS)
+    _, target = trial(spark, data, JOBS, PLACEMENTS)
     job_archive, archive = target.table(retention.JOB_ARCHIVE), target.table(retention.PLACEMENT_ARCHIVE)
     retention.archive_closed_jobs(target.history(JOBS), job_archive, cutoff)
     retention.archive_children(target.history(PLACEMENTS), job_archive, archive)
     return listing(archive.read(), PLACEMENTS, numbered=True)
 
 
-def backup_history_tables(spark: SparkSession, data_dir: str, stamp: date = RUN_DATE) -> DataFrame:
+def backup_history_tables(spark: SparkSession, data: Data, stamp: date = RUN_DATE) -> DataFrame:
     """Back up the three history tables, and fingerprint each copy so it can be checked against its original."""
-    _, target = trial(spark, data_dir, *VERSIONED)
+    _, target = trial(spark, data, *VERSIONED)
     root, entities = scratch_folder(spark, "backups"), {f"wh_{entity.name}": entity for entity in VERSIONED}
     backup_tables(spark, {name: target.table(entity.name) for name, entity in entities.items()}, root, stamp)
     fingerprints = [
@@ -49,9 +49,9 @@ def backup_history_tables(spark: SparkSession, data_dir: str, stamp: date = RUN_
     return union_batches(*fingerprints)
 
 
-def retype_job_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def retype_job_history(spark: SparkSession, data: Data) -> DataFrame:
     """Job history migrated to real types, with each row's number of unreadable cells."""
-    _, target = trial(spark, data_dir, JOBS)
+    _, target = trial(spark, data, JOBS)
     lost = upkeep.retype_history(JOBS, target).groupBy("row_no").count()
     versions = target.table(JOBS.name).read().join(lost, "row_no", "left")
     return listing(versions, JOBS, numbered=True, extra=["CAST(coalesce(count, 0) AS INT) AS unreadable_cells"])
@@ -69,23 +69,23 @@ def _job_validity(source: Landing, target: Warehouse, moved: str) -> DataFrame:
     )
 
 
-def close_vanished_jobs(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def close_vanished_jobs(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """Job versions after ending those of hard-deleted jobs, which are marked ``closed_now``."""
-    source, target = trial(spark, data_dir, JOBS)
+    source, target = trial(spark, data, JOBS)
     upkeep.close_vanished(JOBS, source, target, run_date)
     return _job_validity(source, target, "closed_now")
 
 
-def roll_back_job_history(spark: SparkSession, data_dir: str, day: date = date(2025, 6, 30)) -> DataFrame:
+def roll_back_job_history(spark: SparkSession, data: Data, day: date = date(2025, 6, 30)) -> DataFrame:
     """The job versions that are left after undoing all loads since a day, and which were ``reopened``."""
-    source, target = trial(spark, data_dir, JOBS)
+    source, target = trial(spark, data, JOBS)
     upkeep.roll_back(JOBS, target, day)
     return _job_validity(source, target, "reopened")
 
 
-def purge_deleted_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def purge_deleted_jobs(spark: SparkSession, data: Data) -> DataFrame:
     """The job and placement versions that are left after purging soft-deleted jobs."""
-    _, target = trial(spark, data_dir, JOBS, PLACEMENTS)
+    _, target = trial(spark, data, JOBS, PLACEMENTS)
     retention.purge_deleted(target.history(JOBS), target.history(PLACEMENTS))
     remaining = [
         target.table(entity.name)
@@ -96,32 +96,32 @@ def purge_deleted_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_batches(*remaining)
 
 
-def rebuild_placement_end_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_placement_end_dates(spark: SparkSession, data: Data) -> DataFrame:
     """Placement versions with end dates rebuilt from the next start, and which were ``corrected``."""
-    _, target = trial(spark, data_dir, PLACEMENTS)
+    _, target = trial(spark, data, PLACEMENTS)
     corrections = upkeep.rebuild_end_dates(PLACEMENTS, target)
     versions = target.table(PLACEMENTS.name).read().join(corrections, "row_no")
     return versions.selectExpr("row_no", PLACEMENTS.key, "effective_date", END_DATE_TEXT, "corrected")
 
 
-def enforce_stored_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def enforce_stored_dates(spark: SparkSession, data: Data) -> DataFrame:
     """What it took to give the three history tables real dates and versions that never overlap."""
-    _, target = trial(spark, data_dir, *VERSIONED)
+    _, target = trial(spark, data, *VERSIONED)
     jobs = [partial(upkeep.enforce_dates, entity, target) for entity in VERSIONED]
     return union_batches(*run_together(spark, *jobs))
 
 
-def compact_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_user_history(spark: SparkSession, data: Data) -> DataFrame:
     """User history without the versions that changed nothing."""
-    _, target = trial(spark, data_dir, USERS)
+    _, target = trial(spark, data, USERS)
     runs = upkeep.compact_history(USERS, target)
     versions = target.table(USERS.name).read().join(runs, "row_no")
     return listing(versions, USERS, numbered=True, extra=["merged_versions"])
 
 
-def refresh_untracked_job_columns(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def refresh_untracked_job_columns(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """Current job versions with fresh days-open and last-modified values, and whether theirs were stale."""
-    source, target = trial(spark, data_dir, JOBS)
+    source, target = trial(spark, data, JOBS)
     refreshed = upkeep.refresh_untracked(JOBS, source, target, run_date)
     versions = target.table(JOBS.name).read().join(refreshed, "row_no")
     return versions.select(JOBS.key, "row_no", "effective_date", "status", *JOBS.untracked, "was_stale")

@@ -22,7 +22,7 @@ PLACEMENT_ARCHIVE = "placements_archive"
 def archive_closed_jobs(jobs: History, archive: Table, cutoff: date = RETENTION_CUTOFF) -> int:
     """Replace the archive with every job version closed before the cutoff; returns their number.
 
-    Each version is judged alone, so a reopened job is archived in part. History itself is not changed.
+    Each version is tested alone, so a reopened job is archived in part. History itself is not changed.
     """
     return archive.replace(archive_before(jobs.read(), "closed_date", cutoff))
 

@@ -10,45 +10,45 @@ from hireledger.operators.extracts import distinct_submittals
 from hireledger.operators.relational import undeleted
 from hireledger.plans.defaults import FIRST_LOAD, LAST_STORED_DAY
 from hireledger.plans.models import predictions, sketches
-from hireledger.sources.landing import Landing
+from hireledger.sources.landing import Data, open_data
 
 TRAINING_CUTOFF = date(2025, 1, 1)
 
 
-def approx_candidate_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_candidate_reach(spark: SparkSession, data: Data) -> DataFrame:
     """About how many different candidates were put forward to each client, per year and overall."""
-    return sketches.candidate_reach(Landing(spark, data_dir).submittals("company_name", "candidate", "created_date"))
+    return sketches.candidate_reach(open_data(spark, data).submittals("company_name", "candidate", "created_date"))
 
 
-def approx_stage_days_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_stage_days_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """The approximate median and tail of the time that submittals spend in each stage."""
-    return sketches.stage_day_quantiles(distinct_submittals(Landing(spark, data_dir).extract(SUBMITTALS)))
+    return sketches.stage_day_quantiles(distinct_submittals(open_data(spark, data).extract(SUBMITTALS)))
 
 
 def approx_changed_jobs_rolling(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_LOAD, last_day: date = LAST_STORED_DAY, days: int = 30
+    spark: SparkSession, data: Data, first_day: date = FIRST_LOAD, last_day: date = LAST_STORED_DAY, days: int = 30
 ) -> DataFrame:
     """For each day, about how many different jobs got a new version in the days up to it."""
-    history = Landing(spark, data_dir).history(JOBS, JOBS.key)
+    history = open_data(spark, data).history(JOBS, JOBS.key)
     rolled = sketches.rolling_changed_keys(history, JOBS.key, first_day, last_day, days)
     return rolled.withColumnRenamed("changed_keys", "changed_jobs")
 
 
-def placement_falloff_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def placement_falloff_model(spark: SparkSession, data: Data, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """How likely each newer placement is to fall through, learnt from the older ones."""
     columns = ("is_deleted", "created_date_dt", "falloff", *predictions.FALLOFF_INPUTS)
-    return predictions.score_falloff(undeleted(Landing(spark, data_dir).source(PLACEMENTS, *columns)), cutoff)
+    return predictions.score_falloff(undeleted(open_data(spark, data).source(PLACEMENTS, *columns)), cutoff)
 
 
-def days_to_close_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def days_to_close_model(spark: SparkSession, data: Data, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """How long newer and still open jobs will take to close, learnt from those that closed earlier."""
     columns = ("is_deleted", "open_date", "closed_date", "salary_low", *predictions.JOB_CATEGORIES)
-    return predictions.predict_days_to_close(undeleted(Landing(spark, data_dir).source(JOBS, *columns)), cutoff)
+    return predictions.predict_days_to_close(undeleted(open_data(spark, data).source(JOBS, *columns)), cutoff)
 
 
 def open_inventory_forecast(
-    spark: SparkSession, data_dir: str, last_known: date = LAST_STORED_DAY - timedelta(28), days_ahead: int = 28
+    spark: SparkSession, data: Data, last_known: date = LAST_STORED_DAY - timedelta(28), days_ahead: int = 28
 ) -> DataFrame:
     """Open inventory four weeks ahead for each line of business, beside what history shows for those days."""
-    history = Landing(spark, data_dir).history(JOBS, *INVENTORY.columns)
+    history = open_data(spark, data).history(JOBS, *INVENTORY.columns)
     return predictions.forecast_inventory(history, FIRST_LOAD, last_known, days_ahead)

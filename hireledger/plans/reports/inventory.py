@@ -32,8 +32,8 @@ def inventory_periods(
     Versions outside inventory carry no values, but still take part, as they may hide an earlier one.
     """
     values = row_of(columns) if columns else F.lit(True)
-    judged = history.withColumn("counted", F.when(rules.passed(), values))
-    periods = timeline(judged, JOBS.key, ["counted"], until).where("counted IS NOT NULL")
+    tested = history.withColumn("counted", F.when(rules.passed(), values))
+    periods = timeline(tested, JOBS.key, ["counted"], until).where("counted IS NOT NULL")
     return periods.select(JOBS.key, "first_day", "last_day", *(f"counted.{name}" for name in columns))
 
 

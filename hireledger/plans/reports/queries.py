@@ -12,7 +12,7 @@ from hireledger.operators.timeline import spells, timeline
 from hireledger.operators.versions import as_of
 from hireledger.plans.defaults import FIRST_LOAD, LAST_STORED_DAY, RUN_DATE, listed_columns, listing
 from hireledger.plans.reports import changes, inventory, links, placements
-from hireledger.sources.landing import Landing
+from hireledger.sources.landing import Data, open_data
 from hireledger.sources.warehouse import trial
 
 YEAR_END = date(2024, 12, 31)
@@ -20,76 +20,76 @@ NEXT_RUN_DATE = date(2025, 10, 29)
 
 
 def open_inventory_daily(
-    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = (RUN_DATE, NEXT_RUN_DATE, NEXT_RUN_DATE)
+    spark: SparkSession, data: Data, run_dates: Sequence[date] = (RUN_DATE, NEXT_RUN_DATE, NEXT_RUN_DATE)
 ) -> DataFrame:
     """The open inventory series after a run for each date. A date that is run again keeps one row."""
-    source, target = trial(spark, data_dir)
+    source, target = trial(spark, data)
     for run_date in run_dates:
         inventory.record_open_inventory(source, target, run_date)
     return target.table(inventory.OPEN_INVENTORY).read()
 
 
-def open_jobs_list(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def open_jobs_list(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """The jobs behind the day's open inventory figure, with their age."""
     columns = ("name", "company_name", "status", "record_type_name", "created_date_ts", "open_date")
-    jobs = Landing(spark, data_dir).source(JOBS, *columns, on=run_date)
+    jobs = open_data(spark, data).source(JOBS, *columns, on=run_date)
     return rule_filter(jobs, INVENTORY).selectExpr("*", f"datediff(DATE '{run_date}', open_date) AS age_days")
 
 
 def open_inventory_history(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_LOAD, last_day: date = LAST_STORED_DAY
+    spark: SparkSession, data: Data, first_day: date = FIRST_LOAD, last_day: date = LAST_STORED_DAY
 ) -> DataFrame:
     """The daily open inventory backfilled from job history, with the jobs entering and leaving it."""
-    history = Landing(spark, data_dir).history(JOBS, *INVENTORY.columns)
+    history = open_data(spark, data).history(JOBS, *INVENTORY.columns)
     return inventory.inventory_by_day(history, first_day, last_day)
 
 
 def open_inventory_by_company(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_LOAD, last_day: date = LAST_STORED_DAY
+    spark: SparkSession, data: Data, first_day: date = FIRST_LOAD, last_day: date = LAST_STORED_DAY
 ) -> DataFrame:
     """The month-end trend of each client's open jobs, with their fee value and age."""
-    history = Landing(spark, data_dir).history(JOBS, *INVENTORY.columns, "company", "fee_amount", "open_date")
+    history = open_data(spark, data).history(JOBS, *INVENTORY.columns, "company", "fee_amount", "open_date")
     return inventory.inventory_by_company(history, first_day, last_day)
 
 
-def jobs_as_of(spark: SparkSession, data_dir: str, day: date = YEAR_END) -> DataFrame:
+def jobs_as_of(spark: SparkSession, data: Data, day: date = YEAR_END) -> DataFrame:
     """The jobs table as it stood on a past day."""
-    history = Landing(spark, data_dir).history(JOBS, *listed_columns(JOBS))
+    history = open_data(spark, data).history(JOBS, *listed_columns(JOBS))
     return listing(as_of(history, JOBS.key, day), JOBS, numbered=True, extra=["valid_versions"])
 
 
 def job_snapshot_diff(
-    spark: SparkSession, data_dir: str, old_day: date = YEAR_END, new_day: date = date(2025, 6, 30)
+    spark: SparkSession, data: Data, old_day: date = YEAR_END, new_day: date = date(2025, 6, 30)
 ) -> DataFrame:
     """The jobs that came, went or changed between two past days, and in which columns."""
-    return changes.snapshot_diff(Landing(spark, data_dir).history(JOBS), JOBS, old_day, new_day).selectExpr(
+    return changes.snapshot_diff(open_data(spark, data).history(JOBS), JOBS, old_day, new_day).selectExpr(
         JOBS.key, "change_type", "old.status AS old_status", "new.status AS new_status", "changed_columns"
     )
 
 
-def job_column_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_column_churn(spark: SparkSession, data: Data) -> DataFrame:
     """Which job columns cause new versions, month by month, to decide what is worth tracking."""
-    return changes.column_churn(Landing(spark, data_dir).history(JOBS), JOBS)
+    return changes.column_churn(open_data(spark, data).history(JOBS), JOBS)
 
 
-def job_status_spells(spark: SparkSession, data_dir: str, until: date = LAST_STORED_DAY) -> DataFrame:
+def job_status_spells(spark: SparkSession, data: Data, until: date = LAST_STORED_DAY) -> DataFrame:
     """Each job's unbroken spells in one status, to measure the time spent open, on hold or closed."""
-    periods = timeline(Landing(spark, data_dir).history(JOBS, "status"), JOBS.key, ["status"], until)
+    periods = timeline(open_data(spark, data).history(JOBS, "status"), JOBS.key, ["status"], until)
     return spells(periods, JOBS.key, ["status"]).selectExpr(
         "*", "datediff(last_day, first_day) + 1 AS days", f"last_day = DATE '{until}' AS ongoing"
     )
 
 
-def job_owner_timeline(spark: SparkSession, data_dir: str, until: date = LAST_STORED_DAY) -> DataFrame:
+def job_owner_timeline(spark: SparkSession, data: Data, until: date = LAST_STORED_DAY) -> DataFrame:
     """Who owned each job when, and who managed that owner."""
-    source = Landing(spark, data_dir)
+    source = open_data(spark, data)
     users = source.history(USERS, "manager_id", "active")
     return changes.owner_timeline(source.history(JOBS, "owner_id"), users, until)
 
 
-def placements_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def placements_point_in_time(spark: SparkSession, data: Data) -> DataFrame:
     """Each placement with its job and its recruiter as they stood on the day it was made."""
-    source = Landing(spark, data_dir)
+    source = open_data(spark, data)
     return placements.point_in_time(
         source.history(PLACEMENTS, "created_date_dt", "job", "recruiter_credit"),
         source.history(JOBS, "status", "owner_id", "fee_amount"),
@@ -97,9 +97,9 @@ def placements_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def placement_fees_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def placement_fees_by_month(spark: SparkSession, data: Data) -> DataFrame:
     """Placements and fees per billing month, client, fee tier and billing term."""
-    source = Landing(spark, data_dir)
+    source = open_data(spark, data)
     columns = ("billing_date", "company", "fee_tier", "billing_term", "falloff", "fee_amount", "is_deleted")
     return placements.fees_by_month(
         source.history(PLACEMENTS, *columns),
@@ -109,17 +109,17 @@ def placement_fees_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def recruiter_goal_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+def recruiter_goal_attainment(spark: SparkSession, data: Data) -> DataFrame:
     """Each recruiter's monthly placement points against the goal that held in that month."""
-    source = Landing(spark, data_dir)
+    source = open_data(spark, data)
     columns = ("recruiter_credit", "billing_date", "recruiter_points", "falloff", "is_deleted")
     users = source.history(USERS, "monthly_point_goal")
     return placements.goal_attainment(source.history(PLACEMENTS, *columns), users)
 
 
-def job_submittal_funnel(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def job_submittal_funnel(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """Each job's way from submittals through interviews and offers to placements."""
-    source = Landing(spark, data_dir)
+    source = open_data(spark, data)
     return placements.submittal_funnel(
         source.source(JOBS, JOBS.key, on=run_date),
         source.submittals("job_id", "candidate", "stage", "created_date"),
@@ -127,24 +127,24 @@ def job_submittal_funnel(spark: SparkSession, data_dir: str, run_date: date = RU
     )
 
 
-def user_reporting_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_reporting_chain(spark: SparkSession, data: Data) -> DataFrame:
     """The top of each user's chain of managers, at any depth, or that it loops."""
-    return links.reporting_chains(Landing(spark, data_dir).source(USERS, "manager_id"))
+    return links.reporting_chains(open_data(spark, data).source(USERS, "manager_id"))
 
 
-def team_open_inventory(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def team_open_inventory(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """Open jobs rolled up from each owner to everyone above them."""
-    source = Landing(spark, data_dir, until=run_date)
-    jobs = source.source(JOBS, "owner_id", *INVENTORY.columns)
-    return links.team_inventory(source.source(USERS, "manager_id"), jobs)
+    source = open_data(spark, data)
+    jobs = source.source(JOBS, "owner_id", *INVENTORY.columns, on=run_date)
+    return links.team_inventory(source.source(USERS, "manager_id", on=run_date), jobs)
 
 
-def linked_job_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_job_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Requisitions grouped with their follow-ons, so that they can be counted or archived together."""
-    return links.job_groups(Landing(spark, data_dir).source(JOBS, "primary_job"))
+    return links.job_groups(open_data(spark, data).source(JOBS, "primary_job"))
 
 
-def duplicate_contact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_contact_groups(spark: SparkSession, data: Data) -> DataFrame:
     """People entered as several contacts, found through chains of shared addresses and numbers."""
-    contacts = Landing(spark, data_dir).source(CONTACTS, "email", "mobile_phone", "is_deleted")
+    contacts = open_data(spark, data).source(CONTACTS, "email", "mobile_phone", "is_deleted")
     return links.contact_groups(undeleted(contacts))

@@ -76,29 +76,30 @@ def stream_files(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     parent, _, name = path.rstrip("/").rpartition("/")
-    is_single_file = Folder(spark, path).names() == [name]
     # A file stream takes a folder or a pattern, so a single file is given as a pattern that matches it alone.
-    return reader.load(f"{parent}/{{{name}}}" if is_single_file else path)
+    return reader.load(f"{parent}/{{{name}}}" if Folder(spark, path).is_file() else path)
 
 
 @dataclass(frozen=True)
 class Landing:
     """A folder of CRM extracts (``crm_*``), warehouse dumps (``wh_*``) and shipped logs (``log_lines``).
 
-    With ``until``, extracts that landed after that day are invisible.
+    With ``until``, extracts that landed after that day are invisible. With ``warehouse``, history is read
+    from the live tables in that folder instead of from dumps.
     """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
     until: date | None = None
+    warehouse: str | None = None
 
     def extract_path(self, entity: Entity) -> str:
         name = "submittal_pages" if entity.name == SUBMITTALS.name else entity.name
         return f"{self.folder}/crm_{name}.{self.file_format}"
 
     def dump_path(self, entity: Entity) -> str:
-        return f"{self.folder}/wh_{entity.name}.parquet"
+        return f"{self.warehouse}/{entity.name}" if self.warehouse else f"{self.folder}/wh_{entity.name}.parquet"
 
     @property
     def log_path(self) -> str:
@@ -140,3 +141,11 @@ class Landing:
 
     def log_stream(self, files_per_batch: int | None = None) -> DataFrame:
         return stream_files(self.spark, self.log_path, LOG_SCHEMA, files_per_batch=files_per_batch)
+
+
+# What a query runs over: the path of a data folder, or a ``Landing`` where the defaults do not fit.
+Data = str | Landing
+
+
+def open_data(spark: SparkSession, data: Data) -> Landing:
+    return data if isinstance(data, Landing) else Landing(spark, str(data))

@@ -57,13 +57,12 @@ class Table:
 
     def read(self, without: Collection[str] = ()) -> DataFrame:
         """All rows, or those outside the named parts."""
-        folders = [
-            folder if ":" in folder else f"{self.path}/{folder}"
-            for part, members in self.parts.items()
-            if part not in without
-            for folder in members
-        ]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        folders = [folder for part, members in self.parts.items() if part not in without for folder in members]
+        return self.spark.read.schema(self.schema).parquet(*map(self.locate, folders))
+
+    def locate(self, folder: str) -> str:
+        """The path of one of the table's folders. Its own are relative; adopted ones have a scheme."""
+        return folder if ":" in folder else f"{self.path}/{folder}"
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """All rows; if the table does not exist yet, none, with the columns of ``like``."""
@@ -73,11 +72,15 @@ class Table:
         if self.exists:
             raise TableExists(f"a table already exists at {self.path}")
 
-    def adopt(self, parquet_path: str) -> None:
-        """Start the table from existing Parquet files, which are neither copied nor ever changed."""
+    def adopt(self, path: str) -> None:
+        """Start the table from Parquet files or another table. Their files are neither copied nor changed."""
         self.require_absent()
-        schema = self.spark.read.parquet(parquet_path).schema
-        self._publish(schema, {"rows": [Folder(self.spark, parquet_path).absolute()]}, {})
+        other = Table(self.spark, Folder(self.spark, path).absolute())
+        if other.exists:
+            parts = {part: [other.locate(folder) for folder in folders] for part, folders in other.parts.items()}
+            self._publish(other.schema, parts, other.notes)
+        else:
+            self._publish(self.spark.read.parquet(path).schema, {"rows": [other.path]}, {})
 
     def declare(self, schema: str) -> None:
         """Start the table with its columns and no rows."""
@@ -151,7 +154,7 @@ class Table:
         written = []
         for name in Folder(self.spark, f"{self.path}/data").names():
             written += self._parts_in(f"data/{name}").values() or [f"data/{name}"]
-        return sorted(f"{self.path}/{folder}" for folder in written if folder not in used)
+        return sorted(self.locate(folder) for folder in written if folder not in used)
 
     def _parts_in(self, folder: str) -> dict[str, str]:
         names = Folder(self.spark, f"{self.path}/{folder}").names()

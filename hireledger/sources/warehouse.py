@@ -14,7 +14,7 @@ from hireledger.operators.conform import conform_stored
 from hireledger.operators.skew import salted_join
 from hireledger.operators.versions import is_open, open_versions
 from hireledger.session import scratch_folder, will_broadcast
-from hireledger.sources.landing import Landing
+from hireledger.sources.landing import Data, Landing, open_data
 from hireledger.sources.tables import PART, Staged, Table
 
 log = logging.getLogger(__name__)
@@ -64,7 +64,7 @@ class History:
         marked = salted_join(open_versions(active), wanted, key, "left", spread_by="row_no")
         versions = marked.unionByName(active.where(~is_open()), allowMissingColumns=True)
         rest = self.table.stage(versions, F.coalesce(PART, _part_by_end()))
-        taken = [f"{self.table.path}/{rest.pop(_TAKEN)}"] if _TAKEN in rest else []
+        taken = [self.table.locate(rest.pop(_TAKEN))] if _TAKEN in rest else []
         return self.table.spark.read.schema(active.schema).parquet(*taken), rest
 
     def replace_active(self, versions: DataFrame, loaded: date | None = None, **options: Any) -> int:
@@ -117,8 +117,8 @@ class Warehouse:
         return f"{self.root}/streams/{stream}"
 
 
-def trial(spark: SparkSession, data_dir: str, *entities: Entity) -> tuple[Landing, Warehouse]:
-    """A data folder, and a new warehouse in the shared folder whose histories start from its dumps."""
-    source, target = Landing(spark, data_dir), Warehouse(spark, scratch_folder(spark, "warehouse"))
+def trial(spark: SparkSession, data: Data, *entities: Entity) -> tuple[Landing, Warehouse]:
+    """A data folder, and a new warehouse in the shared folder that starts from its history."""
+    source, target = open_data(spark, data), Warehouse(spark, scratch_folder(spark, "warehouse"))
     target.adopt_dumps(source, *entities)
     return source, target

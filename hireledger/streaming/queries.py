@@ -7,47 +7,48 @@ from pyspark.sql import DataFrame, SparkSession
 from hireledger.entities import CONTACTS, JOBS, PLACEMENTS, SUBMITTALS
 from hireledger.plans.defaults import RUN_DATE, listing
 from hireledger.plans.reports.inventory import OPEN_INVENTORY
+from hireledger.sources.landing import Data
 from hireledger.sources.warehouse import trial
 from hireledger.streaming import counts, loads
 
 
-def stream_job_history(spark: SparkSession, data_dir: str, full_extract: date = RUN_DATE) -> DataFrame:
+def stream_job_history(spark: SparkSession, data: Data, full_extract: date = RUN_DATE) -> DataFrame:
     """Job history after merging every landed extract from a stream."""
-    source, target = trial(spark, data_dir, JOBS)
+    source, target = trial(spark, data, JOBS)
     loads.incremental_load(source.stream(JOBS), JOBS, target, full_extract)
     return listing(target.history(JOBS).read(), JOBS)
 
 
-def stream_contact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_contact_upsert(spark: SparkSession, data: Data) -> DataFrame:
     """One current row per contact, kept from a change stream with late and repeated rows."""
-    source, target = trial(spark, data_dir)
+    source, target = trial(spark, data)
     loads.stream_upserts(source.stream(CONTACTS), CONTACTS, target)
     return target.table(CONTACTS.name).read().drop(*loads.SAVE_ORDER)
 
 
-def stream_submittal_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_submittal_pages(spark: SparkSession, data: Data) -> DataFrame:
     """The submittals table, appended to as response pages land, each record once."""
-    source, target = trial(spark, data_dir)
+    source, target = trial(spark, data)
     loads.stream_submittals(source.stream(SUBMITTALS), target)
     return target.table(SUBMITTALS.name).read()
 
 
-def stream_change_counts(spark: SparkSession, data_dir: str, full_extract: date = RUN_DATE) -> DataFrame:
+def stream_change_counts(spark: SparkSession, data: Data, full_extract: date = RUN_DATE) -> DataFrame:
     """Placement saves per daily window, and how many of them landed late."""
-    source, target = trial(spark, data_dir)
+    source, target = trial(spark, data)
     counts.stream_save_counts(source.stream(PLACEMENTS), PLACEMENTS, target, full_extract)
     return target.table("placements_saves").read()
 
 
-def stream_open_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_open_inventory(spark: SparkSession, data: Data) -> DataFrame:
     """The daily open inventory series, kept from the stream of job extracts."""
-    source, target = trial(spark, data_dir)
+    source, target = trial(spark, data)
     counts.stream_inventory(source.stream(JOBS), target)
     return target.table(OPEN_INVENTORY).read()
 
 
-def stream_log_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_log_warnings(spark: SparkSession, data: Data) -> DataFrame:
     """The warnings per log file and day, kept from the stream of shipped log lines."""
-    source, target = trial(spark, data_dir)
+    source, target = trial(spark, data)
     counts.stream_warning_counts(source.log_stream(), target)
     return target.table(counts.LOG_WARNINGS).read()

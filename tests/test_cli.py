@@ -1,10 +1,16 @@
 """The command line, from an old dump to a restored table."""
 
+import json
+
 import pytest
 
 from hireledger.cli import COMMANDS, main
 from hireledger.entities import USERS
-from tests.builders import DAY, day
+from hireledger.operators.extracts import daily_batch
+from hireledger.sources.landing import Landing
+from hireledger.sources.warehouse import Warehouse
+from hireledger.streaming.loads import incremental_load
+from tests.builders import DAY, OPEN, day, saved
 from tests.compare import assert_same_rows
 
 
@@ -37,3 +43,68 @@ def test_a_query_can_be_written_out(spark, data_root, tmp_path):
     assert main(["query", "--name", "orphan_references", *source, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 9
     assert main(["query", "--name", "no_such_query", *source]) == 1
+
+
+def test_json_extracts_land_in_dated_folders_for_loads_and_streams(spark, warehouse, tmp_path, capsys):
+    landing = Landing(spark, str(tmp_path / "landing"))
+    places = ["--source", landing.folder, "--target", warehouse.root]
+    for offset in (0, 1):
+        files = tmp_path / f"delivery{offset}"
+        files.mkdir()
+        # The second line is made up, and broken on purpose.
+        (files / "users.json").write_text(json.dumps(saved(USERS, "u1", on=offset), default=str) + "\n{broken")
+        assert main(["ingest", "--extract", "users", "--folder", str(files), *places]) == 0
+    assert main(["first-load", "--entity", "users", *places, "--run-date", str(DAY)]) == 0
+    incremental_load(landing.stream(USERS), USERS, warehouse)
+    assert_same_rows(warehouse.history(USERS).read(USERS.key).drop("row_no"), [("u1", DAY, DAY), ("u1", day(1), OPEN)])
+    daily_batch(landing.extract(USERS), USERS, DAY).explain("formatted")
+    assert "= 2025-10-28" in capsys.readouterr().out.partition("PartitionFilters")[2].splitlines()[0]
+
+
+@pytest.fixture(scope="module")
+def live(spark, data_root, tmp_path_factory):
+    """A warehouse after its first night."""
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("live")))
+    places = ["--source", f"{data_root}/sf0.001", "--target", warehouse.root]
+    assert main(["adopt", *places]) == main(["night", *places, "--run-date", str(DAY)]) == 0
+    return warehouse
+
+
+@pytest.mark.parametrize(
+    ("commands", "written"),
+    [
+        ("resync --entity users --source S --run-date 2025-10-29", "users"),
+        ("catch-up --entity users --source S", "users"),
+        ("replay --entity users --source S --first-day 2025-10-29", "users"),
+        ("repair --entity users --source S --ids a b --first-day 2024-01-01 --last-day D --run-date D", "users"),
+        ("upsert-contacts --source S --run-date D", "contacts"),
+        ("stream --feed saves --source S; stream --feed warnings --source S", "log_warnings"),
+        ("stream --feed inventory --source S; inventory --source S --run-date D", "open_inventory"),
+        (
+            "stream --feed contacts --source S; stream --feed submittals --source S; audit --source S --run-date D",
+            "job_count_log",
+        ),
+        ("archive --cutoff 2021-01-01", "placements_archive"),
+        ("roll-back --entity users --day 2025-01-01; compact --entity users", "users"),
+        ("close-vanished --entity users --source S --run-date D", "users"),
+    ],
+)
+def test_commands_on_a_trial_copy_leave_the_live_warehouse_alone(live, warehouse, data_root, commands, written):
+    def run(line):
+        words = {"S": f"{data_root}/sf0.001", "D": str(DAY), "LIVE": live.root}
+        assert main([*(words.get(word, word) for word in line.split()), "--target", warehouse.root]) == 0
+
+    run("adopt --source S --live LIVE")
+    before = live.table(written).parts, warehouse.table(written).parts
+    for line in commands.split(";"):
+        run(line)
+    assert live.table(written).parts == before[0]
+    assert warehouse.table(written).parts != before[1]
+    assert not warehouse.table(written).read().isEmpty()
+
+
+def test_a_query_can_read_the_live_history(spark, live, data_root, tmp_path):
+    places = ["--source", f"{data_root}/sf0.001", "--target", live.root, "--output", str(tmp_path / "out")]
+    assert main(["query", "--name", "classify_job_changes", *places]) == 0
+    verdicts = {row.change_type for row in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert verdicts - {"rejected"} == {"unchanged"}

@@ -64,7 +64,8 @@ def test_a_daily_load_tells_padded_keys_apart_and_can_be_repeated(folder, databa
     folder.land(USERS, saved(USERS, "a"), saved(USERS, "b", last_viewed_date="never"))
     database.create(folder.source.history(USERS), "users", "user_id")
     for _ in range(2):
-        assert publish_daily(USERS, folder.source, database, DAY).select("user_id").collect() == [("b",)]
+        publish_daily(USERS, folder.source, database, DAY)
+        assert database.read("users_rejects").collect() == [("b", DAY, "unreadable last_viewed_date: never")]
         assert_same_rows(
             database.read("users").select("user_id", "effective_date", "end_date"),
             [("a", day(-9), day(-6)), ("a", day(-5), day(-1)), ("a", DAY, OPEN), ("a ", day(-5), OPEN)],
