@@ -212,7 +212,7 @@ def rebuild_end_dates(entity, target):
 def enforce_dates(target):
     """Give all history real dates, and cut back versions that overlap."""
     for entity in VERSIONED:
-        log.info("dates enforced: %s", upkeep.enforce_dates(entity, target).first().asDict())
+        log.info("%s dates enforced: %s", entity.name, upkeep.enforce_dates(entity, target).first().asDict())
 
 
 @command

@@ -16,21 +16,20 @@ from hireledger.operators.versions import OPEN_END, VALIDITY, VERSION_ORDER, cur
 from hireledger.session import materialize
 
 
-def rebuilt_end_dates(history: DataFrame, key: str, keep_gaps: bool = False) -> DataFrame:
-    """The ``end_date`` that makes each version end where the next starts, and whether it is ``corrected``.
+def end_date_fixes(history: DataFrame, key: str, keep_gaps: bool = False) -> DataFrame:
+    """The versions that must change for each to end where the next starts: a ``new_end``, or null to drop it.
 
-    Versions without a start, and all but the last written of those that share one, get no row. A key's last
+    Versions without a start are dropped, as are all but the last written of those that share one. A key's last
     version keeps its end unless that is null or before its start; then it is open. With ``keep_gaps``,
     sound ends are only ever moved earlier.
     """
     dated = history.select("row_no", key, *VALIDITY).where("effective_date IS NOT NULL")
-    one_per_day = latest_rows(dated, [key, "effective_date"], ["row_no"])
     before_next = F.date_sub(F.lead("effective_date").over(Window.partitionBy(key).orderBy("effective_date")), 1)
     sound_end = F.expr("IF(end_date >= effective_date, end_date, NULL)")
     end = (F.least if keep_gaps else F.coalesce)(before_next, sound_end, F.lit(OPEN_END))
-    return one_per_day.select("row_no", end.alias("rebuilt"), "end_date").selectExpr(
-        "row_no", "rebuilt AS end_date", "NOT rebuilt <=> end_date AS corrected"
-    )
+    kept = latest_rows(dated, [key, "effective_date"], ["row_no"]).select("row_no", end.alias("new_end"))
+    checked = history.select("row_no", "end_date").join(kept, "row_no", "left")
+    return checked.where("(new_end = end_date) IS NOT TRUE").drop("end_date")
 
 
 def unchanged_chains(history: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:

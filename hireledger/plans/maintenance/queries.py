@@ -10,7 +10,7 @@ from hireledger.entities import JOBS, PLACEMENTS, USERS, VERSIONED
 from hireledger.functions.rules import RETENTION_CUTOFF
 from hireledger.operators.relational import union_batches
 from hireledger.plans.audits.history import table_fingerprint
-from hireledger.plans.defaults import END_DATE_TEXT, RUN_DATE, listing
+from hireledger.plans.defaults import END_DATE_TEXT, RUN_DATE, listing, per_entity
 from hireledger.plans.maintenance import retention, upkeep
 from hireledger.session import run_together, scratch_folder
 from hireledger.sources.backups import backup_tables, read_backup
@@ -88,8 +88,8 @@ def purge_deleted_jobs(spark: SparkSession, data: Data) -> DataFrame:
     _, target = trial(spark, data, JOBS, PLACEMENTS)
     retention.purge_deleted(target.history(JOBS), target.history(PLACEMENTS))
     remaining = [
-        target.table(entity.name)
-        .read()
+        target.history(entity)
+        .read(job)
         .selectExpr(f"'{entity.name}' AS entity", "row_no", f"{entity.key} AS record_id", f"{job} AS job_id")
         for entity, job in ((JOBS, JOBS.key), (PLACEMENTS, "job"))
     ]
@@ -99,16 +99,16 @@ def purge_deleted_jobs(spark: SparkSession, data: Data) -> DataFrame:
 def rebuild_placement_end_dates(spark: SparkSession, data: Data) -> DataFrame:
     """Placement versions with end dates rebuilt from the next start, and which were ``corrected``."""
     _, target = trial(spark, data, PLACEMENTS)
-    corrections = upkeep.rebuild_end_dates(PLACEMENTS, target)
-    versions = target.table(PLACEMENTS.name).read().join(corrections, "row_no")
+    fixes = upkeep.rebuild_end_dates(PLACEMENTS, target)
+    versions = target.table(PLACEMENTS.name).read().join(fixes, "row_no", "left").fillna(False, "corrected")
     return versions.selectExpr("row_no", PLACEMENTS.key, "effective_date", END_DATE_TEXT, "corrected")
 
 
 def enforce_stored_dates(spark: SparkSession, data: Data) -> DataFrame:
     """What it took to give the three history tables real dates and versions that never overlap."""
     _, target = trial(spark, data, *VERSIONED)
-    jobs = [partial(upkeep.enforce_dates, entity, target) for entity in VERSIONED]
-    return union_batches(*run_together(spark, *jobs))
+    outcomes = run_together(spark, *(partial(upkeep.enforce_dates, entity, target) for entity in VERSIONED))
+    return per_entity(VERSIONED, dict(zip(VERSIONED, outcomes)).get)
 
 
 def compact_user_history(spark: SparkSession, data: Data) -> DataFrame:

@@ -34,6 +34,8 @@ def archive_children(placements: History, job_archive: Table, archive: Table) ->
 
 
 def _remove(history: History, keys: DataFrame, on: str) -> int:
+    if keys.isEmpty():
+        return 0
     versions = history.read()
     return versions.count() - history.replace(delete_keys(versions, keys.toDF(on), on, spread_by="row_no"))
 

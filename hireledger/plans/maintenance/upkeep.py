@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hireledger.entities.spec import EXTRACT_DATE, Entity
 from hireledger.operators import mending
 from hireledger.operators.conform import REJECT_REASON, unreadable_cells
-from hireledger.operators.relational import attach_columns, delete_keys, union_batches
+from hireledger.operators.relational import attach_columns, keep_keys, union_batches
 from hireledger.operators.skew import salted_join
 from hireledger.operators.versions import OPEN_END, is_open
 from hireledger.session import materialize, observe
@@ -20,10 +20,9 @@ log = logging.getLogger(__name__)
 
 
 def _keep_unreadable_cells(entity: Entity, target: Warehouse) -> None:
-    """Add the stored cells that typing turns into null to ``<entity>_unreadable_cells``, each once."""
-    table = target.table(f"{entity.name}_unreadable_cells")
+    """Add the stored cells that typing turns into null to ``<entity>_unreadable_cells``."""
     cells = unreadable_cells(target.table(entity.name).read(), entity)
-    table.append(cells.join(table.read_or_empty(cells), cells.columns, "left_anti"))
+    target.table(f"{entity.name}_unreadable_cells").append_missing(cells)
 
 
 def retype_history(entity: Entity, target: Warehouse) -> DataFrame:
@@ -85,25 +84,27 @@ def roll_back(entity: Entity, target: Warehouse, day: date) -> int:
     return history.replace(versions, loaded_through=min(day, history.loaded_through or day))
 
 
-def _with_end_dates(versions: DataFrame, ends: DataFrame) -> DataFrame:
-    """The versions that ``ends`` names, with its end dates."""
-    return versions.drop("end_date").join(ends.select("row_no", "end_date"), "row_no")
-
-
 def rebuild_end_dates(entity: Entity, target: Warehouse, keep_gaps: bool = False) -> DataFrame:
-    """Make each key's versions follow one another; returns each kept ``row_no`` and if it was ``corrected``.
+    """Make each key's versions follow one another. Typed history that needs no fix is not rewritten.
 
     Versions without a start, or replaced on the day they started, go to ``<entity>_dropped`` with a reason.
+    Returns the ``row_no`` of each version that was ``corrected`` or, where that is false, dropped.
     """
-    history, dropped = target.history(entity), target.table(f"{entity.name}_dropped")
+    history = target.history(entity)
     versions = history.read()
-    ends = materialize(mending.rebuilt_end_dates(versions, entity.key, keep_gaps))
-    reason = "IF(effective_date IS NULL, 'no readable effective_date', 'a later row starts on the same day')"
-    leaving = versions.join(ends, "row_no", "left_anti").withColumn(REJECT_REASON, F.expr(reason))
-    if dropped.exists:
-        leaving = delete_keys(leaving, dropped.read(), "row_no")
-    history.replace(_with_end_dates(versions, ends), alongside=[lambda: dropped.append(leaving)])
-    return ends.select("row_no", "corrected")
+    fixes = materialize(mending.end_date_fixes(versions, entity.key, keep_gaps))
+    if not history.is_migrated or not fixes.isEmpty():
+        reason = "IF(effective_date IS NULL, 'no readable effective_date', 'a later row starts on the same day')"
+        dropped = keep_keys(versions, fixes.where("new_end IS NULL"), "row_no")
+        dropped = dropped.withColumn(REJECT_REASON, F.expr(reason))
+        kept = (
+            versions.join(fixes.withColumn("fixed", F.lit(True)), "row_no", "left")
+            .where("fixed IS NULL OR new_end IS NOT NULL")
+            .withColumn("end_date", F.coalesce("new_end", "end_date"))
+            .drop("new_end", "fixed")
+        )
+        history.replace(kept, alongside=[lambda: target.table(f"{entity.name}_dropped").append_missing(dropped)])
+    return fixes.selectExpr("row_no", "new_end IS NOT NULL AS corrected")
 
 
 def enforce_dates(entity: Entity, target: Warehouse) -> DataFrame:
@@ -112,13 +113,12 @@ def enforce_dates(entity: Entity, target: Warehouse) -> DataFrame:
     Unlike a full rebuild it leaves gaps, since a record may really have been absent. Returns one row that
     says how many versions were kept, corrected and set aside.
     """
-    before = target.table(entity.name).read().count()
-    _keep_unreadable_cells(entity, target)
-    return rebuild_end_dates(entity, target, keep_gaps=True).selectExpr(
-        f"'{entity.name}' AS entity",
-        "count(*) AS versions",
-        "count_if(corrected) AS corrected",
-        f"{before} - count(*) AS set_aside",
+    if not target.history(entity).is_migrated:
+        _keep_unreadable_cells(entity, target)
+    fixes = rebuild_end_dates(entity, target, keep_gaps=True)
+    versions = target.table(entity.name).read().count()
+    return fixes.selectExpr(
+        f"{versions}L AS versions", "count_if(corrected) AS corrected", "count_if(NOT corrected) AS set_aside"
     )
 
 
@@ -130,5 +130,5 @@ def compact_history(entity: Entity, target: Warehouse) -> DataFrame:
     history = target.history(entity)
     versions = history.read()
     runs = materialize(mending.unchanged_chains(versions, entity.key, entity.tracked))
-    history.replace(_with_end_dates(versions, runs))
+    history.replace(versions.drop("end_date").join(runs.select("row_no", "end_date"), "row_no"))
     return runs.select("row_no", "merged_versions")

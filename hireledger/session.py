@@ -71,7 +71,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_folder(spark, "step")
-    df.write.parquet(path)
+    # Dictionaries take a third of the writing time, and would make the table look smaller than it is in memory.
+    df.write.option("parquet.enable.dictionary", False).parquet(path)
     Folder(spark, path).remove_on_exit()
     return spark.read.schema(df.schema).parquet(path)
 

@@ -143,6 +143,10 @@ class Table:
             rows = rows.to(self.read().schema)
         return self.replace(rows, keep=self.parts)
 
+    def append_missing(self, rows: DataFrame) -> int:
+        """``append`` those of some distinct rows that the table lacks, so that a rerun adds nothing."""
+        return self.append(rows.subtract(self.read().select(*rows.columns)) if self.exists else rows)
+
     def append_daily(self, row: DataFrame, run_date: date) -> None:
         """Add a day's row to a series keyed by ``effective_date``. A rerun replaces its own date."""
         earlier = self.read_or_empty(row).where(F.col("effective_date") != run_date)

@@ -43,6 +43,11 @@ class History:
         day = self.table.notes.get("loaded_through")
         return date.fromisoformat(day) if day else None
 
+    @property
+    def is_migrated(self) -> bool:
+        """Whether every version is typed and lies in its part, as after any load."""
+        return set(self.table.parts) <= {_OPEN, _CLOSED}
+
     def read(self, *columns: str) -> DataFrame:
         """All versions, typed: row number, key, ``columns`` and validity, or all columns."""
         return conform_stored(self.table.read(), self.entity, columns)

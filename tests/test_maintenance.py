@@ -55,6 +55,9 @@ def test_mended_history_is_sound_and_no_row_is_lost(odd, warehouse):
     kept, dropped = (warehouse.table(name).read() for name in ("users", "users_dropped"))
     assert_same_rows(kept.select("row_no").union(dropped.select("row_no")), row_numbers)
     assert dropped.where("reject_reason IS NULL").isEmpty()
+    files = warehouse.table("users").parts
+    assert upkeep.enforce_dates(USERS, warehouse).first() == (kept.count(), 0, 0)
+    assert warehouse.table("users").parts == files
 
 
 def test_a_rollback_undoes_a_load(folder, warehouse):
