@@ -49,18 +49,17 @@ def merge_batch(
     batch: DataFrame,
     entity: Entity,
     target: Warehouse,
-    run: str,
     *,
     run_date: date | None = None,
     loaded: date | None = None,
     export: bool = False,
     all_keys: bool = False,
 ) -> Merged:
-    """Merge a checked batch into history, setting rejected rows aside under the name ``run``.
+    """Merge a checked batch into history, setting rejected rows aside.
 
     Only the versions of the batch's keys take part, unless it has about ``all_keys``, and picking them out
     would gain nothing. History is published last, with closes, appends and the ``loaded`` day in one commit.
-    A run that stops before that has changed no version, and a rerun replaces its rejects and its export.
+    A run that stops before that has changed no version, and a rerun doubles neither rejects nor export.
     """
     history = target.history(entity)
     merge.require_same_columns(batch.columns, history.table.schema.names)
@@ -71,18 +70,18 @@ def merge_batch(
     added = merge.new_versions(classified)
     merged = merge.apply_changes(versions, classified, entity.key, number_after=history.table.read())
 
-    side_outputs = [lambda: target.reject(entity, merge.rejected_rows(classified), run)]
+    side_outputs = [lambda: target.reject(entity, merge.rejected_rows(classified))]
     if export:
         side_outputs.append(lambda: _export(added, history, target, run_date))
     history.replace_active(merged, loaded, staged=others, alongside=side_outputs)
-    log.info("%s %s: %s", entity.name, run, seen.get)
+    log.info("%s merged: %s", entity.name, seen.get)
     return Merged(seen.get, added)
 
 
 def load_daily(entity: Entity, source: Landing, target: Warehouse, run_date: date, export: bool = True) -> Merged:
     """Merge the records that were created or modified in the run date's window."""
     batch = extracts.daily_batch(source.extract(entity), entity, run_date)
-    return merge_batch(batch, entity, target, f"daily-{run_date}", run_date=run_date, loaded=run_date, export=export)
+    return merge_batch(batch, entity, target, run_date=run_date, loaded=run_date, export=export)
 
 
 def load_jobs(source: Landing, target: Warehouse, run_date: date) -> Merged:
@@ -103,8 +102,7 @@ def load_users(source: Landing, target: Warehouse, run_date: date) -> Merged:
 def scd2_resync(entity: Entity, source: Landing, target: Warehouse, run_date: date) -> Merged:
     """Merge the whole source, to pick up the changes that skipped windows have lost."""
     batch = extracts.snapshot_batch(source.extract(entity), entity, run_date)
-    run = f"resync-{run_date}"
-    return merge_batch(batch, entity, target, run, run_date=run_date, loaded=run_date, export=True, all_keys=True)
+    return merge_batch(batch, entity, target, run_date=run_date, loaded=run_date, export=True, all_keys=True)
 
 
 def catch_up(
@@ -121,8 +119,8 @@ def catch_up(
         waiting = waiting.where(landed > loaded)
     if last_day:
         waiting = waiting.where(landed <= last_day)
-    first, last = waiting.agg(F.min(landed), F.max(landed)).first()
-    return merge_batch(extracts.daily_batches(waiting, entity), entity, target, f"catch-up-{first}", loaded=last)
+    (last,) = waiting.agg(F.max(landed)).first()
+    return merge_batch(extracts.daily_batches(waiting, entity), entity, target, loaded=last)
 
 
 def replay_changes(entity: Entity, source: Landing, target: Warehouse, first_day: date) -> Merged:
@@ -132,7 +130,7 @@ def replay_changes(entity: Entity, source: Landing, target: Warehouse, first_day
     """
     day = F.greatest(run_date_of(MODIFIED), F.lit(first_day))
     batches = extracts.batches_by_day(source.extract(entity), entity, day)
-    return merge_batch(batches, entity, target, f"replay-{first_day}", all_keys=True)
+    return merge_batch(batches, entity, target, all_keys=True)
 
 
 def repair_keys(
@@ -154,7 +152,7 @@ def repair_keys(
     in_range = changed_between(latest, [CREATED, MODIFIED], epoch_ms(start, CUT_HOUR), epoch_ms(end, CUT_HOUR))
     batch = keep_keys(conform_checked(in_range, entity), keys, entity.key)
     stored = target.table(entity.name).read().selectExpr(entity.key, "true AS was_stored").distinct()
-    merged = merge_batch(batch, entity, target, f"repair-{run_date}", run_date=run_date)
+    merged = merge_batch(batch, entity, target, run_date=run_date)
     return merged.added.select(entity.key).join(stored, entity.key, "left").fillna({"was_stored": False})
 
 
@@ -170,5 +168,5 @@ def first_load(entity: Entity, source: Landing, target: Warehouse, run_date: dat
     return history.replace(
         merge.number_rows(merge.scd2_init(accepted, run_date)),
         loaded_through=run_date,
-        alongside=[lambda: target.reject(entity, merge.scd2_init(rejected, run_date), f"first-{run_date}")],
+        alongside=[lambda: target.reject(entity, merge.scd2_init(rejected, run_date))],
     )

@@ -127,10 +127,6 @@ class Table:
         self._publish(rows.schema, parts, notes or {})
         return seen.get["rows"]
 
-    def replace_part(self, rows: DataFrame, part: str) -> int:
-        """Publish ``rows`` as one part and keep all others."""
-        return self.replace(rows, part, keep=set(self.parts) - {part})
-
     def append(self, rows: DataFrame) -> int:
         """Add rows by column name, leaving earlier files in place; returns their number.
 

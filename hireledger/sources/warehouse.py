@@ -108,10 +108,10 @@ class Warehouse:
         """The rows that loads have refused, each with its ``reject_reason``."""
         return self.table(f"{entity.name}_rejects")
 
-    def reject(self, entity: Entity, rows: DataFrame, run: str) -> None:
-        """Set rows aside as the rejects of a named run, in place of those of an earlier try."""
-        if count := self.rejects(entity).replace_part(rows.drop("end_date"), run):
-            log.warning("%s %s: %d rows rejected", entity.name, run, count)
+    def reject(self, entity: Entity, rows: DataFrame) -> None:
+        """Set rows aside. Those that an earlier try has set aside are not added again."""
+        if count := self.rejects(entity).append_missing(rows.drop("end_date")):
+            log.warning("%s: %d rows rejected", entity.name, count)
 
     @property
     def exports(self) -> str:

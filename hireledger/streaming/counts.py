@@ -87,7 +87,7 @@ def stream_warning_counts(lines: DataFrame, target: Warehouse) -> None:
 
 
 def stream_inventory(stream: DataFrame, target: Warehouse, rules: Rules = INVENTORY) -> None:
-    """Add a row to ``open_inventory`` for each extract of jobs. They have to arrive whole and in date order.
+    """Add a row to ``open_inventory`` for each extract of jobs. They have to arrive in date order.
 
     ``open_inventory_state`` holds one narrow row per job. A day's figure is the one before it plus the jobs
     that turned, so a micro-batch of many days costs one pass. The state is published last, with its day.

@@ -15,7 +15,7 @@ from hireledger.operators import extracts
 from hireledger.operators.conform import conform
 from hireledger.operators.relational import upsert
 from hireledger.plans.loads.history import merge_batch
-from hireledger.session import materialize, observe
+from hireledger.session import materialize, observe, run_together
 from hireledger.sources.warehouse import Warehouse
 from hireledger.streaming.drain import drain
 
@@ -25,29 +25,39 @@ log = logging.getLogger(__name__)
 SAVE_ORDER = ("saved_at_ms", "landed_on")
 
 
-def waiting_days(rows: DataFrame, applied_through: date | None) -> list[date]:
-    """The extract dates in a micro-batch that are still to be applied, in order. The rest are redelivered."""
+def waiting_days(rows: DataFrame, last_applied: date | None) -> list[date]:
+    """The extract dates in a micro-batch that are to be applied, in order.
+
+    The last applied day is among them, as more of its files may have come. Earlier days are redeliveries.
+    """
     days = sorted(row[0] for row in rows.select(EXTRACT_DATE).distinct().collect())
-    if repeated := [str(day) for day in days if applied_through and day <= applied_through]:
-        log.warning("skipping the extracts of %s: days up to %s are applied", ", ".join(repeated), applied_through)
-    return days[len(repeated) :]
+    if earlier := [str(day) for day in days if last_applied and day < last_applied]:
+        log.warning("skipping the extracts of %s: that of %s is applied already", ", ".join(earlier), last_applied)
+    return days[len(earlier) :]
 
 
 def incremental_load(stream: DataFrame, entity: Entity, target: Warehouse, full_extract: date | None = None) -> None:
-    """Merge landed extracts into history. They have to arrive whole and in date order, any number at a time.
+    """Merge landed extracts into history. They have to arrive in date order, any number at a time.
 
-    The last merged day is committed with the versions, so no extract is merged twice. Rows that missed
-    their window go to ``<entity>_late_rows``, except those of the ``full_extract``, which are merely old.
+    The last merged day is committed with the versions, and merging a day again changes nothing. Its rows are
+    kept in ``<entity>_last_extract``, so that the latest still wins if the rest of the day comes later. Rows that
+    missed their window go to ``<entity>_late_rows``, except those of the ``full_extract``, which are merely old.
     """
 
     def apply(rows: DataFrame, warehouse: Warehouse) -> None:
         days = waiting_days(rows, warehouse.history(entity).loaded_through)
         if not days:
             return
-        fresh, run = rows.where(F.col(EXTRACT_DATE) >= days[0]), f"stream-{days[0]}"
-        late = fresh.where(~extracts.in_own_window() & ~F.col(EXTRACT_DATE).eqNullSafe(full_extract))
-        warehouse.table(f"{entity.name}_late_rows").replace_part(late.distinct(), run)
-        merge_batch(extracts.daily_batches(fresh, entity), entity, warehouse, run, loaded=days[-1])
+        landed, in_window = F.col(EXTRACT_DATE), extracts.in_own_window()
+        fresh, last_extract = rows.where(landed >= days[0]), warehouse.table(f"{entity.name}_last_extract")
+        late = fresh.where(~in_window & ~landed.eqNullSafe(full_extract))
+        due = fresh.where(in_window).unionByName(last_extract.read_or_empty(fresh).where(landed == days[0]))
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.table(f"{entity.name}_late_rows").append_missing(late.distinct()),
+            lambda: last_extract.replace(due.where(landed.isin(days[0], days[-1]))),
+        )
+        merge_batch(extracts.batches_by_day(due, entity, landed), entity, warehouse, loaded=days[-1])
 
     drain(stream, target, f"{entity.name}_history", apply)
 

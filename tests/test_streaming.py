@@ -13,7 +13,7 @@ from hireledger.plans.defaults import listing
 from hireledger.plans.expected import expected_sql
 from hireledger.plans.loads.snapshots import load_contacts
 from hireledger.streaming import counts, loads, queries
-from tests.builders import DAY, DataFolder, day, saved
+from tests.builders import DAY, OPEN, DataFolder, day, saved
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_data import fill_with_odd_rows
 from tests.stops import stop_before_publishing
@@ -38,8 +38,8 @@ def in_any_order(rows):
 
 
 def in_date_order(rows):
-    """Three deliveries of whole extracts, the last of which also repeats the first."""
-    groups = [(day(-1), DAY), (day(1),), (day(-1), DAY, day(2), day(5))]
+    """Three deliveries of whole extracts, the last of which also repeats the others."""
+    groups = [(day(-1), DAY), (day(1),), (day(-1), DAY, day(1), day(2), day(5))]
     return [[row for row in rows if row["extract_date"] in days] for days in groups]
 
 
@@ -80,6 +80,20 @@ def test_job_history(whole, folder, warehouse):
     assert rejects.count() == rejects.distinct().count() > 0
 
 
+def test_a_day_that_lands_in_parts_loses_no_row(folder, warehouse):
+    folder.dump(JOBS)
+    warehouse.adopt_dumps(folder.source, JOBS)
+    first = [saved(JOBS, "a", minute=5, record_type_name="RPO"), saved(JOBS, "refused", open_date="TBD")]
+    for part in (first, [saved(JOBS, "a", status="Closed"), saved(JOBS, "b", record_type_name="RPO")], first):
+        folder.land(JOBS, *part)
+    loads.incremental_load(folder.source.stream(JOBS, files_per_batch=1), JOBS, warehouse)
+    counts.stream_inventory(folder.source.stream(JOBS, files_per_batch=1), warehouse)
+    versions = warehouse.history(JOBS).read("status").drop("row_no")
+    assert_same_rows(versions, [("a", None, DAY, OPEN), ("b", None, DAY, OPEN)])
+    assert warehouse.rejects(JOBS).read().count() == 1
+    assert warehouse.table("open_inventory").read().collect() == [(DAY, 2)]
+
+
 @pytest.mark.parametrize("stop_at", ["open_inventory", "open_inventory_state"])
 def test_open_inventory(whole, folder, warehouse, stop_at):
     deliver(
