@@ -102,7 +102,8 @@ def subtree_sums(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
     )
     receivers = None
     while True:
-        sums = F.struct(*(F.sum(name).alias(name) for name in amounts))
+        # Sums that circle in a loop may overflow. They are thrown away in the end.
+        sums = F.struct(*(F.try_sum(name).alias(name) for name in amounts))
         handed = state.groupBy(F.col("ahead").alias("node")).agg(sums.alias("handed"))
         onward = state.selectExpr("node AS ahead", "struct(ahead, least) AS onward")
         stepped = (

@@ -1,5 +1,6 @@
 """Sketches against exact counts, and models against rows that they have not seen."""
 
+import math
 import random
 import statistics
 from bisect import bisect_left, bisect_right
@@ -12,6 +13,7 @@ from hireledger.plans.logs.templates import message_templates
 from hireledger.plans.models import predictions, queries
 from tests.builders import DAY, OPEN, day, frame
 from tests.compare import assert_same_rows, run_sql
+from tests.odd_data import fill_with_odd_rows
 
 CUTOFF = date(2025, 1, 1)
 
@@ -21,6 +23,12 @@ def data_dir(data_root):
     return f"{data_root}/sf0.1"
 
 
+@pytest.fixture(params=["sample", "odd"])
+def any_data(request, data_dir, folder):
+    fill_with_odd_rows(folder, seed=4)
+    return data_dir if request.param == "sample" else str(folder.path)
+
+
 def exact(statement, data_dir):
     return run_sql(expand(statement), data_dir)[1]
 
@@ -30,37 +38,37 @@ def assert_close_counts(estimates, truths):
     assert all(abs(estimates[key] - truth) <= max(0.04 * truth, 2) for key, truth in truths.items())
 
 
-def test_candidate_reach(spark, data_dir):
+def test_candidate_reach(spark, any_data):
     truths = exact(
         """SELECT company_name, coalesce(year(created_date)::VARCHAR, 'all'), count(DISTINCT candidate)
         FROM all_submittals WHERE company_name IS NOT NULL AND candidate IS NOT NULL AND created_date IS NOT NULL
         GROUP BY company_name, ROLLUP (year(created_date))""",
-        data_dir,
+        any_data,
     )
-    estimates = queries.approx_candidate_reach(spark, data_dir).collect()
+    estimates = queries.approx_candidate_reach(spark, any_data).collect()
     assert_close_counts({row[:2]: row[2] for row in estimates}, {row[:2]: row[2] for row in truths})
 
 
-def test_rolling_changed_jobs(spark, data_dir):
+def test_rolling_changed_jobs(spark, any_data):
     truths = exact(
         """SELECT day::DATE, count(job_id), count(DISTINCT job_id)
         FROM generate_series(DATE '2023-03-06', $today - 1, INTERVAL 1 DAY) days(day)
         LEFT JOIN jobs_history ON effective_date BETWEEN day::DATE - 29 AND day::DATE GROUP BY day""",
-        data_dir,
+        any_data,
     )
-    estimates = queries.approx_changed_jobs_rolling(spark, data_dir).collect()
+    estimates = queries.approx_changed_jobs_rolling(spark, any_data).collect()
     assert_close_counts({row[:2]: row[2] for row in estimates}, {row[:2]: row[2] for row in truths})
 
 
-def test_stage_day_quantiles(spark, data_dir):
+def test_stage_day_quantiles(spark, any_data):
     stages = dict(
         exact(
             """SELECT stage, list_sort(list(number_of_days_in_stage)) FROM all_submittals
             WHERE stage IS NOT NULL AND number_of_days_in_stage IS NOT NULL GROUP BY stage""",
-            data_dir,
+            any_data,
         )
     )
-    rows = queries.approx_stage_days_quantiles(spark, data_dir).collect()
+    rows = queries.approx_stage_days_quantiles(spark, any_data).collect()
     assert {row.stage: row.n for row in rows} == {stage: len(days) for stage, days in stages.items()}
     for stage, n, *estimates in rows:
         for quantile, value in zip((0.5, 0.9, 0.99), estimates):
@@ -92,15 +100,19 @@ def test_days_to_close_beat_the_training_median(spark, data_dir):
     assert error <= 0.8 * sum(abs(median - row.actual_days) for row in closed)
 
 
-def test_the_forecast_is_near_what_happened(spark, data_dir):
+def test_the_forecast_lists_the_true_counts(spark, any_data):
     counts = exact(
         """SELECT lower(record_type_name), day, count(*) FROM jobs_days
         WHERE day >= DATE '2025-09-30' AND $in_inventory GROUP BY ALL""",
-        data_dir,
+        any_data,
     )
-    rows = queries.open_inventory_forecast(spark, data_dir).collect()
-    assert len(rows) == 6 * 28
+    rows = queries.open_inventory_forecast(spark, any_data).collect()
+    assert len(rows) == 6 * 28 and all(0 <= row.forecast < math.inf for row in rows)
     assert_same_rows([row[:3] for row in rows if row.actual], counts)
+
+
+def test_the_forecast_is_near_what_happened(spark, data_dir):
+    rows = queries.open_inventory_forecast(spark, data_dir).collect()
     assert sum(abs(row.forecast - row.actual) for row in rows) <= 0.15 * sum(row.actual for row in rows)
 
 

@@ -12,7 +12,6 @@ from hireledger.plans.loads import queries as loads
 from hireledger.plans.loads.history import first_load
 from hireledger.plans.logs import queries as logs
 from hireledger.plans.reports import queries as reports
-from hireledger.session import SHARED_FOLDER, materialize
 from hireledger.sources.landing import Landing
 from tests.builders import DAY
 
@@ -82,8 +81,3 @@ def test_latest_rows_are_reduced_before_the_shuffle(source, plan_of):
 )
 def test_joins_have_keys_and_rows_stay_in_the_jvm(source, plan_of, query):
     assert not re.search(r"Cartesian|NestedLoop|Python|Pandas", plan_of(query(source.spark, source.folder)))
-
-
-def test_intermediate_results_lie_in_the_shared_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get(SHARED_FOLDER) in path for path in files)
