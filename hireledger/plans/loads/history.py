@@ -150,7 +150,7 @@ def repair_keys(
         keys = source.spark.createDataFrame([(key,) for key in keys], f"{entity.key} string")
     latest = extracts.latest_states(source.extract(entity), entity, on=run_date)
     in_range = changed_between(latest, [CREATED, MODIFIED], epoch_ms(start, CUT_HOUR), epoch_ms(end, CUT_HOUR))
-    batch = keep_keys(conform_checked(in_range, entity), keys, entity.key)
+    batch = materialize(keep_keys(conform_checked(in_range, entity), keys, entity.key))
     stored = target.table(entity.name).read().selectExpr(entity.key, "true AS was_stored").distinct()
     merged = merge_batch(batch, entity, target, run_date=run_date)
     return merged.added.select(entity.key).join(stored, entity.key, "left").fillna({"was_stored": False})

@@ -8,13 +8,15 @@ from pyspark.sql import SparkSession
 from hireledger.errors import ConcurrentWrite
 from hireledger.folders import Folder
 
+COMMITS = "_commits"
+
 
 class CommitLog:
     """The commits under ``<path>/_commits``. ``latest`` is the last one when the log was opened."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = path
-        self._folder = Folder(spark, f"{path}/_commits")
+        self._folder = Folder(spark, f"{path}/{COMMITS}")
         self._number = max((int(name[:-5]) for name in self._folder.names() if name.endswith(".json")), default=0)
         self.latest: dict[str, Any] | None = (
             json.loads(self._folder.read(f"{self._number:010d}.json")) if self._number else None

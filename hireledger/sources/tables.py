@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from hireledger.errors import ColumnMismatch, TableExists, TableMissing
 from hireledger.folders import Folder
 from hireledger.session import Action, observe, run_together
-from hireledger.sources.commits import CommitLog
+from hireledger.sources.commits import COMMITS, CommitLog
 
 PART = "part"
 
@@ -69,7 +69,8 @@ class Table:
         return self.read() if self.exists else like.limit(0)
 
     def require_absent(self) -> None:
-        if self.exists:
+        """Raise ``TableExists`` if the path holds a table, or anything but the remains of a stopped write."""
+        if self.exists or set(Folder(self.spark, self.path).names()) - {"data", COMMITS}:
             raise TableExists(f"a table already exists at {self.path}")
 
     def adopt(self, path: str) -> None:

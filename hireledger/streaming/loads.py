@@ -43,23 +43,24 @@ def incremental_load(stream: DataFrame, entity: Entity, target: Warehouse, full_
     kept in ``<entity>_last_extract``, so that the latest still wins if the rest of the day comes later. Rows that
     missed their window go to ``<entity>_late_rows``, except those of the ``full_extract``, which are merely old.
     """
+    landed, in_window = F.col(EXTRACT_DATE), extracts.in_own_window()
 
     def apply(rows: DataFrame, warehouse: Warehouse) -> None:
+        # Each use of a micro-batch would read its files again, with all their columns.
+        rows = materialize(rows)
         days = waiting_days(rows, warehouse.history(entity).loaded_through)
         if not days:
             return
-        landed, in_window = F.col(EXTRACT_DATE), extracts.in_own_window()
         fresh, last_extract = rows.where(landed >= days[0]), warehouse.table(f"{entity.name}_last_extract")
-        late = fresh.where(~in_window & ~landed.eqNullSafe(full_extract))
         due = fresh.where(in_window).unionByName(last_extract.read_or_empty(fresh).where(landed == days[0]))
         run_together(
             warehouse.spark,
-            lambda: warehouse.table(f"{entity.name}_late_rows").append_missing(late.distinct()),
+            lambda: warehouse.table(f"{entity.name}_late_rows").append_missing(fresh.where(~in_window).distinct()),
             lambda: last_extract.replace(due.where(landed.isin(days[0], days[-1]))),
         )
         merge_batch(extracts.batches_by_day(due, entity, landed), entity, warehouse, loaded=days[-1])
 
-    drain(stream, target, f"{entity.name}_history", apply)
+    drain(stream.where(in_window | ~landed.eqNullSafe(full_extract)), target, f"{entity.name}_history", apply)
 
 
 def _with_save_order(stored: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def stream_upserts(stream: DataFrame, entity: Entity, target: Warehouse) -> None
         table = warehouse.table(entity.name)
         batch = conform(extracts.latest_states(rows, entity), entity, **dict(zip(SAVE_ORDER, extracts.RECENCY)))
         if table.exists:
-            batch = upsert(_with_save_order(table.read()), batch, entity.key, SAVE_ORDER)
+            batch = upsert(_with_save_order(table.read()), materialize(batch), entity.key, SAVE_ORDER)
         table.replace(batch)
 
     drain(stream, target, f"{entity.name}_upserts", apply)

@@ -50,6 +50,14 @@ def test_the_second_of_two_writers_is_refused(spark, warehouse):
     assert warehouse.table("notes").read().collect() == [(1, "a")]
 
 
+def test_a_table_is_not_created_over_plain_files(spark, warehouse):
+    rows, table = frame(spark, [(1, "a")], NOTES), warehouse.table("notes")
+    rows.write.parquet(table.path)
+    with pytest.raises(TableExists):
+        table.create(rows)
+    assert read_table(spark, table.path).collect() == [(1, "a")]
+
+
 def test_appends_go_by_name_and_leave_earlier_files(spark, warehouse):
     table = warehouse.table("notes")
     table.create(frame(spark, [(1, "a")], NOTES))
