@@ -14,6 +14,7 @@ def read_logs(spark: SparkSession, folder: str, recursive: bool = True, pattern:
 
     A large file is read in splits, in parallel. Each split numbers its own lines, and the sizes of the
     splits before it turn those into line numbers. The files are read once, as they may still be growing.
+    Spark treats names that start with ``_`` or ``.`` as hidden, and does not read them.
     """
     # File paths come percent-encoded, but with a literal plus sign.
     full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
