@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from hireledger.entities import BILLING_TERMS, USERS
 from hireledger.errors import TableExists, WarehouseError
 from hireledger.plans.loads.sql_warehouse import open_sql_warehouse, publish_daily, publish_snapshot
+from hireledger.sources.jdbc import STAGING_ATTEMPTS
 from tests.builders import DAY, OPEN, day, frame, saved, version
 from tests.compare import assert_same_rows
 
@@ -41,15 +42,20 @@ def test_a_reload_that_fails_in_the_database_leaves_the_old_rows(spark, database
 
 
 def test_rows_that_a_retried_task_staged_twice_are_not_published(spark, database):
-    write = DataFrameWriter.jdbc
+    write, rows = DataFrameWriter.jdbc, frame(spark, [("a", 1, "x")], NOTES)
+    mishaps = iter(range(STAGING_ATTEMPTS + 1))
 
     def write_twice(writer, *arguments, **options):
         write(writer, *arguments, **options)
-        write(writer, *arguments, **options, mode="append")
-
-    with patch.object(DataFrameWriter, "jdbc", write_twice), pytest.raises(WarehouseError, match="2 rows"):
-        database.create(frame(spark, [("a", 1, "x")], NOTES), "notes", "id")
-    assert not database.exists("notes")
+        if next(mishaps, None) is not None:
+            write(writer, *arguments, **options, mode="append")
+
+    with patch.object(DataFrameWriter, "jdbc", write_twice):
+        with pytest.raises(WarehouseError, match="2 rows"):
+            database.create(rows, "notes", "id")
+        assert not database.exists("notes")
+        database.create(rows, "notes", "id")
+    assert database.read("notes").collect() == [("a", 1, "x")]
 
 
 def test_a_snapshot_with_new_columns_replaces_the_definition(spark, database):
