@@ -79,15 +79,25 @@ class Layout:
             values.append(derive(index, values[self._elements[index].parent]))
         return values
 
+    def _is_header(self, index: int) -> bool:
+        element = self._elements[index]
+        return element.tag == "header" or "header" in element.classes.lower()
+
     def _find_headline(self) -> int | None:
         """The heading that the page's title repeats, or else the first main heading outside marked boilerplate."""
-        marked = self._inherit(UNMARKED, lambda index, outer: self._elements[index].mark or outer)
+
+        def nearest_mark(index: int, outer: int) -> int:
+            heads_content = outer == CONTENT and self._is_header(index)
+            return outer if heads_content else self._elements[index].mark or outer
+
+        marked = self._inherit(UNMARKED, nearest_mark)
         title, merits = self._page.title[:_LONGEST_HEADLINE], []
         for index, block in enumerate(self._blocks):
             tag = self._elements[block.element].tag
             repeated = tag in HEADINGS and bool(title) and (block.text in title or title in block.text)
             if tag == "h1" or repeated and 3 * len(block.text) > len(title):
-                merits.append((marked[block.element] != BOILERPLATE, not block.linked, repeated, tag == "h1", -index))
+                clear = marked[block.element] != BOILERPLATE
+                merits.append((clear, repeated * len(block.text), not block.linked, tag == "h1", -index))
         return -max(merits)[-1] if merits else None
 
     def _find_regions(self) -> list[int]:
