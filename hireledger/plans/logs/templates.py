@@ -22,20 +22,20 @@ def _shape(message: str) -> Column:
 
 
 def _variable_positions(shapes: DataFrame, min_variants: int) -> DataFrame:
-    """For each shape, the ``positions`` at which enough other shapes differ from it in that word alone.
+    """For each shape, the ``positions`` at which enough known shapes of its level differ from it in that word alone.
 
-    A word's context is the hash of its shape with the word taken out. That is one XOR per word, so a long
-    message costs its length, and shapes meet in a count and never in pairs.
+    A word's context is the hash of its level and shape with the word taken out. That is one XOR per word, so a
+    long message costs its length, and shapes meet in a count and never in pairs.
     """
-    hashed = shapes.selectExpr("shape_id", "transform(split(shape, ' '), (word, i) -> xxhash64(i, word)) AS words")
+    hashed = shapes.withColumn("words", F.expr("transform(split(shape, ' '), (word, i) -> xxhash64(i, word))"))
     # One or two words are too little context to call another of them a variable.
     slots = (
         hashed.where("size(words) > 2")
         .withColumn("whole", F.expr("aggregate(words, 0L, (whole, word) -> whole ^ word)"))
-        .selectExpr("shape_id", "whole", "posexplode(words) AS (position, word)")
-        .selectExpr("shape_id", "position", "xxhash64(position, whole ^ word) AS context")
+        .selectExpr("shape_id", "level", "is_known", "whole", "posexplode(words) AS (position, word)")
+        .selectExpr("shape_id", "is_known", "position", "xxhash64(level, position, whole ^ word) AS context")
     )
-    varying = slots.groupBy("context").count().where(F.col("count") >= min_variants)
+    varying = slots.where("is_known").groupBy("context").count().where(F.col("count") >= min_variants)
     variable = keep_keys(slots, varying, "context", spread_by="shape_id")
     return variable.groupBy("shape_id").agg(F.collect_list("position").alias("positions"))
 
@@ -44,8 +44,8 @@ def message_templates(lines: DataFrame, new_since: date, min_variants: int = 3)
     """One row per level and learnt template, with its entries, first and last time, and an example.
 
     Numbers, ids and quoted text are masked first. A remaining word becomes a wildcard if ``min_variants``
-    messages differ in that word only. ``is_new`` marks the warnings and errors whose template did not occur
-    at that level before ``new_since``.
+    messages of one level, all from before ``new_since``, differ in that word only. So no message helps to
+    hide itself. ``is_new`` marks the warnings and errors whose template did not occur before that day.
     """
     shapes = materialize(
         parse_entries(lines.distinct())
@@ -56,9 +56,10 @@ def message_templates(lines: DataFrame, new_since: date, min_variants: int = 3)
             F.expr("min(struct(logged_at, message)) AS first"),
             F.expr("max(logged_at) AS last_seen"),
         )
-        .withColumn("shape_id", F.md5("shape"))
+        .withColumn("shape_id", F.md5(F.concat_ws(" ", "level", "shape")))
+        .withColumn("is_known", F.to_date("first.logged_at") < new_since)
     )
-    variables = _variable_positions(shapes.select("shape_id", "shape").distinct(), min_variants)
+    variables = _variable_positions(shapes, min_variants)
     words = f"transform(split(shape, ' '), (word, i) -> IF(array_contains(positions, i), '{WILDCARD}', word))"
     return (
         shapes.join(variables, "shape_id", "left")
