@@ -31,8 +31,8 @@ JOB_CATEGORIES = ("job_family", "level", "record_type_name", "industry", "region
 
 _FEATURE_SLOTS = 1024
 
-# The forecast follows the trend of the last half year, and loses this share of it each day.
-_TREND_DAYS = 182
+# A day counts half as much towards the trend as one this many days later. Ahead, the trend fades by a share each day.
+_TREND_HALF_LIFE = 30
 _TREND_DECAY = 0.02
 
 
@@ -115,16 +115,21 @@ def forecast_inventory(history: DataFrame, first_day: date, last_known: date, da
     """Each line of business's ``forecast`` for the days after ``last_known``, beside the ``actual`` count.
 
     Inventory is a stock, so the forecast starts from the last known count and adds a fading linear trend.
+    The trend is fitted to the whole series, by least squares with weights that fall with age.
     """
     until = last_known + timedelta(days_ahead)
     typed = history.withColumn("record_type", F.lower("record_type_name"))
     lines = F.explode(F.lit([line.lower() for line in LINES_OF_BUSINESS]))
-    days = calendar(history.sparkSession, max(first_day, last_known - timedelta(_TREND_DAYS)), until)
+    days = calendar(history.sparkSession, first_day, until)
     counts = daily_levels(inventory_periods(typed, until, ["record_type"]), days.withColumn("record_type", lines))
 
     series = Window.partitionBy("record_type")
     last_count = F.expr("max(IF(ahead = 0, level, NULL))").over(series)
-    slope = F.coalesce(F.expr("regr_slope(level, IF(ahead <= 0, ahead, NULL))").over(series), F.lit(0.0))
+    weight = F.expr(f"IF(ahead <= 0, pow(2, ahead / {_TREND_HALF_LIFE}), 0)")
+    total, x, y, xy, xx = (
+        F.sum(weight * F.expr(term)).over(series) for term in ("1", "ahead", "level", "ahead * level", "pow(ahead, 2)")
+    )
+    slope = F.coalesce(F.try_divide(total * xy - x * y, total * xx - x * x), F.lit(0.0))
     trend_days = (1 - F.pow(F.lit(1 - _TREND_DECAY), "ahead")) / _TREND_DECAY
     return (
         counts.withColumn("ahead", F.datediff("day", F.lit(last_known)))
