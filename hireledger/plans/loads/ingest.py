@@ -12,9 +12,9 @@ log = logging.getLogger(__name__)
 
 
 def ingest_extract(entity: Entity, folder: str, target: Warehouse) -> DataFrame:
-    """The raw rows of a folder of JSON extracts. Its unreadable lines go to ``<entity>_unreadable_lines``."""
+    """The raw rows of a folder of JSON extracts. Unreadable lines are added to ``<entity>_unreadable_lines``."""
     records, unreadable = read_json_extract(target.spark, folder, entity)
-    if count := target.table(f"{entity.name}_unreadable_lines").replace(unreadable):
+    if count := target.table(f"{entity.name}_unreadable_lines").append_missing(unreadable.distinct()):
         log.warning("%s: %d unreadable lines set aside from %s", entity.name, count, folder)
     return records
 
