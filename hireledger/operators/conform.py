@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.entities.spec import ID, Entity, Form
+from hireledger.entities.spec import NUMBER, TEXT, Entity, Form
 from hireledger.functions.values import blank_test, clean_text, finite_number, quoted
 
 REJECT_REASON = "reject_reason"
@@ -64,7 +64,12 @@ def conform_stored(stored: DataFrame, entity: Entity, columns: Sequence[str] = (
     if columns:
         stored = stored.selectExpr("row_no", *entity.only(columns).columns, "effective_date", "end_date")
     forms = stored_forms(stored, entity)
-    return stored.withColumns({name: form.read(name) for name, form in forms.items() if form is not ID})
+    # Migrated history has been cleaned once. Left alone, it lets filters on any column reach the scan.
+    if all(form.raw_type == form.data_type for form in forms.values()):
+        return stored
+    counts = [name for name, form in entity.stored_forms.items() if form is NUMBER]
+    cleaned = normalize_missing(widen_numerics(stored, counts), [name for name in forms if forms[name] is TEXT])
+    return cleaned.withColumns({name: form.read(name) for name, form in forms.items() if form.can_fail})
 
 
 def with_readings(stored: DataFrame, entity: Entity) -> tuple[DataFrame, dict[str, str]]:
@@ -87,11 +92,12 @@ def normalize_missing(df: DataFrame, columns: Sequence[str] | None = None, text:
     """Make missing values uniform: null in numbers, and in text null or, for older readers, ``text``."""
     kinds = {name: kind for name, kind in df.dtypes if columns is None or name in columns}
     numbers = {name: F.nanvl(quoted(name), F.lit(None)) for name in kinds if kinds[name] in ("float", "double")}
-    texts = {name: F.coalesce(clean_text(name), F.lit(text)) for name in kinds if kinds[name] == "string"}
-    return df.withColumns(numbers | texts)
+    texts = {name: clean_text(name) for name in kinds if kinds[name] == "string"}
+    cleaned = df.withColumns(numbers | texts)
+    return cleaned if text is None or not texts else cleaned.fillna(text, list(map(quoted, texts)))
 
 
-def widen_numerics(df: DataFrame) -> DataFrame:
+def widen_numerics(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Integer columns as doubles, the type in which the warehouse compares and stores counts."""
-    integers = ("tinyint", "smallint", "int", "bigint")
-    return df.withColumns({name: finite_number(name) for name, kind in df.dtypes if kind in integers})
+    integers = [name for name, kind in df.dtypes if kind in ("tinyint", "smallint", "int", "bigint")]
+    return df.withColumns({name: finite_number(name) for name in integers if columns is None or name in columns})
