@@ -12,8 +12,9 @@ from datetime import date
 
 from hireledger.entities import CONTACTS, ENTITIES, JOBS, PLACEMENTS, SUBMITTALS, VERSIONED
 from hireledger.errors import WarehouseError
-from hireledger.functions.rules import OWN_NAME, RETENTION_CUTOFF
+from hireledger.functions.rules import OWN_NAME, RETENTION_CUTOFF, inventory_rules
 from hireledger.plans.audits import counts
+from hireledger.plans.defaults import dated_for
 from hireledger.plans.loads import history, nightly, snapshots
 from hireledger.plans.loads.ingest import land_json_extract
 from hireledger.plans.logs.digest import write_warning_digest
@@ -22,6 +23,7 @@ from hireledger.plans.maintenance import retention, upkeep
 from hireledger.plans.reports.inventory import record_open_inventory
 from hireledger.session import build_session
 from hireledger.sources.backups import backup_tables, restore_table
+from hireledger.sources.exports import unused_exports
 from hireledger.sources.landing import Landing
 from hireledger.sources.warehouse import Warehouse
 from hireledger.streaming import counts as streamed_counts
@@ -32,16 +34,7 @@ log = logging.getLogger("hireledger")
 _PLANS = ("loads", "maintenance", "audits", "reports", "logs", "models")
 QUERY_PACKAGES = (*(f"plans.{name}" for name in _PLANS), "streaming")
 
-STREAMS = {
-    "jobs": lambda source, target, full: streamed_loads.incremental_load(source.stream(JOBS), JOBS, target, full),
-    "contacts": lambda source, target, _: streamed_loads.stream_upserts(source.stream(CONTACTS), CONTACTS, target),
-    "submittals": lambda source, target, _: streamed_loads.stream_submittals(source.stream(SUBMITTALS), target),
-    "saves": lambda source, target, full: streamed_counts.stream_save_counts(
-        source.stream(PLACEMENTS), PLACEMENTS, target, full or date.min
-    ),
-    "inventory": lambda source, target, _: streamed_counts.stream_inventory(source.stream(JOBS), target),
-    "warnings": lambda source, target, _: streamed_counts.stream_warning_counts(source.log_stream(), target),
-}
+FEEDS = (*(entity.name for entity in VERSIONED), "contacts", "submittals", "saves", "inventory", "warnings")
 
 _HISTORIES = {entity.name: entity for entity in VERSIONED}
 _EXTRACTS = {entity.name: entity for entity in ENTITIES if entity.dated}
@@ -54,8 +47,9 @@ _OPTIONS = {
     "entity": {"choices": _HISTORIES},
     "extract": {"choices": _EXTRACTS},
     "table": {"choices": [entity.name for entity in ENTITIES]},
-    "feed": {"choices": STREAMS},
+    "feed": {"choices": FEEDS},
     "ids": {"nargs": "+"},
+    "arguments": {"nargs": "+", "metavar": "NAME=VALUE", "help": "further dates or numbers that the query takes"},
     "replace": {"action": "store_true"},
     **dict.fromkeys(["run_date", "first_day", "last_day", "day", "cutoff", "stamp", "full_extract"], _DAY),
 }
@@ -117,7 +111,7 @@ def resync(entity, source, target, run_date):
 
 @command
 def catch_up(entity, source, target, first_day=None, last_day=None):
-    """Merge the extracts of several days in one job; by default, all that are waiting."""
+    """Merge the extracts of several days in one job; by default, all that have landed and were never loaded."""
     history.catch_up(entity, source, target, first_day, last_day)
 
 
@@ -140,9 +134,21 @@ def upsert_contacts(source, target, run_date):
 
 
 @command
-def stream(feed, source, target, full_extract=None):
+def stream(feed, source, target, full_extract=None, own_name=OWN_NAME):
     """Apply all that has landed since a feed's last run, then stop."""
-    STREAMS[feed](source, target, full_extract)
+    match feed:
+        case "contacts":
+            streamed_loads.stream_upserts(source.stream(CONTACTS), CONTACTS, target)
+        case "submittals":
+            streamed_loads.stream_submittals(source.stream(SUBMITTALS), target)
+        case "saves":
+            streamed_counts.stream_save_counts(source.stream(PLACEMENTS), PLACEMENTS, target, full_extract or date.min)
+        case "inventory":
+            streamed_counts.stream_inventory(source.stream(JOBS), target, inventory_rules(own_name))
+        case "warnings":
+            streamed_counts.stream_warning_counts(source.log_stream(), target)
+        case _:
+            streamed_loads.incremental_load(source.stream(_HISTORIES[feed]), _HISTORIES[feed], target, full_extract)
 
 
 @command
@@ -152,9 +158,12 @@ def inventory(source, target, run_date, own_name=OWN_NAME):
 
 
 @command
-def audit(source, target, run_date):
-    """Compare source and warehouse counts, and record them."""
-    counts.record_count_audit(source, target, run_date)
+def audit(source, target, run_date, logs=None):
+    """Compare source and warehouse counts, and record them. With --logs, also store the day's alert."""
+    if logs:
+        nightly.audit_and_alert(source, target, logs, run_date)
+    else:
+        counts.record_count_audit(source, target, run_date)
     counts.record_job_count(source, target, run_date)
 
 
@@ -221,6 +230,12 @@ def compact(entity, target):
     upkeep.compact_history(entity, target)
 
 
+@command
+def settle(entity, target):
+    """Gather the daily folders of closed versions into one. Days that turn up later can no longer be slotted in."""
+    target.history(entity).settle()
+
+
 @command
 def close_vanished(entity, source, target, run_date):
     """End the versions of records that were hard-deleted in the source."""
@@ -239,15 +254,37 @@ def unused_folders(target):
     for name in target.table_names():
         for folder in target.table(name).unused_folders():
             print(folder)
+    for folder in unused_exports(target.spark, target.exports):
+        print(folder)
+
+
+def _query_arguments(function: Callable, given: Sequence[str]) -> dict[str, date | int]:
+    known, arguments = list(inspect.signature(function).parameters)[2:], {}
+    for name, _, text in (item.partition("=") for item in given):
+        if name not in known:
+            raise WarehouseError(f"{function.__name__} takes no {name}; it takes: {', '.join(known) or 'nothing'}")
+        try:
+            arguments[name] = int(text) if text.isdigit() else date.fromisoformat(text)
+        except ValueError:
+            raise WarehouseError(f"{name} must be a whole number or a date such as 2025-01-31") from None
+    return arguments
 
 
 @command
-def query(name, source, target=None, output=None):
-    """Show a query's first rows, or write all to --output. With --target, history comes from there, unchanged."""
+def query(name, source, target=None, output=None, run_date=None, arguments=()):
+    """Show a query's first rows for --run-date, by default today, or write all to --output.
+
+    With --target, history comes from there, unchanged.
+    """
     queries = available_queries()
     if name not in queries:
         raise WarehouseError(f"no query is called {name}; there are: {', '.join(sorted(queries))}")
-    result = queries[name](source.spark, Landing(source.spark, source.folder, warehouse=target and target.root))
+    chosen = dated_for(queries[name], run_date or date.today()) | _query_arguments(queries[name], arguments)
+    data = Landing(source.spark, source.folder, warehouse=target and target.root)
+    call = inspect.signature(queries[name]).bind(source.spark, data, **chosen)
+    call.apply_defaults()
+    log.info("%s(%s)", name, ", ".join(f"{key}={value}" for key, value in list(call.arguments.items())[2:]))
+    result = queries[name](*call.args)
     if output:
         result.write.parquet(output)
     else:

@@ -1,6 +1,8 @@
-"""The little file handling that is not Spark's own: listing a folder, and reading and adding small files."""
+"""The little file handling that is not Spark's own: listing and moving folders, reading and adding small files."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,22 @@ class Folder:
         """What lies directly inside; nothing if the folder is absent."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
 
+    def files(self, recursive: bool) -> Iterator[str]:
+        """The relative path of every file inside, also of those that Spark would take for hidden."""
+        waiting = [("", self._path)]
+        while waiting:
+            prefix, path = waiting.pop()
+            for entry in self._fs.listStatus(path):
+                name = prefix + entry.getPath().getName()
+                if not entry.isDirectory():
+                    yield name
+                elif recursive:
+                    waiting.append((f"{name}/", entry.getPath()))
+
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))
         try:
@@ -46,6 +64,24 @@ class Folder:
         final = self._new_path(self._path, name)
         return not self._fs.exists(final) and self._fs.rename(draft, final)
 
+    def copy_file(self, name: str, to: "Folder", new_name: str) -> None:
+        """Copy one file, whatever its name. A local checksum file cannot be named after one with a colon."""
+        files = self._fs.getRawFileSystem() if "getRawFileSystem" in dir(self._fs) else self._fs
+        source = files.open(self._new_path(f"{self.absolute()}/{name}"))
+        with closing(source), closing(to._fs.create(self._new_path(to._path, new_name), False)) as copy:
+            self._io.copyLarge(source, copy)
+
+    def move_to(self, path: str) -> None:
+        """Give the folder a path that is not taken yet, on the same file system."""
+        destination = self._new_path(path)
+        self._fs.mkdirs(destination.getParent())
+        if self._fs.exists(destination) or not self._fs.rename(self._path, destination):
+            raise OSError(f"cannot move {self.absolute()} to {path}")
+
+    def remove(self) -> None:
+        """Remove the folder now. Only for scratch data that this run wrote."""
+        self._fs.delete(self._path, True)
+
     def remove_on_exit(self) -> None:
         """Have the folder removed when the application ends. Only for scratch data that this run wrote."""
         self._fs.deleteOnExit(self._path)

@@ -2,11 +2,12 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireledger.functions.values import quoted, row_of
 from hireledger.operators.merge import tracked_columns
+from hireledger.operators.versions import current_versions
 
 
 def _where_different(old: str, new: str, results: dict[str, str]) -> Column:
@@ -22,6 +23,20 @@ def differing_columns(old: str, new: str, columns: Sequence[str]) -> Column:
     return _where_different(old, new, {name: f"'{name}'" for name in sorted(columns)})
 
 
+def _cells(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row for each field in which the structs ``old`` and ``new`` differ, after the pair's other columns."""
+    cells = {
+        name: f"""struct('{name}' AS column_name, CAST(old.{quoted(name)} AS STRING) AS old_value,
+                         CAST(new.{quoted(name)} AS STRING) AS new_value)"""
+        for name in columns
+    }
+    return (
+        pairs.where("old != new")
+        .select(*pairs.drop("old", "new").columns, F.inline(_where_different("old", "new", cells)))
+        .withColumn("severity", F.expr("IF(column_name RLIKE '(?i)date', 'possible', 'definite')"))
+    )
+
+
 def column_diff(batch: DataFrame, current: DataFrame, key: str, ignore: Collection[str] = ()) -> DataFrame:
     """One row per differing cell of the keys that both sides have, with the old and new value as text.
 
@@ -29,15 +44,16 @@ def column_diff(batch: DataFrame, current: DataFrame, key: str, ignore: Collecti
     "date", as those are the usual victims of a changed layout, and otherwise ``definite``.
     """
     tracked = tracked_columns(batch, current, key, ignore)
-    cells = {
-        name: f"""struct('{name}' AS column_name, CAST(old.{quoted(name)} AS STRING) AS old_value,
-                         CAST(new.{quoted(name)} AS STRING) AS new_value)"""
-        for name in tracked
-    }
-    return (
-        batch.select(key, row_of(tracked).alias("new"))
-        .join(current.select(key, row_of(tracked).alias("old")), key)
-        .where("old != new")
-        .select(key, F.inline(_where_different("old", "new", cells)))
-        .withColumn("severity", F.expr("IF(column_name RLIKE '(?i)date', 'possible', 'definite')"))
+    values = row_of(tracked)
+    return _cells(batch.select(key, values.alias("new")).join(current.select(key, values.alias("old")), key), tracked)
+
+
+def changed_cells(added: DataFrame, history: DataFrame, key: str, ignore: Collection[str] = ()) -> DataFrame:
+    """The ``column_diff`` of each added version with its key's current version just before, dated as ``run_date``."""
+    tracked = tracked_columns(added, history, key, ignore)
+    values = row_of(tracked).alias("new")
+    states = added.select(key, F.col("effective_date").alias("run_date"), values).unionByName(
+        current_versions(history, key).select(key, values), allowMissingColumns=True
     )
+    # The stored version has no run date and comes first. After it, a key has at most one row per day.
+    return _cells(states.withColumn("old", F.lag("new").over(Window.partitionBy(key).orderBy("run_date"))), tracked)

@@ -68,6 +68,16 @@ def daily_batches(extract: DataFrame, entity: Entity) -> DataFrame:
     return batches_by_day(extract.where(in_own_window()), entity, F.col(EXTRACT_DATE))
 
 
+def with_later_rows(rows: DataFrame, merged: DataFrame, entity: Entity) -> DataFrame:
+    """Raw rows to merge, with the rows ``merged`` before that belong to the same record and no earlier day.
+
+    A late row can turn a later one that changed nothing into a change, so those have to be looked at again.
+    """
+    firsts = rows.groupBy(F.col(entity.source_key).alias("_record")).agg(F.min(EXTRACT_DATE).alias("_first"))
+    follows = F.expr(f"{entity.source_key} = _record AND {EXTRACT_DATE} >= _first")
+    return rows.unionByName(latest_states(merged, entity, EXTRACT_DATE).join(firsts, follows, "left_semi"))
+
+
 def page_records(pages: DataFrame) -> DataFrame:
     """One raw row per record of each response page, with its position on the page."""
     listed = pages.selectExpr("response_id", "page_no", "posexplode(records) AS (position, record)")

@@ -1,7 +1,7 @@
 """Follow links between records to any depth, in a number of passes that is logarithmic in that depth.
 
 Every pass keeps one row per node or link, so a long chain or a large group never turns into its pairs, and
-ends in a checkpoint, so a lost executor costs at most that pass.
+ends in a table that replaces the one before, so a lost executor costs at most that pass.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from hireledger.operators.relational import union_batches
 from hireledger.operators.skew import salted_join
-from hireledger.session import materialize, observe
+from hireledger.session import discard, materialize, observe
+
+
+def _advance(state: DataFrame, *spent: DataFrame) -> DataFrame:
+    """Store the next state, and then discard the tables that it was made from."""
+    stored = materialize(state)
+    discard(*spent)
+    return stored
 
 
 def chain_ends(nodes: DataFrame) -> DataFrame:
@@ -38,7 +45,7 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
             arrived=F.expr("count_if(moved AND done)"),
             waiting=F.expr("count_if(NOT done)"),
         )
-        state = materialize(everyone)
+        state = _advance(everyone, state)
         # Depths have no holes: if nobody arrived in this pass, nobody ever will, and the rest are in loops.
         if not (seen.get["arrived"] and seen.get["waiting"]):
             return state.selectExpr(
@@ -74,7 +81,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         merged, seen = observe(
             small.groupBy("high", "low").agg(F.max("moved").alias("moved")), moved=F.count_if("moved")
         )
-        pairs = materialize(merged).drop("moved")
+        pairs = _advance(merged.drop("moved"), pairs, large)
         if not seen.get["moved"]:
             return pairs.toDF("node", "root")
 
@@ -121,7 +128,7 @@ def subtree_sums(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
             )
         )
         stepped, seen = observe(stepped, receivers=F.count_if("receives"), unsettled=F.count_if("unsettled"))
-        state = materialize(stepped)
+        state = _advance(stepped, state)
         if seen.get["receivers"] in (0, receivers) and not seen.get["unsettled"]:
             break
         receivers = seen.get["receivers"]

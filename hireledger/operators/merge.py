@@ -54,12 +54,14 @@ def classify_changes(
 
     A row is ``rejected`` if it came with a reason, lacks a key, or is older than an open version of its
     key; ``new`` if the key has no open version; ``unchanged`` if it has exactly one and that is equal
-    outside ``ignore``; and else ``changed``. Without ``compare`` no row is unchanged.
+    outside ``ignore``; and else ``changed``. Without ``compare`` no row is unchanged. History is cut down to
+    the batch's keys before anything else is done with it.
     """
     tracked = tracked_columns(batch, history, key, ignore)
     values = row_of(tracked) if compare else F.lit(None).cast("boolean")
     stored = (
         open_versions(history)
+        .join(batch.select(key), key, "left_semi")
         .groupBy(key)
         .agg(
             F.expr("count(*) AS _open"),
@@ -140,15 +142,16 @@ def change_summary(classified: DataFrame) -> DataFrame:
     return classified.agg(*(measure.alias(name) for name, measure in change_measures().items()))
 
 
-def close_versions(history: DataFrame, successors: DataFrame, key: str) -> DataFrame:
+def close_versions(history: DataFrame, successors: DataFrame, key: str, keep_replaced: bool = False) -> DataFrame:
     """End the open versions of each key on the day before its first successor starts.
 
-    An open version that starts on that very day is dropped, which is what makes a rerun harmless.
+    An open version that starts on that very day is dropped, which is what makes a rerun harmless. With
+    ``keep_replaced`` it is returned all the same, ending before it starts.
     """
     starts = successors.groupBy(key).agg(F.expr("min(effective_date) AS _next_start"))
     ended = (
         salted_join(open_versions(history), starts, key, "left", spread_by="row_no")
-        .where("(effective_date = _next_start) IS NOT TRUE")
+        .where(f"{keep_replaced} OR (effective_date = _next_start) IS NOT TRUE")
         .withColumn("end_date", F.expr("coalesce(date_sub(_next_start, 1), end_date)"))
         .drop("_next_start")
     )
@@ -156,12 +159,29 @@ def close_versions(history: DataFrame, successors: DataFrame, key: str) -> DataF
 
 
 def apply_changes(
-    history: DataFrame, classified: DataFrame, key: str, number_after: DataFrame | None = None
+    history: DataFrame,
+    classified: DataFrame,
+    key: str,
+    number_after: DataFrame | None = None,
+    keep_replaced: bool = False,
 ) -> DataFrame:
     """History after a classified batch. If ``history`` is only a part, ``number_after`` is the whole."""
     added = new_versions(classified)
     numbered = number_rows(added, history if number_after is None else number_after)
-    return union_batches(close_versions(history, added, key), numbered)
+    return union_batches(close_versions(history, added, key, keep_replaced), numbered)
+
+
+def rewind(versions: DataFrame, batch: DataFrame, key: str, settled_row_no: int) -> DataFrame:
+    """Put each key of a batch back to where it stood before its first day in that batch.
+
+    ``versions`` are open, or were closed by a merge. Those that merges added from that day on, which have row numbers
+    above ``settled_row_no``, are marked as ``undone``. The others that were valid up to then are open again.
+    """
+    starts = batch.groupBy(key).agg(F.expr("min(effective_date) AS _since"))
+    undone = F.expr(f"(row_no > {settled_row_no} AND effective_date >= _since) IS TRUE")
+    end_date = F.expr(f"IF(end_date >= date_sub(_since, 1), DATE '{OPEN_END}', end_date)")
+    marked = salted_join(versions, starts, key, "left", spread_by="row_no")
+    return marked.withColumns({"undone": undone, "end_date": end_date}).drop("_since")
 
 
 def scd2_merge(
@@ -181,8 +201,3 @@ def scd2_merge(
     rows = latest_rows(batch, [key], [*order_by, *batch.columns]) if order_by else batch
     classified = classify_changes(scd2_init(rows, run_date), history, key, ignore, compare)
     return apply_changes(history, classified, key)
-
-
-def scd2_version_all(history: DataFrame, batch: DataFrame, key: str, run_date: date) -> DataFrame:
-    """``scd2_merge`` that gives every key in the batch a new version, changed or not."""
-    return scd2_merge(history, batch, key, run_date, compare=False)

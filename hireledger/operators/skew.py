@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireledger.session import group_rows, will_broadcast
+from hireledger.session import group_rows
 
 # Bounds the broadcast list of crowded keys. A key left off it holds under 1/10,000 of the rows, and is
 # joined whole like any ordinary key.
@@ -68,19 +68,17 @@ def salted_join(
 
     ``spread_by`` names a column that tells a key's rows apart. It is hashed rather than drawn at random,
     so a retried task deals its rows the same way. An inner join may have crowded keys on both sides: give
-    ``right_spread_by`` too. ``where`` is an extra join condition.
-
-    If ``right`` is small enough for Spark to broadcast, ``left`` is not shuffled and nothing needs splitting.
+    ``right_spread_by`` too. ``where`` is an extra join condition. Whether ``right`` is broadcast is left to
+    adaptive execution.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") or (right_spread_by and how != "inner"):
         raise ValueError(f"copying rows would change the result of a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if not will_broadcast(right):
-        left, right = _split(left, right, keys, spread_by, "_left_share")
-        keys.append("_left_share")
-        if right_spread_by:
-            right, left = _split(right, left, keys, right_spread_by, "_right_share")
-            keys.append("_right_share")
+    left, right = _split(left, right, keys, spread_by, "_left_share")
+    keys.append("_left_share")
+    if right_spread_by:
+        right, left = _split(right, left, keys, right_spread_by, "_right_share")
+        keys.append("_right_share")
     renamed = {name: f"_other_{name}" for name in keys}
     condition = reduce(operator.and_, [] if where is None else [where], _matching(keys, "_other_"))
     joined = left.join(right.withColumnsRenamed(renamed), condition, how)

@@ -11,7 +11,6 @@ from hireledger.functions.rules import FIRST_CONTACT_YEAR, FIRST_SUBMITTAL_DATE,
 from hireledger.operators.metrics import audit_row, count_where, reconcile_counts
 from hireledger.operators.relational import created_since, retained, undeleted, union_batches
 from hireledger.operators.versions import open_versions
-from hireledger.session import materialize
 from hireledger.sources.landing import Landing
 from hireledger.sources.warehouse import Warehouse
 
@@ -69,10 +68,30 @@ def warehouse_counts(target: Warehouse) -> DataFrame:
 
 def record_count_audit(source: Landing, target: Warehouse, run_date: date) -> None:
     """Add the day's source and warehouse counts to ``count_audit``, and warn of each mismatch."""
-    reconciled = materialize(reconcile_counts(source_counts(source, run_date), warehouse_counts(target), "entity"))
+    reconciled = reconcile_counts(source_counts(source, run_date), warehouse_counts(target), "entity")
     target.table(COUNT_AUDIT).append_daily(audit_row(reconciled, list(AUDITED), run_date), run_date)
-    for mismatch in reconciled.where("gap > 0").take(len(AUDITED)):
-        log.warning("%s counts disagree, %s is ahead by %d", mismatch.entity, mismatch.larger_side, mismatch.gap)
+    for sentence in in_words(count_mismatches(target, run_date)):
+        log.warning("%s", sentence)
+
+
+def count_mismatches(target: Warehouse, run_date: date) -> DataFrame:
+    """Each ``table_name`` whose counts differ in a day's recorded audit, with its ``larger_side`` and ``gap``."""
+    audits = target.table(COUNT_AUDIT)
+    if not audits.exists:
+        return target.spark.sql("SELECT '' AS table_name, '' AS larger_side, 0L AS gap LIMIT 0")
+    leads = (f"'{table}', source_{name}_count - warehouse_{name}_count" for name, table in AUDITED.items())
+    return (
+        audits.read()
+        .where(F.col("effective_date") == run_date)
+        .selectExpr(f"stack({len(AUDITED)}, {', '.join(leads)}) AS (table_name, ahead)")
+        .where("ahead != 0")
+        .selectExpr("table_name", "IF(ahead > 0, 'source', 'warehouse') AS larger_side", "abs(ahead) AS gap")
+    )
+
+
+def in_words(mismatches: DataFrame) -> list[str]:
+    """A sentence for each of the at most four ``count_mismatches``."""
+    return [f"counts of {table} disagree, {side} is ahead by {gap}" for table, side, gap in mismatches.collect()]
 
 
 def record_job_count(source: Landing, target: Warehouse, run_date: date) -> None:

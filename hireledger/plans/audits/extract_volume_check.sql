@@ -5,8 +5,8 @@ WITH landed(entity, id, extract_date, modified_ms, created_run, modified_run) AS
     UNION ALL SELECT 'users', user_id, extract_date, modified_ms, created_run, modified_run FROM users_rows
     UNION ALL SELECT 'contacts', contact_id, extract_date, modified_ms, created_run, modified_run FROM contacts_rows
 ), days AS (
-    SELECT entity, unnest(generate_series(min(extract_date), max(extract_date), INTERVAL 1 DAY))::DATE AS extract_date
-    FROM landed GROUP BY entity
+    SELECT unnest(['jobs', 'placements', 'users', 'contacts']) AS entity, day::DATE AS extract_date
+    FROM (SELECT unnest(generate_series(min(extract_date), max(extract_date), INTERVAL 1 DAY)) AS day FROM landed)
 ), counted AS (
     SELECT entity, extract_date, count(id) AS landed_rows,
         count(id) - count(DISTINCT (id, modified_ms)) FILTER (id IS NOT NULL) AS repeated_rows,

@@ -1,9 +1,9 @@
 """Checks on what has landed, before a load relies on it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.entities.spec import CREATED, EXTRACT_DATE, MODIFIED, Entity
@@ -70,8 +70,17 @@ def window_counts(extract: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def daily_volumes(extract: DataFrame, entity: Entity) -> DataFrame:
-    """Each day from the first extract to the last: its rows, records, repeats and rows outside its window.
+def expected_days(landed: Sequence[DataFrame], until: date | None = None) -> DataFrame:
+    """Every ``extract_date`` from the first of any extract to ``until``, or to the last of any."""
+    dates = union_batches(*(extract.select(EXTRACT_DATE) for extract in landed))
+    first, last = dates.agg(F.min(EXTRACT_DATE), F.max(EXTRACT_DATE)).first()
+    first, last = first or until, until or last
+    steps = dates.sparkSession.range((last - first).days + 1 if first else 0, numPartitions=1)
+    return steps.select(F.date_add(F.lit(first).cast("date"), F.col("id").cast("int")).alias(EXTRACT_DATE))
+
+
+def daily_volumes(extract: DataFrame, entity: Entity, days: DataFrame) -> DataFrame:
+    """For each of the ``expected_days``: its rows, records, repeats and rows outside its window.
 
     A day is ``thin`` if it brought no record in its window, or under half as many as the median day.
     """
@@ -84,14 +93,9 @@ def daily_volumes(extract: DataFrame, entity: Entity) -> DataFrame:
         F.expr("sum(IF(in_window, 0, copies)) AS outside_window"),
         F.expr(f"count(DISTINCT IF(in_window, {entity.source_key}, NULL)) AS batch_records"),
     )
-    next_extract = F.lead(EXTRACT_DATE).over(Window.orderBy(EXTRACT_DATE))
     return (
-        landed.withColumn("days", F.coalesce(F.datediff(next_extract, EXTRACT_DATE), F.lit(1)))
-        .withColumn("later", F.expr("explode(sequence(0, days - 1))"))
-        .selectExpr(
-            f"{EXTRACT_DATE} + later AS {EXTRACT_DATE}",
-            *(f"IF(later = 0, {name}, 0) AS {name}" for name in landed.columns[1:]),
-        )
+        days.join(landed, EXTRACT_DATE, "left")
+        .fillna(0)
         .withColumn("thin", F.expr("batch_records = 0 OR 2 * batch_records < median(batch_records) OVER ()"))
     )
 

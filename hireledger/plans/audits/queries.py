@@ -5,17 +5,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireledger.entities import COMPANIES, CONTACTS, ENTITIES, JOBS, PLACEMENTS, SUBMITTALS, VERSIONED, Entity
+from hireledger.entities import COMPANIES, CONTACTS, ENTITIES, JOBS, PLACEMENTS, SUBMITTALS, VERSIONED
 from hireledger.functions.rules import is_retained
 from hireledger.operators.diff import column_diff
 from hireledger.operators.extracts import daily_batch, distinct_submittals
-from hireledger.operators.relational import filter_by_parent, union_batches
+from hireledger.operators.relational import filter_by_parent, keep_keys, union_batches
 from hireledger.operators.versions import current_versions, join_current
 from hireledger.plans.audits import counts, extracts, history
 from hireledger.plans.defaults import RUN_DATE, per_entity
 from hireledger.plans.loads import snapshots
-from hireledger.session import run_together
-from hireledger.sources.landing import Data, Landing, open_data
+from hireledger.session import materialize, run_together
+from hireledger.sources.landing import Data, open_data
 from hireledger.sources.warehouse import trial
 
 
@@ -50,20 +50,19 @@ def reconcile_job_keys(spark: SparkSession, data: Data, run_date: date = RUN_DAT
     return history.reconcile_keys(source.source(JOBS, on=run_date), source.history(JOBS), JOBS)
 
 
-def _against_current(rows: DataFrame, source: Landing, entity: Entity) -> DataFrame:
-    return column_diff(rows, current_versions(source.history(entity), entity.key), entity.key, entity.untracked)
-
-
 def job_column_diff(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """The audit trail of the day's job changes: each differing cell with its old and new value."""
     source = open_data(spark, data)
-    return _against_current(daily_batch(source.extract(JOBS), JOBS, run_date), source, JOBS)
+    batch = materialize(daily_batch(source.extract(JOBS), JOBS, run_date))
+    current = current_versions(keep_keys(source.history(JOBS), batch, JOBS.key), JOBS.key)
+    return column_diff(batch, current, JOBS.key, JOBS.untracked)
 
 
 def placement_column_diff(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """Each cell in which stored placements have drifted from the whole source."""
-    source = open_data(spark, data)
-    return _against_current(source.source(PLACEMENTS, on=run_date), source, PLACEMENTS)
+    source, key = open_data(spark, data), PLACEMENTS.key
+    current = current_versions(source.history(PLACEMENTS), key)
+    return column_diff(source.source(PLACEMENTS, on=run_date), current, key, PLACEMENTS.untracked)
 
 
 def current_retained_placements(spark: SparkSession, data: Data) -> DataFrame:
@@ -132,10 +131,15 @@ def change_window_counts(spark: SparkSession, data: Data) -> DataFrame:
     return extracts.window_counts(open_data(spark, data).extract(JOBS), JOBS)
 
 
-def extract_volume_check(spark: SparkSession, data: Data) -> DataFrame:
-    """The size of each daily extract, with a flag on the days that are missing or suspiciously thin."""
-    source = open_data(spark, data)
-    return per_entity((*VERSIONED, CONTACTS), lambda entity: extracts.daily_volumes(source.extract(entity), entity))
+def extract_volume_check(spark: SparkSession, data: Data, until: date | None = None) -> DataFrame:
+    """The size of each daily extract, with a flag on the days that are missing or suspiciously thin.
+
+    All entities are held against one calendar, from the first extract of any to ``until`` or the last of any.
+    """
+    source, entities = open_data(spark, data), (*VERSIONED, CONTACTS)
+    landed = {entity: source.extract_or_nothing(entity) for entity in entities}
+    days = extracts.expected_days(list(landed.values()), until)
+    return per_entity(entities, lambda entity: extracts.daily_volumes(landed[entity], entity, days))
 
 
 def missed_saves(spark: SparkSession, data: Data, full_extract: date = RUN_DATE) -> DataFrame:

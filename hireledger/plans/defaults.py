@@ -1,7 +1,9 @@
 """The dates that queries use unless told otherwise, and the shapes in which they return rows."""
 
+import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +22,17 @@ END_DATE_TEXT = "CAST(end_date AS STRING) AS end_date"
 
 _LISTINGS = {JOBS.name: JOB_LISTING, PLACEMENTS.name: PLACEMENT_LISTING}
 
+# Arguments that move with the run date. Others, such as cutoffs and the day of the full extract, are fixed facts.
+_FOLLOW_THE_RUN = {"run_date", "stamp", "until", "new_since", "last_day", "last_known"}
+
+
+def dated_for(query: Callable, run_date: date) -> dict[str, Any]:
+    """The arguments that move a query from ``RUN_DATE`` to another day, each keeping its distance from the run."""
+    shift = run_date - RUN_DATE
+    defaults = {name: parameter.default for name, parameter in inspect.signature(query).parameters.items()}
+    moved = {name: (day or RUN_DATE) + shift for name, day in defaults.items() if name in _FOLLOW_THE_RUN}
+    return moved | ({"run_dates": [run_date]} if "run_dates" in defaults else {})
+
 
 def listed_columns(entity: Entity) -> list[str]:
     return _LISTINGS.get(entity.name, entity.columns)

@@ -54,14 +54,18 @@ SNIPPETS_SQL = {
 
 _LATEST = "QUALIFY row_number() OVER (PARTITION BY {key}, day ORDER BY modified_ms DESC, extract_date DESC) = 1"
 
+_TYPED_ROWS = """
+    SELECT {typed}, createddate AS created_ms, lastmodifieddate AS modified_ms, extract_date,
+        (make_timestamp(createddate * 1000) + INTERVAL 19 HOUR)::DATE AS created_run,
+        (make_timestamp(lastmodifieddate * 1000) + INTERVAL 19 HOUR)::DATE AS modified_run,
+        {unreadable} AS unreadable"""
+
 # Views of a dated extract. ``day`` is the day on which a row would be merged.
 EXTRACT_VIEWS_SQL = {
-    "{name}_rows": """
-        SELECT {typed}, createddate AS created_ms, lastmodifieddate AS modified_ms, extract_date,
-            (make_timestamp(createddate * 1000) + INTERVAL 19 HOUR)::DATE AS created_run,
-            (make_timestamp(lastmodifieddate * 1000) + INTERVAL 19 HOUR)::DATE AS modified_run,
-            {unreadable} AS unreadable
-        FROM crm_{name} raw""",
+    "{name}_rows": f"{_TYPED_ROWS} FROM crm_{{name}} raw",
+    "{name}_feed": f"""
+        SELECT * FROM ({_TYPED_ROWS}, extract_date AS day FROM feed_{{name}} raw)
+        WHERE day IN (created_run, modified_run) {_LATEST}""",
     "{name}_source": f"SELECT * FROM (SELECT *, $today AS day FROM {{name}}_rows) {_LATEST}",
     "{name}_today": f"""
         SELECT * FROM (SELECT *, $today AS day FROM {{name}}_rows) WHERE extract_date <= day {_LATEST}""",
@@ -176,7 +180,8 @@ def _entity_views(entity: Entity) -> dict[str, str]:
     }
     groups = [(EXTRACT_VIEWS_SQL, words)]
     if entity in VERSIONED:
-        merges = [(MERGE_VIEWS_SQL, words | {"batch": view}) for view in "batch batches today saves repairs".split()]
+        batches = ("batch", "batches", "feed", "today", "saves", "repairs")
+        merges = [(MERGE_VIEWS_SQL, words | {"batch": view}) for view in batches]
         groups += [(HISTORY_VIEWS_SQL, words), *merges]
     return {name.format(**fill): sql.format(**fill) for views, fill in groups for name, sql in views.items()}
 

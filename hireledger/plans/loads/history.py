@@ -1,7 +1,6 @@
 """Loads of the entities that keep history: jobs, placements and users."""
 
-import logging
-from dataclasses import dataclass
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,76 +11,35 @@ from hireledger.entities.spec import CREATED, EXTRACT_DATE, MODIFIED, Entity
 from hireledger.functions.instants import CUT_HOUR, epoch_ms, run_date_of
 from hireledger.operators import extracts, merge
 from hireledger.operators.conform import conform_checked
-from hireledger.operators.relational import changed_between, keep_keys, upsert
-from hireledger.session import materialize, observe
-from hireledger.sources.exports import export_changes, has_export, read_export
+from hireledger.operators.relational import changed_between, keep_keys
+from hireledger.plans.loads.merging import Merged, merge_batch, warn_of_skipped_days
+from hireledger.session import materialize
 from hireledger.sources.landing import Landing
-from hireledger.sources.warehouse import History, Warehouse
+from hireledger.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
 
+def _landed_days(extract: DataFrame, first: date | None, last: date | None) -> list[date]:
+    landed = extract.select(F.col(EXTRACT_DATE).alias("day"))
+    in_range = landed.where(f"day BETWEEN DATE '{first or date.min}' AND DATE '{last or date.max}'")
+    return sorted(row.day for row in in_range.distinct().collect())
 
-@dataclass(frozen=True)
-class Merged:
-    """What a merge did: its ``change_measures``, and the versions that it added."""
 
-    counts: dict[str, int]
-    added: DataFrame
+def load_daily(entity: Entity, source: Landing, target: Warehouse, run_date: date) -> Merged:
+    """Merge the records that were created or modified in the run date's window. Warns of days that it skips."""
+    last_loaded = target.history(entity).loaded_through
+    if last_loaded and last_loaded > run_date:
+        return catch_up(entity, source, target, run_date, run_date)
+    extract = source.extract(entity)
+    landed = set(_landed_days(extract, run_date if last_loaded else None, run_date))
+    warn_of_skipped_days(entity, landed - {run_date})
+    batch = extracts.daily_batch(extract, entity, run_date)
+    # A day whose extract has not landed yet stays waiting.
+    return merge_batch(batch, entity, target, run_date=run_date, loaded=landed & {run_date})
 
 
-def classify(batch: DataFrame, history: DataFrame, entity: Entity, run_date: date | None = None) -> DataFrame:
-    """Classify the batch of a run date or, without one, rows that each bear their own day."""
-    rules = (entity.key, entity.untracked, entity.compared)
-    if run_date is None:
-        return merge.classify_days(batch, history, *rules)
-    return merge.classify_changes(merge.scd2_init(batch, run_date), history, *rules)
-
-
-def _export(changes: DataFrame, history: History, target: Warehouse, run_date: date) -> None:
-    """Export a day's changes. Those merged by an earlier run of that day no longer show, so they are kept."""
-    place = (target.exports, history.entity.name, run_date)
-    if (history.loaded_through or date.min) >= run_date and has_export(target.spark, *place):
-        changes = upsert(read_export(target.spark, *place), changes, history.entity.key)
-    export_changes(changes, *place)
-
-
-def merge_batch(
-    batch: DataFrame,
-    entity: Entity,
-    target: Warehouse,
-    *,
-    run_date: date | None = None,
-    loaded: date | None = None,
-    export: bool = False,
-    all_keys: bool = False,
-) -> Merged:
-    """Merge a checked batch into history, setting rejected rows aside.
-
-    Only the versions of the batch's keys take part, unless it has about ``all_keys``, and picking them out
-    would gain nothing. History is published last, with closes, appends and the ``loaded`` day in one commit.
-    A run that stops before that has changed no version, and a rerun doubles neither rejects nor export.
-    """
-    history = target.history(entity)
-    merge.require_same_columns(batch.columns, history.table.schema.names)
-    versions, others = (history.read_active(), {}) if all_keys else history.take_out(batch)
-
-    classified, seen = observe(classify(batch, versions, entity, run_date), **merge.change_measures())
-    classified = materialize(classified.where("change_type != 'unchanged'"))
-    added = merge.new_versions(classified)
-    merged = merge.apply_changes(versions, classified, entity.key, number_after=history.table.read())
-
-    side_outputs = [lambda: target.reject(entity, merge.rejected_rows(classified))]
-    if export:
-        side_outputs.append(lambda: _export(added, history, target, run_date))
-    history.replace_active(merged, loaded, staged=others, alongside=side_outputs)
-    log.info("%s merged: %s", entity.name, seen.get)
-    return Merged(seen.get, added)
-
-
-def load_daily(entity: Entity, source: Landing, target: Warehouse, run_date: date, export: bool = True) -> Merged:
-    """Merge the records that were created or modified in the run date's window."""
-    batch = extracts.daily_batch(source.extract(entity), entity, run_date)
-    return merge_batch(batch, entity, target, run_date=run_date, loaded=run_date, export=export)
+def scd2_version_all(entity: Entity, source: Landing, target: Warehouse, run_date: date) -> Merged:
+    """``load_daily`` that gives every record of the day a new version, changed or not."""
+    return load_daily(replace(entity, compared=False), source, target, run_date)
 
 
 def load_jobs(source: Landing, target: Warehouse, run_date: date) -> Merged:
@@ -96,13 +54,13 @@ def load_placements(source: Landing, target: Warehouse, run_date: date) -> Merge
 
 def load_users(source: Landing, target: Warehouse, run_date: date) -> Merged:
     """Version every user that was saved on a day."""
-    return load_daily(USERS, source, target, run_date, export=False)
+    return scd2_version_all(USERS, source, target, run_date)
 
 
 def scd2_resync(entity: Entity, source: Landing, target: Warehouse, run_date: date) -> Merged:
     """Merge the whole source, to pick up the changes that skipped windows have lost."""
     batch = extracts.snapshot_batch(source.extract(entity), entity, run_date)
-    return merge_batch(batch, entity, target, run_date=run_date, loaded=run_date, export=True, all_keys=True)
+    return merge_batch(batch, entity, target, run_date=run_date)
 
 
 def catch_up(
@@ -110,17 +68,18 @@ def catch_up(
 ) -> Merged:
     """Merge the batches of all landed days in a range with one pass over history, however many they are.
 
-    The range defaults to everything after the last loaded day.
+    Without ``first_day``, these are all days that have landed and were never loaded, also those that later
+    loads have passed over. Their changes start on their own dates.
     """
-    waiting, landed = source.extract(entity), F.col(EXTRACT_DATE)
-    if first_day:
-        waiting = waiting.where(landed >= first_day)
-    elif loaded := target.history(entity).loaded_through:
-        waiting = waiting.where(landed > loaded)
-    if last_day:
-        waiting = waiting.where(landed <= last_day)
-    (last,) = waiting.agg(F.max(landed)).first()
-    return merge_batch(extracts.daily_batches(waiting, entity), entity, target, loaded=last)
+    extract, history, landed = source.extract(entity), target.history(entity), F.col(EXTRACT_DATE)
+    days, loaded = _landed_days(extract, first_day or history.first_load, last_day), history.loaded_days
+    if not first_day:
+        days = [day for day in days if day not in loaded]
+    due = extract.where(extracts.in_own_window())
+    rows = due.where(landed.isin(days))
+    if later := [day for day in loaded if days and day > days[0] and day not in days]:
+        rows = extracts.with_later_rows(rows, due.where(landed.isin(later)), entity)
+    return merge_batch(extracts.batches_by_day(rows, entity, landed), entity, target, loaded=days)
 
 
 def replay_changes(entity: Entity, source: Landing, target: Warehouse, first_day: date) -> Merged:
@@ -129,8 +88,7 @@ def replay_changes(entity: Entity, source: Landing, target: Warehouse, first_day
     Saves before ``first_day`` count for that day, as history up to then is not rewritten.
     """
     day = F.greatest(run_date_of(MODIFIED), F.lit(first_day))
-    batches = extracts.batches_by_day(source.extract(entity), entity, day)
-    return merge_batch(batches, entity, target, all_keys=True)
+    return merge_batch(extracts.batches_by_day(source.extract(entity), entity, day), entity, target)
 
 
 def repair_keys(
@@ -165,8 +123,8 @@ def first_load(entity: Entity, source: Landing, target: Warehouse, run_date: dat
     if not replace:
         history.table.require_absent()
     accepted, rejected = extracts.split_snapshot(source.extract(entity), entity, run_date)
-    return history.replace(
+    return history.start(
         merge.number_rows(merge.scd2_init(accepted, run_date)),
-        loaded_through=run_date,
+        run_date,
         alongside=[lambda: target.reject(entity, merge.scd2_init(rejected, run_date))],
     )

@@ -1,4 +1,4 @@
-"""The whole night in one call: eight loads, the inventory count, the count audit and the log digest."""
+"""The whole night in one call: eight loads, the inventory count, the count audit and the alert."""
 
 import logging
 import threading
@@ -15,11 +15,11 @@ from hireledger.errors import WarehouseError
 from hireledger.functions.rules import OWN_NAME
 from hireledger.operators.relational import union_batches
 from hireledger.operators.versions import is_open
-from hireledger.plans.audits.counts import AUDITED, COUNT_AUDIT, record_count_audit
+from hireledger.plans.audits.counts import AUDITED, COUNT_AUDIT, count_mismatches, in_words, record_count_audit
 from hireledger.plans.loads import history, snapshots
-from hireledger.plans.logs.digest import WARNING_DIGEST, write_warning_digest
+from hireledger.plans.logs.digest import WARNING_DIGEST, logged_warnings, store_alert, store_digest
 from hireledger.plans.reports.inventory import OPEN_INVENTORY, record_open_inventory
-from hireledger.session import Action, run_together
+from hireledger.session import Action, materialize, run_together
 from hireledger.sources.commits import CommitLog
 from hireledger.sources.landing import Landing
 from hireledger.sources.warehouse import Warehouse
@@ -43,8 +43,23 @@ def loads(source: Landing, target: Warehouse, run_date: date) -> dict[str, Actio
     }
 
 
+def audit_and_alert(source: Landing, target: Warehouse, logs: str, run_date: date) -> None:
+    """Record a day's count audit, then store its mismatches and the day's logged warnings in ``alerts``."""
+    _, warnings = run_together(
+        target.spark,
+        lambda: record_count_audit(source, target, run_date),
+        lambda: logged_warnings(target, logs, run_date),
+    )
+    store_alert(warnings, count_mismatches(target, run_date), target, run_date)
+
+
 def run_night(
-    source: Landing, target: Warehouse, run_date: date, logs: str | None = None, own_name: str = OWN_NAME
+    source: Landing,
+    target: Warehouse,
+    run_date: date,
+    logs: str | None = None,
+    own_name: str = OWN_NAME,
+    logs_only: bool = False,
 ) -> dict[str, str]:
     """Run all jobs of a night and return each one's outcome: ``done``, ``failed: ...`` or ``waiting: ...``.
 
@@ -52,6 +67,9 @@ def run_night(
     waits until the loads that it counts are done. Outcomes are recorded under ``runs/<run date>``; calling
     again runs only the jobs that are not done. A job that was stopped between its commit and its record is
     run again, which changes nothing.
+
+    Unless it is for the ``logs_only``, the digest also names unequal counts and unfinished jobs, so that
+    such a night never ends with an all-clear.
     """
     source = replace(source, until=run_date)
     record = CommitLog(target.spark, f"{target.root}/runs/{run_date}")
@@ -74,11 +92,23 @@ def run_night(
             outcomes[name] = outcome
             record.publish(dict(outcomes))
 
+    def alert() -> None:
+        warnings = materialize(logged_warnings(target, logs or source.log_path, run_date))
+        mismatches = count_mismatches(target, run_date)
+        trouble = [f"{job} {outcome.splitlines()[0]}" for job, outcome in outcomes.items() if outcome != DONE]
+        run_together(
+            target.spark,
+            lambda: store_digest(warnings, target, run_date, [] if logs_only else trouble + in_words(mismatches)),
+            lambda: store_alert(warnings, mismatches, target, run_date),
+        )
+
+    if set(outcomes.values()) != {DONE}:
+        outcomes.pop(WARNING_DIGEST, None)
     inventory = partial(record_open_inventory, source, target, run_date, own_name)
     independent = loads(source, target, run_date) | {OPEN_INVENTORY: inventory}
     run_together(target.spark, *(partial(attempt, name, job) for name, job in independent.items()))
     attempt(COUNT_AUDIT, lambda: record_count_audit(source, target, run_date), after=tuple(AUDITED.values()))
-    attempt(WARNING_DIGEST, lambda: write_warning_digest(logs or source.log_path, target, run_date))
+    attempt(WARNING_DIGEST, alert)
     return outcomes
 
 

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +14,8 @@ from hireledger.operators.relational import delete_keys
 from hireledger.operators.skew import salted_join
 from hireledger.operators.versions import open_versions
 from hireledger.plans.defaults import RUN_DATE, listing, per_entity
-from hireledger.plans.loads import history, nightly, snapshots, sql_warehouse
-from hireledger.session import materialize, scratch_folder
+from hireledger.plans.loads import history, merging, nightly, snapshots, sql_warehouse
+from hireledger.session import materialize, run_together, scratch_folder
 from hireledger.sources.exports import export_changes, read_export
 from hireledger.sources.landing import Data, open_data
 from hireledger.sources.warehouse import trial
@@ -55,6 +56,14 @@ def catch_up_placements(spark: SparkSession, data: Data) -> DataFrame:
     return listing(target.table(PLACEMENTS.name).read(), PLACEMENTS)
 
 
+def keep_change_trail(spark: SparkSession, data: Data) -> DataFrame:
+    """The lasting trail of changed job and placement cells, after all waiting days have been merged."""
+    entities = (JOBS, PLACEMENTS)
+    source, target = trial(spark, data, *entities)
+    run_together(spark, *(partial(history.catch_up, entity, source, target) for entity in entities))
+    return per_entity(entities, lambda entity: target.changed_cells(entity).read())
+
+
 def merge_late_job_changes(spark: SparkSession, data: Data, first_day: date = RUN_DATE) -> DataFrame:
     """Job history with each change dated by its save, whenever and in whichever order it landed."""
     source, target = trial(spark, data, JOBS)
@@ -158,8 +167,9 @@ def publish_to_sql_warehouse(spark: SparkSession, data: Data, run_date: date = R
 
 def _classified(spark: SparkSession, data: Data, entity: Entity, run_date: date) -> DataFrame:
     source = open_data(spark, data)
-    batch = daily_batch(source.extract(entity), entity, run_date)
-    return history.classify(batch, source.history(entity), entity, run_date)
+    # Stored, the batch shows the planner its true size, so its keys can be sent to history rather than the reverse.
+    batch = materialize(daily_batch(source.extract(entity), entity, run_date))
+    return merging.classify(batch, source.history(entity), entity, run_date)
 
 
 def preview_jobs_load(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:

@@ -15,7 +15,7 @@ from hireledger.operators.conform import REJECT_REASON
 from hireledger.operators.extracts import daily_batch
 from hireledger.operators.relational import keep_keys
 from hireledger.operators.versions import OPEN_END
-from hireledger.plans.loads.history import classify
+from hireledger.plans.loads.merging import classify
 from hireledger.session import materialize, runs_in_one_process
 from hireledger.sources.jdbc import SqlWarehouse
 from hireledger.sources.landing import Landing

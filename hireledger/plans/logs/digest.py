@@ -1,8 +1,9 @@
-"""The daily alert: the day's warnings, or an all-clear. Sending it is left to the caller."""
+"""The daily alert: the day's warnings and unequal counts, or an all-clear. Sending it is left to the caller."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.plans.logs.entries import HARMLESS, in_log_file, mentions_warning
@@ -11,6 +12,7 @@ from hireledger.sources.logs import read_log_lines
 from hireledger.sources.warehouse import Warehouse
 
 WARNING_DIGEST = "warning_digest"
+ALERTS = "alerts"
 
 # The wording of the alert.
 ALERT_SUBJECT = "WARNING messages in logs found {day}"
@@ -24,20 +26,51 @@ def scan_warnings(lines: DataFrame, day: date, suppress: str = HARMLESS, recursi
     return found.select("file_path", "line_no", "line").distinct()
 
 
-def warning_digest(warnings: DataFrame, day: date) -> DataFrame:
-    """One row per line of the alert, so that no warning is cut off; a single all-clear row if there is none."""
-    warnings, seen = observe(warnings, count=F.expr("count(*)"))
-    lines = materialize(warnings).selectExpr("file_path", "line_no", "concat(file_path, ': ', line) AS body_line")
-    count = seen.get["count"]
+def logged_warnings(target: Warehouse, logs: str, day: date, recursive: bool = False) -> DataFrame:
+    """``scan_warnings`` over a folder of log files, or a shipped table of lines."""
+    return scan_warnings(read_log_lines(target.spark, logs, recursive, suffix=".log"), day, recursive=recursive)
+
+
+def _announced(findings: DataFrame, day: date, **all_clear: Column) -> DataFrame:
+    """Findings with their ``subject`` and ``warning_count``; if there are none, one row of the all-clear values."""
+    findings, seen = observe(findings, count=F.expr("count(*)"))
+    findings, count = materialize(findings), seen.get["count"]
     if not count:
-        all_clear = warnings.sparkSession.range(1, numPartitions=1).select(F.lit(ALL_CLEAR_BODY).alias("body_line"))
-        lines = lines.unionByName(all_clear, allowMissingColumns=True)
-    subject = F.lit((ALERT_SUBJECT if count else ALL_CLEAR_SUBJECT).format(day=day)).alias("subject")
-    return lines.select("file_path", "line_no", subject, F.lit(count).cast("long").alias("warning_count"), "body_line")
+        row = findings.sparkSession.range(1, numPartitions=1).withColumns(all_clear).drop("id")
+        findings = findings.unionByName(row, allowMissingColumns=True)
+    subject = (ALERT_SUBJECT if count else ALL_CLEAR_SUBJECT).format(day=day)
+    return findings.withColumns({"warning_count": F.lit(count).cast("long"), "subject": F.lit(subject)})
+
+
+def warning_digest(warnings: DataFrame, day: date, remarks: Sequence[str] = ()) -> DataFrame:
+    """One row per line of the alert, so that no warning is cut off; a single all-clear row if there is none.
+
+    ``remarks`` are further warnings that come from no file.
+    """
+    lines = warnings.selectExpr("file_path", "line_no", "concat(file_path, ': ', line) AS body_line")
+    if remarks:
+        own = warnings.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(remarks))).alias("body_line"))
+        lines = lines.unionByName(own, allowMissingColumns=True)
+    digest = _announced(lines, day, body_line=F.lit(ALL_CLEAR_BODY))
+    return digest.select("file_path", "line_no", "subject", "warning_count", "body_line")
+
+
+def store_digest(warnings: DataFrame, target: Warehouse, day: date, remarks: Sequence[str] = ()) -> None:
+    """Replace ``warning_digest`` with the day's: any remarks, then the warnings in file and line order."""
+    target.table(WARNING_DIGEST).replace(warning_digest(warnings, day, remarks).orderBy("file_path", "line_no"))
 
 
 def write_warning_digest(logs: str, target: Warehouse, day: date, recursive: bool = False) -> None:
-    """Scan a folder of log files for a day's warnings, and store the alert in file and line order."""
-    lines = read_log_lines(target.spark, logs, recursive, pattern="*.log")
-    digest = warning_digest(scan_warnings(lines, day, recursive=recursive), day)
-    target.table(WARNING_DIGEST).replace(digest.orderBy("file_path", "line_no"))
+    """Scan a folder of log files for a day's warnings, and store their digest."""
+    store_digest(logged_warnings(target, logs, day, recursive), target, day)
+
+
+def store_alert(warnings: DataFrame, mismatches: DataFrame, target: Warehouse, day: date) -> None:
+    """Keep the day's findings in ``alerts``: each logged warning, and each table whose counts are unequal.
+
+    A day without findings gets one row whose ``origin`` is "none". A rerun replaces its own date.
+    """
+    counted = mismatches.selectExpr("table_name AS origin", "0L AS line_no", "larger_side", "gap")
+    findings = warnings.withColumnRenamed("file_path", "origin").unionByName(counted, allowMissingColumns=True)
+    alert, alerts = _announced(findings, day, origin=F.lit("none"), line_no=F.lit(0)), target.table(ALERTS)
+    alerts.replace(alert.select(F.lit(day).alias("run_date"), "*"), str(day), keep=alerts.parts.keys() - {str(day)})

@@ -81,7 +81,7 @@ def roll_back(entity: Entity, target: Warehouse, day: date) -> int:
         .where(f"effective_date IS NULL OR effective_date <= DATE '{day}'")
         .withColumn("end_date", F.expr(f"IF({reopens}, DATE '{OPEN_END}', end_date)"))
     )
-    return history.replace(versions, loaded_through=min(day, history.loaded_through or day))
+    return history.go_back(versions, day)
 
 
 def rebuild_end_dates(entity: Entity, target: Warehouse, keep_gaps: bool = False) -> DataFrame:

@@ -4,10 +4,13 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hireledger.folders import Folder
 
@@ -28,6 +31,10 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
+# Where this run has put its intermediate tables. No other path is ever removed.
+_PATH_OF_TABLE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_PATHS_OF_SESSION: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
@@ -67,24 +74,40 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, where it outlives the loss of any executor.
 
     Unlike a checkpoint, Parquet lets later steps prune columns and tells the planner its true size. The
-    table lasts until the application ends.
+    table lasts until it is discarded or the application ends.
     """
     spark = df.sparkSession
     path = scratch_folder(spark, "step")
     # Dictionaries take a third of the writing time, and would make the table look smaller than it is in memory.
     df.write.option("parquet.enable.dictionary", False).parquet(path)
     Folder(spark, path).remove_on_exit()
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _PATH_OF_TABLE[table] = path
+    _PATHS_OF_SESSION.setdefault(spark, []).append(path)
+    return table
+
+
+def materialize_with_days(df: DataFrame, day: str) -> tuple[DataFrame, list[date]]:
+    """``materialize``, and the distinct dates that the SQL expression ``day`` takes, in order."""
+    watched, seen = observe(df, days=F.expr(f"concat_ws(' ', collect_set(string({day})))"))
+    return materialize(watched), sorted(map(date.fromisoformat, seen.get["days"].split()))
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """The size of a table that ``materialize`` has returned."""
+    return Folder(table.sparkSession, _PATH_OF_TABLE[table]).size()
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The size that the planner assumes for a frame, as ``explain("cost")`` shows it."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` has returned, once nothing will read them again."""
+    for table in tables:
+        Folder(table.sparkSession, _PATH_OF_TABLE.pop(table)).remove()
 
 
-def will_broadcast(df: DataFrame) -> bool:
-    """Whether a frame is under the session's size limit for the broadcast side of a join."""
-    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+def discard_all(spark: SparkSession) -> None:
+    """``discard`` every table that was materialized through this session object."""
+    for path in _PATHS_OF_SESSION.pop(spark, []):
+        Folder(spark, path).remove()
 
 
 def observe(df: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:

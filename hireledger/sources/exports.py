@@ -1,19 +1,24 @@
 """Dated CSV exports of a day's changes that read back without loss.
 
-Null is an empty field and the empty string is ``""``, so no text can be mistaken for either. An export lies
-in ``<root>/<entity>/<run date>/``; a rerun writes beside the earlier files and is then published in their
-place.
+Null is an empty field and the empty string is ``""``, so no text can be mistaken for either. An export lies in
+``<root>/<entity>/<run date>/``, which holds its current files and nothing else, so any CSV reader can take the
+folder as it is. Exports are written under ``<root>.aside`` and then moved into place, and the one that a rerun
+replaces is kept there.
 """
 
+import json
 import uuid
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hireledger.errors import TableMissing
-from hireledger.sources.commits import CommitLog
+from hireledger.folders import Folder
 
+_SCHEMA = "_schema.json"
 _CSV = {
     "header": True,
     "escape": '"',
@@ -24,32 +29,62 @@ _CSV = {
 }
 
 
-def _folder(root: str, entity: str, run_date: date) -> str:
-    return f"{root}/{entity}/{run_date}"
+def _aside(root: str) -> str:
+    return f"{root.rstrip('/')}.aside"
+
+
+def _replaced(spark: SparkSession, root: str, entity: str, run_date: date) -> tuple[str, int]:
+    """The folder of a date's replaced exports, and the number of the last of them."""
+    folder = f"{_aside(root)}/{entity}-{run_date}"
+    return folder, max(map(int, Folder(spark, folder).names()), default=0)
+
+
+def _latest(spark: SparkSession, root: str, entity: str, run_date: date) -> str | None:
+    """The export's folder or, if a rerun stopped between its two moves, the one that it had moved aside."""
+    if Folder(spark, current := f"{root}/{entity}/{run_date}").exists():
+        return current
+    replaced, last = _replaced(spark, root, entity, run_date)
+    return f"{replaced}/{last}" if last else None
+
+
+def export_days(rows: DataFrame, day: Column, days: Iterable[date], root: str, entity: str) -> None:
+    """Write each row into the export of its ``day``, all in one job. Each of ``days`` gets one, if only a header."""
+    spark, drafts = rows.sparkSession, f"{_aside(root)}/draft-{uuid.uuid4().hex}"
+    rows.withColumn("export_day", day).write.partitionBy("export_day").options(**_CSV).csv(drafts)
+    for run_date in days:
+        draft, place = Folder(spark, f"{drafts}/export_day={run_date}"), f"{root}/{entity}/{run_date}"
+        if not draft.exists():
+            draft.add("header.csv", ",".join(rows.columns) + "\n")
+        draft.add(_SCHEMA, rows.schema.json())
+        if (current := Folder(spark, place)).exists():
+            replaced, last = _replaced(spark, root, entity, run_date)
+            current.move_to(f"{replaced}/{last + 1}")
+        draft.move_to(place)
 
 
 def export_changes(rows: DataFrame, root: str, entity: str, run_date: date) -> str:
     """Write rows as the export of one entity and date; returns the folder that holds the CSV files."""
-    folder, attempt = _folder(root, entity, run_date), uuid.uuid4().hex
-    log = CommitLog(rows.sparkSession, folder)
-    rows.write.options(**_CSV).csv(f"{folder}/{attempt}")
-    log.publish({"files": attempt, "schema": rows.schema.jsonValue()})
-    return f"{folder}/{attempt}"
+    export_days(rows, F.lit(run_date), [run_date], root, entity)
+    return f"{root}/{entity}/{run_date}"
 
 
 def has_export(spark: SparkSession, root: str, entity: str, run_date: date) -> bool:
-    return CommitLog(spark, _folder(root, entity, run_date)).latest is not None
+    return _latest(spark, root, entity, run_date) is not None
 
 
 def read_export(spark: SparkSession, root: str, entity: str, run_date: date) -> DataFrame:
     """An export under the schema that was declared when it was written."""
-    folder = _folder(root, entity, run_date)
-    published = CommitLog(spark, folder).latest
-    if published is None:
-        raise TableMissing(f"no finished export in {folder}")
+    folder = _latest(spark, root, entity, run_date)
+    if folder is None:
+        raise TableMissing(f"{root} has no finished export of {entity} for {run_date}")
     # By default the reader turns "" into null too. A null marker that occurs in no value keeps them apart.
     return (
-        spark.read.options(**_CSV, multiLine=True, nullValue=published["files"], mode="FAILFAST")
-        .schema(StructType.fromJson(published["schema"]))
-        .csv(f"{folder}/{published['files']}")
+        spark.read.options(**_CSV, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST")
+        .schema(StructType.fromJson(json.loads(Folder(spark, folder).read(_SCHEMA))))
+        .csv(folder)
     )
+
+
+def unused_exports(spark: SparkSession, root: str) -> list[str]:
+    """The folders of replaced exports, and of stopped or running writes."""
+    return sorted(f"{_aside(root)}/{name}" for name in Folder(spark, _aside(root)).names())

@@ -110,6 +110,12 @@ class Landing:
         rows = read_extract(self.spark, self.extract_path(entity), entity, self.file_format)
         return rows.where(F.col(EXTRACT_DATE) <= self.until) if self.until and entity.dated else rows
 
+    def extract_or_nothing(self, entity: Entity) -> DataFrame:
+        """``extract``, but no rows instead of an error if nothing of the entity has ever landed."""
+        if any(not name.startswith(("_", ".")) for name in Folder(self.spark, self.extract_path(entity)).names()):
+            return self.extract(entity)
+        return self.spark.read.schema(_ddl(landed_types(entity))).parquet()
+
     def stream(self, entity: Entity, files_per_batch: int | None = None) -> DataFrame:
         """The entity's raw rows as they land."""
         schema = _ddl(landed_types(entity))

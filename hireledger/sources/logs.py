@@ -1,49 +1,95 @@
-"""Read the loaders' logs as rows of ``file_path``, ``line_no`` and ``line``."""
+"""Read the loaders' logs as rows of ``file_path``, ``line_no`` and ``line``.
+
+A log folder holds plain text files, or logs that a collector has shipped in pieces under escaped names, as
+``file_path=<name>/first_line=<number>/<piece>``. That layout can hold any name on any file system.
+"""
+
+import re
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hireledger.errors import TableMissing
 from hireledger.folders import Folder
-from hireledger.session import materialize
+from hireledger.operators.relational import union_batches
+from hireledger.session import materialize, scratch_folder
 
 LOG_SCHEMA = "file_path string, line_no bigint, line string"
 
+_PIECES = "file_path="
+# Spark skips names that look hidden or half copied, takes some signs for a pattern, and fails on a colon.
+_AWKWARD_NAME = re.compile(r"(?:^|/)[_.]|\._COPYING_$|[:*?\[\]{}\\]")
+
+
+def _read_plain(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    # File paths come percent-encoded, but with a literal plus sign.
+    full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return spark.read.text([f"{folder}/{name}" for name in names], lineSep="\n").select(
+        F.substr(full_path, F.lit(len(folder) + 2)).alias("file_path"),
+        F.expr("1L AS first_line"),
+        F.col("_metadata.file_block_start").alias("split"),
+        "value",
+    )
+
 
-def read_logs(spark: SparkSession, folder: str, recursive: bool = True, pattern: str = "*") -> DataFrame:
-    """The lines of the text files that match ``pattern``, with paths relative to the folder.
+def _read_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    reader = spark.read.schema("value string, file_path string, first_line bigint").option("basePath", folder)
+    logs = [f"{folder}/{name}" for name in Folder(spark, folder).names() if name.startswith(_PIECES)]
+    pieces = reader.text(logs, lineSep="\n")
+    return pieces.selectExpr("file_path", "first_line", "_metadata.file_block_start AS split", "value")
+
+
+def _copy_as_pieces(spark: SparkSession, logs: Folder, names: list[str]) -> str:
+    """Copy files that Spark cannot open by name to the shared folder, under escaped names."""
+    copies = Folder(spark, scratch_folder(spark, "logs"))
+    for name in names:
+        escaped = re.sub(r"[\x00-\x7F]", lambda sign: quote(sign[0], safe=""), name)
+        logs.copy_file(name, copies, f"{_PIECES}{escaped}/first_line=1/whole.txt")
+    copies.remove_on_exit()
+    return copies.absolute()
+
+
+def read_logs(spark: SparkSession, folder: str, recursive: bool = True, suffix: str = "") -> DataFrame:
+    """The lines of every log whose name ends in ``suffix``, whatever else it holds, with paths relative to the folder.
 
     A large file is read in splits, in parallel. Each split numbers its own lines, and the sizes of the
     splits before it turn those into line numbers. The files are read once, as they may still be growing.
-    Spark treats names that start with ``_`` or ``.`` as hidden, and does not read them.
+    A missing folder or an unreadable file raises, so that no report mistakes it for a quiet day.
     """
-    # File paths come percent-encoded, but with a literal plus sign.
-    full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    file_path = F.substr(full_path, F.lit(len(Folder(spark, folder).absolute().rstrip("/")) + 2))
-    files = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+    logs = Folder(spark, folder)
+    if not logs.exists():
+        raise TableMissing(f"there is no log folder at {folder}")
+    names = [name for name in logs.files(recursive) if name.endswith(suffix) and not name.startswith(_PIECES)]
+    root, awkward = logs.absolute().rstrip("/"), set(filter(_AWKWARD_NAME.search, names))
+    sources = [_read_plain(spark, root, [name for name in names if name not in awkward])]
+    if awkward:
+        sources.append(_read_pieces(spark, _copy_as_pieces(spark, logs, sorted(awkward))))
+    if any(name.startswith(_PIECES) for name in logs.names()):
+        shipped = _read_pieces(spark, root).where(F.col("file_path").endswith(suffix))
+        sources.append(shipped if recursive else shipped.where(~F.col("file_path").contains("/")))
+
     lines = materialize(
-        (files if recursive else files.where(~file_path.contains("/"))).select(
-            file_path.alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        )
+        union_batches(*sources)
+        .withColumns({"position": F.monotonically_increasing_id(), "line": F.regexp_replace("value", r"\r\z", "")})
+        .drop("value")
     )
-    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("file_path", "first_line").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
-        lines.groupBy("file_path", "split")
+        lines.groupBy("file_path", "first_line", "split")
         .agg(F.min("position").alias("start"), F.count("*").alias("size"))
         .withColumn("lines_before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
     )
-    return lines.join(splits, ["file_path", "split"]).selectExpr(
-        "file_path", "lines_before + position - start + 1 AS line_no", "line"
+    return lines.join(splits, ["file_path", "first_line", "split"]).selectExpr(
+        "file_path", "first_line + lines_before + position - start AS line_no", "line"
     )
 
 
-def read_log_lines(spark: SparkSession, path: str, recursive: bool = True, pattern: str = "*") -> DataFrame:
+def read_log_lines(spark: SparkSession, path: str, recursive: bool = True, suffix: str = "") -> DataFrame:
     """Log lines from a folder of text files or, if the path ends in ``.parquet``, from a shipped table.
 
-    ``recursive`` and ``pattern`` only save the reading of text files; callers still filter the paths.
+    ``recursive`` and ``suffix`` only save the reading of text files; callers still filter the paths.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(LOG_SCHEMA).parquet(path)
-    return read_logs(spark, path, recursive, pattern)
+    return read_logs(spark, path, recursive, suffix)

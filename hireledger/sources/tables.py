@@ -4,11 +4,13 @@ Spark cannot overwrite a folder that it is reading, and a reader can catch any o
 write goes to a new folder under ``data/``, and a commit then names the folders that make up the table. A
 stopped run leaves only files that no commit names. Nothing is ever deleted or rewritten in place.
 
-Folders are grouped into named parts, so that a job can replace one part and keep the rest as it lies.
+Folders are grouped into named parts, so that a job can replace one part and keep the rest as it lies. A part
+whose name starts with ``_`` is hidden from readers.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
@@ -18,13 +20,25 @@ from pyspark.sql.types import StructType
 
 from hireledger.errors import ColumnMismatch, TableExists, TableMissing
 from hireledger.folders import Folder
-from hireledger.session import Action, observe, run_together
+from hireledger.operators.relational import union_batches, upsert
+from hireledger.session import Action, observe, run_together, stored_bytes
+from hireledger.sources.buckets import Buckets
 from hireledger.sources.commits import COMMITS, CommitLog
 
 PART = "part"
+_TAKEN = "taken"
 
-# Rows that are written but not published: the folder of each of their parts, relative to the table.
-Staged = dict[str, str]
+# Rows that are written but not published: their parts, each with a folder relative to the table.
+Staged = list[tuple[str, str]]
+
+
+@dataclass(frozen=True)
+class TakenOut:
+    """The stored ``rows`` of some keys, and the ``rest``, staged in the ``buckets`` that new rows should join."""
+
+    rows: DataFrame
+    rest: Staged
+    buckets: Buckets
 
 
 class Table:
@@ -57,8 +71,11 @@ class Table:
 
     def read(self, without: Collection[str] = ()) -> DataFrame:
         """All rows, or those outside the named parts."""
-        folders = [folder for part, members in self.parts.items() if part not in without for folder in members]
-        return self.spark.read.schema(self.schema).parquet(*map(self.locate, folders))
+        return self.read_parts(part for part in self.parts if part not in without and not part.startswith("_"))
+
+    def read_parts(self, parts: Iterable[str]) -> DataFrame:
+        """The rows of the named parts, as far as the table has them."""
+        return self.spark.read.schema(self.schema).parquet(*self._paths(parts))
 
     def locate(self, folder: str) -> str:
         """The path of one of the table's folders. Its own are relative; adopted ones have a scheme."""
@@ -79,31 +96,58 @@ class Table:
         other = Table(self.spark, Folder(self.spark, path).absolute())
         if other.exists:
             parts = {part: [other.locate(folder) for folder in folders] for part, folders in other.parts.items()}
-            self._publish(other.schema, parts, other.notes)
+            self._commit(other.schema, parts, other.notes)
         else:
-            self._publish(self.spark.read.parquet(path).schema, {"rows": [other.path]}, {})
+            self._commit(self.spark.read.parquet(path).schema, {"rows": [other.path]}, {})
 
     def declare(self, schema: str) -> None:
         """Start the table with its columns and no rows."""
         self.require_absent()
-        self._publish(StructType.fromDDL(schema), {}, {})
+        self._commit(StructType.fromDDL(schema), {}, {})
 
     def create(self, rows: DataFrame) -> int:
         """Write the first rows. Raises ``TableExists``, changing nothing, if the table is there."""
         self.require_absent()
         return self.replace(rows)
 
-    def stage(self, rows: DataFrame, part: str | Column) -> Staged:
-        """Write rows to a new folder without publishing them.
+    def stage(self, rows: DataFrame, part: str | Column, buckets: Buckets | None = None) -> Staged:
+        """Write rows to a new folder without publishing them; as ``buckets``, if they are already dealt to those.
 
         ``part`` names the part that they go to, or computes that name for each row.
         """
-        folder = f"data/{uuid.uuid4().hex}"
-        if isinstance(part, str):
-            rows.write.parquet(f"{self.path}/{folder}")
-            return {part: folder}
-        rows.withColumn(PART, part).write.partitionBy(PART).parquet(f"{self.path}/{folder}")
-        return self._parts_in(folder)
+        folder = f"data/{uuid.uuid4().hex}{buckets.tag if buckets else ''}"
+        writer = rows.write if isinstance(part, str) else rows.withColumn(PART, part).write.partitionBy(PART)
+        if buckets:
+            buckets.save(self.spark, writer, Folder(self.spark, f"{self.path}/{folder}").absolute())
+        else:
+            writer.parquet(f"{self.path}/{folder}")
+        return [(part, folder)] if isinstance(part, str) else list(self._parts_in(folder).items())
+
+    def take_out(
+        self,
+        batch: DataFrame,
+        key: str,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        part: str = "rows",
+        without: Collection[str] = (),
+    ) -> TakenOut:
+        """Take the rows with the keys of a materialized batch out of all parts but ``without``, in one pass.
+
+        The other rows are staged as ``part``. Both are first put through ``prepare``. Only the batch's keys are
+        shuffled, and any folder that is not in buckets yet.
+        """
+        paths, reader = self._paths(self.parts.keys() - without), self.spark.read.schema(self.schema)
+        buckets = Buckets.fitting(key, stored_bytes(batch) + sum(Folder(self.spark, at).size() for at in paths), paths)
+        loose = [path for path in paths if buckets.tag not in path]
+        pieces = [prepare(buckets.read(self.spark, path, self.schema)) for path in paths if path not in loose]
+        if loose or not pieces:
+            pieces.append(buckets.deal(prepare(reader.parquet(*loose))))
+        wanted = buckets.deal(batch.select(key)).distinct().withColumn(PART, F.lit(_TAKEN)).hint("shuffle_hash")
+        marked = union_batches(*(piece.join(wanted, key, "left") for piece in pieces))
+        staged = self.stage(marked, F.coalesce(PART, F.lit(part)), buckets)
+        taken = [self.locate(folder) for name, folder in staged if name == _TAKEN]
+        rest = [(name, folder) for name, folder in staged if name != _TAKEN]
+        return TakenOut(self.spark.read.schema(pieces[0].schema).parquet(*taken), rest, buckets)
 
     def replace(
         self,
@@ -112,6 +156,7 @@ class Table:
         *,
         keep: Collection[str] = (),
         staged: Staged | None = None,
+        buckets: Buckets | None = None,
         notes: dict[str, Any] | None = None,
         alongside: Sequence[Action] = (),
     ) -> int:
@@ -120,13 +165,34 @@ class Table:
         The actions ``alongside`` run while the rows are written, and nothing is published unless they
         succeed. Returns the number of ``rows``.
         """
-        counted, seen = observe(rows, rows=F.expr("count(*)"))
-        written, *_ = run_together(self.spark, lambda: self.stage(counted, part), *alongside)
+        counted, seen = observe(buckets.deal(rows) if buckets else rows, rows=F.expr("count(*)"))
+        written, *_ = run_together(self.spark, lambda: self.stage(counted, part, buckets), *alongside)
+        self.publish(rows.schema, [*(staged or ()), *written], keep, notes)
+        return seen.get["rows"]
+
+    def publish(
+        self, schema: StructType, staged: Staged, keep: Collection[str] = (), notes: dict[str, Any] | None = None
+    ) -> None:
+        """Publish staged rows in place of all but the parts in ``keep``."""
         parts = {name: list(folders) for name, folders in self.parts.items() if name in keep}
-        for name, folder in [*(staged or {}).items(), *written.items()]:
+        for name, folder in staged:
             parts.setdefault(name, []).append(folder)
-        self._publish(rows.schema, parts, notes or {})
-        return seen.get["rows"]
+        self._commit(schema, parts, notes or {})
+
+    def upsert(
+        self,
+        batch: DataFrame,
+        key: str,
+        order_by: Sequence[str] = (),
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Let a materialized batch replace the stored rows of its keys, in one commit; returns those stored rows."""
+        if not self.exists:
+            self.replace(batch)
+            return batch.limit(0)
+        taken = self.take_out(batch, key, prepare)
+        self.replace(upsert(taken.rows, batch, key, order_by), staged=taken.rest, buckets=taken.buckets)
+        return taken.rows
 
     def append(self, rows: DataFrame) -> int:
         """Add rows by column name, leaving earlier files in place; returns their number.
@@ -161,7 +227,12 @@ class Table:
         names = Folder(self.spark, f"{self.path}/{folder}").names()
         return {name.partition("=")[2]: f"{folder}/{name}" for name in names if name.startswith(f"{PART}=")}
 
-    def _publish(self, schema: StructType, parts: dict[str, list[str]], notes: dict[str, Any]) -> None:
+    def _paths(self, parts: Iterable[str]) -> list[str]:
+        root = Folder(self.spark, self.path).absolute()
+        folders = (folder for part in sorted(parts) for folder in self.parts.get(part, ()))
+        return [folder if ":" in folder else f"{root}/{folder}" for folder in folders]
+
+    def _commit(self, schema: StructType, parts: dict[str, list[str]], notes: dict[str, Any]) -> None:
         self._log.publish({"schema": schema.jsonValue(), "parts": parts, "notes": self.notes | notes})
 
 

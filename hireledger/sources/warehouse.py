@@ -1,8 +1,10 @@
 """The layout of a warehouse: a folder of published tables, their rejects, exports and stream progress."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,15 +13,16 @@ from pyspark.sql import functions as F
 from hireledger.entities import Entity
 from hireledger.folders import Folder
 from hireledger.operators.conform import conform_stored
-from hireledger.operators.skew import salted_join
 from hireledger.operators.versions import is_open, open_versions
-from hireledger.session import scratch_folder, will_broadcast
+from hireledger.session import Action, run_together, scratch_folder
 from hireledger.sources.landing import Data, Landing, open_data
-from hireledger.sources.tables import PART, Staged, Table
+from hireledger.sources.tables import Table, TakenOut
 
 log = logging.getLogger(__name__)
 
-_OPEN, _CLOSED, _TAKEN = "open", "closed", "taken"
+_OPEN, _CLOSED = "open", "closed"
+# The parts, named after their day, of the versions that a merge has closed, or replaced on their first day.
+_CLOSED_ON, _REPLACED_ON = "closed-on-", "_replaced-on-"
 
 
 def _part_by_end() -> Column:
@@ -27,26 +30,51 @@ def _part_by_end() -> Column:
 
 
 class History:
-    """An entity's history table, with open and closed versions stored apart.
+    """An entity's history table, with open and closed versions stored apart, and the days that it has loaded.
 
-    Loads never change a closed version, so they rewrite the open part alone and add to the closed one. The
-    cost of a night then follows the number of records, not the years of history behind them.
+    A load copies the open part, which is in buckets by key, and adds what it closes as a part of that day. The
+    cost of a night then follows the number of records, not the years of history behind them, and a merge can be
+    undone when an earlier day turns up. Any other rewrite *settles* history: merges before it are final.
     """
 
     def __init__(self, table: Table, entity: Entity):
         self.table = table
         self.entity = entity
 
+    @property
+    def loaded_days(self) -> list[date]:
+        """The days whose batches have been merged, in order."""
+        return sorted(map(date.fromisoformat, self.table.notes.get("loaded_days") or ()))
+
     @property
     def loaded_through(self) -> date | None:
-        """The last day whose batch has been merged."""
-        day = self.table.notes.get("loaded_through")
-        return date.fromisoformat(day) if day else None
+        """The last of the ``loaded_days``. Earlier ones may have been skipped."""
+        return max(self.loaded_days, default=None)
+
+    @property
+    def first_load(self) -> date:
+        """The day of the full extract that history was started from. It covers all days before it."""
+        return self._noted_day("first_load")
+
+    @property
+    def merged_through(self) -> date:
+        """The last day for which anything has been merged, be it only a repair."""
+        return self._noted_day("merged_through")
+
+    @cached_property
+    def settled_row_no(self) -> int:
+        """The versions with greater row numbers were added by merges that can be undone."""
+        noted = self._noted_row_no()
+        return self.table.read().selectExpr("coalesce(max(row_no), 0)").first()[0] if noted is None else noted
 
     @property
     def is_migrated(self) -> bool:
         """Whether every version is typed and lies in its part, as after any load."""
-        return set(self.table.parts) <= {_OPEN, _CLOSED}
+        return self.table.parts.keys() <= {_OPEN, *self._closed_parts()}
+
+    def can_undo(self, day: date) -> bool:
+        """Whether there are merges of that day or later which are not settled."""
+        return self._noted_row_no() is not None and day <= self.merged_through
 
     def read(self, *columns: str) -> DataFrame:
         """All versions, typed: row number, key, ``columns`` and validity, or all columns."""
@@ -54,33 +82,98 @@ class History:
 
     def read_active(self) -> DataFrame:
         """What ``replace_active`` replaces: the open versions, and any rows not sorted into a part yet."""
-        return conform_stored(self.table.read(without=[_CLOSED]), self.entity)
+        return conform_stored(self.table.read(without=self._closed_parts()), self.entity)
+
+    def read_closed_since(self, day: date) -> DataFrame:
+        """The versions that merges of that day or later have closed or replaced."""
+        return self.table.read_parts(self._dated_parts(day))
 
-    def take_out(self, keys: DataFrame) -> tuple[DataFrame, Staged]:
-        """The open versions of some keys, and the rest of ``read_active``, staged for ``replace_active``.
+    def take_out(self, batch: DataFrame) -> TakenOut:
+        """The open versions of a materialized batch's keys, with the rest of ``read_active`` staged for ``put_back``.
 
         This is a load's one pass over all open versions. Whatever follows is only as large as its batch.
-        A table under the broadcast limit is not worth the extra step, and is returned whole.
         """
-        active, key = self.read_active(), self.entity.key
-        if will_broadcast(active):
-            return active, {}
-        wanted = keys.select(key).distinct().withColumn(PART, F.lit(_TAKEN))
-        marked = salted_join(open_versions(active), wanted, key, "left", spread_by="row_no")
-        versions = marked.unionByName(active.where(~is_open()), allowMissingColumns=True)
-        rest = self.table.stage(versions, F.coalesce(PART, _part_by_end()))
-        taken = [self.table.locate(rest.pop(_TAKEN))] if _TAKEN in rest else []
-        return self.table.spark.read.schema(active.schema).parquet(*taken), rest
-
-    def replace_active(self, versions: DataFrame, loaded: date | None = None, **options: Any) -> int:
-        """Publish typed versions in place of ``read_active``, and note a ``loaded`` day with them."""
-        days = [day for day in (loaded, self.loaded_through) if day]
-        return self.replace(versions, max(days, default=None), keep=[_CLOSED], **options)
-
-    def replace(self, versions: DataFrame, loaded_through: date | None = None, **options: Any) -> int:
+
+        def typed_and_open(rows: DataFrame) -> DataFrame:
+            return open_versions(conform_stored(rows, self.entity))
+
+        taken, unsorted, _ = run_together(
+            self.table.spark,
+            lambda: self.table.take_out(batch, self.entity.key, typed_and_open, _OPEN, self._closed_parts()),
+            lambda: [] if self.is_migrated else self.table.stage(self.read_active().where(~is_open()), _CLOSED),
+            lambda: self.settled_row_no,
+        )
+        return replace(taken, rest=taken.rest + unsorted)
+
+    def put_back(
+        self,
+        versions: DataFrame,
+        taken: TakenOut,
+        days: Collection[date],
+        loaded: Collection[date],
+        redone_since: date | None,
+        alongside: Sequence[Action],
+    ) -> None:
+        """Publish a merge of some ``days`` in place of what was taken out, and of what was closed since it redid."""
+        ended = F.when(F.col("end_date") < F.col("effective_date"), _REPLACED_ON).otherwise(_CLOSED_ON)
+        self.table.replace(
+            versions,
+            F.when(is_open(), _OPEN).otherwise(F.concat(ended, F.date_add("end_date", 1).cast("string"))),
+            keep=self._closed_parts() - self._dated_parts(redone_since or date.max),
+            staged=taken.rest,
+            buckets=taken.buckets,
+            notes={
+                "loaded_days": sorted(map(str, {*self.loaded_days, *loaded})),
+                "merged_through": str(max([self.merged_through, *days])),
+                "settled_row_no": self.settled_row_no,
+            },
+            alongside=alongside,
+        )
+
+    def replace_active(self, versions: DataFrame) -> int:
+        """Publish typed versions in place of ``read_active``."""
+        closed = [part for part in self._dated_parts() if part.startswith(_CLOSED_ON)]
+        folded = [(_CLOSED, folder) for part in sorted(closed) for folder in self.table.parts[part]]
+        return self.replace(versions, keep=[_CLOSED], staged=folded)
+
+    def replace(self, versions: DataFrame, notes: dict[str, Any] | None = None, **options: Any) -> int:
         """Publish typed versions in place of the whole table. ``options`` are those of ``Table.replace``."""
-        notes = {"loaded_through": str(loaded_through)} if loaded_through else {}
-        return self.table.replace(versions, _part_by_end(), notes=notes, **options)
+        return self.table.replace(versions, _part_by_end(), notes={"settled_row_no": None} | (notes or {}), **options)
+
+    def start(self, versions: DataFrame, day: date, **options: Any) -> int:
+        """``replace`` history with the versions of a full extract."""
+        notes = {"first_load": str(day), "loaded_days": [str(day)], "merged_through": None}
+        return self.replace(versions, notes, **options)
+
+    def go_back(self, versions: DataFrame, day: date) -> int:
+        """``replace`` history with the versions of an earlier day, so that the days after it are waiting again."""
+        notes = {
+            "first_load": str(min(self.first_load, day)),
+            "loaded_days": [str(loaded) for loaded in self.loaded_days if loaded <= day],
+            "merged_through": str(min(self.merged_through, day)),
+        }
+        # Of days before the first load here, nothing is known but that history holds them.
+        unknown = {} if notes["loaded_days"] else {"first_load": str(day), "loaded_days": [str(day)]}
+        return self.replace(versions, notes | unknown)
+
+    def settle(self) -> None:
+        """Gather the small daily parts of closed versions into one folder. Their merges become final."""
+        if dated := self._dated_parts():
+            others = self.table.parts.keys() - dated
+            self.replace(self.table.read(without=others), keep=others)
+
+    def _noted_day(self, name: str) -> date:
+        return date.fromisoformat(self.table.notes.get(name) or str(date.min))
+
+    def _noted_row_no(self) -> int | None:
+        return self.table.notes.get("settled_row_no") if self.is_migrated else None
+
+    def _dated_parts(self, since: date = date.min) -> set[str]:
+        dated = (part for part in self.table.parts if part.startswith((_CLOSED_ON, _REPLACED_ON)))
+        return {part for part in dated if date.fromisoformat(part.partition("-on-")[2]) >= since}
+
+    def _closed_parts(self) -> set[str]:
+        return {_CLOSED, *self._dated_parts()}
 
 
 @dataclass(frozen=True)
@@ -113,6 +206,10 @@ class Warehouse:
         if count := self.rejects(entity).append_missing(rows.drop("end_date")):
             log.warning("%s: %d rows rejected", entity.name, count)
 
+    def changed_cells(self, entity: Entity) -> Table:
+        """The trail of every cell that a merge has changed, with one part per ``run_date``."""
+        return self.table(f"{entity.name}_changed_cells")
+
     @property
     def exports(self) -> str:
         return f"{self.root}/exports"

@@ -1,13 +1,16 @@
 """Keep daily figures current from streams: saves, log warnings and open inventory."""
 
+from collections import Counter
 from collections.abc import Callable
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireledger.entities import JOBS
 from hireledger.entities.spec import EXTRACT_DATE, MODIFIED, Entity
+from hireledger.errors import WarehouseError
 from hireledger.functions.instants import run_date_of
 from hireledger.functions.rules import INVENTORY, Rules
 from hireledger.functions.values import row_of
@@ -15,12 +18,12 @@ from hireledger.operators.conform import conform
 from hireledger.operators.extracts import RECENCY
 from hireledger.plans.logs.entries import in_log_file, mentions_warning, parse_entries
 from hireledger.plans.reports.inventory import OPEN_INVENTORY
-from hireledger.session import materialize, observe
+from hireledger.session import materialize_with_days, observe
 from hireledger.sources.warehouse import Warehouse
 from hireledger.streaming.drain import drain
-from hireledger.streaming.loads import waiting_days
 
 LOG_WARNINGS = "log_warnings"
+_INVENTORY_STATE = f"{OPEN_INVENTORY}_state"
 
 
 def _recount(
@@ -86,37 +89,48 @@ def stream_warning_counts(lines: DataFrame, target: Warehouse) -> None:
     drain(narrow, target, LOG_WARNINGS, apply)
 
 
+def _turns(states: DataFrame) -> DataFrame:
+    """For each job and ``day``, its ``turn``: 1 if it entered the inventory, -1 if it left, else 0."""
+    by_day = Window.partitionBy(JOBS.key).orderBy("day")
+    latest = states.withColumn("counted", F.max("state").over(by_day).counted)
+    return latest.select("day", (F.col("counted") - F.lag("counted", 1, 0).over(by_day)).alias("turn"))
+
+
 def stream_inventory(stream: DataFrame, target: Warehouse, rules: Rules = INVENTORY) -> None:
-    """Add a row to ``open_inventory`` for each extract of jobs. They have to arrive in date order.
+    """Keep a row in ``open_inventory`` for each extract of jobs, in whichever order they arrive.
 
-    ``open_inventory_state`` holds one narrow row per job. A day's figure is the one before it plus the jobs
-    that turned, so a micro-batch of many days costs one pass. The state is published last, with its day.
+    ``open_inventory_state`` holds a narrow row per job and extract, in buckets by job, and with them the net turns of
+    each day. A micro-batch works out the turns of its own jobs, with and without its rows, and adds the difference.
+    A day's figure is the sum of the turns up to it.
     """
 
+    def latest_per_day(states: DataFrame) -> DataFrame:
+        return states.groupBy(JOBS.key, "day").agg(F.max("state").alias("state"))
+
     def apply(rows: DataFrame, warehouse: Warehouse) -> None:
-        series, known = warehouse.table(OPEN_INVENTORY), warehouse.table(f"{OPEN_INVENTORY}_state")
-        days = waiting_days(rows, date.fromisoformat(known.notes["day"]) if known.exists else None)
-        if not days:
-            return
-        fresh = rows.where(F.col(EXTRACT_DATE) >= days[0])
-        saves = conform(fresh, JOBS.only(rules.columns), day=EXTRACT_DATE, recency=row_of(RECENCY)).select(
+        series, known = warehouse.table(OPEN_INVENTORY), warehouse.table(_INVENTORY_STATE)
+        saves = conform(rows, JOBS.only(rules.columns), day=EXTRACT_DATE, recency=row_of(RECENCY)).select(
             JOBS.key, "day", F.struct("recency", rules.passed().cast("int").alias("counted")).alias("state")
         )
-        carried = known.read_or_empty(saves).withColumn("day", F.lit(days[0]))
-        by_day = Window.partitionBy(JOBS.key).orderBy("day")
-        states = materialize(
-            saves.unionByName(carried)
-            .groupBy(JOBS.key, "day")
-            .agg(F.max("state").alias("state"))
-            .withColumn("state", F.max("state").over(by_day))
-            .withColumn("turn", F.col("state.counted") - F.lag("state.counted", 1, 0).over(by_day))
-            .withColumn("is_last", F.lead("day").over(by_day).isNull())
-        )
-        figures = states.groupBy(F.col("day").alias("effective_date")).agg(F.sum("turn").alias("turn"))
-        figures = figures.selectExpr("effective_date", "sum(turn) OVER (ORDER BY effective_date) AS open_inventory")
-        series.replace(series.read().where(~F.col("effective_date").isin(days)).unionByName(figures))
-        known.replace(states.where("is_last").select(JOBS.key, "state"), notes={"day": str(days[-1])})
-
+        saves, days = materialize_with_days(latest_per_day(saves), "day")
+        if not days:
+            return
+        if not known.exists:
+            known.publish(saves.schema, [], notes={"turns": {}, "rules": repr(rules)})
+        taken = known.take_out(saves, JOBS.key)
+        states = latest_per_day(taken.rows.unionByName(saves))
+        changes = _turns(states).unionByName(_turns(taken.rows).withColumn("turn", -F.col("turn")))
+        turns = Counter(known.notes["turns"])
+        turns.update({str(day): change for day, change in changes.groupBy("day").sum("turn").collect()})
+        known.replace(states, staged=taken.rest, buckets=taken.buckets, notes={"turns": dict(turns)})
+
+        levels = zip(sorted(turns), accumulate(turns[day] for day in sorted(turns)))
+        values = ", ".join(f"(DATE '{day}', {level}L)" for day, level in levels if day >= str(days[0]))
+        figures = warehouse.spark.sql(f"VALUES {values} AS figures(effective_date, open_inventory)")
+        series.replace(series.read().join(figures, "effective_date", "left_anti").unionByName(figures))
+
+    if target.table(_INVENTORY_STATE).notes.get("rules", repr(rules)) != repr(rules):
+        raise WarehouseError("the inventory stream was started under other rules, or with another name for the firm")
     if not (series := target.table(OPEN_INVENTORY)).exists:
         series.declare("effective_date date, open_inventory bigint")
     needed = dict.fromkeys([*JOBS.only(rules.columns).source_types, *RECENCY])

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from hireledger.session import discard_all
 from hireledger.sources.warehouse import Warehouse
 
 
@@ -13,6 +14,7 @@ def drain(stream: DataFrame, target: Warehouse, name: str, apply: Callable[[Data
     def on_batch(rows: DataFrame, _batch_id: int) -> None:
         # A micro-batch has a session of its own, in which the tables that it meets have to be read too.
         apply(rows, Warehouse(rows.sparkSession, target.root))
+        discard_all(rows.sparkSession)
 
     query = (
         stream.writeStream.foreachBatch(on_batch)

@@ -1,6 +1,5 @@
 """Keep history, contacts and submittals current from their landing folders."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,52 +12,49 @@ from hireledger.functions.rules import FIRST_SUBMITTAL_DATE
 from hireledger.functions.values import row_of
 from hireledger.operators import extracts
 from hireledger.operators.conform import conform
-from hireledger.operators.relational import upsert
-from hireledger.plans.loads.history import merge_batch
-from hireledger.session import materialize, observe, run_together
+from hireledger.operators.relational import keep_keys
+from hireledger.plans.loads.merging import merge_batch
+from hireledger.session import materialize, materialize_with_days, run_together
 from hireledger.sources.warehouse import Warehouse
 from hireledger.streaming.drain import drain
 
-log = logging.getLogger(__name__)
-
 # Beside its typed columns, an upserted row keeps the instant of its save and the day it landed.
 SAVE_ORDER = ("saved_at_ms", "landed_on")
 
 
-def waiting_days(rows: DataFrame, last_applied: date | None) -> list[date]:
-    """The extract dates in a micro-batch that are to be applied, in order.
-
-    The last applied day is among them, as more of its files may have come. Earlier days are redeliveries.
-    """
-    days = sorted(row[0] for row in rows.select(EXTRACT_DATE).distinct().collect())
-    if earlier := [str(day) for day in days if last_applied and day < last_applied]:
-        log.warning("skipping the extracts of %s: that of %s is applied already", ", ".join(earlier), last_applied)
-    return days[len(earlier) :]
-
-
 def incremental_load(stream: DataFrame, entity: Entity, target: Warehouse, full_extract: date | None = None) -> None:
-    """Merge landed extracts into history. They have to arrive in date order, any number at a time.
+    """Merge landed extracts into history. Days may come in any order, twice or in parts, and any number at a time.
 
-    The last merged day is committed with the versions, and merging a day again changes nothing. Its rows are
-    kept in ``<entity>_last_extract``, so that the latest still wins if the rest of the day comes later. Rows that
-    missed their window go to ``<entity>_late_rows``, except those of the ``full_extract``, which are merely old.
+    Merged rows are kept by day in ``<entity>_merged_rows``. A row that is already there is a redelivery and changes
+    nothing. For any other, its record is merged again from that day on. They are added there only after history is
+    published, so a stop in between repeats a merge and loses none. Rows that missed their window go to
+    ``<entity>_late_rows``, except those of the ``full_extract``, which are merely old.
     """
     landed, in_window = F.col(EXTRACT_DATE), extracts.in_own_window()
 
     def apply(rows: DataFrame, warehouse: Warehouse) -> None:
         # Each use of a micro-batch would read its files again, with all their columns.
-        rows = materialize(rows)
-        days = waiting_days(rows, warehouse.history(entity).loaded_through)
+        rows, days = materialize_with_days(rows, EXTRACT_DATE)
         if not days:
             return
-        fresh, last_extract = rows.where(landed >= days[0]), warehouse.table(f"{entity.name}_last_extract")
-        due = fresh.where(in_window).unionByName(last_extract.read_or_empty(fresh).where(landed == days[0]))
-        run_together(
+        journal = warehouse.table(f"{entity.name}_merged_rows")
+        due = fresh = extracts.latest_states(rows.where(in_window), entity, EXTRACT_DATE)
+        if reopened := [day for day in journal.parts if day >= str(days[0])]:
+            merged = journal.read_parts(reopened)
+            fresh = materialize(fresh.join(merged, [entity.source_key, *extracts.RECENCY], "left_anti"))
+            due = extracts.with_later_rows(fresh, merged, entity)
+
+        def merge_unless_redelivered() -> None:
+            if not set(days) <= set(warehouse.history(entity).loaded_days) or not fresh.isEmpty():
+                merge_batch(extracts.batches_by_day(due, entity, landed), entity, warehouse, loaded=days)
+
+        _, staged, _ = run_together(
             warehouse.spark,
-            lambda: warehouse.table(f"{entity.name}_late_rows").append_missing(fresh.where(~in_window).distinct()),
-            lambda: last_extract.replace(due.where(landed.isin(days[0], days[-1]))),
+            merge_unless_redelivered,
+            lambda: journal.stage(fresh, landed),
+            lambda: warehouse.table(f"{entity.name}_late_rows").append_missing(rows.where(~in_window).distinct()),
         )
-        merge_batch(extracts.batches_by_day(due, entity, landed), entity, warehouse, loaded=days[-1])
+        journal.publish(fresh.schema, staged, keep=journal.parts)
 
     drain(stream.where(in_window | ~landed.eqNullSafe(full_extract)), target, f"{entity.name}_history", apply)
 
@@ -75,28 +71,29 @@ def stream_upserts(stream: DataFrame, entity: Entity, target: Warehouse) -> None
     """Keep each record's latest row, in whichever order rows arrive: an older state never replaces a newer."""
 
     def apply(rows: DataFrame, warehouse: Warehouse) -> None:
-        table = warehouse.table(entity.name)
         batch = conform(extracts.latest_states(rows, entity), entity, **dict(zip(SAVE_ORDER, extracts.RECENCY)))
-        if table.exists:
-            batch = upsert(_with_save_order(table.read()), materialize(batch), entity.key, SAVE_ORDER)
-        table.replace(batch)
+        warehouse.table(entity.name).upsert(materialize(batch), entity.key, SAVE_ORDER, _with_save_order)
 
     drain(stream, target, f"{entity.name}_upserts", apply)
 
 
 def stream_submittals(pages: DataFrame, target: Warehouse, since: date = FIRST_SUBMITTAL_DATE) -> None:
-    """Append each distinct submittal record once, however much later it is repeated."""
+    """Append each distinct submittal record once, however much later it is repeated.
+
+    Records are stored in a part per month of creation. A repeat has the same month and id, so a batch reads only its
+    own months, and compares whole records only for its own ids.
+    """
+    month = "trunc(created_date, 'month')"
 
     def apply(rows: DataFrame, warehouse: Warehouse) -> None:
         table = warehouse.table(SUBMITTALS.name)
-        records = extracts.distinct_submittals(rows, since)
+        records, months = materialize_with_days(extracts.distinct_submittals(rows, since), month)
         if table.exists:
-            # A repeat has the same creation date, so stored files outside the batch's dates are skipped.
-            records, dates = observe(records, first=F.min("created_date"), last=F.max("created_date"))
-            records = materialize(records)
-            stored = table.read().where(F.col("created_date").between(dates.get["first"], dates.get["last"]))
+            # A full reload leaves its records in the one part "rows".
+            stored = keep_keys(table.read_parts(["rows", *map(str, months)]), records, SUBMITTALS.key)
             record = row_of(SUBMITTALS.columns)
             records = records.join(stored.select(record.alias("stored")), record == F.col("stored"), "left_anti")
-        table.append(records)
+        by_month = records.withColumn("month", F.expr(month)).hint("rebalance", "month").drop("month")
+        table.replace(by_month, F.expr(month), keep=table.parts)
 
     drain(pages, target, SUBMITTALS.name, apply)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hireledger.plans.expected import expected_sql
 
@@ -31,6 +32,16 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     )
 
 
+def assert_table(actual: DataFrame, schema: str, *rows: tuple) -> None:
+    """The frame has exactly these columns, types and rows."""
+    assert actual.schema.simpleString() == StructType.fromDDL(schema).simpleString()
+    assert_same_rows(actual, rows)
+
+
+def _kinds(rows: list[tuple]) -> list[set[type]]:
+    return [set(map(type, column)) for column in zip(*rows)]
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
@@ -45,4 +56,7 @@ def assert_matches_sql(query: Callable, spark: SparkSession, data_dir: str) -> N
     result = query(spark, data_dir)
     columns, rows = run_sql(expected_sql(query), data_dir)
     assert result.columns == columns
-    assert_same_rows(result, rows)
+    found = result.collect()
+    assert_same_rows(found, rows)
+    # Python takes 1, 1.0, Decimal(1) and True for equal.
+    assert _kinds(found) == _kinds(rows)

@@ -1,11 +1,12 @@
 """The command line, from an old dump to a restored table."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from hireledger.cli import COMMANDS, main
-from hireledger.entities import USERS
+from hireledger.entities import JOBS, USERS
 from hireledger.operators.extracts import daily_batch
 from hireledger.sources.landing import Landing
 from hireledger.sources.warehouse import Warehouse
@@ -35,7 +36,9 @@ def test_load_and_restore(spark, data_root, warehouse, tmp_path, capsys):
     assert_same_rows(warehouse.table("users").read(), before)
     assert warehouse.history(USERS).loaded_through is None
     assert main(["unused-folders", *target]) == 0
-    assert [line.rpartition("=")[2] for line in capsys.readouterr().out.split()] == ["closed", "open"]
+    unused = capsys.readouterr().out.split()
+    written = Path(warehouse.root, "users").rglob("*.parquet")
+    assert {str(file.parent) for file in written} == set(unused)
 
 
 def test_a_query_can_be_written_out(spark, data_root, tmp_path):
@@ -45,6 +48,15 @@ def test_a_query_can_be_written_out(spark, data_root, tmp_path):
     assert main(["query", "--name", "no_such_query", *source]) == 1
 
 
+def test_a_query_is_for_today_or_the_given_day(spark, folder, tmp_path):
+    folder.land(JOBS, *(saved(JOBS, f"job{on}", on=on, record_type_name="RPO") for on in (0, 5, 9)))
+    query = ["query", "--name", "open_jobs_list", "--source", str(folder.path)]
+    for count, dates in enumerate([["--arguments", f"run_date={DAY}"], ["--run-date", str(day(5))], []], 1):
+        assert main([*query, *dates, "--output", str(tmp_path / str(count))]) == 0
+        assert spark.read.parquet(str(tmp_path / str(count))).count() == count
+    assert main([*query, "--arguments", "colour=1"]) == main([*query, "--arguments", "run_date=soon"]) == 1
+
+
 def test_json_extracts_land_in_dated_folders_for_loads_and_streams(spark, warehouse, tmp_path, capsys):
     landing = Landing(spark, str(tmp_path / "landing"))
     places = ["--source", landing.folder, "--target", warehouse.root]
@@ -66,15 +78,24 @@ def live(spark, data_root, tmp_path_factory):
     """A warehouse after its first night."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("live")))
     places = ["--source", f"{data_root}/sf0.001", "--target", warehouse.root]
-    assert main(["adopt", *places]) == main(["night", *places, "--run-date", str(DAY)]) == 0
+    night = ["--run-date", str(DAY), "--logs", str(tmp_path_factory.mktemp("quiet_logs"))]
+    assert main(["adopt", *places]) == main(["night", *places, *night]) == 0
     return warehouse
 
 
+def test_a_night_with_unequal_counts_and_quiet_logs_raises_the_alarm(live):
+    digest, alerts = live.table("warning_digest").read().collect(), live.table("alerts").read().collect()
+    assert {row.subject for row in digest + alerts} == {f"WARNING messages in logs found {DAY}"}
+    assert any(row.body_line.startswith("counts of submittals disagree, warehouse is ahead") for row in digest)
+    assert ("submittals", "warehouse") in {(row.origin, row.larger_side) for row in alerts}
+
+
 @pytest.mark.parametrize(
     ("commands", "written"),
     [
         ("resync --entity users --source S --run-date 2025-10-29", "users"),
-        ("catch-up --entity users --source S", "users"),
+        ("catch-up --entity users --source S; settle --entity users", "users"),
+        ("stream --feed users --source S --full-extract D", "users"),
         ("replay --entity users --source S --first-day 2025-10-29", "users"),
         ("repair --entity users --source S --ids a b --first-day 2024-01-01 --last-day D --run-date D", "users"),
         ("upsert-contacts --source S --run-date D", "contacts"),
@@ -105,6 +126,6 @@ def test_commands_on_a_trial_copy_leave_the_live_warehouse_alone(live, warehouse
 
 def test_a_query_can_read_the_live_history(spark, live, data_root, tmp_path):
     places = ["--source", f"{data_root}/sf0.001", "--target", live.root, "--output", str(tmp_path / "out")]
-    assert main(["query", "--name", "classify_job_changes", *places]) == 0
+    assert main(["query", "--name", "classify_job_changes", "--run-date", str(DAY), *places]) == 0
     verdicts = {row.change_type for row in spark.read.parquet(str(tmp_path / "out")).collect()}
     assert verdicts - {"rejected"} == {"unchanged"}

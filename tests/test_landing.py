@@ -5,7 +5,7 @@ import json
 import pytest
 
 from hireledger.entities import BILLING_TERMS, COMPANIES
-from hireledger.errors import ColumnMismatch
+from hireledger.errors import ColumnMismatch, TableMissing
 from hireledger.plans.loads.ingest import ingest_extract
 from hireledger.plans.logs.digest import WARNING_DIGEST, write_warning_digest
 from hireledger.sources.landing import Landing, read_envelopes, read_extract
@@ -90,3 +90,27 @@ def test_the_digest_of_a_log_folder(warehouse, tmp_path):
     assert [row.file_path for row in digest(DAY, recursive=True)] == ["jobs.log", "jobs.log", "trial/jobs.log"]
     all_clear = "No warning messages found in logs for today."
     assert digest(day(1)) == [(None, None, "Normal performance for scripts 2025-10-29", 0, all_clear)]
+
+
+def test_logs_are_read_whatever_their_names(warehouse, tmp_path):
+    names = ["_a.log", ".a.log", "a:b.log", "a[1]*.log", "a=b %41.log", "_old/a:b.log"]
+    for name in names:
+        write(tmp_path / "logs" / name, f"first\nWARNING {DAY} in {name}")
+    write(tmp_path / "logs/file_path=_c%3A.log/first_line=41/piece", f"first\nWARNING {DAY} in _c:.log")
+    write_warning_digest(str(tmp_path / "logs"), warehouse, DAY, recursive=True)
+    places = [*((name, 2) for name in names), ("_c:.log", 42)]
+    digest = warehouse.table(WARNING_DIGEST).read().select("file_path", "line_no", "body_line")
+    assert_same_rows(digest, [(name, line_no, f"{name}: WARNING {DAY} in {name}") for name, line_no in places])
+
+
+def test_a_missing_log_folder_is_no_all_clear(warehouse, tmp_path):
+    with pytest.raises(TableMissing):
+        write_warning_digest(str(tmp_path / "nowhere"), warehouse, DAY)
+
+
+def test_unreadable_lines_outlast_later_ingests(warehouse, tmp_path):
+    write(tmp_path / "first/1.json", "{broken")
+    write(tmp_path / "clean/1.json", '{"id": "c1"}')
+    for name in ("first", "first", "clean"):
+        ingest_extract(COMPANIES, str(tmp_path / name), warehouse)
+    assert_same_rows(warehouse.table("companies_unreadable_lines").read().select("line"), [("{broken",)])

@@ -93,7 +93,8 @@ def test_later_loads_keep_closed_files_and_equal_a_catch_up(jobs, folder, wareho
     closed = warehouse.table("jobs").parts["closed"]
     assert warehouse.history(JOBS).read_active().where(F.col("end_date") != OPEN).isEmpty()
     history.load_jobs(*jobs, day(1))
-    assert warehouse.table("jobs").parts["closed"][:-1] == closed
+    assert warehouse.table("jobs").parts["closed"] == closed
+    assert warehouse.table("jobs").parts.keys() == {"open", "closed", f"closed-on-{DAY}", f"closed-on-{day(1)}"}
     numbered = warehouse.history(JOBS).read("status").where("job_id = 'changed'").orderBy("row_no")
     assert [row.status for row in numbered.collect()] == ["Pending", "Open", "Closed", "Open"]
 

@@ -52,7 +52,8 @@ def test_merge_rule(spark, rule):
 
 def test_versioning_everything_does_not_compare(spark):
     history = history_of(spark, [("a", 1, 0, EARLIER, OPEN)])
-    merged = merge.scd2_version_all(history, frame(spark, [("a", 1, 0), ("b", 1, 0)], BATCH), "id", DAY).collect()
+    batch = frame(spark, [("a", 1, 0), ("b", 1, 0)], BATCH)
+    merged = merge.scd2_merge(history, batch, "id", DAY, compare=False).collect()
     assert sorted((row.id, row.end_date) for row in merged) == [("a", day(-1)), ("a", OPEN), ("b", OPEN)]
     new_numbers = {row.row_no for row in merged if row.effective_date == DAY}
     assert len(new_numbers) == 2 and min(new_numbers) > 1

@@ -17,7 +17,7 @@ def test_a_failed_load_holds_back_only_the_audit_and_a_restart_finishes_the_nigh
     source, unbroken = trial(spark, f"{data_root}/sf0.001", *VERSIONED)
     with caplog.at_level(logging.WARNING, "hireledger"):
         require_done(run_night(source, unbroken, DAY))
-    assert "submittal counts disagree, warehouse is ahead by" in caplog.text
+    assert "counts of submittals disagree, warehouse is ahead by" in caplog.text
 
     _, broken = trial(spark, f"{data_root}/sf0.001", *VERSIONED)
     with stop_before_publishing("placements", OSError):
@@ -26,6 +26,7 @@ def test_a_failed_load_holds_back_only_the_audit_and_a_restart_finishes_the_nigh
         "placements": "failed: stopped before publishing placements",
         "count_audit": "waiting: placements",
     }
+    assert not broken.table("warning_digest").read().where("body_line LIKE 'placements failed%'").isEmpty()
     with pytest.raises(WarehouseError, match="placements"):
         require_done(outcomes)
 

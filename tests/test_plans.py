@@ -1,19 +1,25 @@
 """Properties of the physical plans that results on small data cannot show."""
 
 import re
+from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 
-from hireledger.entities import JOBS, USERS
+from hireledger.entities import CONTACTS, JOBS, SUBMITTALS, USERS
 from hireledger.operators.extracts import daily_batch
 from hireledger.operators.versions import as_of
 from hireledger.plans.audits import queries as audits
 from hireledger.plans.loads import queries as loads
-from hireledger.plans.loads.history import first_load
+from hireledger.plans.loads.history import first_load, load_jobs
+from hireledger.plans.loads.snapshots import upsert_contacts
 from hireledger.plans.logs import queries as logs
 from hireledger.plans.reports import queries as reports
 from hireledger.sources.landing import Landing
-from tests.builders import DAY
+from hireledger.sources.tables import Table
+from hireledger.streaming.counts import stream_inventory
+from hireledger.streaming.loads import stream_submittals, stream_upserts
+from tests.builders import DAY, day, page, record, saved
 
 
 @pytest.fixture
@@ -36,10 +42,64 @@ def test_the_daily_window_reaches_the_scan(source, plan_of):
     assert "GreaterThanOrEqual(lastmodifieddate," in pushed
 
 
-def test_validity_dates_of_stored_history_reach_the_scan(source, warehouse, plan_of):
+def test_filters_on_stored_history_reach_the_scan(source, warehouse, plan_of):
     first_load(USERS, Landing(warehouse.spark, source.folder), warehouse, DAY)
-    (pushed,) = re.findall(r"PushedFilters: .*", plan_of(as_of(warehouse.history(USERS).read(), USERS.key, DAY)))
-    assert "GreaterThanOrEqual(end_date,2025-10-28)" in pushed
+    users = warehouse.history(USERS).read().where("title = 'x'")
+    (pushed,) = re.findall(r"PushedFilters: .*", plan_of(as_of(users, USERS.key, DAY)))
+    assert "GreaterThanOrEqual(end_date,2025-10-28)" in pushed and "EqualTo(title,x)" in pushed
+
+
+@pytest.fixture
+def written_plans(plan_of):
+    """The plan of everything that is written to a table from here on, but for the side outputs of a merge."""
+    plans, stage = [], Table.stage
+
+    def record_and_stage(table, rows, *layout):
+        if table.path.endswith(("/jobs", "/contacts", "/submittals", "_state")):
+            plans.append(plan_of(rows))
+        return stage(table, rows, *layout)
+
+    with patch.object(Table, "stage", record_and_stage):
+        yield plans
+
+
+@pytest.mark.parametrize(
+    ("entity", "night"),
+    [
+        (JOBS, load_jobs),
+        (CONTACTS, upsert_contacts),
+        (CONTACTS, lambda source, target, _: stream_upserts(source.stream(CONTACTS), CONTACTS, target)),
+        (JOBS, lambda source, target, _: stream_inventory(source.stream(JOBS), target)),
+    ],
+    ids=["load", "upsert", "streamed_upsert", "inventory"],
+)
+def test_a_later_night_shuffles_only_its_keys_to_the_stored_rows(
+    strained, folder, warehouse, written_plans, entity, night
+):
+    folder.dump(JOBS)
+    warehouse.adopt_dumps(folder.source, JOBS)
+    for offset in range(3):
+        written_plans.clear()
+        folder.land(entity, saved(entity, "busy", on=offset), saved(entity, f"new{offset}", on=offset))
+        night(replace(folder.source, spark=strained), replace(warehouse, spark=strained), day(offset))
+    (over_stored_rows,) = [plan for plan in written_plans if "Bucketed: true" in plan]
+    assert set(re.findall(r"Exchange\nInput \[(\d+)\]", over_stored_rows)) == {"1"}
+    assert "Sort" not in over_stored_rows
+
+
+@pytest.mark.parametrize("query", [loads.classify_job_changes, audits.job_column_diff])
+def test_dry_runs_cut_history_to_their_keys_before_they_aggregate(spark, source, capsys, query):
+    query(spark, source.folder).explain()
+    above_history = capsys.readouterr().out.rpartition("LeftSemi")[0].splitlines()
+    nearest = [line for line in above_history if re.search("Join|Aggregate|Exchange", line)][-2:]
+    assert "Aggregate" in nearest[0] and "BroadcastHashJoin" in nearest[1]
+
+
+def test_a_batch_of_submittals_reads_only_its_own_months(folder, warehouse, written_plans):
+    for months in ([1, 2, 3], [2]):
+        folder.land(SUBMITTALS, page([record(SUBMITTALS, "a", created_date=f"2024-{month}-15") for month in months]))
+        stream_submittals(folder.source.stream(SUBMITTALS), warehouse)
+    assert re.findall(r"part=([\d-]+)(.)", written_plans[-1]) == [("2024-02-01", "]")]
 
 
 @pytest.mark.parametrize(
