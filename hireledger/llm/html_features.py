@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 from hireledger.llm.html_blocks import BOILERPLATE, CONTENT, HEADINGS, UNMARKED, Page
 
@@ -34,6 +35,12 @@ _NOTICE = re.compile(
     r"|subscribe|terms of (?:service|use)",
     re.IGNORECASE,
 )
+# Headings over the parts of a page that follow or flank the article.
+_SECTION_TITLE = re.compile(
+    r"\W*\d*\W*(?:(?:reader|user|all|latest)\S* )?(?:comments?|commentaires|comentarios|kommentare|replies|responses"
+    r"|leave an? \w+|related(?: \w+)?|most (?:read|popular)|you m\w+ also like)\W*\d*\W*",
+    re.IGNORECASE,
+)
 _LONGEST_NOTICE = 250
 _LONGEST_BYLINE = 60
 _LONGEST_HEADLINE = 300
@@ -51,15 +58,18 @@ class Layout:
         self._linked = self._totals([block.linked for block in page.blocks])
         self._headline = self._find_headline()
         self._holds_headline = self._totals([index == self._headline for index in range(len(page.blocks))])
+        # A block's container is the innermost element that holds another block too.
+        self._containers = self._inherit(0, lambda index, outer: index if self._block_counts[index] > 1 else outer)
         self._regions = self._find_regions()
         self._styles = self._find_styles()
         self._in_card = self._find_cards()
-        # A block's container is the innermost element that holds another block too.
-        self._containers = self._inherit(0, lambda index, outer: index if self._block_counts[index] > 1 else outer)
+        self._prose = self._find_prose()
         main = self._find_main_element()
         self._in_main = self._inherit(main == 0, lambda index, outer: outer or self._continues(index, main))
+        if self._headline is None:
+            self._headline = self._heading_over(main)
         by_style = Counter({self._styles[main]: 0})
-        for block, prose in zip(self._blocks, self._prose()):
+        for block, prose in zip(self._blocks, self._prose):
             by_style[self._styles[block.element]] += prose * self._in_main[block.element]
         self._flow_styles = {self._styles[main], by_style.most_common(1)[0][0]}
 
@@ -103,9 +113,17 @@ class Layout:
     def _find_regions(self) -> list[int]:
         """What the markup says of each element. All inside boilerplate is boilerplate, such as a comment's article."""
         unlinked = [length - linked for length, linked in zip(self._lengths, self._linked)]
+        titled = {
+            self._containers[block.element]
+            for before, block in pairwise(self._blocks)
+            if before.element < self._containers[block.element]
+            and len(block.text) < _LONGEST_BYLINE
+            and self._elements[self._containers[block.element]].tag in ("div", "section")
+            and _SECTION_TITLE.fullmatch(block.text)
+        }
 
         def region(index: int, outer: int) -> int:
-            mark = self._elements[index].mark
+            mark = BOILERPLATE if index in titled else self._elements[index].mark
             if mark == BOILERPLATE and self._holds_headline[index]:
                 wraps_page = 2 * (unlinked[index] - len(self._blocks[self._headline].text)) > unlinked[0]
                 # The header of the article itself, or a form or layout class around the whole page.
@@ -123,7 +141,9 @@ class Layout:
             element = self._elements[index]
             if element.tag in _TEXT_STRUCTURE or element.tag in _TABLE_PARTS:
                 return outer
-            return numbers.setdefault((outer, element.tag, element.classes), len(numbers) + 1)
+            # Nothing says that two nameless divisions of several blocks belong together.
+            nameless = element.tag == "div" and not element.classes and self._block_counts[index] > 1
+            return numbers.setdefault((outer, element.tag, index if nameless else element.classes), len(numbers) + 1)
 
         return self._inherit(0, style)
 
@@ -138,7 +158,7 @@ class Layout:
             ]
         )
         kinds = {
-            index: (element.parent, self._styles[index])
+            index: (element.parent, element.tag, element.classes)
             for index, element in enumerate(self._elements)
             if bylines[index]
             and 1 < self._block_counts[index] <= _MOST_BLOCKS_IN_CARD
@@ -148,20 +168,30 @@ class Layout:
         siblings = Counter(kinds.values())
         return self._inherit(False, lambda index, outer: outer or siblings[kinds.get(index)] > 1)
 
-    def _prose(self) -> Iterator[float]:
-        """How much each block looks like the text of an article."""
-        for block in self._blocks:
+    def _find_prose(self) -> list[float]:
+        """How much each block looks like the text of an article: unlinked, unmarked, and soon after the headline."""
+        # The depth at which the path to an element leaves the path to the headline's container.
+        forks = self._inherit(
+            0, lambda index, outer: outer + (self._holds_headline[index] and self._containers[index] == index)
+        )
+        deepest, amounts = max(forks), []
+        for index, block in enumerate(self._blocks):
             trust = 0 if self._regions[block.element] == BOILERPLATE else 0.2 if self._in_card[block.element] else 1
-            yield trust * (len(block.text) - block.linked)
+            steps_away = min(deepest - forks[block.element], 2) + (index < (self._headline or 0))
+            amounts.append(trust * 0.4**steps_away * (len(block.text) - block.linked))
+        return amounts
 
     def _find_main_element(self) -> int:
         """The element with the most prose close below it, favouring marked content and the headline's ancestors."""
         scores = [0.0] * len(self._elements)
-        for block, prose in zip(self._blocks, self._prose()):
-            scores[self._containers[block.element]] += prose
+        for block, prose in zip(self._blocks, self._prose):
+            is_paragraph = self._block_counts[block.element] == 1 and self._elements[block.element].mark != CONTENT
+            scores[self._elements[block.element].parent if is_paragraph else block.element] += prose
+        headed = self._headline is not None and self._containers[self._blocks[self._headline].element]
         for index in range(len(scores) - 1, 0, -1):
             element = self._elements[index]
-            scores[element.parent] += scores[index] * (1 if element.tag in _TEXT_STRUCTURE else 0.45)
+            same_text = element.tag in _TEXT_STRUCTURE or 0 < element.parent == headed
+            scores[element.parent] += scores[index] * (1 if same_text else 0.45)
 
         def merit(index: int) -> float:
             marked = self._elements[index].mark == CONTENT
@@ -169,6 +199,14 @@ class Layout:
 
         return max(range(len(scores)), key=merit)
 
+    def _heading_over(self, main: int) -> int | None:
+        """A heading that stands just before the main element, as its sibling."""
+        for index, (block, following) in enumerate(pairwise(self._blocks)):
+            element = self._elements[block.element]
+            if block.element < main <= following.element and element.parent == self._elements[main].parent:
+                return index if element.tag in HEADINGS else None
+        return None
+
     def _continues(self, index: int, main: int) -> bool:
         """Whether an element is the main one, or a sibling of its class in which the article goes on."""
         element, chief = self._elements[index], self._elements[main]

@@ -8,6 +8,7 @@ import pytest
 from hireledger.llm.html_features import PRIOR_WEIGHTS
 from hireledger.llm.main_text import extract_main_text, fit_block_classifier, main_text, source_side
 from tests.llm.corpus import by_id, documents, prose
+from tests.llm.pages import MARKUPS, PageMaker
 
 PRIOR = list(PRIOR_WEIGHTS.values())
 TITLE = "Tides of the northern coast"
@@ -48,6 +49,12 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(page, PRIOR, 2.0) == ARTICLE
 
 
+@pytest.mark.parametrize(("markup", "least_share"), list(zip(MARKUPS, (1, 1, 0.95, 0.95))))
+def test_share_of_generated_pages_that_come_out_exactly(markup, least_share):
+    pages = [PageMaker(markup, seed).make() for seed in range(300)]
+    assert sum(main_text(page, PRIOR, 2.0) == article for page, article in pages) >= least_share * len(pages)
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
