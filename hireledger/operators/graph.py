@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.operators.relational import union_batches
-from hireledger.operators.skew import salted_join
+from hireledger.operators.skew import lookup_join, salted_join
 from hireledger.session import discard, materialize, observe
 
 
@@ -32,7 +32,7 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     )
     while True:
         onward = state.selectExpr("node AS ahead", "struct(top, depth, ahead, done) AS onward")
-        moved = salted_join(state.where("NOT done"), onward, "ahead", "left", spread_by="node").selectExpr(
+        moved = lookup_join(state.where("NOT done"), onward, "ahead", "left").selectExpr(
             "node",
             "coalesce(onward.top, top) AS top",
             "depth + coalesce(onward.depth + 1, 0) AS depth",
@@ -71,11 +71,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         below = _least_neighbours(pairs).withColumnRenamed("high", "low")
         large = materialize(
-            salted_join(pairs, below, "low", "left", spread_by="high").selectExpr(
+            lookup_join(pairs, below, "low", "left").selectExpr(
                 "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
             )
         )
-        small = salted_join(large, _least_neighbours(large), "high", "inner", spread_by="low").selectExpr(
+        small = lookup_join(large, _least_neighbours(large), "high").selectExpr(
             "IF(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
         )
         merged, seen = observe(
@@ -114,7 +114,7 @@ def subtree_sums(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
         handed = state.groupBy(F.col("ahead").alias("node")).agg(sums.alias("handed"))
         onward = state.selectExpr("node AS ahead", "struct(ahead, least) AS onward")
         stepped = (
-            salted_join(state, onward, "ahead", "left", spread_by="node")
+            lookup_join(state, onward, "ahead", "left")
             .join(handed, "node", "left")
             .selectExpr(
                 "node",

@@ -15,7 +15,7 @@ from hireledger.errors import ColumnMismatch
 from hireledger.functions.values import row_of
 from hireledger.operators.conform import REJECT_REASON
 from hireledger.operators.relational import latest_rows, union_batches
-from hireledger.operators.skew import salted_join
+from hireledger.operators.skew import lookup_join
 from hireledger.operators.versions import OPEN_END, VALIDITY, is_open, open_versions
 
 VERDICT = ("change_type", "open_versions", REJECT_REASON)
@@ -150,7 +150,7 @@ def close_versions(history: DataFrame, successors: DataFrame, key: str, keep_rep
     """
     starts = successors.groupBy(key).agg(F.expr("min(effective_date) AS _next_start"))
     ended = (
-        salted_join(open_versions(history), starts, key, "left", spread_by="row_no")
+        lookup_join(open_versions(history), starts, key, "left")
         .where(f"{keep_replaced} OR (effective_date = _next_start) IS NOT TRUE")
         .withColumn("end_date", F.expr("coalesce(date_sub(_next_start, 1), end_date)"))
         .drop("_next_start")
@@ -180,7 +180,7 @@ def rewind(versions: DataFrame, batch: DataFrame, key: str, settled_row_no: int)
     starts = batch.groupBy(key).agg(F.expr("min(effective_date) AS _since"))
     undone = F.expr(f"(row_no > {settled_row_no} AND effective_date >= _since) IS TRUE")
     end_date = F.expr(f"IF(end_date >= date_sub(_since, 1), DATE '{OPEN_END}', end_date)")
-    marked = salted_join(versions, starts, key, "left", spread_by="row_no")
+    marked = lookup_join(versions, starts, key, "left")
     return marked.withColumns({"undone": undone, "end_date": end_date}).drop("_since")
 
 

@@ -85,6 +85,18 @@ def salted_join(
     return joined.drop(*renamed.values(), "_left_share", "_right_share")
 
 
+def lookup_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """An inner or left join to a side with one row per key, whose crowded partitions adaptive execution splits.
+
+    It needs no pass to find the crowded keys, which suits joins that run again and again. Joining on the key's hash
+    as well gives even an aggregate a shuffle of its own, and keeps later steps from relying on the join's
+    partitioning. Either would stop Spark from splitting it.
+    """
+    matches = F.expr(f"`{on}` = _looked_up AND xxhash64(`{on}`) = xxhash64(_looked_up)")
+    keyed = right.withColumn("_looked_up", F.col(on).cast(left.schema[on].dataType)).drop(on)
+    return left.join(keyed, matches, how).drop("_looked_up")
+
+
 def _with_block(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Cut each key's rows into consecutive blocks of bounded size, by ranges of the last order column."""
     block = F.expr(f"`{order[-1]}` div {group_rows(df.sparkSession)}")

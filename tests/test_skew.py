@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hireledger.operators.skew import salted_join, with_previous, with_running_max
+from hireledger.operators.skew import lookup_join, salted_join, with_previous, with_running_max
 from hireledger.session import GROUP_ROWS
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -52,6 +52,18 @@ def test_no_task_gets_a_key_that_holds_a_third_of_the_rows(spark, hot_key):
     assert max(task.rows for task in sizes) < 60_000 / 8
 
 
+def test_adaptive_execution_splits_a_lookup_in_an_aggregate(strained, capsys):
+    session = strained.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for setting in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "10k")
+    rows = session.range(60_000, numPartitions=8).selectExpr("id AS child", "IF(id % 3 > 0, 7, id) AS id")
+    joined = lookup_join(rows, rows.groupBy("id").count(), "id").groupBy("id").agg(F.max("count"), F.max("child"))
+    assert max(row[1] for row in joined.collect()) == 40_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_scans_in_blocks_equal_windows_over_whole_keys(strained):
     dice = random.Random(5)
     numbers = dice.sample(range(-200, 200), 360)
