@@ -6,7 +6,8 @@ few, their *prefixes*. That holds for every order, so a pair is verified only if
 and decides which documents meet in a task. The others are shuffles of it.
 
 Pairs never leave the task that verifies them. It returns a count of links for each document, and only as many links
-as it takes to keep them connected.
+as it takes to keep them connected. Unless those counts are wanted, documents already known to be connected are not
+compared at all, so a huge group of near copies costs about as much as its members, not their pairs.
 """
 
 from dataclasses import dataclass
@@ -22,11 +23,13 @@ from hireledger.llm.batches import list_lengths, scramble, starts_of
 from hireledger.llm.expressions import text_of, unused_name
 from hireledger.llm.shingle_profiles import shingle_profiles
 from hireledger.operators.graph import connected_components
-from hireledger.operators.skew import salted_join
+from hireledger.operators.skew import lookup_join
 from hireledger.session import materialize
 
-# A document with more bundles than this counts as several towards the size of a tile.
-_BUNDLES_PER_ROW = 512
+# A document with very many bundles counts as several towards the size of a tile.
+_LOAD = "ceil(size(bundles) / 512)"
+_NODE = ("twin", "node", "copies", "size", "bundles")
+_SHARED_SHINGLES = "size - get(bundles, 0).offset"
 _COLUMNS_PER_PRODUCT = 2048
 
 
@@ -107,34 +110,48 @@ def _least_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.nd
     return roots
 
 
-def _tiles(nodes: DataFrame, threshold: Fraction, tile_rows: int) -> DataFrame:
-    """Send each node to the block of every bundle in its rarest-first prefix, and cut large blocks into tiles.
+def _members(nodes: DataFrame, threshold: Fraction, tile_rows: int) -> DataFrame:
+    """Send each node to the ``block`` of every bundle in its rarest-first prefix, and there to one of its ``parts``.
 
     A bundle's block is its anchor. Most bundles of a group of near copies have the same anchor, so a member travels
-    two or three times rather than once per shingle. A block of k parts has a tile for each two of them.
+    two or three times rather than once per shingle.
     """
-    size = F.col("size")
+    size, shared = F.col("size"), F.expr(_SHARED_SHINGLES)
     prefix = F.filter("bundles", lambda bundle: _reaches(size - bundle.offset, size, threshold))
-    members = nodes.select("twin", "node", "copies", "size", "bundles").withColumn(
-        "block", F.explode(F.array_distinct(prefix.anchor))
-    )
-    load = F.sum(F.ceil(F.size("bundles") / _BUNDLES_PER_ROW))
+    members = nodes.withColumn("block", F.explode(F.array_distinct(prefix.anchor)))
     blocks = (
         members.groupBy("block")
-        .agg(F.count("*").alias("rows"), F.ceil(load / tile_rows).alias("parts"))
+        .agg(F.count("*").alias("rows"), F.expr(f"sum({_LOAD}) AS load"), F.min("size").alias("smallest"))
         .where("rows > 1")
-        .selectExpr("block", "least(rows, parts) AS parts")
+        .selectExpr("block", "smallest", f"least(rows, ceil(load / {tile_rows})) AS parts")
     )
     return (
-        salted_join(members, blocks, "block", "inner", spread_by="node")
-        .selectExpr("*", "pmod(xxhash64(twin), parts) AS part", "explode(sequence(0, parts - 1)) AS other")
-        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .drop("parts", "other")
+        lookup_join(members, blocks, "block")
+        .where(_reaches(shared, size + F.col("smallest") - shared, threshold))
+        .withColumn("part", F.expr("pmod(xxhash64(twin), parts)"))
     )
 
 
-def _link(tiles: DataFrame, threshold: Fraction, orders: int) -> DataFrame:
-    """Per tile and linked node: how many documents it ``links`` to, and the least node (``root``) it reaches."""
+def _outsiders_first(members: DataFrame, roots: DataFrame, tile_rows: int) -> DataFrame:
+    """Deal blocks into parts anew, so that only those outside a block's largest known group are ``active``."""
+    placed = members.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node")).drop("root")
+    blocks = (
+        placed.groupBy("block", "node")
+        .agg(F.expr(f"sum({_LOAD}) AS load"))
+        .groupBy("block")
+        .agg(F.expr("max(struct(load, node)) AS most"), F.expr("sum(load) - max(load) AS rest"))
+        .where("rest > 0")
+        .selectExpr("block", "most", f"ceil(rest / {tile_rows}) AS active", f"ceil(most.load / {tile_rows}) AS idle")
+    )
+    part = F.expr("IF(node = most.node, active + pmod(xxhash64(twin), idle), pmod(xxhash64(twin), active))")
+    return lookup_join(placed, blocks, "block").withColumns({"part": part, "parts": F.expr("active + idle")})
+
+
+def _link(members: DataFrame, threshold: Fraction, orders: int) -> DataFrame:
+    """Compare the first ``active`` parts of each block with all its parts, one *tile* of two parts at a time.
+
+    Gives, per tile and linked node, how many documents it ``links`` to and the least node (``root``) that it reaches.
+    """
 
     def link_tile(key: tuple[pa.Scalar, ...], profiles: pa.Table) -> pa.Table:
         block, low, high = (value.as_py() for value in key)
@@ -151,8 +168,30 @@ def _link(tiles: DataFrame, threshold: Fraction, orders: int) -> DataFrame:
         found = pa.table({"twin": profiles["twin"], "node": profiles["node"], "root": roots, "links": links})
         return found.take(np.flatnonzero(links))
 
+    tiles = members.selectExpr("*", "explode(sequence(0, IF(part < active, parts, active) - 1)) AS other").selectExpr(
+        "block", "least(part, other) AS low", "greatest(part, other) AS high", "part", *_NODE
+    )
     by_tile = tiles.groupBy("block", "low", "high")
-    return by_tile.applyInArrow(link_tile, "twin string, node long, root long, links long")
+    return materialize(by_tile.applyInArrow(link_tile, "twin string, node long, root long, links long"))
+
+
+def _connect(
+    nodes: DataFrame, threshold: Fraction, orders: int, tile_rows: int, count_links: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The ``links`` found for each twin, and the ``root`` of each node that is not the least of its group.
+
+    Unless all links are to be counted, a block is first compared with its first part only. That is all there is of a
+    small block, and connects most of a large one. The members that it leaves outside are then compared with all.
+    """
+    members = _members(nodes, threshold, tile_rows)
+    linked = _link(members.withColumn("active", F.col("parts") if count_links else F.lit(1)), threshold, orders)
+    roots = connected_components(linked.select("node", "root"))
+    if count_links:
+        return linked, roots
+    more = _link(_outsiders_first(members.where("part > 0"), roots, tile_rows), threshold, orders)
+    if not more.where("node != root").isEmpty():
+        roots = connected_components(roots.unionByName(more.select("node", "root")))
+    return linked.unionByName(more), roots
 
 
 def similar_groups(
@@ -160,6 +199,7 @@ def similar_groups(
     threshold: float = 0.75,
     width: int = 5,
     *,
+    count_links: bool = False,
     orders: int = 3,
     tile_rows: int = 256,
     id_column: str = "doc_id",
@@ -167,9 +207,10 @@ def similar_groups(
 ) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
-    Gives one row per document: its integer id, ``n_shingles``, ``component_id`` (the smallest id that it reaches by
-    links, its own included) and ``n_links``. Words are split at ASCII white space, with A to Z lower-cased. Shingles
-    are compared by 64-bit hashes. ``orders`` and ``tile_rows`` change the cost only, never the result.
+    Gives one row per document: its integer id, ``n_shingles`` and ``component_id``, the smallest id that it reaches by
+    links, its own included. ``count_links`` adds ``n_links``, at the price of verifying every pair in a group. Words
+    are split at ASCII white space, with A to Z lower-cased. Shingles are compared by 64-bit hashes. ``orders`` and
+    ``tile_rows`` change the cost only, never the result.
 
     A text of fewer than ``width`` words is one shingle. A null or blank text has none and links to nothing. A long
     text is used whole. A similarity of exactly ``threshold`` links. Repeated rows each get a row and count as copies.
@@ -179,10 +220,10 @@ def similar_groups(
     if not 0 < limit <= 1 or min(width, orders, tile_rows) < 1:
         raise ValueError("threshold must be in (0, 1], and width, orders and tile_rows must be positive")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), text_of(text_column).alias("text"))
-    size, shared = F.col("size"), F.expr("size - get(bundles, 0).offset")
+    size, shared = F.col("size"), F.expr(_SHARED_SHINGLES)
 
     # A document whose prefix holds only shingles of its own is done. Of the others, *twins* have the same size and
-    # bundles, as exact copies and filled-in templates do. They have the same partners, so one stands for all.
+    # bundles, as exact copies and filled-in templates do. They have the same partners, so one node stands for all.
     hopeful = _reaches(shared, size, limit)
     profiles = materialize(
         shingle_profiles(texts.where("id IS NOT NULL"), width).select(
@@ -196,26 +237,24 @@ def similar_groups(
     nodes = materialize(
         twins.groupBy("twin", "size", "bundles").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     )
-    linked = materialize(_link(_tiles(nodes, limit, tile_rows), limit, orders))
+    linked, roots = _connect(nodes, limit, orders, tile_rows, count_links)
 
     among_twins = F.when(_reaches(shared, 2 * size - shared, limit), F.col("copies") - 1).otherwise(0)
-    outcomes = materialize(
+    outcomes = (
         nodes.select("twin", "node", among_twins.alias("links"))
-        .unionByName(linked.drop("root"))
-        .groupBy("twin", "node")
-        .agg(F.sum("links").alias("links"))
+        .unionByName(linked.select("twin", "links"), allowMissingColumns=True)
+        .groupBy("twin")
+        .agg(F.min("node").alias("node"), F.sum("links").alias("links"))
         .where("links > 0")
-        .join(connected_components(linked.select("node", "root")), "node", "left")
-        .selectExpr("twin", "coalesce(root, node) AS root", "links")
+        .join(roots, "node", "left")
     )
-    # Both sides are stored tables, so adaptive execution splits the partition of a large set of twins.
-    return (
-        twins.drop("bundles")
-        .join(outcomes, "twin", "left")
+    groups = (
+        lookup_join(twins.drop("bundles"), outcomes, "twin", "left")
         .unionByName(profiles.where("twin IS NULL").drop("bundles"), allowMissingColumns=True)
-        .selectExpr("id", "size", "coalesce(root, id)", "coalesce(links, 0)")
+        .selectExpr("id", "size", "coalesce(root, node, id)", "coalesce(links, 0)")
         .toDF(id_column, "n_shingles", "component_id", "n_links")
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(

@@ -19,7 +19,5 @@ links AS (
     WHERE 100 * shared >= 75 * (x.n + y.n - shared)
 ),
 reached AS (SELECT doc_id, doc_id AS other FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
-SELECT doc_id, n AS n_shingles,
-    (SELECT min(other) FROM reached r WHERE r.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+SELECT doc_id, n AS n_shingles, (SELECT min(other) FROM reached r WHERE r.doc_id = sizes.doc_id) AS component_id
 FROM sizes

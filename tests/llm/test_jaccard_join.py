@@ -53,13 +53,20 @@ def tangled_corpus(seed):
 def test_groups_and_link_counts_are_exact(strained, threshold, width, options):
     rows = tangled_corpus(width)
     docs = documents(strained, [*rows, (None, "one")], ["id", "size", "twin", "component_id"])
-    assert_same_rows(similar_groups(docs, float(threshold), width, **options), by_brute_force(rows, threshold, width))
+    groups = similar_groups(docs, float(threshold), width, count_links=True, **options)
+    assert_same_rows(groups, by_brute_force(rows, threshold, width))
+
+
+def test_groups_stay_exact_when_connected_documents_are_not_compared(spark):
+    rows = tangled_corpus(9)
+    expected = [row[:3] for row in by_brute_force(rows, Fraction(3, 4), 5)]
+    assert_same_rows(similar_groups(documents(spark, rows), tile_rows=2), expected)
 
 
 def test_long_texts_are_compared_to_their_ends(spark):
     start = words(150_000, 1)
     rows = list(enumerate(" ".join(start + rest) for rest in ([], words(10, 2), words(60_000, 3))))
-    assert_same_rows(similar_groups(documents(spark, rows)), by_brute_force(rows, Fraction(3, 4), 5))
+    assert_same_rows(similar_groups(documents(spark, rows), count_links=True), by_brute_force(rows, Fraction(3, 4), 5))
 
 
 def test_further_orders_spare_verifications_and_lose_no_pair():
@@ -83,7 +90,7 @@ def test_one_document_of_each_group_stays(spark):
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_nothing_to_link(spark, texts):
-    assert_same_rows(similar_groups(documents(spark, texts)), [(at, 0, at, 0) for at in range(len(texts))])
+    assert_same_rows(similar_groups(documents(spark, texts)), [(at, 0, at) for at in range(len(texts))])
 
 
 def test_a_threshold_of_zero_is_refused(spark):
