@@ -32,13 +32,12 @@ def test_load_and_restore(spark, data_root, warehouse, tmp_path, capsys):
     assert main(["load", "--table", "users", *source, *target, "--run-date", str(DAY)]) == 0
     assert warehouse.history(USERS).loaded_through == DAY
     assert main(["first-load", "--entity", "users", *source, *target, "--run-date", str(DAY)]) == 1
+    written = list(Path(warehouse.root, "users").rglob("*.parquet"))
     assert main(["restore", "--entity", "users", *target, *backup]) == 0
     assert_same_rows(warehouse.table("users").read(), before)
     assert warehouse.history(USERS).loaded_through is None
     assert main(["unused-folders", *target]) == 0
-    unused = capsys.readouterr().out.split()
-    written = Path(warehouse.root, "users").rglob("*.parquet")
-    assert {str(file.parent) for file in written} == set(unused)
+    assert set(capsys.readouterr().out.split()) == {str(file.parent) for file in written}
 
 
 def test_a_query_can_be_written_out(spark, data_root, tmp_path):
