@@ -122,13 +122,14 @@ class Mixer:
     def with_copies(self, docs: DataFrame, plan: DataFrame, budget: float, output: str = "mix") -> DataFrame:
         """Add a struct of ``size``, ``source_size``, ``target`` and the ``copies`` that one budget's mix takes.
 
-        The size counts the words of the whole text; a null or empty text has none. Repeated rows are taken or left
-        together. A source that the plan lacks gets no copies. An input column called ``output`` is replaced.
+        The size counts the words of the whole text; a null or empty text has none, and comes along in whole epochs
+        only. Repeated rows are taken or left together. A source that the plan lacks gets no copies. An input column
+        called ``output`` is replaced.
         """
         rules = plan.where(F.col("budget") == float(budget)).withColumn("key", _source_key(F.col("source")))
         # As one struct, the document's own columns cannot clash with those of the plan.
         measured = docs.select(F.struct("*").alias("doc"), *self._measures())
-        copies = F.expr("coalesce(epochs + IF(hash < threshold, 1, 0), 0) AS copies")
+        copies = F.expr("coalesce(epochs + IF(size > 0 AND hash < threshold, 1, 0), 0) AS copies")
         work = unused_name(docs, "mix")
         return (
             measured.join(rules, "key", "left")
