@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 the columns that they were given, extra ones included. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from hireledger.llm.jaccard_join import drop_near_duplicates
 from hireledger.llm.mixing import Mixer
 from hireledger.llm.pii import fit_span_classifier, redact
 from hireledger.llm.quality import fit_quality_model, score_quality
-from hireledger.session import materialize
+from hireledger.session import build_session, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into token ids for training.")
+    parser.add_argument("source", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.source).write.parquet(arguments.output)
