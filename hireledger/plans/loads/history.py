@@ -18,10 +18,11 @@ from hireledger.sources.landing import Landing
 from hireledger.sources.warehouse import Warehouse
 
 
-def _landed_days(extract: DataFrame, first: date | None, last: date | None) -> list[date]:
+def _landed_days(extract: DataFrame, first: date | None, last: date | None) -> dict[date, int]:
+    """The number of rows of each extract in a range of days, in order."""
     landed = extract.select(F.col(EXTRACT_DATE).alias("day"))
     in_range = landed.where(f"day BETWEEN DATE '{first or date.min}' AND DATE '{last or date.max}'")
-    return sorted(row.day for row in in_range.distinct().collect())
+    return dict(sorted(in_range.groupBy("day").count().collect()))
 
 
 def load_daily(entity: Entity, source: Landing, target: Warehouse, run_date: date) -> Merged:
@@ -30,11 +31,12 @@ def load_daily(entity: Entity, source: Landing, target: Warehouse, run_date: dat
     if last_loaded and last_loaded > run_date:
         return catch_up(entity, source, target, run_date, run_date)
     extract = source.extract(entity)
-    landed = set(_landed_days(extract, run_date if last_loaded else None, run_date))
-    warn_of_skipped_days(entity, landed - {run_date})
-    batch = extracts.daily_batch(extract, entity, run_date)
+    landed = _landed_days(extract, run_date if last_loaded else None, run_date)
+    warn_of_skipped_days(entity, landed.keys() - {run_date})
     # A day whose extract has not landed yet stays waiting.
-    return merge_batch(batch, entity, target, run_date=run_date, loaded=landed & {run_date})
+    loaded = {day: rows for day, rows in landed.items() if day == run_date}
+    batch = extracts.daily_batch(extract, entity, run_date)
+    return merge_batch(batch, entity, target, run_date=run_date, loaded=loaded)
 
 
 def scd2_version_all(entity: Entity, source: Landing, target: Warehouse, run_date: date) -> Merged:
@@ -68,16 +70,16 @@ def catch_up(
 ) -> Merged:
     """Merge the batches of all landed days in a range with one pass over history, however many they are.
 
-    Without ``first_day``, these are all days that have landed and were never loaded, also those that later
-    loads have passed over. Their changes start on their own dates.
+    Without ``first_day``, these are all days that were never loaded, also those that later loads have passed
+    over, and those of which more has landed since. Their changes start on their own dates.
     """
     extract, history, landed = source.extract(entity), target.history(entity), F.col(EXTRACT_DATE)
     days, loaded = _landed_days(extract, first_day or history.first_load, last_day), history.loaded_days
     if not first_day:
-        days = [day for day in days if day not in loaded]
+        days = {day: rows for day, rows in days.items() if loaded.get(day, 0) not in (rows, None)}
     due = extract.where(extracts.in_own_window())
-    rows = due.where(landed.isin(days))
-    if later := [day for day in loaded if days and day > days[0] and day not in days]:
+    rows = due.where(landed.isin(list(days)))
+    if later := [day for day in loaded if days and day > min(days) and day not in days]:
         rows = extracts.with_later_rows(rows, due.where(landed.isin(later)), entity)
     return merge_batch(extracts.batches_by_day(rows, entity, landed), entity, target, loaded=days)
 

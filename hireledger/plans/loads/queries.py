@@ -145,9 +145,9 @@ def reload_billing_terms(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def nightly_run(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
-    """The size of each table after a whole night."""
+    """The size of each table after a whole night, with a digest of the logged warnings alone."""
     source, target = trial(spark, data, *VERSIONED)
-    nightly.require_done(nightly.run_night(source, target, run_date))
+    nightly.require_done(nightly.run_night(source, target, run_date, logs_only=True))
     return nightly.table_sizes(target)
 
 

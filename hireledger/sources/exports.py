@@ -60,6 +60,7 @@ def export_days(rows: DataFrame, day: Column, days: Iterable[date], root: str, e
             replaced, last = _replaced(spark, root, entity, run_date)
             current.move_to(f"{replaced}/{last + 1}")
         draft.move_to(place)
+    Folder(spark, drafts).remove()
 
 
 def export_changes(rows: DataFrame, root: str, entity: str, run_date: date) -> str:

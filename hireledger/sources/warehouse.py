@@ -24,6 +24,9 @@ _OPEN, _CLOSED = "open", "closed"
 # The parts, named after their day, of the versions that a merge has closed, or replaced on their first day.
 _CLOSED_ON, _REPLACED_ON = "closed-on-", "_replaced-on-"
 
+# For each day, how many rows had landed when it was merged; None where a stream keeps track of the files instead.
+LoadedDays = dict[date, int | None]
+
 
 def _part_by_end() -> Column:
     return F.when(is_open(), _OPEN).otherwise(_CLOSED)
@@ -42,9 +45,9 @@ class History:
         self.entity = entity
 
     @property
-    def loaded_days(self) -> list[date]:
-        """The days whose batches have been merged, in order."""
-        return sorted(map(date.fromisoformat, self.table.notes.get("loaded_days") or ()))
+    def loaded_days(self) -> LoadedDays:
+        """The days whose batches have been merged."""
+        return {date.fromisoformat(day): rows for day, rows in (self.table.notes.get("loaded_days") or {}).items()}
 
     @property
     def loaded_through(self) -> date | None:
@@ -110,7 +113,7 @@ class History:
         versions: DataFrame,
         taken: TakenOut,
         days: Collection[date],
-        loaded: Collection[date],
+        loaded: LoadedDays,
         redone_since: date | None,
         alongside: Sequence[Action],
     ) -> None:
@@ -123,7 +126,7 @@ class History:
             staged=taken.rest,
             buckets=taken.buckets,
             notes={
-                "loaded_days": sorted(map(str, {*self.loaded_days, *loaded})),
+                "loaded_days": {str(day): rows for day, rows in sorted((self.loaded_days | loaded).items())},
                 "merged_through": str(max([self.merged_through, *days])),
                 "settled_row_no": self.settled_row_no,
             },
@@ -142,19 +145,17 @@ class History:
 
     def start(self, versions: DataFrame, day: date, **options: Any) -> int:
         """``replace`` history with the versions of a full extract."""
-        notes = {"first_load": str(day), "loaded_days": [str(day)], "merged_through": None}
+        notes = {"first_load": str(day), "loaded_days": {str(day): None}, "merged_through": None}
         return self.replace(versions, notes, **options)
 
     def go_back(self, versions: DataFrame, day: date) -> int:
         """``replace`` history with the versions of an earlier day, so that the days after it are waiting again."""
         notes = {
             "first_load": str(min(self.first_load, day)),
-            "loaded_days": [str(loaded) for loaded in self.loaded_days if loaded <= day],
+            "loaded_days": {str(loaded): rows for loaded, rows in self.loaded_days.items() if loaded <= day},
             "merged_through": str(min(self.merged_through, day)),
         }
-        # Of days before the first load here, nothing is known but that history holds them.
-        unknown = {} if notes["loaded_days"] else {"first_load": str(day), "loaded_days": [str(day)]}
-        return self.replace(versions, notes | unknown)
+        return self.replace(versions, notes)
 
     def settle(self) -> None:
         """Gather the small daily parts of closed versions into one folder. Their merges become final."""

@@ -37,16 +37,19 @@ def incremental_load(stream: DataFrame, entity: Entity, target: Warehouse, full_
         rows, days = materialize_with_days(rows, EXTRACT_DATE)
         if not days:
             return
-        journal = warehouse.table(f"{entity.name}_merged_rows")
-        due = fresh = extracts.latest_states(rows.where(in_window), entity, EXTRACT_DATE)
-        if reopened := [day for day in journal.parts if day >= str(days[0])]:
+        journal, loaded = warehouse.table(f"{entity.name}_merged_rows"), warehouse.history(entity).loaded_days
+        arrived, new_days = rows.where(in_window), [str(day) for day in days if day not in loaded]
+        if rolled_back := journal.parts.keys() & new_days:
+            arrived = arrived.unionByName(journal.read_parts(rolled_back))
+        due = fresh = extracts.latest_states(arrived, entity, EXTRACT_DATE)
+        if reopened := journal.parts.keys() & {str(day) for day in loaded if day >= days[0]}:
             merged = journal.read_parts(reopened)
             fresh = materialize(fresh.join(merged, [entity.source_key, *extracts.RECENCY], "left_anti"))
             due = extracts.with_later_rows(fresh, merged, entity)
 
         def merge_unless_redelivered() -> None:
-            if not set(days) <= set(warehouse.history(entity).loaded_days) or not fresh.isEmpty():
-                merge_batch(extracts.batches_by_day(due, entity, landed), entity, warehouse, loaded=days)
+            if new_days or not fresh.isEmpty():
+                merge_batch(extracts.batches_by_day(due, entity, landed), entity, warehouse, loaded=dict.fromkeys(days))
 
         _, staged, _ = run_together(
             warehouse.spark,
@@ -54,7 +57,7 @@ def incremental_load(stream: DataFrame, entity: Entity, target: Warehouse, full_
             lambda: journal.stage(fresh, landed),
             lambda: warehouse.table(f"{entity.name}_late_rows").append_missing(rows.where(~in_window).distinct()),
         )
-        journal.publish(fresh.schema, staged, keep=journal.parts)
+        journal.publish(fresh.schema, staged, keep=journal.parts.keys() - rolled_back)
 
     drain(stream.where(in_window | ~landed.eqNullSafe(full_extract)), target, f"{entity.name}_history", apply)
 

@@ -15,6 +15,7 @@ from hireledger.plans.defaults import listing
 from hireledger.plans.expected import expand, expected_sql
 from hireledger.plans.loads import history
 from hireledger.plans.loads.queries import keep_change_trail
+from hireledger.plans.maintenance.upkeep import roll_back
 from hireledger.sources.exports import unused_exports
 from hireledger.streaming.counts import stream_inventory
 from hireledger.streaming.loads import incremental_load
@@ -85,13 +86,21 @@ def test_a_default_catch_up_slots_in_the_day_that_the_nightly_loads_missed(adopt
         history.catch_up(JOBS, *adopted)
     history.catch_up(JOBS, *adopted)
     assert_as_if_in_order(warehouse)
-    assert warehouse.history(JOBS).loaded_days == [DAY, day(1), day(2)]
+    assert list(warehouse.history(JOBS).loaded_days) == [DAY, day(1), day(2)]
     assert f"{warehouse.exports}.aside/jobs-{day(2)}" in unused_exports(warehouse.spark, warehouse.exports)
 
     history.load_jobs(*adopted, DAY)
     assert_as_if_in_order(warehouse)
 
 
+def test_a_default_catch_up_takes_the_rest_of_a_day_that_was_loaded_in_part(adopted, folder, warehouse):
+    folder.land(JOBS, *extract_of(0), *extract_of(1)[:1], *extract_of(2))
+    history.catch_up(JOBS, *adopted)
+    folder.land(JOBS, *extract_of(1)[1:])
+    history.catch_up(JOBS, *adopted)
+    assert_as_if_in_order(warehouse)
+
+
 def test_once_history_is_settled_a_late_row_is_merged_or_set_aside(adopted, folder, warehouse):
     folder.land(JOBS, *extract_of(2))
     history.catch_up(JOBS, *adopted)
@@ -114,6 +123,10 @@ def test_the_stream_slots_in_a_late_day_and_ignores_a_redelivery(adopted, folder
     assert deliver(1) == deliver(0, 1)
     assert_as_if_in_order(warehouse)
 
+    roll_back(JOBS, warehouse, DAY)
+    deliver(1, 2)
+    assert_as_if_in_order(warehouse)
+
 
 def test_a_second_part_that_changes_a_value_back_restores_the_stored_version(folder, warehouse):
     stored = [("a", "Open", EARLIER, OPEN), ("aborted", "Open", DAY, OPEN)]

@@ -68,7 +68,7 @@ def test_a_rollback_undoes_a_load(folder, warehouse):
     load_users(folder.source, warehouse, DAY)
     upkeep.roll_back(USERS, warehouse, day(-1))
     assert_same_rows(warehouse.history(USERS).read(), before)
-    assert warehouse.history(USERS).loaded_through == day(-1)
+    assert warehouse.history(USERS).loaded_days == {}
 
 
 def test_a_purge_stopped_between_its_tables_ends_the_same(folder, warehouse):
