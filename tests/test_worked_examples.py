@@ -208,7 +208,8 @@ def test_the_funnel_counts_each_submittal_once_at_its_furthest_stage(spark, fold
 
 def test_feeds_that_stopped_thinned_out_or_never_landed_are_flagged(spark, folder):
     folder.land(JOBS, *[saved(JOBS, "a")] * 2, saved(JOBS, "late", on=-5, landed=0))
-    folder.land(PLACEMENTS, *(saved(PLACEMENTS, key, on=on) for on, keys in enumerate(["abc", "a", "abc"]) for key in keys))
+    for on, keys in enumerate(["abc", "a", "abc"]):
+        folder.land(PLACEMENTS, *(saved(PLACEMENTS, key, on=on) for key in keys))
     folder.land(USERS)
     volumes = audits.extract_volume_check(spark, str(folder.path))
     assert_table(
