@@ -2,7 +2,7 @@
 
 The log-odds are a sum of lookups: one table for each feature, indexed by its bin, and one for each of a few pairs of
 features (Lou et al., "Accurate Intelligible Models with Pairwise Interactions", 2013). The tables are learnt by
-boosting: in every round each table in turn gets a small share of a shallow tree, fitted to what is still unexplained.
+boosting: in every cycle each table in turn gets a small share of a shallow tree, fitted to what is still unexplained.
 Several runs each hold out other rows to know when to stop, and their tables are averaged.
 """
 
@@ -17,7 +17,7 @@ BINS = 128
 _PAIR_COARSENING = 8
 _RUNS = 5
 _LEARNING_RATE = 0.04
-_MOST_ROUNDS = 300
+_MOST_CYCLES = 300
 _PATIENCE = 8
 _LEAST_IMPROVEMENT = 1e-4
 _LEAF_PENALTY = 1.0
@@ -125,12 +125,12 @@ def _sums(term: Term, cells: np.ndarray, labels: np.ndarray, chances: np.ndarray
 def _boost(
     cells: dict[Term, np.ndarray], labels: np.ndarray, log_odds: np.ndarray, held_out: np.ndarray
 ) -> dict[Term, np.ndarray]:
-    """Go round the terms until the held-out rows stop improving, and return the tables of the best round."""
+    """Cycle through the terms until the held-out rows stop improving, and return the tables of the best cycle."""
     best = tables = {term: np.zeros(_shape(term)).ravel() for term in cells}
     parts = {term: (own[~held_out], own[held_out]) for term, own in cells.items()}
     known, fitted, tested, signs = labels[~held_out], log_odds[~held_out], log_odds[held_out], 1 - 2 * labels[held_out]
-    best_loss, best_round = np.logaddexp(0, signs * tested).mean(), 0
-    for number in range(1, _MOST_ROUNDS + 1):
+    best_loss, best_cycle = np.logaddexp(0, signs * tested).mean(), 0
+    for number in range(1, _MOST_CYCLES + 1):
         tables = dict(tables)
         for term, (training, testing) in parts.items():
             tree = _tree_on_feature if len(term) == 1 else _tree_on_pair
@@ -139,8 +139,8 @@ def _boost(
             fitted += step[training]
             tested += step[testing]
         if (loss := np.logaddexp(0, signs * tested).mean()) < best_loss - _LEAST_IMPROVEMENT:
-            best, best_loss, best_round = tables, loss, number
-        elif number - best_round >= _PATIENCE:
+            best, best_loss, best_cycle = tables, loss, number
+        elif number - best_cycle >= _PATIENCE:
             break
     return best
 

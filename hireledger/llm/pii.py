@@ -23,7 +23,7 @@ from hireledger.llm.pii_labelers import KINDS, LABELERS, candidates
 from hireledger.session import materialize
 
 FEATURE_SLOTS = 16_384
-_EM_ROUNDS = 100
+_EM_ITERATIONS = 100
 _PRIOR_VOTES = 50
 _RELIABILITY_RANGE = (0.55, 0.99)
 # A span that nobody votes on is trained on as unlikely, so that rare true spans do not vouch for their lookalikes.
@@ -42,7 +42,7 @@ def estimate_reliabilities(tallies: Mapping[tuple[int, ...], int], priors: Seque
     reliabilities, (lowest, highest) = list(priors), _RELIABILITY_RANGE
     # A lone vote says nothing about who is right, and would only slow the iteration down.
     contested = sorted((votes, count) for votes, count in tallies.items() if sum(map(abs, votes)) > 1)
-    for _ in range(_EM_ROUNDS):
+    for _ in range(_EM_ITERATIONS):
         right, cast = [_PRIOR_VOTES * prior for prior in priors], [_PRIOR_VOTES] * len(priors)
         weights = [_log_odds(reliability) for reliability in reliabilities]
         for votes, count in contested:

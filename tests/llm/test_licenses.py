@@ -16,8 +16,9 @@ NOTICE = next(template.text for template in TEMPLATES if template.text.startswit
 
 def plain_search(text):
     split = re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
-    places = range(len(split))
-    return len(split), [(at, name) for at in places for name, run in PHRASES.items() if split[at : at + len(run)] == run]
+    count = len(split)
+    tries = ((at, name, run) for at in range(count) for name, run in PHRASES.items())
+    return count, [(at, name) for at, name, run in tries if split[at : at + len(run)] == run]
 
 
 def test_base_phrases_are_found_at_every_place(strained):

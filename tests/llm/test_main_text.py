@@ -15,7 +15,7 @@ TITLE = "Tides of the northern coast"
 BODY = [" ".join(prose(count, count).split()) for count in (60, 2, 45, 80)]
 ARTICLE = "\n".join([TITLE, *BODY])
 HEADLINE, PARAGRAPHS = f"<h1>{TITLE}</h1>", "".join(f"<p>{text}</p>" for text in BODY)
-LINKS = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "World", "Sport", "About us")) + "</ul>"
+LINKS = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "World", "Sport", "About")) + "</ul>"
 BLURB = f"<p>{prose(40, 7)}</p>"
 
 
@@ -29,7 +29,8 @@ LAYOUTS = {
     f"{comments('article', 'c')}</section></main><aside>{BLURB}</aside><footer>&copy; Site</footer>",
     "classes": f'<div class="cookie-notice">We use cookies.</div><div class="page has-sidebar"><div id=mainMenu>{LINKS}'
     f'</div><div class=post>{HEADLINE}<div class="post-body"><p>{BODY[0]}<div class="ad-slot">{BLURB}</div>'
-    f"<p>{'<p>'.join(BODY[1:])}</div><form>{BLURB}<button>Go</button></form></div><div class=sidebar>{BLURB}</div></div>",
+    f"<p>{'<p>'.join(BODY[1:])}</div><form>{BLURB}<button>Go</button></form></div>"
+    f"<div class=sidebar>{BLURB}</div></div>",
     "unmarked": f"<div class=a1>{LINKS}</div><div class=a2><div class=a3>{HEADLINE}{PARAGRAPHS}</div><div class=a4>"
     f"{BLURB}{LINKS}</div></div><div class=a5><h3>6 thoughts</h3>{comments('div', 'a6')}</div>"
     "<div class=a7>&copy; Site. All rights reserved.</div>",

@@ -1,4 +1,4 @@
-"""Targets against sharing out round by round, and mixes against their targets."""
+"""Targets against resharing the excess step by step, and mixes against their targets."""
 
 import random
 from collections import Counter
@@ -35,7 +35,7 @@ def test_mixes_meet_their_targets_and_nest(strained):
         targets = shared_out(sizes, {"Z": 3, "a": 1, "hot": 2, "é": 3, None: 1}, budget, 2)
         assert dict(plan.where(plan.budget == budget).select("source", "target").collect()) == pytest.approx(targets)
         mix = Counter(map(tuple, mixer.mix(docs, plan, budget).collect()))
-        taken = {name: sum(len(row[1]) // 2 * copies for row, copies in mix.items() if row[2] == name) for name in sizes}
+        taken = {name: sum(len(text) // 2 for _, text, source in mix.elements() if source == name) for name in sizes}
         assert taken == pytest.approx(targets, abs=4.5)
         assert smaller <= mix and max(mix.values()) <= 2
         smaller = mix

@@ -58,8 +58,8 @@ def test_junk_is_told_from_prose_despite_wrong_labels(spark):
 
 def test_odd_rows_and_labels(spark):
     docs = documents(spark, [*enumerate(ODD_TEXTS), (3, "one")], ["score", "label", "id", "features"])
-    labels = spark.createDataFrame([(0, 0), (3, 1), (3, 1), (4, 1), (4, 0), (5, None), (6, 7), (None, 1), (99, 1)], LABELS)
-    scored = score_quality(docs, fit_quality_model(docs, labels))
+    labels = [(0, 0), (3, 1), (3, 1), (4, 1), (4, 0), (5, None), (6, 7), (None, 1), (99, 1)]
+    scored = score_quality(docs, fit_quality_model(docs, spark.createDataFrame(labels, LABELS)))
     assert scored.columns == docs.columns
     assert by_id(scored, "score") == pytest.approx([2.5 / 4] * 8)
 

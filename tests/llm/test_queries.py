@@ -50,7 +50,8 @@ def assert_native(df, capsys):
 def test_page_main_text(spark, data):
     def article(page):
         blocks = re.split("<p>|<h1>", page[page.index("<article>") : page.index("</article>")])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, lines))
 
     articles = [(row["page_id"], row["url"], article(row["html"])) for row in rows_of(data, "pages")]
     assert_same_rows(queries.page_main_text(spark, data), [(*row, len(row[2])) for row in articles])
@@ -122,7 +123,8 @@ def test_quality_scores(spark, data):
     rows = queries.quality_scores(spark, data).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        tested = [row for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in tested]) > 0.9
 
 
 def test_each_stage_takes_effect_on_odd_rows(spark, tmp_path):
