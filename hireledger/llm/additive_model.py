@@ -22,7 +22,8 @@ _PATIENCE = 8
 _LEAST_IMPROVEMENT = 1e-4
 _LEAF_PENALTY = 1.0
 # A cut must be this significant, as a chi-square statistic, so that wrong labels do not get bins of their own.
-_LEAST_GAIN = 6.0
+_LEAST_GAIN = 2.0
+_LEAST_PAIR_GAIN = 18.0
 # Half a bad and one and a half good examples are added to the intercept. A model without any leans towards keeping.
 _PRIOR_COUNTS = (0.5, 1.5)
 
@@ -109,7 +110,7 @@ def _tree_on_pair(sums: np.ndarray) -> np.ndarray:
     """A tree of four leaves, if its three cuts are worth it."""
     gain, row, column = _best_quadrants(sums)
     step = np.zeros(sums.shape[1:])
-    if gain >= 3 * _LEAST_GAIN:
+    if gain >= _LEAST_PAIR_GAIN:
         for rows in (slice(row), slice(row, None)):
             step[rows] = _leaves(sums[:, rows].sum(axis=1), column % sums.shape[2])
     return step.ravel()
