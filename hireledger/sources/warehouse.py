@@ -91,8 +91,8 @@ class History:
         """The versions that merges of that day or later have closed or replaced."""
         return self.table.read_parts(self._dated_parts(day))
 
-    def take_out(self, batch: DataFrame) -> TakenOut:
-        """The open versions of a materialized batch's keys, with the rest of ``read_active`` staged for ``put_back``.
+    def take_out(self, keys: DataFrame) -> TakenOut:
+        """The open versions of some materialized keys, with the rest of ``read_active`` staged for ``put_back``.
 
         This is a load's one pass over all open versions. Whatever follows is only as large as its batch.
         """
@@ -102,7 +102,7 @@ class History:
 
         taken, unsorted, _ = run_together(
             self.table.spark,
-            lambda: self.table.take_out(batch, self.entity.key, typed_and_open, _OPEN, self._closed_parts()),
+            lambda: self.table.take_out(keys, self.entity.key, typed_and_open, _OPEN, self._closed_parts()),
             lambda: [] if self.is_migrated else self.table.stage(self.read_active().where(~is_open()), _CLOSED),
             lambda: self.settled_row_no,
         )
