@@ -12,6 +12,8 @@ from hireledger.functions import instants, values
 CREATED = "createddate"
 MODIFIED = "lastmodifieddate"
 EXTRACT_DATE = "extract_date"
+# Streamed rows also say when they were delivered. Of two rows of one save and extract, the later delivery counts.
+DELIVERED = "delivered_on"
 
 # Columns that move without a real change, and so never start a version.
 UNTRACKED = ("days_open", "last_modified_by_id", "last_modified_date_dt", "last_modified_date_ts")

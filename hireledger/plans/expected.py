@@ -64,8 +64,9 @@ _TYPED_ROWS = """
 EXTRACT_VIEWS_SQL = {
     "{name}_rows": f"{_TYPED_ROWS} FROM crm_{{name}} raw",
     "{name}_feed": f"""
-        SELECT * FROM ({_TYPED_ROWS}, extract_date AS day FROM feed_{{name}} raw)
-        WHERE day IN (created_run, modified_run) {_LATEST}""",
+        SELECT * FROM ({_TYPED_ROWS}, extract_date AS day, delivered_on FROM feed_{{name}} raw)
+        WHERE day IN (created_run, modified_run)
+        QUALIFY row_number() OVER (PARTITION BY {{key}}, day ORDER BY modified_ms DESC, delivered_on DESC) = 1""",
     "{name}_source": f"SELECT * FROM (SELECT *, $today AS day FROM {{name}}_rows) {_LATEST}",
     "{name}_today": f"""
         SELECT * FROM (SELECT *, $today AS day FROM {{name}}_rows) WHERE extract_date <= day {_LATEST}""",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireledger.entities import SUBMITTALS
-from hireledger.entities.spec import CREATED, EXTRACT_DATE, MODIFIED, Entity
+from hireledger.entities.spec import CREATED, DELIVERED, EXTRACT_DATE, MODIFIED, Entity
 from hireledger.errors import ColumnMismatch
 from hireledger.folders import Folder
 from hireledger.operators.conform import conform_stored
@@ -117,9 +117,10 @@ class Landing:
         return self.spark.read.schema(_ddl(landed_types(entity))).parquet()
 
     def stream(self, entity: Entity, files_per_batch: int | None = None) -> DataFrame:
-        """The entity's raw rows as they land."""
-        schema = _ddl(landed_types(entity))
-        return stream_files(self.spark, self.extract_path(entity), schema, self.file_format, files_per_batch)
+        """The entity's raw rows as they land. Those without a delivery date get the time of their file."""
+        schema = _ddl(landed_types(entity) | {DELIVERED: "date"})
+        rows = stream_files(self.spark, self.extract_path(entity), schema, self.file_format, files_per_batch)
+        return rows.withColumn(DELIVERED, F.expr(f"coalesce(timestamp({DELIVERED}), _metadata.file_modification_time)"))
 
     def source(self, entity: Entity, *columns: str, on: date | None = None) -> DataFrame:
         """One typed row per record, as of a day or of now: its key and ``columns``, or all columns."""

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.entities import SUBMITTALS
-from hireledger.entities.spec import EXTRACT_DATE, Entity
+from hireledger.entities.spec import DELIVERED, EXTRACT_DATE, MODIFIED, Entity
 from hireledger.functions.instants import earliest_instant
 from hireledger.functions.rules import FIRST_SUBMITTAL_DATE
 from hireledger.functions.values import row_of
 from hireledger.operators import extracts
 from hireledger.operators.conform import conform
-from hireledger.operators.relational import keep_keys
+from hireledger.operators.relational import keep_keys, latest_rows
 from hireledger.plans.loads.merging import merge_batch
 from hireledger.session import materialize, materialize_with_days, run_together
 from hireledger.sources.warehouse import Warehouse
@@ -22,13 +22,23 @@ from hireledger.streaming.drain import drain
 SAVE_ORDER = ("saved_at_ms", "landed_on")
 
 
+def _latest(rows: DataFrame, entity: Entity) -> DataFrame:
+    return latest_rows(rows, [entity.source_key, EXTRACT_DATE], [MODIFIED, DELIVERED])
+
+
+def _still_to_merge(arrived: DataFrame, merged: DataFrame, entity: Entity) -> DataFrame:
+    """The rows that are now the latest of their record and day and were not before, with the records' later rows."""
+    before, now = (_latest(rows, entity).drop(DELIVERED) for rows in (merged, merged.unionByName(arrived)))
+    return extracts.with_later_rows(materialize(now.subtract(before)), now, entity)
+
+
 def incremental_load(stream: DataFrame, entity: Entity, target: Warehouse, full_extract: date | None = None) -> None:
     """Merge landed extracts into history. Days may come in any order, twice or in parts, and any number at a time.
 
-    Merged rows are kept by day in ``<entity>_merged_rows``. A row that is already there is a redelivery and changes
-    nothing. For any other, its record is merged again from that day on. They are added there only after history is
-    published, so a stop in between repeats a merge and loses none. Rows that missed their window go to
-    ``<entity>_late_rows``, except those of the ``full_extract``, which are merely old.
+    ``stream`` is that of a ``Landing``. Merged rows are kept by day in ``<entity>_merged_rows``, so a redelivery is
+    known and changes nothing. If a record's latest row of a day changes, the record is merged again from that day on.
+    Rows are kept only after history is published, so a stop in between repeats a merge and loses none. Rows that
+    missed their window go to ``<entity>_late_rows``, except those of the ``full_extract``, which are merely old.
     """
     landed, in_window = F.col(EXTRACT_DATE), extracts.in_own_window()
 
@@ -41,23 +51,22 @@ def incremental_load(stream: DataFrame, entity: Entity, target: Warehouse, full_
         arrived, new_days = rows.where(in_window), [str(day) for day in days if day not in loaded]
         if rolled_back := journal.parts.keys() & new_days:
             arrived = arrived.unionByName(journal.read_parts(rolled_back))
-        due = fresh = extracts.latest_states(arrived, entity, EXTRACT_DATE)
+        due = arrived = _latest(arrived, entity)
         if reopened := journal.parts.keys() & {str(day) for day in loaded if day >= days[0]}:
-            merged = journal.read_parts(reopened)
-            fresh = materialize(fresh.join(merged, [entity.source_key, *extracts.RECENCY], "left_anti"))
-            due = extracts.with_later_rows(fresh, merged, entity)
+            due = _still_to_merge(arrived, journal.read_parts(reopened), entity)
 
         def merge_unless_redelivered() -> None:
-            if new_days or not fresh.isEmpty():
+            if new_days or not due.isEmpty():
                 merge_batch(extracts.batches_by_day(due, entity, landed), entity, warehouse, loaded=dict.fromkeys(days))
 
+        late = rows.where(~in_window).drop(DELIVERED).distinct()
         _, staged, _ = run_together(
             warehouse.spark,
             merge_unless_redelivered,
-            lambda: journal.stage(fresh, landed),
-            lambda: warehouse.table(f"{entity.name}_late_rows").append_missing(rows.where(~in_window).distinct()),
+            lambda: journal.stage(arrived, landed),
+            lambda: warehouse.table(f"{entity.name}_late_rows").append_missing(late),
         )
-        journal.publish(fresh.schema, staged, keep=journal.parts.keys() - rolled_back)
+        journal.publish(arrived.schema, staged, keep=journal.parts.keys() - rolled_back)
 
     drain(stream.where(in_window | ~landed.eqNullSafe(full_extract)), target, f"{entity.name}_history", apply)
 

@@ -140,6 +140,15 @@ def test_a_second_part_that_changes_a_value_back_restores_the_stored_version(fol
     assert trail(warehouse).isEmpty() and not seen_by_a_plain_reader(warehouse)
 
 
+def test_a_later_delivery_of_the_same_save_corrects_the_earlier(folder, warehouse):
+    folder.dump(USERS)
+    warehouse.adopt_dumps(folder.source, USERS)
+    for title in ("Zookeeper", "Accountant"):
+        folder.land(USERS, saved(USERS, "u", title=title))
+    incremental_load(folder.source.stream(USERS, files_per_batch=1), USERS, warehouse)
+    assert_same_rows(warehouse.history(USERS).read("title").drop("row_no"), [("u", "Accountant", DAY, OPEN)])
+
+
 @pytest.mark.parametrize("entity", [JOBS, USERS], ids=lambda entity: entity.name)
 def test_dirty_rows_in_any_order_give_the_history_of_whole_days_in_order(spark, folder, warehouse, tmp_path, entity):
     whole = DataFolder(spark, tmp_path / "whole")
