@@ -37,7 +37,7 @@ _BATCH_BITS = 20
 # lists the members of each holder. It travels unread with the batch's first parcel, there and back.
 _ROSTER = "roster struct<ids: array<long>, sizes: array<long>, holder_sizes: array<long>, members: array<long>>"
 _QUESTIONS = (
-    "bucket long, batch long, shingle array<long>, first array<short>, count array<short>, crowd array<int>, " + _ROSTER
+    "bucket int, batch long, shingle array<long>, first array<short>, count array<short>, crowd array<int>, " + _ROSTER
 )
 _ANSWERS = (
     "batch long, holder array<int>, bundle array<long>, frequency array<long>, anchor array<long>, "
@@ -74,7 +74,7 @@ def _ask(batch: int, texts: pa.RecordBatch, width: int, buckets: int) -> pa.Reco
     addresses, lengths = np.append(hash((batch,)) % buckets, addresses[cuts]), np.append(0, lengths)
     return pa.record_batch(
         {
-            "bucket": addresses,
+            "bucket": addresses.astype(np.int32),
             "batch": np.full(len(addresses), batch),
             "shingle": to_lists(shingles[starts].view(np.int64), lengths),
             "first": to_lists(rows[starts].astype(np.int16), lengths),
@@ -157,8 +157,10 @@ def shingle_profiles(texts: DataFrame, width: int) -> DataFrame:
     spark = texts.sparkSession
     bound_batches(spark)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), text_bytes // TEXT_BYTES_PER_BUCKET)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = tasks * max(1, round(text_bytes / tasks / TEXT_BYTES_PER_BUCKET))
     # Sorted, so that a task which is run again cuts and numbers its batches as it did before.
     questions = texts.sortWithinPartitions("id", "text").mapInArrow(partial(_ask_all, width, buckets), _QUESTIONS)
-    answers = questions.groupBy("bucket").applyInArrow(_answer, _ANSWERS)
+    # A task has only a few buckets, which hashing would deal unevenly.
+    answers = questions.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(_answer, _ANSWERS)
     return answers.groupBy("batch").applyInArrow(_assemble, _PROFILES)
