@@ -31,6 +31,7 @@ _LOAD = "ceil(size(bundles) / 512)"
 _NODE = ("twin", "node", "copies", "size", "bundles")
 _SHARED_SHINGLES = "size - get(bundles, 0).offset"
 _COLUMNS_PER_PRODUCT = 2048
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -110,6 +111,17 @@ def _least_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.nd
     return roots
 
 
+def _materialize_and_tidy(df: DataFrame) -> DataFrame:
+    """``materialize``, and free the job's shuffle files at once instead of at some later garbage collection."""
+    settings = df.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(df)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def _members(nodes: DataFrame, threshold: Fraction, tile_rows: int) -> DataFrame:
     """Send each node to the ``block`` of every bundle in its rarest-first prefix, and there to one of its ``parts``.
 
@@ -225,7 +237,7 @@ def similar_groups(
     # A document whose prefix holds only shingles of its own is done. Of the others, *twins* have the same size and
     # bundles, as exact copies and filled-in templates do. They have the same partners, so one node stands for all.
     hopeful = _reaches(shared, size, limit)
-    profiles = materialize(
+    profiles = _materialize_and_tidy(
         shingle_profiles(texts.where("id IS NOT NULL"), width).select(
             "id",
             "size",
