@@ -11,17 +11,23 @@ trees and returns only what improves on them.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireledger.llm.batches import flat_values, list_lengths, ranges
+from hireledger.llm.batches import flat_values, list_lengths, ranges, runs
 from hireledger.session import materialize
 
 LABEL_BITS = 48
 _VECTORS_PER_PRODUCT = 512
+_PAIRS_WORTH_A_PRODUCT = 96
+# These two bound a task's memory, even if every query ties with every vector.
+_PAIRS_PER_SEARCH = 32 << 20
+_PAIRS_PER_MERGE = 1 << 19
+_ROUNDING = 1e-9
 _WAVE_GROWTH = 8
 _FOUND = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
 
@@ -40,12 +46,12 @@ class Forest:
         self.ids, self.vectors, self.trees = ids, vectors, trees
         self._planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], trees * LABEL_BITS))
         directions, lengths = _directions(vectors)
-        self._shortest, self._longest = float(lengths.min()), float(lengths.max())
+        self.shortest, self.longest = float(lengths.min()), float(lengths.max())
         labels = self.labels(directions).ravel()
         order = np.argsort(labels)
         # A label of no tree at either end gives every range two neighbours.
-        self._labels = np.concatenate(([0], labels[order], [(trees + 1) << LABEL_BITS]))
-        self._rows = np.concatenate(([0], order // trees, [0])).astype(np.int32)
+        self.sorted_labels = np.concatenate(([0], labels[order], [(trees + 1) << LABEL_BITS]))
+        self.rows = np.concatenate(([0], order // trees, [0])).astype(np.int32)
 
     def labels(self, directions: np.ndarray) -> np.ndarray:
         """One label per vector and tree."""
@@ -56,36 +62,92 @@ class Forest:
             spelled[start : start + len(sides), :, -LABEL_BITS // 8 :] = packed
         return spelled.view(">i8")[:, :, 0] + (np.arange(1, self.trees + 1) << LABEL_BITS)
 
-    def _chance_to_miss(self, score: float, query_length: float, depth: int) -> float:
-        """At most how likely a vector with this score is to share ``depth`` bits with the query in no tree."""
-        cosine = score / query_length / (self._longest if score > 0 else self._shortest)
-        same_side = 1 - math.acos(min(1.0, max(-1.0, cosine))) / math.pi
+    def nearest_outside(self, labels: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The bits in which each label differs from its longest match outside its range."""
+        return np.minimum(self.sorted_labels[low - 1] ^ labels, self.sorted_labels[high] ^ labels)
+
+    def chance_to_miss(self, unit_scores: np.ndarray, depth: int) -> np.ndarray:
+        """At most how likely a vector with that score for a unit query is to share ``depth`` bits in no tree."""
+        cosines = unit_scores / np.where(unit_scores > 0, self.longest, self.shortest)
+        same_side = 1 - np.arccos(np.clip(cosines, -1, 1)) / np.pi
         return (1 - same_side**depth) ** self.trees
 
-    def candidates(
-        self, query_id: int, query: np.ndarray, labels: np.ndarray, k: int, recall: float, floor: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of all vectors that the query meets. ``floor`` is its k-th best score elsewhere."""
-        low = high = self._labels.searchsorted(labels)
-        unseen, length = self.ids != query_id, math.hypot(*query.tolist())
-        rows, scores = np.empty(0, np.int64), np.empty(0)
-        while True:
-            # The labels just outside the ranges are the longest matches that are left.
-            nearest = np.minimum(self._labels[low - 1] ^ labels, self._labels[high] ^ labels).min()
-            free_bits = int(nearest).bit_length()
-            depth = LABEL_BITS - free_bits
-            if depth < 0 or free_bits and self._chance_to_miss(floor, length, depth + 1) < 1 - recall:
-                return self.ids[rows], scores
-            prefixes = labels >> free_bits << free_bits
-            low, high = self._labels.searchsorted(prefixes), self._labels.searchsorted(prefixes + (1 << free_bits))
-            met = np.zeros(len(unseen), bool)
-            met[self._rows[ranges(low, high - low)]] = True
-            new = np.flatnonzero(met & unseen)
-            unseen[new] = False
-            rows = np.concatenate((rows, new))
-            scores = np.concatenate((scores, np.einsum("ij,j->i", self.vectors.take(new, axis=0), query)))
-            if len(scores) >= k:
-                floor = max(floor, float(np.partition(scores, -k)[-k]))
+
+class Search:
+    """A batch of queries on their way up a forest. ``floors`` are their k-th best scores, here or elsewhere.
+
+    A *pair* is the number of a query times the number of vectors, plus the row of a vector.
+    """
+
+    def __init__(self, forest: Forest, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int):
+        self._forest, self._ids, self._queries, self._floors, self._k = forest, ids, queries, floors.copy(), k
+        self._directions, self._lengths = _directions(queries)
+        self._best, self._scores = np.empty(0, np.int64), np.empty(0)
+        self.scored = (ids[:, None] == forest.ids).ravel()
+
+    def _promising(self, askers: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+        """The pairs of each query with a range of labels. Where many share a range, one product screens them all."""
+        forest, (firsts, crowds) = self._forest, runs(starts)
+        worthwhile = crowds * counts[firsts] >= _PAIRS_WORTH_A_PRODUCT
+        bars = self._floors - _ROUNDING * self._lengths * forest.longest
+        for first, crowd in zip(firsts[worthwhile].tolist(), crowds[worthwhile].tolist()):
+            rows = forest.rows[starts[first] : starts[first] + counts[first]]
+            columns, step = forest.vectors.take(rows, 0).T, _PAIRS_PER_MERGE // len(rows) + 1
+            for start in range(first, first + crowd, step):
+                group = askers[start : min(start + step, first + crowd)]
+                down, across = np.nonzero(self._queries.take(group, 0) @ columns >= bars[group, None])
+                yield group[down] * len(forest.ids) + rows[across]
+        others = np.flatnonzero(np.repeat(~worthwhile, crowds))
+        for part in np.array_split(others, len(others) // _VECTORS_PER_PRODUCT + 1):
+            rows = forest.rows[ranges(starts[part], counts[part])]
+            pairs = np.sort(np.repeat(askers[part] * len(forest.ids), counts[part]) + rows)
+            yield pairs[runs(pairs)[0]]
+
+    def _meet(self, askers: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> None:
+        """Score the promising pairs that no other tree has offered yet."""
+        waiting, size = [], 0
+        for pairs in self._promising(askers, starts, counts):
+            if size > _PAIRS_PER_MERGE:
+                self._keep_best(np.concatenate(waiting))
+                waiting, size = [], 0
+            waiting.append(pairs[~self.scored[pairs]])
+            self.scored[pairs], size = True, size + len(waiting[-1])
+        self._keep_best(np.concatenate(waiting))
+
+    def _keep_best(self, new: np.ndarray) -> None:
+        """Merge pairs into each query's best, and raise the floors. Scored row by row, equal vectors tie exactly."""
+        forest, scores = self._forest, [self._scores]
+        for start in range(0, len(new), _VECTORS_PER_PRODUCT):
+            queries, rows = np.divmod(new[start : start + _VECTORS_PER_PRODUCT], len(forest.ids))
+            scores.append(np.einsum("ij,ij->i", self._queries.take(queries, 0), forest.vectors.take(rows, 0)))
+        pairs, scores = np.append(self._best, new), np.concatenate(scores)
+        queries, rows = np.divmod(pairs, len(forest.ids))
+        order = np.flatnonzero(scores >= self._floors[queries])
+        order = order[np.lexsort((forest.ids[rows[order]], -scores[order], queries[order]))]
+        ranks = np.arange(len(order)) - np.repeat(*runs(queries[order]))
+        kept, last = order[ranks < self._k], order[ranks == self._k - 1]
+        self._best, self._scores, self._floors[queries[last]] = pairs[kept], scores[kept], scores[last]
+
+    def run(self, recall: float) -> pa.Table:
+        """Each query's best vectors, as far as they reach its floor."""
+        forest = self._forest
+        labels = forest.labels(self._directions).ravel()
+        order = np.argsort(labels)
+        labels, askers = labels[order], order // forest.trees
+        low = forest.sorted_labels.searchsorted(labels)
+        high, going = low.copy(), np.ones(len(self._ids), bool)
+        differences = forest.nearest_outside(labels, low, high)
+        for free_bits in range(int(differences.min()).bit_length(), LABEL_BITS + 1):
+            due = np.flatnonzero((differences >> free_bits == 0) & going[askers])
+            prefixes = labels[due] >> free_bits << free_bits
+            lower, higher = (forest.sorted_labels.searchsorted(end) for end in (prefixes, prefixes + (1 << free_bits)))
+            # One level up, a range grows by its sibling, which lies wholly on one side of it.
+            starts = np.where(lower < low[due], lower, high[due])
+            self._meet(askers[due], starts, low[due] - lower + higher - high[due])
+            low[due], high[due], differences[due] = lower, higher, forest.nearest_outside(labels[due], lower, higher)
+            going &= forest.chance_to_miss(self._floors / self._lengths, LABEL_BITS - free_bits) >= 1 - recall
+        queries, rows = np.divmod(self._best, len(forest.ids))
+        return pa.table([self._ids[queries], forest.ids[rows], self._scores], schema=_FOUND)
 
 
 def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -99,15 +161,10 @@ def _search_shard(shard: pa.Table, queries: pa.Table, k: int, recall: float, tre
         return _FOUND.empty_table()
     width = max(list_lengths(side["vector"]).max() for side in (shard, queries))
     forest = Forest(shard["id"].to_numpy(), _matrix(shard["vector"], width), trees, seed)
-    vectors, floors = _matrix(queries["vector"], width), queries["floor"].fill_null(-math.inf).to_pylist()
-    labels = forest.labels(_directions(vectors)[0])
-    found = []
-    for query_id, query, own_labels, floor in zip(queries["query_id"].to_pylist(), vectors, labels, floors):
-        ids, scores = forest.candidates(query_id, query, own_labels, k, recall, floor)
-        best = np.flatnonzero(scores >= (max(floor, np.partition(scores, -k)[-k]) if len(scores) > k else floor))
-        best = best[np.lexsort((ids[best], -scores[best]))[:k]]
-        found.append((np.full(len(best), query_id), ids[best], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
+    ids, floors = queries["query_id"].to_numpy(), queries["floor"].fill_null(-math.inf).to_numpy()
+    vectors = _matrix(queries["vector"], width)
+    batches = np.array_split(np.arange(len(ids)), min(len(ids), len(ids) * len(shard) // _PAIRS_PER_SEARCH + 1))
+    return pa.concat_tables(Search(forest, ids[own], vectors[own], floors[own], k).run(recall) for own in batches)
 
 
 def _usable(df: DataFrame, id_column: str, vector_column: str, rows_per_part: int) -> tuple[DataFrame, int]:

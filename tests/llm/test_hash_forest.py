@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from hireledger.llm.hash_forest import Forest, nearest_neighbours
+from hireledger.llm.hash_forest import Forest, Search, nearest_neighbours
 from tests.compare import assert_same_rows
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -36,9 +36,9 @@ def test_a_query_with_close_neighbours_meets_few_vectors():
     matrix = vectors_of("clustered", 5000)
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     forest = Forest(np.arange(5000), matrix, trees=32, seed=0)
-    met, _ = forest.candidates(0, matrix[0], forest.labels(matrix[:1])[0], 10, 0.95, -math.inf)
-    assert set(np.argsort(-matrix @ matrix[0])[1:11]) <= set(met)
-    assert len(met) < 250
+    search = Search(forest, np.arange(1), matrix[:1], np.array([-math.inf]), k=10)
+    assert search.run(recall=0.95)["id"].to_pylist() == np.argsort(-matrix @ matrix[0])[1:11].tolist()
+    assert search.scored.sum() < 250
 
 
 def test_odd_vectors_ties_and_repeats(spark):
