@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from hireledger.llm.expressions import text_of
 from hireledger.llm.license_templates import TEMPLATES, Template
 
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# The same words before lower-casing, for counting them.
-_CASED_WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words end at any ASCII sign but a letter or digit. Java looks listed signs up in a table, but tests ranges in turn.
+WORD_PATTERN = "[^{}]+".format("".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 # Bounds the index that is broadcast.
 MAX_TEMPLATE_WORDS = 200_000
 
@@ -143,7 +142,7 @@ def scan_licenses(
         .groupBy(F.struct(*_DOCUMENT).alias("document"))
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "label", "base", "score"))).alias("spans"))
     )
-    n_words = F.regexp_count("text", F.lit(_CASED_WORD_PATTERN)).cast("long")
+    n_words = F.regexp_count("text", F.lit(WORD_PATTERN)).cast("long")
     return (
         texts.select(F.struct(*_DOCUMENT).alias("document"), n_words.alias("n_words"))
         .join(found, "document", "left")
