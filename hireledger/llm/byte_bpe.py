@@ -105,37 +105,21 @@ class _Memo(dict):
         return value
 
 
-class Encoder:
-    """Encodes texts within one task. Its tables are built on first use, so only the vocabulary is shipped."""
+class _Backtracker:
+    """Encodes single pieces. A *match* is a token's length, its id, and the match of its longest proper prefix."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-
-    @cached_property
-    def _ids(self) -> dict[str, int]:
-        return {token: rank for rank, token in enumerate(self._vocabulary.tokens) if token}
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        """Reports each token as (length, id, the same for its longest proper prefix that is a token)."""
-        automaton = ahocorasick.Automaton()
-        for token in sorted(self._ids, key=len):
+        ids = {token: rank for rank, token in enumerate(vocabulary.tokens) if token}
+        self._compatible = _Memo(lambda pair: vocabulary.stay_apart(*divmod(pair, MAX_TOKENS), ids))
+        self._automaton = ahocorasick.Automaton()
+        for token in sorted(ids, key=len):
             prefixes = (token[:cut] for cut in range(len(token) - 1, 0, -1))
-            shorter = next((automaton.get(prefix) for prefix in prefixes if prefix in self._ids), None)
-            automaton.add_word(token, (len(token), self._ids[token], shorter))
-        automaton.make_automaton()
-        return automaton
-
-    @cached_property
-    def _compatible(self) -> _Memo:
-        return _Memo(lambda pair: self._vocabulary.stay_apart(*divmod(pair, MAX_TOKENS), self._ids))
+            shorter = next((self._automaton.get(prefix) for prefix in prefixes if prefix in ids), None)
+            self._automaton.add_word(token, (len(token), ids[token], shorter))
+        self._automaton.make_automaton()
 
-    @cached_property
-    def _pieces(self) -> _Memo:
-        return _Memo(self._encode_piece, lambda piece: len(piece) <= _LONGEST_MEMOISED_PIECE)
-
-    def _encode_piece(self, piece: str) -> bytes:
-        """The ids of one piece, as packed 32-bit integers."""
+    def encode(self, piece: str) -> bytes:
+        """The ids of a piece, as packed 32-bit integers."""
         letters, compatible = piece.encode().decode("latin-1"), self._compatible
         longest = [None] * (len(letters) + 1)
         for last, match in self._automaton.iter(letters):
@@ -157,13 +141,39 @@ class Encoder:
                 match = shorter
         return array("i", [token for _, token, _ in chosen]).tobytes()
 
+
+class Codec:
+    """Encodes and decodes batches in one task. Its tables are built on first use, so only the vocabulary is shipped."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+
+    @cached_property
+    def _pieces(self) -> _Memo:
+        return _Memo(_Backtracker(self._vocabulary).encode, lambda piece: len(piece) <= _LONGEST_MEMOISED_PIECE)
+
+    @cached_property
+    def _spellings(self) -> pa.Array:
+        return pa.array([token and token.encode("latin-1") for token in self._vocabulary.tokens], pa.binary())
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         split, ids_of = regex.compile(self._vocabulary.pattern).findall, self._pieces.__getitem__
-        packed = [b"".join(map(ids_of, split(text))) for text in texts.to_pylist()]
+        packed = [b"".join(map(ids_of, split(text, concurrent=False))) for text in texts.to_pylist()]
         lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         return to_lists(np.frombuffer(b"".join(packed), np.int32), lengths)
 
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids, or null if it is null or holds a null or unknown id."""
+        ids = lists.flatten()
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._spellings)))
+        spelled = to_lists(self._spellings.take(pc.if_else(known, ids, None)), list_lengths(lists))
+        return pc.if_else(lists.is_valid(), pc.binary_join(spelled, b""), None)
+
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", output: str = "token_ids") -> DataFrame:
     """Add the token ids of each whole text, of any length. No token is special.
@@ -171,7 +181,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", o
     A null or empty text has no tokens. Of equal merges the leftmost goes first. Rows are independent, so repeated
     rows stay repeated and an empty table stays empty. An input column called ``output`` is replaced.
     """
-    return with_computed(docs, output, "array<int>", Encoder(vocabulary).encode, text_of(text_column))
+    return with_computed(docs, output, "array<int>", Codec(vocabulary).encode, text_of(text_column))
 
 
 def decode(
@@ -182,12 +192,15 @@ def decode(
     An empty list gives no bytes. A null list, or one with a null or unknown id, gives null. An input column called
     ``output`` is replaced.
     """
-    spellings = pa.array([token and token.encode("latin-1") for token in vocabulary.tokens], pa.binary())
+    return with_computed(docs, output, "binary", Codec(vocabulary).decode, F.col(ids_column))
 
-    def spell(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))
-        joined = pc.binary_join(to_lists(spellings.take(pc.if_else(known, ids, None)), list_lengths(lists)), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
 
-    return with_computed(docs, output, "binary", spell, F.col(ids_column))
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", output: str = "tokens"
+) -> DataFrame:
+    """Add a struct of ``token_ids`` and what they are ``decoded`` to, with one Python worker where two calls take two.
+
+    Odd rows fare as in ``encode``.
+    """
+    both = "struct<token_ids: array<int>, decoded: binary>"
+    return with_computed(docs, output, both, Codec(vocabulary).round_trip, text_of(text_column))

@@ -43,7 +43,7 @@ def plan_mix(mixer: Mixer, docs: DataFrame) -> DataFrame:
 
 def round_trip(docs: DataFrame, vocabulary: byte_bpe.Vocabulary) -> DataFrame:
     """Each document's token ids, with their number and digests of them and of the bytes that they decode to."""
-    return byte_bpe.decode(byte_bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary).select(
+    return byte_bpe.encode_and_decode(docs, vocabulary).select("doc_id", "tokens.*").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

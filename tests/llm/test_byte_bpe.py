@@ -10,7 +10,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hireledger.llm.byte_bpe import SPLIT_PATTERN, Encoder, Vocabulary, decode, encode
+from hireledger.llm.byte_bpe import SPLIT_PATTERN, Codec, Vocabulary, decode, encode
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -39,7 +39,7 @@ def vocabulary():
 @pytest.mark.parametrize("file", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_public_vocabularies_give_the_same_ids_as_merging(file):
     vocabulary = Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], file))
-    encoder, expected = Encoder(vocabulary), merging_by_rank(vocabulary)
+    encoder, expected = Codec(vocabulary), merging_by_rank(vocabulary)
     assert encoder.encode(pa.array(HARD_TEXTS)).to_pylist() == [expected(text) for text in HARD_TEXTS]
 
     @given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("theino '\n.1", max_size=80))
@@ -54,7 +54,7 @@ def test_ties_and_backtracking_in_a_tiny_vocabulary():
     merges = [b"aa", b"ba", b"ab", b"aaaa", b"baa", b"bb", b"baba", b"aab"]
     vocabulary = Vocabulary.from_ranks(BYTES | {token: 256 + rank for rank, token in enumerate(merges)})
     texts = ["".join(letters) for count in range(11) for letters in itertools.product("ab", repeat=count)]
-    assert Encoder(vocabulary).encode(pa.array(texts)).to_pylist() == list(map(merging_by_rank(vocabulary), texts))
+    assert Codec(vocabulary).encode(pa.array(texts)).to_pylist() == list(map(merging_by_rank(vocabulary), texts))
 
 
 @pytest.mark.parametrize("ranks", [{b"a": 0}, BYTES | {b"abc": 256}])
