@@ -7,7 +7,8 @@ and decides which documents meet in a task. The others are shuffles of it.
 
 Pairs never leave the task that verifies them. It returns a count of links for each document, and only as many links
 as it takes to keep them connected. Unless those counts are wanted, documents already known to be connected are not
-compared at all, so a huge group of near copies costs about as much as its members, not their pairs.
+compared at all. A huge group of near copies is held against its few most central members, and only those that none
+of these links to are held against everyone.
 """
 
 from dataclasses import dataclass
@@ -27,7 +28,7 @@ from hireledger.operators.skew import lookup_join
 from hireledger.session import materialize
 
 # A document with very many bundles counts as several towards the size of a tile.
-_LOAD = "ceil(size(bundles) / 512)"
+_BUNDLES_PER_ROW = 512
 _NODE = ("twin", "node", "copies", "size", "bundles")
 _SHARED_SHINGLES = "size - get(bundles, 0).offset"
 _COLUMNS_PER_PRODUCT = 2048
@@ -126,30 +127,45 @@ def _members(nodes: DataFrame, threshold: Fraction, tile_rows: int) -> DataFrame
     """Send each node to the ``block`` of every bundle in its rarest-first prefix, and there to one of its ``parts``.
 
     A bundle's block is its anchor. Most bundles of a group of near copies have the same anchor, so a member travels
-    two or three times rather than once per shingle.
+    two or three times rather than once per shingle. Part 0 holds the most central members, which have the least text
+    of their own and so the most partners.
     """
-    size, shared = F.col("size"), F.expr(_SHARED_SHINGLES)
+    size, shared, load = F.col("size"), F.expr(_SHARED_SHINGLES), F.col("load")
     prefix = F.filter("bundles", lambda bundle: _reaches(size - bundle.offset, size, threshold))
-    members = nodes.withColumn("block", F.explode(F.array_distinct(prefix.anchor)))
-    blocks = (
+    members = nodes.withColumns(
+        {"load": F.ceil(F.size("bundles") / _BUNDLES_PER_ROW), "centrality": F.struct(shared / size, "twin")}
+    ).withColumn("block", F.explode(F.array_distinct(prefix.anchor)))
+    central_first = Window.partitionBy("block").orderBy(F.desc("centrality"))
+    cores = (
+        members.withColumn("place", F.row_number().over(central_first))
+        .where(F.col("place") <= tile_rows)
+        .withColumn("load_before", F.sum(load).over(central_first) - load)
+        .where(F.col("load_before") < tile_rows)
+        .groupBy("block")
+        .agg(F.min("centrality").alias("least_central"), F.sum(load).alias("core_load"))
+    )
+    blocks = materialize(
         members.groupBy("block")
-        .agg(F.count("*").alias("rows"), F.expr(f"sum({_LOAD}) AS load"), F.min("size").alias("smallest"))
+        .agg(F.count("*").alias("rows"), F.sum(load).alias("load"), F.min(size).alias("smallest"))
         .where("rows > 1")
-        .selectExpr("block", "smallest", f"least(rows, ceil(load / {tile_rows})) AS parts")
+        .join(cores, "block")
+        .withColumn("parts", F.expr(f"least(rows, 1 + ceil((load - core_load) / {tile_rows}))"))
+        .select("block", "smallest", "least_central", "parts")
     )
     return (
         lookup_join(members, blocks, "block")
         .where(_reaches(shared, size + F.col("smallest") - shared, threshold))
-        .withColumn("part", F.expr("pmod(xxhash64(twin), parts)"))
+        .withColumn("part", F.expr("IF(centrality >= least_central, 0, 1 + pmod(xxhash64(twin), parts - 1))"))
     )
 
 
 def _outsiders_first(members: DataFrame, roots: DataFrame, tile_rows: int) -> DataFrame:
     """Deal blocks into parts anew, so that only those outside a block's largest known group are ``active``."""
-    placed = members.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node")).drop("root")
+    placed = members.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
+    placed = materialize(placed.select("block", "load", *_NODE))
     blocks = (
         placed.groupBy("block", "node")
-        .agg(F.expr(f"sum({_LOAD}) AS load"))
+        .agg(F.sum("load").alias("load"))
         .groupBy("block")
         .agg(F.expr("max(struct(load, node)) AS most"), F.expr("sum(load) - max(load) AS rest"))
         .where("rest > 0")
