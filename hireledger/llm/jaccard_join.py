@@ -30,6 +30,7 @@ from hireledger.session import materialize
 # A document with very many bundles counts as several towards the size of a tile.
 _BUNDLES_PER_ROW = 512
 _NODE = ("twin", "node", "copies", "size", "bundles")
+_LINKS = pa.schema({"twin": pa.string(), "node": pa.int64(), "root": pa.int64(), "links": pa.int64()})
 _SHARED_SHINGLES = "size - get(bundles, 0).offset"
 _COLUMNS_PER_PRODUCT = 2048
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -144,18 +145,19 @@ def _members(nodes: DataFrame, threshold: Fraction, tile_rows: int) -> DataFrame
         .groupBy("block")
         .agg(F.min("centrality").alias("least_central"), F.sum(load).alias("core_load"))
     )
-    blocks = materialize(
+    large_blocks = materialize(
         members.groupBy("block")
         .agg(F.count("*").alias("rows"), F.sum(load).alias("load"), F.min(size).alias("smallest"))
-        .where("rows > 1")
+        .where(load > tile_rows)
         .join(cores, "block")
         .withColumn("parts", F.expr(f"least(rows, 1 + ceil((load - core_load) / {tile_rows}))"))
         .select("block", "smallest", "least_central", "parts")
     )
     return (
-        lookup_join(members, blocks, "block")
-        .where(_reaches(shared, size + F.col("smallest") - shared, threshold))
-        .withColumn("part", F.expr("IF(centrality >= least_central, 0, 1 + pmod(xxhash64(twin), parts - 1))"))
+        lookup_join(members, large_blocks, "block", "left")
+        .fillna({"parts": 1})
+        .where(_reaches(shared, size + F.greatest("smallest", shared) - shared, threshold))
+        .withColumn("part", F.expr("IF(centrality < least_central, 1 + pmod(xxhash64(twin), parts - 1), 0)"))
     )
 
 
@@ -182,6 +184,8 @@ def _link(members: DataFrame, threshold: Fraction, orders: int) -> DataFrame:
     """
 
     def link_tile(key: tuple[pa.Scalar, ...], profiles: pa.Table) -> pa.Table:
+        if len(profiles) < 2:
+            return _LINKS.empty_table()
         block, low, high = (value.as_py() for value in key)
         profiles = profiles.take(np.argsort(profiles["node"].to_numpy()))
         parts, copies = profiles["part"].to_numpy(), profiles["copies"].to_numpy()
@@ -193,8 +197,7 @@ def _link(members: DataFrame, threshold: Fraction, orders: int) -> DataFrame:
         first, second = left[down[similar]], right[across[similar]]
         links = np.bincount(np.append(first, second), copies[np.append(second, first)], len(copies)).astype(np.int64)
         roots = profiles["node"].take(_least_connected(len(copies), first, second))
-        found = pa.table({"twin": profiles["twin"], "node": profiles["node"], "root": roots, "links": links})
-        return found.take(np.flatnonzero(links))
+        return pa.table([profiles["twin"], profiles["node"], roots, links], schema=_LINKS).take(np.flatnonzero(links))
 
     tiles = members.selectExpr("*", "explode(sequence(0, IF(part < active, parts, active) - 1)) AS other").selectExpr(
         "block", "least(part, other) AS low", "greatest(part, other) AS high", "part", *_NODE
