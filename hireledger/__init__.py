@@ -2,7 +2,7 @@
 
 ``entities`` declares the CRM objects, ``functions`` and ``operators`` hold the column and table
 transformations, ``sources`` reads and publishes tables, and ``plans`` and ``streaming`` put them together
-as jobs.
+as jobs. The optional ``llm`` package prepares text corpora.
 """
 
 __version__ = "0.1.0"
