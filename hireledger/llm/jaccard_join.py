@@ -293,12 +293,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each of the ``similar_groups``, with all its columns.
 
-    Rows that repeat both id and text are kept once. Null and blank texts are nobody's duplicates and stay, and so
-    does each different text that has no id.
+    Rows that share an id stay or go together, and those that repeat the text too are kept once. Null and blank texts
+    are nobody's duplicates and stay, and so does each different text that has no id. An empty table stays empty.
+
+    Ordinary rows only meet a stored list of ids, which Spark broadcasts if its size allows and otherwise joins with its
+    crowded partitions split. Rows with a null or repeated id are dealt by their texts, so no id can fill a task.
     """
     groups = similar_groups(docs, threshold, width, id_column=id_column, text_column=text_column)
-    surplus_id, turn = unused_name(docs, "surplus_id"), unused_name(docs, "turn")
-    surplus = groups.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias(surplus_id))
-    kept = docs.join(surplus, F.col(id_column) == F.col(surplus_id), "left_anti")
+    own_id, listed_id, turn = F.col(id_column), unused_name(docs, "listed_id"), unused_name(docs, "turn")
+    special = materialize(
+        groups.groupBy(own_id.alias(listed_id))
+        .agg(F.max(own_id != F.col("component_id")).alias("surplus"), F.count("*").alias("rows"))
+        .where("surplus OR rows > 1")
+    )
+    repeated, is_listed = materialize(special.where("NOT surplus").select(listed_id)), own_id == F.col(listed_id)
+    ordinary = docs.where(own_id.isNotNull()).join(special.select(listed_id), is_listed, "left_anti")
+    doubtful = docs.join(repeated, is_listed, "left_semi").union(docs.where(own_id.isNull()))
     repeats = Window.partitionBy(id_column, text_column).orderBy(id_column)
-    return kept.withColumn(turn, F.row_number().over(repeats)).where(F.col(turn) == 1).drop(turn)
+    return ordinary.union(doubtful.withColumn(turn, F.row_number().over(repeats)).where(F.col(turn) == 1).drop(turn))

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -88,6 +89,17 @@ def test_one_document_of_each_group_stays(spark):
     assert_same_rows(kept, [(*row, "kept", "kept") for row in expected])
 
 
+@pytest.mark.parametrize("crowded_id", [None, -1])
+def test_a_crowded_id_does_not_fill_one_task(spark, crowded_id):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(number if number % 3 else crowded_id, " ".join(words(9, number))) for number in range(300)]
+    kept = drop_near_duplicates(documents(session, rows)).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert_same_rows([row[:2] for row in kept], rows)
+    assert max(Counter(row.task for row in kept if row.doc_id == crowded_id).values()) < 30
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_nothing_to_link(spark, texts):
     assert_same_rows(similar_groups(documents(spark, texts)), [(at, 0, at) for at in range(len(texts))])
