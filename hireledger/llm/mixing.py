@@ -4,18 +4,20 @@ A source is taken whole as many times as fit into its target. The rest comes fro
 a threshold. To find it, words are summed by source and hash bucket, and only the bucket in which the sum crosses the
 target is split further. A larger budget only raises thresholds, so its mix contains that of every smaller budget.
 
-No source ever meets in one task. Histograms are partial aggregates, and the thresholds are a stored table of one row
-per source, which Spark broadcasts if its size allows and otherwise joins with its crowded partitions split.
+No source ever meets in one task, and neither does the list of sources. Histograms are partial aggregates, and the
+thresholds are a stored table of one row per source, which Spark broadcasts if its size allows and otherwise joins with
+its crowded partitions split.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireledger.llm.expressions import text_of, unused_name
-from hireledger.session import materialize, observe
+from hireledger.llm.expressions import constant_array, text_of, unused_name
+from hireledger.session import discard, materialize, observe
 
 HASH_BITS = 60
 BUCKET_BITS = 12
@@ -27,24 +29,34 @@ def _source_key(source: Column) -> Column:
     return F.struct(source.cast("string").alias("name"))
 
 
-def _share_out(sources: DataFrame, budgets: Sequence[float], max_epochs: float) -> DataFrame:
-    """Each source's ``target`` under each ``budget``: its weight times one common level, but no more than its cap.
+def _level(sources: DataFrame, words: float) -> float:
+    """The words per unit of ``weight`` at which the sources, each stopped at its ``cap``, give ``words`` in all.
 
-    Sources reach their caps in the order of cap per weight. Supposing that those before some source are capped
-    gives a level that is never too high, and for one source it is right. These windows hold one row per source.
+    Each pass sums up the sources that are full, and shares the rest among the others. This is Newton's method, so the
+    number of passes is logarithmic in the words and weights, however many sources there are.
     """
-    everyone = Window.partitionBy("budget")
-    in_order = everyone.orderBy(F.try_divide("cap", "weight"), "key")
-    capped = F.sum("cap").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("cap")
-    backwards = everyone.orderBy(F.desc(F.try_divide("cap", "weight")), F.desc("key"))
-    uncapped_weight = F.sum("weight").over(backwards.rowsBetween(Window.unboundedPreceding, 0))
-    words = F.col("budget") * F.sum("source_size").over(everyone)
-    return (
-        sources.withColumn("budget", F.explode(F.lit(sorted({float(budget) for budget in budgets}))))
-        .withColumn("cap", F.when(F.col("weight") > 0, F.col("source_size") * float(max_epochs)).otherwise(0.0))
-        .withColumn("level", F.try_divide(words - capped, uncapped_weight))
-        .withColumn("target", F.least("cap", F.col("weight") * F.max("level").over(everyone)))
-        .select("key", "budget", "source_size", "target")
+    level, full_before = 0.0, -1
+    while True:
+        is_full = F.col("cap") <= F.col("weight") * level
+        full, given, open_weight = sources.agg(
+            F.count_if(is_full), F.sum(F.when(is_full, F.col("cap"))), F.sum(F.when(~is_full, F.col("weight")))
+        ).first()
+        if not open_weight or full <= full_before:
+            return level
+        level, full_before = (words - (given or 0)) / open_weight, full
+
+
+def _share_out(sources: DataFrame, budgets: Sequence[float], max_epochs: float) -> DataFrame:
+    """Each source's ``target`` under each ``budget``: its weight times one common level, but no more than its cap."""
+    cap = F.when(F.col("weight") > 0, F.col("source_size") * float(max_epochs)).otherwise(0.0)
+    capped, seen = observe(sources.withColumn("cap", cap), words=F.expr("coalesce(sum(source_size), 0)"))
+    capped = materialize(capped)
+    levels = [
+        F.struct(F.lit(budget).alias("budget"), F.lit(_level(capped, budget * seen.get["words"])).alias("level"))
+        for budget in sorted(set(map(float, budgets)))
+    ]
+    return capped.select("*", F.inline(F.array(*levels))).selectExpr(
+        "key", "budget", "source_size", "least(cap, weight * level) AS target"
     )
 
 
@@ -99,7 +111,7 @@ class Mixer:
             .agg(F.sum("size").alias("source_size"), F.expr("coalesce(double(sum(weight)), 0) AS weight"))
             .where("source_size IS NOT NULL")
         )
-        targets = materialize(
+        targets = (
             _share_out(sources, budgets, max_epochs)
             .withColumn("epochs", F.expr("floor(target) div greatest(source_size, 1)"))
             .selectExpr(
@@ -113,6 +125,7 @@ class Mixer:
         while unsettled:
             narrowed, seen = observe(_narrow(measured, searches, free_bits), unsettled=F.count_if(~F.col("settled")))
             searches, free_bits, unsettled = materialize(narrowed), free_bits - BUCKET_BITS, seen.get["unsettled"]
+        discard(measured)
         # The one document that is left in a boundary bucket is taken if that comes nearer to the target.
         threshold = f"shiftleft(bucket + IF(2 * missing >= words, 1, 0), {free_bits}) AS threshold"
         wordless = targets.where("goal.source_size = 0").selectExpr("key", "goal", "0L AS threshold")
@@ -146,7 +159,15 @@ class Mixer:
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source_column: str = "source") -> DataFrame:
-    """Deal the weights of ``cycle`` to the sources over and over, in code point order with null last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    """Deal the weights of ``cycle`` to the sources over and over, in code point order with null last.
+
+    Sources are numbered within ranges, one for each shuffle partition. Only the sizes of those ranges are collected.
+    """
+    in_order = F.asc_nulls_last("source")
     sources = docs.select(F.col(source_column).cast("string").alias("source")).distinct()
-    return sources.withColumn("weight", F.lit([float(weight) for weight in cycle])[turn % len(cycle)])
+    ranged = materialize(sources.repartitionByRange(in_order).withColumn("range", F.spark_partition_id()))
+    sizes = dict(ranged.groupBy("range").count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    place = F.row_number().over(Window.partitionBy("range").orderBy(in_order)) - 1
+    turn = (constant_array(starts, "long")[F.col("range")] + place) % len(cycle)
+    return ranged.select("source", F.lit([float(weight) for weight in cycle])[turn.cast("int")].alias("weight"))

@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
 from hireledger.llm.mixing import Mixer, cyclic_weights
 from tests.compare import assert_same_rows
+from tests.llm.corpus import plan_of
 
 SCHEMA = "doc_id long, text string, source string"
 WEIGHTS = "source string, weight double"
@@ -41,6 +43,18 @@ def test_mixes_meet_their_targets_and_nest(strained):
         smaller = mix
 
 
+def test_many_sources_are_ranked_and_capped_in_several_tasks(spark, capsys):
+    session, chance = spark.newSession(), random.Random(1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    names = [*sorted(f"{chance.choice('aZé～😀')}{number}" for number in range(600)), None]
+    sizes = {name: int(2 ** chance.uniform(0, 10)) for name in names}
+    docs = session.createDataFrame([(number, "w " * sizes[name], name) for number, name in enumerate(names)], SCHEMA)
+    weights, expected = cyclic_weights(docs, [3, 1, 2]), dict(zip(names, cycle([3, 1, 2])))
+    assert dict(weights.collect()) == expected and "SinglePartition" not in plan_of(weights, capsys)
+    plan = Mixer().plan(docs, weights, [1.9], max_epochs=2)
+    assert dict(plan.select("source", "target").collect()) == pytest.approx(shared_out(sizes, expected, 1.9, 2))
+
+
 def test_the_draw_depends_on_the_seed_and_not_on_the_layout(spark):
     docs = spark.range(300).selectExpr("id AS doc_id", "'a b' AS text", "'s' AS source")
 
