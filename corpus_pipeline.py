@@ -16,7 +16,7 @@ from hireledger.llm.jaccard_join import drop_near_duplicates
 from hireledger.llm.mixing import Mixer
 from hireledger.llm.pii import fit_span_classifier, redact
 from hireledger.llm.quality import fit_quality_model, score_quality
-from hireledger.session import build_session, materialize
+from hireledger.session import build_session, discard, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,10 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
-    docs = queries.read_corpus_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's ``documents``.
+
+    Each result is written to the shared folder, read again, and removed once the next is written. So that folder never
+    holds more than two copies of the corpus.
+    """
+    docs, spent = queries.read_corpus_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
+        discard(*spent)
+        spent = [docs]
     return docs
 
 
