@@ -29,6 +29,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets a task write its open and closed versions side by side, without sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # No job adds files of its own to a session, so all can share one class loader and the code compiled for it.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line behind every column expression doubles the calls that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Where this run has put its intermediate tables. No other path is ever removed.
