@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 from typing import Any
@@ -16,7 +16,7 @@ from hireledger.operators.conform import conform_stored
 from hireledger.operators.versions import is_open, open_versions
 from hireledger.session import Action, run_together, scratch_folder
 from hireledger.sources.landing import Data, Landing, open_data
-from hireledger.sources.tables import Table, TakenOut
+from hireledger.sources.tables import Staged, Table, TakenOut
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +92,7 @@ class History:
         return self.table.read_parts(self._dated_parts(day))
 
     def take_out(self, keys: DataFrame) -> TakenOut:
-        """The open versions of some materialized keys, with the rest of ``read_active`` staged for ``put_back``.
+        """The open versions of some materialized keys, with all other open ones staged for ``put_back``.
 
         This is a load's one pass over all open versions. Whatever follows is only as large as its batch.
         """
@@ -100,18 +100,22 @@ class History:
         def typed_and_open(rows: DataFrame) -> DataFrame:
             return open_versions(conform_stored(rows, self.entity))
 
-        taken, unsorted, _ = run_together(
+        taken, _ = run_together(
             self.table.spark,
             lambda: self.table.take_out(keys, self.entity.key, typed_and_open, _OPEN, self._closed_parts()),
-            lambda: [] if self.is_migrated else self.table.stage(self.read_active().where(~is_open()), _CLOSED),
             lambda: self.settled_row_no,
         )
-        return replace(taken, rest=taken.rest + unsorted)
+        return taken
+
+    def stage_unsorted(self) -> Staged:
+        """Stage the closed versions of ``read_active``, typed, for ``put_back``. Migrated history has none."""
+        return [] if self.is_migrated else self.table.stage(self.read_active().where(~is_open()), _CLOSED)
 
     def put_back(
         self,
         versions: DataFrame,
         taken: TakenOut,
+        unsorted: Staged,
         days: Collection[date],
         loaded: LoadedDays,
         redone_since: date | None,
@@ -123,7 +127,7 @@ class History:
             versions,
             F.when(is_open(), _OPEN).otherwise(F.concat(ended, F.date_add("end_date", 1).cast("string"))),
             keep=self._closed_parts() - self._dated_parts(redone_since or date.max),
-            staged=taken.rest,
+            staged=taken.rest + unsorted,
             buckets=taken.buckets,
             notes={
                 "loaded_days": {str(day): rows for day, rows in sorted((self.loaded_days | loaded).items())},
