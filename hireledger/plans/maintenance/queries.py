Keep closed versions out of the refresh's joins

Symptom: refresh_untracked_job_columns wrote and read 193 MB of shuffle for 0.05 GB of input.
Evidence: 170 MB were all 353,948 versions at full width, sent to a join that only the 103,901 open ones can match.
Fix: Join open versions only, in the rewrite and in the listing; a dump's closed versions are written straight from the scan and published in the same commit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 917 -> 793 s, shuffle 1.84 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.71 GB, longest task 25 -> 32 s, peak JVM execution memory of a task 380 -> 245 MB; at 6 GB of input CPU 3000 -> 2727 s, shuffle 11.91 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 4.25 GB, longest task 58 -> 58 s, peak JVM execution memory of a task 319 -> 315 MB; with hot keys, at 1 GB of input CPU 736 -> 806 s, shuffle 1.84 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.70 GB, longest task 20 -> 31 s, peak JVM execution memory of a task 380 -> 245 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hireledger.entities import JOBS, PLACEMENTS, USERS, VERSIONED
 from hireledger.functions.rules import RETENTION_CUTOFF
 from hireledger.operators.relational import union_batches
+from hireledger.operators.versions import open_versions
 from hireledger.plans.audits.history import table_fingerprint
 from hireledger.plans.defaults import END_DATE_TEXT, RUN_DATE, listing, per_entity
 from hireledger.plans.maintenance import retention, upkeep
@@ -123,5 +124,5 @@ def refresh_untracked_job_columns(spark: SparkSession, data: Data, run_date: dat
     """Current job versions with fresh days-open and last-modified values, and whether theirs were stale."""
     source, target = trial(spark, data, JOBS)
     refreshed = upkeep.refresh_untracked(JOBS, source, target, run_date)
-    versions = target.table(JOBS.name).read().join(refreshed, "row_no")
+    versions = open_versions(target.table(JOBS.name).read()).join(refreshed, "row_no")
     return versions.select(JOBS.key, "row_no", "effective_date", "status", *JOBS.untracked, "was_stale")

@@ -11,7 +11,7 @@ from hireledger.operators import mending
 from hireledger.operators.conform import REJECT_REASON, unreadable_cells
 from hireledger.operators.relational import attach_columns, keep_keys, union_batches
 from hireledger.operators.skew import salted_join
-from hireledger.operators.versions import OPEN_END, is_open
+from hireledger.operators.versions import OPEN_END, is_open, open_versions
 from hireledger.session import materialize, observe
 from hireledger.sources.landing import Landing
 from hireledger.sources.warehouse import Warehouse
@@ -65,7 +65,9 @@ def refresh_untracked(entity: Entity, source: Landing, target: Warehouse, run_da
     active = history.read_active()
     latest = source.source(entity, *columns, on=run_date)
     fresh = materialize(mending.fresh_values(active, latest, entity.key, columns))
-    history.replace_active(attach_columns(active, fresh.drop("was_stale"), "row_no"))
+    # Only open versions can be current, so the closed ones of a dump are written as they are read, without a shuffle.
+    refreshed = attach_columns(open_versions(active), fresh.drop("was_stale"), "row_no")
+    history.replace_active(refreshed, history.stage_unsorted())
     return fresh.select("row_no", "was_stale")
 
 

@@ -108,7 +108,7 @@ class History:
         return taken
 
     def stage_unsorted(self) -> Staged:
-        """Stage the closed versions of ``read_active``, typed, for ``put_back``. Migrated history has none."""
+        """Stage the closed versions of ``read_active``, typed, to be published later. Migrated history has none."""
         return [] if self.is_migrated else self.table.stage(self.read_active().where(~is_open()), _CLOSED)
 
     def put_back(
@@ -137,11 +137,11 @@ class History:
             alongside=alongside,
         )
 
-    def replace_active(self, versions: DataFrame) -> int:
-        """Publish typed versions in place of ``read_active``."""
+    def replace_active(self, versions: DataFrame, unsorted: Staged | None = None) -> int:
+        """Publish typed versions, and any from ``stage_unsorted``, in place of ``read_active``."""
         closed = [part for part in self._dated_parts() if part.startswith(_CLOSED_ON)]
         folded = [(_CLOSED, folder) for part in sorted(closed) for folder in self.table.parts[part]]
-        return self.replace(versions, keep=[_CLOSED], staged=folded)
+        return self.replace(versions, keep=[_CLOSED], staged=folded + (unsorted or []))
 
     def replace(self, versions: DataFrame, notes: dict[str, Any] | None = None, **options: Any) -> int:
         """Publish typed versions in place of the whole table. ``options`` are those of ``Table.replace``."""

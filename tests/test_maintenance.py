@@ -8,7 +8,7 @@ from hireledger.entities import JOBS, PLACEMENTS, USERS, VERSIONED
 from hireledger.plans.audits.history import broken_keys
 from hireledger.plans.loads.history import load_users
 from hireledger.plans.maintenance import retention, upkeep
-from tests.builders import DAY, day, saved, version
+from tests.builders import DAY, OPEN, day, saved, version
 from tests.compare import assert_same_rows
 from tests.odd_data import fill_with_odd_rows
 from tests.stops import Stopped, stop_before_publishing
@@ -60,6 +60,35 @@ def test_mended_history_is_sound_and_no_row_is_lost(odd, warehouse):
     assert warehouse.table("users").parts == files
 
 
+@pytest.mark.parametrize("migrated", [False, True])
+def test_a_refresh_changes_current_versions_and_keeps_all_others(folder, warehouse, migrated):
+    versions = [
+        ("a", day(-9), day(-5), 1.0),
+        ("a", day(-9), day(-5), 1.0),
+        ("a", day(-4), OPEN, 1.0),
+        ("a", day(-4), OPEN, 7.0),
+        ("a", day(-2), None, 1.0),
+        ("undated", None, OPEN, None),
+        ("ended", day(-9), day(-5), 1.0),
+        ("vanished", day(-9), OPEN, 1.0),
+        (None, day(-9), OPEN, 1.0),
+    ]
+    folder.dump(JOBS, *(version(JOBS, key, start, end, days_open=1.0) for key, start, end, _ in versions))
+    folder.land(JOBS, saved(JOBS, "undated"), *(saved(JOBS, key, days_open=7) for key in ("a", "a", "ended", None)))
+    warehouse.adopt_dumps(folder.source, JOBS)
+    if migrated:
+        upkeep.retype_history(JOBS, warehouse)
+    before = warehouse.history(JOBS).read()
+    with pytest.raises(Stopped), stop_before_publishing("jobs"):
+        upkeep.refresh_untracked(JOBS, folder.source, warehouse, DAY)
+    assert_same_rows(warehouse.history(JOBS).read(), before)
+    assert_same_rows(upkeep.refresh_untracked(JOBS, folder.source, warehouse, DAY), [(4, True), (6, True)])
+    after = warehouse.table("jobs").read()
+    assert_same_rows(after.drop(*JOBS.untracked), before.drop(*JOBS.untracked))
+    assert_same_rows(after.select("job_id", "effective_date", "end_date", "days_open"), versions)
+    assert warehouse.history(JOBS).is_migrated
+
+
 def test_a_rollback_undoes_a_load(folder, warehouse):
     folder.dump(USERS, version(USERS, "u1", day(-9), title="Recruiter"))
     folder.land(USERS, saved(USERS, "u1", title="Lead"), saved(USERS, "u2"))

@@ -14,12 +14,14 @@ from hireledger.plans.loads import queries as loads
 from hireledger.plans.loads.history import first_load, load_jobs
 from hireledger.plans.loads.snapshots import upsert_contacts
 from hireledger.plans.logs import queries as logs
+from hireledger.plans.maintenance import queries as maintenance
 from hireledger.plans.reports import queries as reports
 from hireledger.sources.landing import Landing
 from hireledger.sources.tables import Table
 from hireledger.streaming.counts import stream_inventory
 from hireledger.streaming.loads import stream_submittals, stream_upserts
-from tests.builders import DAY, day, page, record, saved
+from tests.builders import DAY, day, page, record, saved, version
+from tests.shuffles import shuffled_by
 
 
 @pytest.fixture
@@ -95,6 +97,20 @@ def test_dry_runs_cut_history_to_their_keys_before_they_aggregate(spark, source,
     assert "Aggregate" in nearest[0] and "BroadcastHashJoin" in nearest[1]
 
 
+def test_a_refresh_shuffles_no_closed_version(strained, folder):
+    def shuffled_rows():
+        def refresh():
+            maintenance.refresh_untracked_job_columns(strained, str(folder.path)).collect()
+
+        return shuffled_by(strained, refresh).rows_written
+
+    folder.land(JOBS, saved(JOBS, "a", days_open=3))
+    folder.dump(JOBS, version(JOBS, "a", DAY))
+    with_open_version_only = shuffled_rows()
+    folder.dump(JOBS, *(version(JOBS, "a", day(-age), day(-age)) for age in range(1, 100)))
+    assert shuffled_rows() == with_open_version_only > 0
+
+
 def test_a_batch_of_submittals_reads_only_its_own_months(folder, warehouse, written_plans):
     for months in ([1, 2, 3], [2]):
         folder.land(SUBMITTALS, page([record(SUBMITTALS, "a", created_date=f"2024-{month}-15") for month in months]))
