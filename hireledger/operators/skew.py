Stop shuffling timelines slice by slice

Symptom: job_owner_timeline wrote 82 MB and read 104 MB of shuffle for 0.04 GB of input.
Evidence: 353,948 job versions were copied into 576,823 time slices before the first shuffle and stayed sliced through four; the 22 MB one was read twice.
Fix: Gather each key once, then slice it and merge it into spells within that task; crowded keys are still reduced first. Whole spells are stored once and joined, so the result needs no final merge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 527 -> 436 s, shuffle 0.79 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.11 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 403 -> 151 MB; at 6 GB of input CPU 1567 -> 1145 s, shuffle 5.49 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.63 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 688 -> 159 MB; with hot keys, at 1 GB of input CPU 500 -> 495 s, shuffle 0.79 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.11 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 403 -> 151 MB.

@@ -36,6 +36,12 @@ def _crowded_keys(df: DataFrame, on: Sequence[str]) -> DataFrame:
     )
 
 
+def ordinary_and_crowded(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that fit in one task, and those of the keys that do not. Null counts as a key."""
+    hot, is_hot = _crowded_keys(df, [key]), F.expr(f"`{key}` <=> `_hot_{key}`")
+    return df.join(hot, is_hot, "left_anti"), df.join(hot, is_hot, "left_semi")
+
+
 def _split(
     crowded: DataFrame, copied: DataFrame, on: Sequence[str], spread_by: str, salt: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -109,10 +115,10 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], value: Column,
     The last ``order`` column must be an integer that is unique within a key. Only crowded keys pay for the
     second shuffle that splitting takes.
     """
-    hot, is_hot = _crowded_keys(df, [key]), _matching([key], "_hot_")
+    ordinary, crowded = ordinary_and_crowded(df, key)
     whole_key = Window.partitionBy(key).orderBy(*order)
-    ordinary = df.join(hot, is_hot, "left_anti").withColumn(name, F.lag(value).over(whole_key))
-    return ordinary.unionByName(_previous_in_blocks(df.join(hot, is_hot, "left_semi"), key, order, value, name))
+    looked_back = ordinary.withColumn(name, F.lag(value).over(whole_key))
+    return looked_back.unionByName(_previous_in_blocks(crowded, key, order, value, name))
 
 
 def _previous_in_blocks(df: DataFrame, key: str, order: Sequence[str], value: Column, name: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """What history says for every day, worked out on date ranges and never on single days.
 
 Time is cut into slices of ``SLICE_DAYS``. Inside a slice, versions that cover the same days are reduced to
-the last of them before the shuffle. A key then has at most ``SLICE_DAYS * (SLICE_DAYS + 1) / 2`` ranges in
-a slice, however many versions it has, and overlaps can be settled within one row.
+the last of them; for a crowded key, before the shuffle. A key then has at most
+``SLICE_DAYS * (SLICE_DAYS + 1) / 2`` ranges in a slice, however many versions it has, and overlaps can be
+settled within one row.
 """
 
 from collections.abc import Sequence
@@ -11,8 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hireledger.functions.values import row_of
-from hireledger.operators.skew import salted_join
+from hireledger.functions.values import quoted, row_of
+from hireledger.operators.skew import ordinary_and_crowded, salted_join
 
 SLICE_DAYS = 256
 
@@ -69,8 +70,17 @@ def _tiles_until(history: DataFrame, key: str, columns: Sequence[str], until: da
     """Settle history in every slice up to that of ``until``."""
     last_slice = _slice_of(f"least(end_date, DATE '{until}')")
     slices = F.expr(f"explode(sequence({_slice_of('effective_date')}, {last_slice}))")
-    started = _dated(history).where(F.col("effective_date") <= until)
-    return _settle(started.withColumn("slice", slices), key, columns)
+
+    def tiles(versions: DataFrame) -> DataFrame:
+        started = _dated(versions).where(F.col("effective_date") <= until)
+        return _settle(started.withColumn("slice", slices), key, columns)
+
+    # An ordinary key is gathered before its versions are copied to their slices, a crowded one only once it is down
+    # to a tile per day at most. Later steps by key then need no shuffle of their own.
+    ordinary, crowded = ordinary_and_crowded(history, key)
+    # Without a number, adaptive execution would merge partitions by their size before that copying.
+    partitions = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tiles(ordinary.repartition(partitions, key)).unionByName(tiles(crowded).repartition(partitions, key))
 
 
 def _tiles_for(rows: DataFrame, history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -102,11 +112,11 @@ def spells(periods: DataFrame, key: str, columns: Sequence[str] = ()) -> DataFra
     values = row_of([key, *columns])
     follows = F.datediff("first_day", F.lag("last_day").over(in_order)) == 1
     continues = follows & (F.lag(values).over(in_order) == values)
+    start = F.max(F.when(F.col("_starts"), F.col("first_day"))).over(in_order)
     return (
-        periods.withColumn("_start", F.when(~continues.eqNullSafe(True), F.col("first_day")))
-        .withColumn("first_day", F.max("_start").over(in_order))
-        .groupBy(key, "first_day", *columns)
-        .agg(F.max("last_day").alias("last_day"))
+        periods.withColumn("_starts", ~continues.eqNullSafe(True))
+        .withColumns({"first_day": start, "_ends": F.lead("_starts", default=True).over(in_order)})
+        .where("_ends")
         .select(key, "first_day", "last_day", *columns)
     )
 
@@ -125,17 +135,38 @@ def join_as_of(
     return joined.drop("slice", "_from", "_to")
 
 
+def _with_gaps(periods: DataFrame, key: str, columns: Sequence[str], until: date) -> DataFrame:
+    """Tile the days up to ``until`` with a key's disjoint periods, and with gaps whose ``state`` is null.
+
+    The gap before the first period has no beginning: its ``_from`` is null.
+    """
+    in_order = Window.partitionBy(key).orderBy("first_day")
+    around = {
+        "_state": row_of(columns),
+        "_previous_end": F.lag("last_day").over(in_order),
+        "_is_last": F.lead("first_day").over(in_order).isNull(),
+    }
+    before_during_after = f"""stack(3,
+        _previous_end + 1, first_day - 1, NULL,
+        first_day, last_day, _state,
+        last_day + 1, IF(_is_last, DATE '{until}', last_day), NULL
+    ) AS (_from, _to, state)"""
+    return periods.withColumns(around).selectExpr(key, before_during_after).where("_from IS NULL OR _from <= _to")
+
+
 def overlay(
     periods: DataFrame, history: DataFrame, key: str, columns: Sequence[str], until: date, spread_by: str
 ) -> DataFrame:
-    """Cut a ``timeline`` wherever another history, joined on ``key``, changes, and add its ``columns``.
+    """Add ``columns`` of another history, joined on ``key``, to a ``timeline`` or its ``spells``.
 
-    They are null on the days on which that history has no version.
+    They are null on the days on which that history has no version. Periods are cut only where these values change.
     """
-    tiles = _tiles_until(history, key, columns, until)
-    overlaps = F.expr("_from <= last_day AND first_day <= _to")
+    # A version that holds nothing but nulls is part of the gap around it.
+    known = timeline(history, key, columns, until).where(" OR ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
+    tiles = _with_gaps(spells(known, key, columns), key, columns, until)
+    overlaps = F.expr("(_from IS NULL OR _from <= last_day) AND first_day <= _to")
     return (
-        salted_join(periods, tiles, [key, "slice"], "left", spread_by, where=overlaps)
+        salted_join(periods, tiles, key, "left", spread_by, where=overlaps)
         .withColumns({"first_day": F.greatest("first_day", "_from"), "last_day": F.least("last_day", "_to")})
         .select(*periods.columns, "state.*")
     )

@@ -11,6 +11,7 @@ from hireledger.operators.diff import differing_columns
 from hireledger.operators.skew import with_previous
 from hireledger.operators.timeline import overlay, spells, timeline
 from hireledger.operators.versions import VALIDITY, VERSION_ORDER, as_of
+from hireledger.session import materialize
 
 
 def _packed(history: DataFrame, entity: Entity) -> DataFrame:
@@ -59,7 +60,6 @@ def snapshot_diff(history: DataFrame, entity: Entity, old_day: date, new_day: da
 def owner_timeline(jobs: DataFrame, users: DataFrame, until: date) -> DataFrame:
     """For each job, the periods with one owner, one manager of that owner and one state of their account."""
     owners = users.withColumnsRenamed({USERS.key: "owner_id", "active": "owner_active"})
-    about_owner = ["manager_id", "owner_active"]
-    ownership = timeline(jobs, JOBS.key, ["owner_id"], until)
-    periods = overlay(ownership, owners, "owner_id", about_owner, until, spread_by=JOBS.key)
-    return spells(periods, JOBS.key, ["owner_id", *about_owner])
+    # Read twice: to find the crowded owners, and to join.
+    ownership = materialize(spells(timeline(jobs, JOBS.key, ["owner_id"], until), JOBS.key, ["owner_id"]))
+    return overlay(ownership, owners, "owner_id", ["manager_id", "owner_active"], until, spread_by=JOBS.key)

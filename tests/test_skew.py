@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hireledger.operators.skew import lookup_join, salted_join, with_previous, with_running_max
+from hireledger.operators.skew import lookup_join, ordinary_and_crowded, salted_join, with_previous, with_running_max
 from hireledger.session import GROUP_ROWS
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -33,6 +33,13 @@ def test_both_sides_may_be_crowded(strained):
     assert_same_rows(joined, left.join(right, "id").where("child > parent").select(*joined.columns))
 
 
+def test_null_can_be_a_crowded_key(strained):
+    many = [("hot",), (None,)] * 3
+    ordinary, split_off = ordinary_and_crowded(frame(strained, [("a",), *many], "id string"), "id")
+    assert_same_rows(ordinary, [("a",)])
+    assert_same_rows(split_off, many)
+
+
 def test_joins_that_copies_would_spoil_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         salted_join(spark.range(1), spark.range(1), "id", "full", "id")

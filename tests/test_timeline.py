@@ -7,14 +7,20 @@ from itertools import groupby
 import pytest
 
 from hireledger.operators.timeline import join_as_of, spells, timeline
+from hireledger.plans.reports.changes import owner_timeline
+from hireledger.session import GROUP_ROWS
 from tests.builders import OPEN, frame
 from tests.compare import assert_same_rows
+from tests.shuffles import shuffled_by
 
 # The days straddle 1970-01-01, where day numbers turn negative, and several slices.
 DAYS = [date(1969, 1, 1) + timedelta(offset) for offset in range(900)]
 UNTIL = DAYS[800]
 KEYS = [f"k{number}" for number in range(30)]
 
+JOB_VERSIONS = "row_no bigint, job_id string, owner_id string, effective_date date, end_date date"
+USER_VERSIONS = "row_no bigint, user_id string, manager_id string, active boolean, effective_date date, end_date date"
+
 
 @pytest.fixture(scope="module")
 def versions():
@@ -53,6 +59,41 @@ def test_spells_equal_runs_of_days(history, versions):
     assert_same_rows(spells(timeline(history, "id", ["status"], UNTIL), "id", ["status"]), expected)
 
 
+@pytest.mark.parametrize("group_rows", [1, 12, 1000])
+def test_owner_periods_equal_runs_of_days(strained, versions, group_rows):
+    dice, owners = random.Random(13), [None, "nobody", *KEYS[:5]]
+    accounts = [(manager, active) for manager in (None, "boss") for active in (None, True)]
+    odd = [(row_no, None if key == KEYS[-1] else key, start, end) for row_no, key, _, start, end in versions]
+    jobs = [(row_no, key, dice.choice(owners), start, end) for row_no, key, start, end in odd]
+    users = [(row_no, key, dice.choice(accounts), start, end) for row_no, key, start, end in odd]
+
+    def values_on(job, on):
+        if found := version_on(jobs, job, on):
+            account = found[1] and version_on(users, found[1], on)
+            return found[1], *(account[1] if account else (None, None))
+
+    expected = []
+    for job in [None, *KEYS]:
+        by_day = {on: values_on(job, on) for on in DAYS if on <= UNTIL}
+        runs = ((values, list(days)) for values, days in groupby(by_day, by_day.get))
+        expected += [(job, days[0], days[-1], *values) for values, days in runs if values]
+    session = strained.newSession()
+    session.conf.set(GROUP_ROWS, str(group_rows))
+    flat = [(row_no, key, *account, start, end) for row_no, key, account, start, end in users]
+    with_repeats = frame(session, jobs + jobs[::9], JOB_VERSIONS), frame(session, flat + flat[::9], USER_VERSIONS)
+    assert_same_rows(owner_timeline(*with_repeats, UNTIL), expected)
+
+
+def test_long_versions_shuffle_no_more_rows_than_short_ones(strained):
+    def shuffled(start):
+        jobs = frame(strained, [(1, "job", "user", start, OPEN)], JOB_VERSIONS)
+        users = frame(strained, [(1, "user", "boss", True, start, OPEN)], USER_VERSIONS)
+        return shuffled_by(strained, lambda: owner_timeline(jobs, users, UNTIL).collect())
+
+    long, short = shuffled(DAYS[0]), shuffled(UNTIL)
+    assert long.rows_written == long.rows_read == short.rows_written > 0
+
+
 def test_as_of_join_finds_one_version_on_any_day(strained, history, versions):
     dice = random.Random(12)
     days = [None, OPEN, date(1900, 1, 1), *DAYS[::5]]
