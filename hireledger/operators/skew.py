@@ -109,13 +109,17 @@ def _with_block(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, list[st
     return df.withColumn("_block", block), [*order[:-1], "_block"]
 
 
-def with_previous(df: DataFrame, key: str, order: Sequence[str], value: Column, name: str) -> DataFrame:
+def with_previous(
+    df: DataFrame, key: str, order: Sequence[str], value: Column, name: str, partitions: int | None = None
+) -> DataFrame:
     """Add ``lag(value)`` over each key's rows as ``name``, without bringing a crowded key to one task.
 
     The last ``order`` column must be an integer that is unique within a key. Only crowded keys pay for the
-    second shuffle that splitting takes.
+    second shuffle that splitting takes. The others are dealt to exactly ``partitions`` tasks, if that is given.
     """
     ordinary, crowded = ordinary_and_crowded(df, key)
+    if partitions:
+        ordinary = ordinary.repartition(partitions, key)
     whole_key = Window.partitionBy(key).orderBy(*order)
     looked_back = ordinary.withColumn(name, F.lag(value).over(whole_key))
     return looked_back.unionByName(_previous_in_blocks(crowded, key, order, value, name))

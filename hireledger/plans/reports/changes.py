@@ -1,8 +1,9 @@
 """How records have changed over time."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.entities import JOBS, USERS, Entity
@@ -13,18 +14,51 @@ from hireledger.operators.timeline import overlay, spells, timeline
 from hireledger.operators.versions import VALIDITY, VERSION_ORDER, as_of
 from hireledger.session import materialize
 
+# Spark's JSON reader gives up on longer strings.
+LONGEST_JSON_TEXT = 20_000_000
+
 
 def _packed(history: DataFrame, entity: Entity) -> DataFrame:
     return history.select("row_no", entity.key, *VALIDITY, row_of(entity.tracked).alias("state"))
 
 
+def _narrowed(state: Column, texts: Sequence[str], others: Sequence[str]) -> Column:
+    """A state with its texts in one list ``_json`` or, if JSON would not give one back exactly, in an array ``_raw``.
+
+    As a field of its own, each text takes an offset and padding in a shuffled row, often more than its own length.
+    """
+    listed = F.array(*(state[name] for name in texts))
+    unfit = F.exists(listed, lambda text: ~F.is_valid_utf8(text) | (F.octet_length(text) > LONGEST_JSON_TEXT))
+    return F.struct(
+        *(state[name].alias(name) for name in others),
+        F.when(unfit, None).otherwise(F.to_json(listed)).alias("_json"),
+        F.when(unfit, listed).alias("_raw"),
+    )
+
+
+def _changed_versions(packed: DataFrame, entity: Entity) -> DataFrame:
+    """The key and start of each version that differs from the one before, and the columns that have ``changed``."""
+    texts = [name for name, kind in packed.select("state.*").dtypes if kind == "string"]
+    others = [name for name in entity.tracked if name not in texts]
+    narrow = packed.withColumn("state", _narrowed(F.col("state"), texts, others))
+    # Without a number, adaptive execution would fill the saved bytes by giving each task more rows to sort.
+    partitions = int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = with_previous(narrow, entity.key, VERSION_ORDER, F.col("state"), "previous", partitions)
+    # Equal lists are not parsed: their texts are null on both sides.
+    lists_differ = F.expr("NOT (previous._json <=> state._json AND previous._raw <=> state._raw)")
+    for state, side in (("previous", "old"), ("state", "new")):
+        listed = F.when(lists_differ, F.coalesce(f"{state}._raw", F.from_json(f"{state}._json", "array<string>")))
+        named = F.struct(*(F.get(side, position).alias(name) for position, name in enumerate(texts)))
+        pairs = pairs.withColumn(side, listed).withColumn(side, named)
+    changed = F.concat(differing_columns("previous", "state", others), differing_columns("old", "new", texts))
+    return pairs.where("previous != state").select(entity.key, "effective_date", changed.alias("changed"))
+
+
 def column_churn(history: DataFrame, entity: Entity) -> DataFrame:
     """Per month and tracked column: its changes, the records they hit, and those in which it changed alone."""
     dated = _packed(history, entity).where("effective_date IS NOT NULL")
     return (
-        with_previous(dated, entity.key, VERSION_ORDER, F.col("state"), "previous")
-        .where("previous != state")
-        .withColumn("changed", differing_columns("previous", "state", entity.tracked))
+        _changed_versions(dated, entity)
         .selectExpr(
             entity.key,
             "trunc(effective_date, 'month') AS month",
